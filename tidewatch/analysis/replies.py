@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.analysis.rules import CLASSES, rule_classification
-from tidewatch.functions.json import member, with_json_object
+from tidewatch.functions.json import JsonValue, member, with_json_object
 from tidewatch.functions.text import trim_controls
+from tidewatch.plans.frames import on_all_cores
 
 CLASSIFICATION = "classification"
 ROOT_CAUSE = "root_cause"
@@ -17,16 +18,16 @@ SHORT_LINE = 10
 
 def with_reply_text(replies: DataFrame) -> DataFrame:
     """Add ``reply_text``: the answer inside either kind of ``reply`` body, or null if blank."""
-    text = F.coalesce(
-        member("_body", "choices").at(0, "message", "content").string(),
-        member("_body", "content").at(0, "text").string(),
-    )
-    answer = F.col("reply_text")
+    places = {
+        "_choice": member("_body", "choices").at(0, "message", "content").tagged,
+        "_block": member("_body", "content").at(0, "text").tagged,
+    }
+    text = F.coalesce(*[JsonValue(F.col(place)).string() for place in places])
     return (
         with_json_object(replies, "_body", "reply", ["choices", "content"])
-        .withColumn("reply_text", text)
-        .withColumn("reply_text", F.when(trim_controls(answer) != "", answer))
-        .drop("_body")
+        .withColumns(places)
+        .withColumn("reply_text", F.when(text.rlike(r"[^\x00-\x20]"), text))
+        .drop("_body", *places)
     )
 
 
@@ -51,18 +52,18 @@ def extract_replies(replies: DataFrame) -> DataFrame:
     """Add the ``reply_text`` of recorded calls; root causes are trimmed."""
     text = F.col("reply_text")
     tidy = F.when(F.col("task") == ROOT_CAUSE, trim_controls(text)).otherwise(text)
-    return with_reply_text(replies).withColumn("reply_text", tidy)
+    return with_reply_text(on_all_cores(replies)).withColumn("reply_text", tidy)
 
 
 def clean_classifications(replies: DataFrame) -> DataFrame:
     """The recorded classification calls with the ``label`` that each gave."""
-    calls = with_reply_text(replies.where(F.col("task") == CLASSIFICATION))
+    calls = with_reply_text(on_all_cores(replies).where(F.col("task") == CLASSIFICATION))
     return calls.withColumn("label", as_label(F.col("reply_text")))
 
 
 def parse_remediations(replies: DataFrame) -> DataFrame:
     """The recorded remediation calls with the list of ``remediations`` that each gave."""
-    calls = with_reply_text(replies.where(F.col("task") == REMEDIATION))
+    calls = with_reply_text(on_all_cores(replies).where(F.col("task") == REMEDIATION))
     return calls.withColumn("remediations", as_steps(F.col("reply_text")))
 
 

@@ -1,10 +1,10 @@
 """Strict, lossless reading and writing of JSON with Spark's built-in functions.
 
-``from_json`` alone cannot validate a payload: it reads ``1`` and ``"1"`` alike, passes numbers
-through a double and ignores trailing text. So one regular expression first tags the scalars,
-turning the string ``"abc"`` into ``":abc"`` and the number ``1.50`` into ``"1.50:"``. After a
-single parse every value then shows its kind and keeps its spelling. :class:`JsonValue` hides
-the tags from callers.
+``from_json`` alone cannot validate a payload: it reads ``1`` and ``"1"`` alike, passes fractions
+through a double and ignores trailing text. So the text is tagged first. Every string gets a
+leading space, and in the rare text with a number that a double would respell, numbers are put in
+quotes. After a single parse every value then shows its kind and keeps its spelling.
+:class:`JsonValue` hides the tags from callers.
 """
 
 from collections.abc import Callable, Iterable, Mapping
@@ -16,12 +16,18 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.times import SECOND, instant, micros
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_SCALAR = rf'(?s)"({_STRING_BODY})"?|(?<![\d.])({_NUMBER})(?=\s*+[,}}\]])'
-_TAGGED_SCALAR = rf'(?s)"([^":]++):"|("):({_STRING_BODY}")'
-_TAGGED_NUMERIC = r"^(?=:.*[^:]\z|[^:]):?([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?):?\z"
-_TAGGED_INSTANT = r"^:\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d++)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+# Integers, and the fractions that a double prints just as they were written.
+_STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?\d{1,7}+\.(?:0|(?!000)\d{0,7}[1-9]))(?![\d.eE])"
+_ONLY_STABLE_NUMBERS = rf'^(?:"(?>[^"]*)"[:,]?|[^"\d-]|{_STABLE_NUMBER})*+\z'
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]|"(?>[^"]*)")*+)({_NUMBER})(?=\s*+[,}}\]])'
+_QUOTED_NUMBER = r'"(-?\d[^"]*+)"'
+# Once these escapes are spelled the long way, every quote that is left delimits a string.
+_LONG_ESCAPES = {r"\\": r"\u005C", r"\"": r"\u0022"}
+
+_DECIMAL = r"^ ?([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?)\z"
+_TO_THE_MINUTE = r"^ \d{4}-\d\d-\d\dT\d\d:\d\d"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 _READ_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -46,38 +52,38 @@ class JsonValue:
         return self.tagged.isNotNull()
 
     def kind(self) -> Column:
-        """One of the words null, string, number, object, array and boolean."""
+        """One of the words null, string, object, array, boolean and number."""
         return (
             F.when(self.tagged.isNull(), "null")
-            .when(self.tagged.startswith(":"), "string")
-            .when(self.tagged.endswith(":"), "number")
+            .when(self.tagged.startswith(" "), "string")
             .when(self.tagged.startswith("{"), "object")
             .when(self.tagged.startswith("["), "array")
-            .otherwise("boolean")
+            .when(self.tagged.isin("true", "false"), "boolean")
+            .otherwise("number")
         )
 
     def string(self) -> Column:
         """The content of a string."""
-        return F.substr(self._if_opens_with(":"), F.lit(2))
+        return F.substr(self._if_opens_with(" "), F.lit(2))
 
     def text(self) -> Column:
         """The content of a string, or a number or boolean as it was written."""
-        return (
-            F.when(self.tagged.startswith(":"), F.substr(self.tagged, F.lit(2)))
-            .when(self.tagged.endswith(":"), F.substring_index(self.tagged, ":", 1))
-            .when(self.tagged.isin("true", "false"), self.tagged)
-        )
+        return F.coalesce(self.string(), F.when(~self._is_container(), self.tagged))
 
     def number(self, data_type: str) -> Column:
         """A number or a quoted decimal, if it fits ``data_type``."""
-        return F.regexp_extract(self.tagged, _TAGGED_NUMERIC, 1).try_cast(data_type)
+        return F.regexp_extract(self.tagged, _DECIMAL, 1).try_cast(data_type)
 
     def timestamp(self) -> Column:
         """A zoned ISO-8601 time or a number of epoch seconds, within the years 1 to 9999."""
-        with_seconds = F.regexp_replace(self.string(), r"^(.{16})(?=[Z+-])", "$1:00")
-        from_epoch = F.floor(self.number("decimal(30,18)") * micros(SECOND)).cast("long")
-        moment = F.when(self.tagged.rlike(_TAGGED_INSTANT), with_seconds.try_cast("timestamp_ltz"))
-        moment = moment.when(~self.tagged.startswith(":"), F.timestamp_micros(from_epoch))
+        tagged = self.tagged
+        iso = F.when(tagged.rlike(rf"{_TO_THE_MINUTE}:\d\d(?:\.\d++)?{_ZONE}"), tagged).when(
+            tagged.rlike(_TO_THE_MINUTE + _ZONE), F.regexp_replace(tagged, _TO_THE_MINUTE, "$0:00")
+        )
+        from_epoch = F.timestamp_micros(
+            F.floor(self.number("decimal(30,18)") * micros(SECOND)).cast("long")
+        )
+        moment = F.when(tagged.startswith(" "), iso.try_cast("timestamp_ltz")).otherwise(from_epoch)
         return F.when(moment.between(instant(datetime.min), instant(datetime.max)), moment)
 
     def object_json(self) -> Column:
@@ -86,21 +92,33 @@ class JsonValue:
 
     def display(self) -> Column:
         """Any value as text for people: strings unquoted, everything else as JSON."""
-        return F.coalesce(self.string(), self.text(), _untag(self.tagged), F.lit("null"))
+        return F.coalesce(self.text(), _untag(self.tagged), F.lit("null"))
 
     def at(self, *path: str | int) -> "JsonValue":
         """The value at a path of member names and array indexes."""
-        steps = "".join(f"[{step}]" if isinstance(step, int) else f"[':{step}']" for step in path)
-        return JsonValue(F.get_json_object(self.tagged, f"${steps}"))
+        tagged = self.tagged
+        for step in path:
+            tagged = _once(tagged, lambda parent: JsonValue(parent)._child(step))
+        return JsonValue(tagged)
 
     def items(self, read: Callable[["JsonValue"], Column]) -> Column:
         """The items of an array, each converted by ``read``."""
-        items = F.from_json(self._if_opens_with("["), "array<string>")
-        return F.transform(items, lambda item: read(JsonValue(item)))
+        return F.transform(self._items(), lambda item: read(JsonValue(item)))
 
     def is_flat_array(self) -> Column:
         """Whether the value is an array that holds no object and no array."""
-        return self.tagged.rlike(rf'(?s)^\[(?:[^"\[{{]++|"{_STRING_BODY}")*+\z')
+        return self.tagged.rlike(r'^\[(?:[^"\[{]|"(?:(?>[^"\\]+)|\\.)*+")*+\z')
+
+    def _items(self) -> Column:
+        return F.from_json(self._if_opens_with("["), "array<string>")
+
+    def _child(self, step: str | int) -> Column:
+        if isinstance(step, int):
+            return F.get(self._items(), step)
+        return member(F.from_json(self._if_opens_with("{"), _struct_of([step])), step).tagged
+
+    def _is_container(self) -> Column:
+        return self.tagged.startswith("{") | self.tagged.startswith("[")
 
     def _if_opens_with(self, mark: str) -> Column:
         return F.when(self.tagged.startswith(mark), self.tagged)
@@ -121,7 +139,7 @@ def with_json_object(
 def member(document: Column | str, name: str) -> JsonValue:
     """A member of a column made by :func:`with_json_object`."""
     column = F.col(document) if isinstance(document, str) else document
-    return JsonValue(column[f":{name}"])
+    return JsonValue(column[f" {name}"])
 
 
 def object_members(text: Column | str, read: Callable[[JsonValue], Column]) -> Column:
@@ -140,10 +158,9 @@ def object_members(text: Column | str, read: Callable[[JsonValue], Column]) -> C
         name, value = JsonValue(entry["key"]), JsonValue(entry["value"])
         return F.struct(name.string().alias("name"), read(value).alias("value"))
 
-    # Each step maps over an array of one element, which evaluates the step before only once.
-    parsed = F.array(_parse(text, "map<string,string>"))
-    newest_first = F.transform(parsed, lambda one: F.reverse(F.map_entries(_only_object(one))))
-    return F.sort_array(F.transform(F.transform(newest_first, last_of_each_name)[0], convert))
+    parsed = _parse(text, "map<string,string>")
+    newest_first = F.reverse(F.map_entries(_once(parsed, _only_object)))
+    return F.sort_array(F.transform(_once(newest_first, last_of_each_name), convert))
 
 
 def json_object(values: Mapping[str, Column], nested: Mapping[str, Column] | None = None) -> Column:
@@ -163,13 +180,12 @@ def json_object(values: Mapping[str, Column], nested: Mapping[str, Column] | Non
 
 
 def _struct_of(members: Iterable[str]) -> str:
-    return "struct<" + "".join(f"`:{name}`:string," for name in members) + "`end`:string>"
+    return "struct<" + "".join(f"` {name}`:string," for name in members) + "`end`:string>"
 
 
 def _parse(text: Column | str, object_type: str) -> Column:
     """Parse the text followed by an end marker, whose untagged name no text can forge."""
-    tagged = F.regexp_replace(text, _SCALAR, '"$2:$1"')
-    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":""}]}'))
+    wrapped = F.concat(F.lit('{"items":['), _tag(text), F.lit(',{"end":""}]}'))
     return F.from_json(wrapped, f"items array<{object_type}>, corrupt string", _READ_OPTIONS)
 
 
@@ -178,5 +194,34 @@ def _only_object(parsed: Column) -> Column:
     return F.when(parsed["corrupt"].isNull() & ends_after_one, F.get(parsed["items"], 0))
 
 
+def _tag(text: Column | str) -> Column:
+    # After an opening quote the space is part of the string; after a closing one it means nothing.
+    thorough = _replace(_with_long_escapes(text), '"', '" ')
+    thorough = F.regexp_replace(thorough, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    is_plain = ~F.contains(text, F.lit("\\")) & F.rlike(text, F.lit(_ONLY_STABLE_NUMBERS))
+    return F.when(is_plain, _replace(text, '"', '" ')).otherwise(thorough)
+
+
 def _untag(container: Column) -> Column:
-    return F.regexp_replace(container, _TAGGED_SCALAR, "$1$2$3")
+    def strip(text: Column) -> Column:
+        return _replace(F.regexp_replace(text, _QUOTED_NUMBER, "$1"), '" ', '"')
+
+    thorough = strip(_with_long_escapes(container))
+    for short, long in reversed(_LONG_ESCAPES.items()):
+        thorough = _replace(thorough, long, short)
+    return F.when(container.contains("\\"), thorough).otherwise(strip(container))
+
+
+def _with_long_escapes(text: Column | str) -> Column:
+    for short, long in _LONG_ESCAPES.items():
+        text = _replace(text, short, long)
+    return text
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating a costly value only once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _replace(text: Column | str, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))

@@ -3,12 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
-
 
 def trim_controls(text: Column) -> Column:
     """Remove spaces and control characters, that is, everything up to U+0020, from both ends."""
-    return F.btrim(text, F.lit(_SPACE_AND_CONTROLS))
+    return F.regexp_extract(text, r"(?s)^[\x00-\x20]*+(.*[^\x00-\x20])", 1)
 
 
 def words(text: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.times import instant
 from tidewatch.learning import incidents, user_return
+from tidewatch.plans.frames import on_all_cores
 from tidewatch.plans.scratch import materialize
 from tidewatch.sources.warehouse import Warehouse
 
@@ -53,5 +54,6 @@ def load_model(warehouse: Warehouse, name: str) -> PipelineModel | None:
 
 
 def _split_incidents(warehouse: Warehouse, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    stored, is_past = warehouse.incidents.read(), F.col("created_at") < instant(cutoff)
+    stored = on_all_cores(warehouse.incidents.read())
+    is_past = F.col("created_at") < instant(cutoff)
     return stored.where(is_past), stored.where(~is_past)

@@ -60,8 +60,9 @@ def monitor_schema_drift(
 def record_checks(checks: DataFrame, table: AppendTable, warehouse: Warehouse) -> None:
     """Keep all checks in ``table`` and publish those that did not pass, each of them once."""
     with cached(checks):
-        table.insert_new(checks)
-        publish_checks(checks, warehouse)
+        if checks.count():
+            table.insert_new(checks)
+            publish_checks(checks, warehouse)
 
 
 def publish_checks(checks: DataFrame, warehouse: Warehouse) -> None:

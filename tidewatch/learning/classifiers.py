@@ -72,4 +72,4 @@ def _hashing() -> HashingTF:
 
 def _fit(stages: list, examples: DataFrame) -> PipelineModel | None:
     with cached(examples):
-        return None if examples.isEmpty() else Pipeline(stages=stages).fit(examples)
+        return Pipeline(stages=stages).fit(examples) if examples.count() else None

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.json import member, with_json_object
 from tidewatch.functions.money import AMOUNT
 from tidewatch.functions.times import DAY, HOUR, MICROSECOND, instant, midnight, utc_date
+from tidewatch.plans.frames import on_all_cores
 from tidewatch.schemas import ORDER_PLACED
 
 
@@ -73,7 +74,7 @@ def with_properties(
         if strict:
             complaint = F.raise_error(F.concat(F.lit(f"{name} is not numeric: "), value.display()))
             columns[name] = F.coalesce(columns[name], F.when(value.is_present(), complaint))
-    parsed = with_json_object(events, "_properties", text, [*strings, *amounts])
+    parsed = with_json_object(on_all_cores(events), "_properties", text, [*strings, *amounts])
     return parsed.withColumns(columns).drop("_properties")
 
 

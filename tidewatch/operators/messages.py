@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewatch import schemas
 from tidewatch.functions.json import JsonValue, json_object, member, with_json_object
+from tidewatch.plans.frames import on_all_cores
 
 INVALID_JSON = "Invalid JSON"
 INVALID_FIELD = "Invalid field value"
@@ -145,7 +146,7 @@ def decode(
     culprits = [F.when(fault, name) for name, fault in [*unfit.items(), *missing.items()]]
     culprit = F.when(F.isnotnull("_doc"), F.coalesce(*culprits))
     return (
-        with_json_object(messages, "_doc", "payload", names)
+        with_json_object(on_all_cores(messages), "_doc", "payload", names)
         .withColumns(typed)
         .withColumns({"error_message": error, "error_field": culprit})
         .withColumns({c: F.expr(f"IF(error_message IS NULL, {c}, NULL)") for c in wire_format})
@@ -175,5 +176,5 @@ def _encode(rows: DataFrame, wire_format: Mapping[str, Field], bag: str) -> Data
     """Add ``payload``. The column ``bag`` is nested if it is a JSON object, and else null."""
     values = {field.name: F.col(column) for column, field in wire_format.items() if column != bag}
     nested = {bag: F.when(F.isnotnull("_bag"), F.col(bag))}
-    checked = with_json_object(rows, "_bag", bag, [])
+    checked = with_json_object(on_all_cores(rows), "_bag", bag, [])
     return checked.withColumn("payload", json_object(values, nested)).drop("_bag")

@@ -21,6 +21,7 @@ from tidewatch.functions.times import (
 )
 from tidewatch.operators.checks import Thresholds, grade_checks, identify_checks
 from tidewatch.operators.events import dated_orders
+from tidewatch.plans.frames import on_all_cores
 from tidewatch.plans.ordering import OrderedGroups
 from tidewatch.plans.scratch import materialize, materialize_counting
 
@@ -123,7 +124,8 @@ def property_drift(events: DataFrame) -> DataFrame:
     members = F.coalesce(object_members("properties_json", JsonValue.kind), F.array())
     group = ["event_type", "schema_version"]
     counts = materialize(
-        events.withColumn("member", F.explode(F.array_append(members, F.lit(None))))
+        on_all_cores(events)
+        .withColumn("member", F.explode(F.array_append(members, F.lit(None))))
         .groupBy(
             F.struct(*group).alias("kind_of_event"),
             F.col("member.name").alias("property"),

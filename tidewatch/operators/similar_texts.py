@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.text import word_runs, words
-from tidewatch.plans.frames import first_per_key, last_per_key
+from tidewatch.plans.frames import first_per_key, last_per_key, on_all_cores
 from tidewatch.plans.scratch import materialize
 from tidewatch.plans.skew import salted_join
 from tidewatch.schemas import INVESTIGATING, OPEN, RESOLVED
@@ -35,7 +35,8 @@ def similar_incident_texts(
     """
     shingles = F.transform(word_runs(F.col("words"), SHINGLE_WORDS), lambda run: F.xxhash64(run))
     texts = materialize(
-        incidents.where(F.col("status").isin(OPEN, INVESTIGATING, RESOLVED))
+        on_all_cores(incidents)
+        .where(F.col("status").isin(OPEN, INVESTIGATING, RESOLVED))
         .withColumn("words", words("root_cause_explanation"))
         .withColumn("shingles", F.sort_array(F.array_distinct(shingles)))
         .select(

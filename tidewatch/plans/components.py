@@ -38,13 +38,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes merge into the smallest id nearby, and the smaller graph is solved the same way. Even
     a long chain shrinks by a constant factor each time.
     """
-    links, link_count = materialize_counting(links)
-    if not link_count:
-        return links.selectExpr("src AS node", "dst AS component")
-    spread = _Spread(links.unionByName(links.selectExpr("dst AS src", "src AS dst")), 2 * link_count)
-    leaders, node_count = materialize_counting(spread.advance(spread.own_ids()))
-    merged = connected_components(relabel(links, leaders)).withColumnRenamed("node", "value")
-    resolved = SaltedJoin(leaders, ["value"], node_count).join(merged, "left")
+    spread = _Spread(_mapped(links, ("src", "dst"), ("dst", "src")))
+    if spread.is_empty:
+        return links.selectExpr("src AS node", "dst AS component").where("false")
+    leaders, changed = spread.advance(spread.own_ids())
+    if not changed:
+        return leaders.selectExpr("node", "value AS component")
+    merged = connected_components(relabel(spread.links.where("src < dst"), leaders))
+    resolved = spread.by_value(leaders).join(merged.withColumnRenamed("node", "value"), "left")
     return resolved.selectExpr("node", "coalesce(component, value) AS component")
 
 
@@ -55,26 +56,24 @@ def strong_components(links: DataFrame) -> DataFrame:
     two agree, they name its component. Links between nodes that learned different pairs cannot
     be on a cycle, so they are dropped before the rest is solved the same way.
     """
-    links, link_count = materialize_counting(_without_dead_ends(materialize(links)))
     found = [links.selectExpr("src AS node", "dst AS component").where("false")]
-    while link_count:
-        # Even ids form a copy of the graph and odd ids a reversed one, so one spread serves both.
-        forward = links.selectExpr("2 * src AS src", "2 * dst AS dst")
-        backward = links.selectExpr("2 * dst + 1 AS src", "2 * src + 1 AS dst")
-        spread = _Spread(forward.unionByName(backward), 2 * link_count)
+    # Even ids form a copy of the graph and odd ids a reversed one, so one spread serves both.
+    both_ways = ("2 * src", "2 * dst"), ("2 * dst + 1", "2 * src + 1")
+    while not (spread := _Spread(_mapped(_without_dead_ends(links), *both_ways))).is_empty:
         learned = spread.settle(spread.own_ids(), values_are_nodes=True)
         pairs = learned.groupBy(F.expr("node div 2 AS node")).agg(
-            F.expr("max(IF(node % 2 = 0, value div 2, NULL)) AS ancestor"),
-            F.expr("max(IF(node % 2 = 1, value div 2, NULL)) AS descendant"),
+            F.expr("max(IF(node & 1 = 0, value div 2, NULL)) AS component"),
+            F.expr("max(IF(node & 1 = 1, value div 2, NULL)) AS reached"),
         )
-        pairs, open_count = materialize_counting(pairs, F.col("ancestor") != F.col("descendant"))
-        found.append(pairs.where("ancestor = descendant").selectExpr("node", "ancestor AS component"))
-        if not open_count:
+        pairs, undecided = materialize_counting(pairs, F.expr("component <> reached"))
+        found.append(pairs.where("component = reached").drop("reached"))
+        if not undecided:
             break
-        undecided = pairs.where("ancestor <> descendant")
-        ends = _with_end_values(links, undecided.selectExpr("node", "(ancestor, descendant) value"))
-        alike = ends.where("src_value = dst_value").select("src", "dst")
-        links, link_count = materialize_counting(_without_dead_ends(alike))
+        ends = _with_end_values(
+            _mapped(spread.links.where("src & 1 = 0 AND src <> dst"), ("src div 2", "dst div 2")),
+            pairs.where("component <> reached").selectExpr("node", "(component, reached) AS value"),
+        )
+        links = ends.where("src_value = dst_value").select("src", "dst")
     return union_all(found)
 
 
@@ -83,8 +82,7 @@ def longest_paths(links: DataFrame) -> DataFrame:
 
     The links must not form a cycle.
     """
-    links, link_count = materialize_counting(links.withColumn("weight", -F.col("weight")))
-    spread = _Spread(links, link_count)
+    spread = _Spread(links.withColumn("weight", -F.col("weight")))
     settled = spread.settle(spread.own_ids().withColumn("value", F.lit(0)))
     return settled.selectExpr("node", "-value AS length")
 
@@ -92,36 +90,46 @@ def longest_paths(links: DataFrame) -> DataFrame:
 class _Spread:
     """Lowers each node's ``value`` to that of a predecessor plus the ``weight`` of their link."""
 
-    def __init__(self, links: DataFrame, link_count: int):
-        if "weight" not in links.columns:
-            links = links.withColumn("weight", F.lit(0))
-        self._nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    def __init__(self, links: DataFrame):
         # Loops carry each node's own value, so a step reads the step before it only once.
-        loops = self._nodes.selectExpr("node AS src", "node AS dst", "0 AS weight")
-        self._links = SaltedJoin(links.unionByName(loops), ["src"], link_count)
+        weight = "weight" if "weight" in links.columns else "0"
+        looped = _mapped(links, ("src", "dst", weight), ("src", "src", "0"), ("dst", "dst", "0"))
+        self.links, self._link_count = materialize_counting(looped.distinct())
+        self.is_empty = not self._link_count
+        self._outgoing = SaltedJoin(self.links, ["src"], self._link_count)
 
     def own_ids(self) -> DataFrame:
-        return self._nodes.withColumn("value", F.col("node"))
+        return self.links.where("src = dst").selectExpr("src AS node", "src AS value")
 
-    def advance(self, values: DataFrame) -> DataFrame:
-        """Several steps in one plan. ``previous`` is the value before the last of them."""
+    def advance(self, values: DataFrame) -> tuple[DataFrame, int]:
+        """Take several steps. Returns the values, and how many of them the last step changed."""
         for _ in range(STEPS_PER_PLAN):
-            offers = self._links.join(values.selectExpr("node AS src", "value"))
+            offers = self._outgoing.join(values.selectExpr("node AS src", "value"))
             values = offers.groupBy(F.expr("dst AS node")).agg(
                 F.expr("min(value + weight) AS value"),
-                F.expr("min(IF(src = dst, value, NULL)) AS previous"),
+                F.expr("min(value + weight) < min(IF(src = dst, value, NULL)) AS has_changed"),
             )
-        return values
+        return materialize_counting(values, F.col("has_changed"))
 
     def settle(self, values: DataFrame, values_are_nodes: bool = False) -> DataFrame:
         """Advance until nothing changes. Values that name nodes also take those nodes' values."""
         while True:
-            values, changed = materialize_counting(self.advance(values), F.expr("value < previous"))
+            values, changed = self.advance(values)
             if not changed:
                 return values
             if values_are_nodes:
                 onward = values.selectExpr("node AS value", "value AS shortcut")
-                values = salted_join(values, onward, ["value"]).selectExpr("node", "shortcut value")
+                values = self.by_value(values).join(onward).selectExpr("node", "shortcut AS value")
+
+    def by_value(self, values: DataFrame) -> SaltedJoin:
+        """Prepare a join on the values, which whole components come to share."""
+        return SaltedJoin(values, ["value"], self._link_count)
+
+
+def _mapped(links: DataFrame, *images: tuple[str, ...]) -> DataFrame:
+    """Replace each link by its images, given as SQL for ``src``, ``dst`` and maybe ``weight``."""
+    names = ", ".join(["src", "dst", "weight"][: len(images[0])])
+    return links.selectExpr(f"stack({len(images)}, {', '.join(sum(images, ()))}) AS ({names})")
 
 
 def _with_end_values(links: DataFrame, labels: DataFrame) -> DataFrame:

@@ -7,6 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_MEGABYTE = 1 << 20
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's guess at a frame's size. Good for choosing a plan, but not a bound."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def on_all_cores(frame: DataFrame) -> DataFrame:
+    """Redistribute a frame before costly per-row work, if its files are too few to split well."""
+    if frame.isStreaming:
+        return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    is_awkward = _MEGABYTE // 2 < estimated_bytes(frame) < 16 * _MEGABYTE * cores
+    return frame.repartition(cores) if is_awkward else frame
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""

@@ -16,6 +16,7 @@ from tidewatch.plans.scratch import materialize
 from tidewatch.plans.skew import Slicing
 
 _START = Window.unboundedPreceding
+_BITS_PER_LEVEL = 7
 
 
 @dataclass(frozen=True)
@@ -166,17 +167,43 @@ def runs(
 def _with_slices(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], slicing: Slicing
 ) -> DataFrame:
-    """Add ``_slice``: how many of its group's cuts a row has passed; null in an uncut group."""
+    """Add ``_slice``: the last of its group's cuts that a row has passed; null if there are none.
+
+    Rows descend a tree of the cuts, one join per level, so none is given more than a small block.
+    """
     position = F.struct(*order)
-    step = slicing.samples_per_slice
-    cuts = F.filter(F.sort_array(F.collect_list(position)), lambda _, i: (i > 0) & (i % step == 0))
-    hot_groups = slicing.sample().groupBy(*keys).agg(cuts.alias("_cuts")).where("size(_cuts) > 0")
-    frame = join_null_safe(frame, F.broadcast(materialize(hot_groups)), keys, "left")
-
-    # A binary search, one bit at a time, that stays inside whole-stage code generation.
-    frame = frame.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-    for bit in reversed(range(slicing.slices.bit_length() + 1)):
-        further = F.col("_slice") + (1 << bit)
-        is_passed = F.get("_cuts", further - 1) <= position
-        frame = frame.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
-    return frame.drop("_cuts")
+    sampled = F.sort_array(F.collect_list(position))
+    cuts = materialize(
+        slicing.sample()
+        .groupBy(*keys)
+        .agg(F.filter(sampled, lambda _, i: i % slicing.samples_per_slice == 0).alias("_cuts"))
+        .where("size(_cuts) > 1")
+        .select(*keys, F.posexplode("_cuts").alias("_cut_no", "_cut"))
+    )
+    cut_no = F.col("_cut_no")
+    frame = frame.withColumn("_slice", F.lit(0))
+    for bits in reversed(range(0, (slicing.slices - 1).bit_length(), _BITS_PER_LEVEL)):
+        stride = 1 << bits
+        block_start = cut_no - cut_no % (stride << _BITS_PER_LEVEL)
+        further = F.sort_array(F.collect_list(F.when(cut_no > block_start, F.col("_cut"))))
+        blocks = (
+            cuts.where(cut_no % stride == 0)
+            .groupBy(*keys, block_start.alias("_slice"))
+            .agg(further.alias("_cuts"))
+        )
+        frame = (
+            join_null_safe(frame, F.broadcast(blocks), [*keys, "_slice"], "left")
+            .withColumn("_slice", F.col("_slice") + stride * _count_up_to("_cuts", position))
+            .drop("_cuts")
+        )
+    return frame
+
+
+def _count_up_to(block: str, position: Column) -> Column:
+    """How many items of a sorted block do not exceed a position, by binary search."""
+
+    def narrow(count: Column, step: Column) -> Column:
+        return F.when(F.get(block, count + step - 1) <= position, count + step).otherwise(count)
+
+    steps = F.lit([1 << bit for bit in reversed(range(_BITS_PER_LEVEL))])
+    return F.when(F.isnotnull(block), F.aggregate(steps, F.lit(0), narrow))

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Work is measured in slices of about a quarter of an average shuffle partition. A key is hot when
+Work is measured in slices of at most a quarter of an average shuffle partition. A key is hot when
 it fills more than one slice, so there are never more hot keys than slices, however large the
 data is. Hot keys are found in a sample. The sample only decides how work is divided: every row
 is processed, and results are the same for any sample.
@@ -11,28 +11,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.plans.frames import join_null_safe
+from tidewatch.plans.frames import estimated_bytes, join_null_safe
 from tidewatch.plans.scratch import materialize
 
-MIN_SLICE_ROWS_SETTING = "spark.tidewatch.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+# A frame of up to this many rows is light work for one task, even if all rows share a key.
+UNSLICED_ROWS_SETTING = "spark.tidewatch.maxUnslicedRows"
+DEFAULT_UNSLICED_ROWS = 200_000
+MIN_SLICES = 128
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 
 # Keys are broadcast as 64-bit hashes, so this many take 32 MB whatever their length.
 MAX_BROADCAST_KEYS = 4_000_000
+# A table of up to this many bytes is shuffled faster than it is filtered first.
+SMALL_TABLE_SETTING = "spark.tidewatch.smallTableBytes"
+DEFAULT_SMALL_TABLE_BYTES = 64 << 20
 
 
 class Slicing:
-    """How finely a frame has to be cut. Counts the frame, which should be cheap to scan."""
+    """How finely a frame has to be cut.
+
+    The frame is counted, and so should be cheap to scan, unless ``rows`` gives a close upper bound.
+    """
 
     def __init__(self, frame: DataFrame, rows: int | None = None):
         settings = frame.sparkSession.conf
-        smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        unsliced_rows = int(settings.get(UNSLICED_ROWS_SETTING, str(DEFAULT_UNSLICED_ROWS)))
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
         self._frame = frame
         self._rows = frame.count() if rows is None else rows
-        self.slices = max(1, min(self._rows // smallest, SLICES_PER_PARTITION * partitions))
+        wanted = max(MIN_SLICES, SLICES_PER_PARTITION * partitions)
+        self.slices = min(wanted, self._rows) if self._rows > unsliced_rows else 1
         self.samples_per_slice = min(SAMPLES_PER_SLICE, self._rows // self.slices)
 
     @property
@@ -84,13 +93,19 @@ def salted_join(
     return SaltedJoin(skewed, keys).join(other, how)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether joining the whole table is too cheap to be worth avoiding."""
+    limit = table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))
+    return estimated_bytes(table) <= int(limit)
+
+
 def narrow_to_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A superset of the stored rows that share a key with ``batch``, to run an exact join on.
 
     A small batch filters the table during its scan, which spares the table a shuffle. A batch
     too large to broadcast leaves the table as it is.
     """
-    if batch.count() > MAX_BROADCAST_KEYS:
+    if is_small(stored) or batch.count() > MAX_BROADCAST_KEYS:
         return stored
     wanted = F.broadcast(batch.select(F.xxhash64(*keys).alias("_key_hash")))
     return stored.join(wanted, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")

@@ -9,8 +9,9 @@ from tidewatch.functions.json import member, with_json_object
 from tidewatch.jobs import monitoring as jobs
 from tidewatch.jobs.incidents import read_checks
 from tidewatch.learning.ingest_volume import forecast_ingest_volume
-from tidewatch.operators import checks, marts, messages, quality, row_counts, sketches
-from tidewatch.operators.events import ingested_by
+from tidewatch.operators import checks, messages, quality, row_counts, sketches
+from tidewatch.operators.events import ingested_by, slice_events
+from tidewatch.schemas import ORDER_PLACED, USER_CREATED
 from tidewatch.sources.inputs import scan_table, stream_table
 from tidewatch.sources.warehouse import Warehouse
 from tidewatch.streaming import monitoring as streams
@@ -175,10 +176,11 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tables_as_of(events: DataFrame, moment: datetime) -> dict[str, DataFrame]:
+    """The monitored tables at a past time. To be counted, a mart needs only its dates."""
     seen = ingested_by(events, moment)
     return {
         "raw_events": seen,
-        "analytics_daily_revenue": marts.daily_revenue(seen),
-        "analytics_user_funnel": marts.user_funnel(seen),
-        "analytics_user_retention": marts.user_retention(seen),
+        "analytics_daily_revenue": slice_events(seen, ORDER_PLACED).select("date").distinct(),
+        "analytics_user_funnel": slice_events(seen).select("date").distinct(),
+        "analytics_user_retention": slice_events(seen, USER_CREATED).select("date").distinct(),
     }

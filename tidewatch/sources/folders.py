@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_COMMIT_MARKER = "_COMPLETE"
 
 
 @dataclass(frozen=True)
@@ -24,11 +25,6 @@ class Folder:
         file_system, path = self._hadoop()
         file_system.mkdirs(path)
 
-    def size(self) -> int:
-        """The bytes stored at or below this location."""
-        file_system, path = self._hadoop()
-        return file_system.getContentSummary(path).getLength()
-
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -45,7 +41,7 @@ class Folder:
         """Like :meth:`commit`, for anything that can write itself to a path."""
         folder = self.new_child(f"{number:012d}_{tag}")
         write(folder.path)
-        file_system, marker = folder.child("_SUCCESS")._hadoop()
+        file_system, marker = folder.child(_COMMIT_MARKER)._hadoop()
         file_system.createNewFile(marker)
         return folder
 
@@ -61,7 +57,7 @@ class Folder:
         names = [status.getPath().getName() for status in file_system.listStatus(path)]
         for name in sorted(names, reverse=True):
             number, *rest = name.split("_")
-            if number.isdigit() and rest and self.child(f"{name}/_SUCCESS").exists():
+            if number.isdigit() and rest and self.child(name).child(_COMMIT_MARKER).exists():
                 yield Commit(int(number), rest[0], self.child(name).path)
 
     def _hadoop(self):

@@ -4,6 +4,7 @@ Nothing here overwrites or removes a file. Each table expects one writer at a ti
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tidewatch.plans.frames import conform, empty_frame, first_per_key, union_all
 from tidewatch.plans.scratch import cached
-from tidewatch.plans.skew import narrow_to_keys
+from tidewatch.plans.skew import is_small, narrow_to_keys
 from tidewatch.sources.folders import Commit, Folder
 
 _WHOLE = "whole"
@@ -48,24 +49,24 @@ class AppendTable:
             rows = empty_frame(spark, self.schema)
         return rows if self.history is None else rows.unionByName(self.history)
 
+    def read_stream(self) -> DataFrame:
+        """The rows that were and will be appended, which leaves out the history."""
+        self.folder.create()
+        return self.folder.spark.readStream.schema(self.schema).parquet(self.folder.path)
+
     def absent(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
         """Those of ``rows``, which should be cheap to scan, whose key is not stored.
 
         ``among`` is a filter that any stored match is known to satisfy, and prunes the scan.
         """
-        if self.is_new():
-            return rows
-        stored = self.read() if among is None else self.read().where(among)
-        taken = narrow_to_keys(stored.select(*self.key), rows, self.key)
-        return rows.join(taken, list(self.key), "left_anti")
+        return self._without(rows, self._keys(among))
 
     def insert_new(self, rows: DataFrame, among: Column | None = None) -> int:
         """Append the rows, of distinct keys, that are not stored yet. Returns their number."""
         rows = conform(rows, self.schema)
-        if self.is_new():
-            return self.append(rows)
-        with cached(rows):
-            return self.append(self.absent(rows, among))
+        stored = self._keys(among)
+        with nullcontext() if is_small(stored) else cached(rows):
+            return self.append(self._without(rows, stored))
 
     def append(self, rows: DataFrame) -> int:
         """Append rows that are known to be new. Returns their number."""
@@ -77,6 +78,13 @@ class AppendTable:
         writer.partitionBy(*self.partition_by).parquet(self.folder.path)
         return written.get["rows"]
 
+    def _keys(self, among: Column | None) -> DataFrame:
+        return (self.read() if among is None else self.read().where(among)).select(*self.key)
+
+    def _without(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        taken = narrow_to_keys(stored, rows, self.key)
+        return rows.join(taken, list(self.key), "left_anti")
+
 
 @dataclass(frozen=True)
 class VersionedTable:

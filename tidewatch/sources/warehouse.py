@@ -80,6 +80,11 @@ class Warehouse:
         """An empty warehouse on shared storage that lasts until the application ends."""
         return cls(spark, scratch_folder(spark), **options)
 
+    def tables(self) -> dict[str, AppendTable | VersionedTable]:
+        """All tables by their attribute names."""
+        kinds = AppendTable | VersionedTable
+        return {name: table for name, table in vars(self).items() if isinstance(table, kinds)}
+
     def monitored_tables(self) -> dict[str, DataFrame]:
         """The tables whose sizes are watched by default."""
         return {

@@ -2,22 +2,23 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.functions.times import DAY, micros
 from tidewatch.jobs.ingest import ingest_events
 from tidewatch.operators.messages import parse_events
-from tidewatch.plans.frames import first_per_key, union_all
+from tidewatch.plans.frames import top_per_key, union_all
 from tidewatch.plans.scratch import materialize, materialize_counting
-from tidewatch.plans.skew import salted_join
+from tidewatch.plans.skew import SaltedJoin, narrow_to_keys, salted_join
 from tidewatch.schemas import LONG, MESSAGES, TEXT, schema
 from tidewatch.sources.warehouse import Warehouse
 from tidewatch.streaming.runner import start_batches, time_span
 from tidewatch.streaming.state import ExpiringState
 
 _MARKS = schema(msg_key=TEXT, msg_offset=LONG, at=LONG)
+_CANDIDATES_PER_PASS = 1000
 
 
 def start_ingest(
@@ -51,9 +52,9 @@ def start_dedup_messages(
         if (span := time_span(judged, "arrived_at")) is None:
             return
         first, last = span
-        old_marks = state.live(batch_id, first)
-        candidates = judged.where("is_valid AND msg_key IS NOT NULL").select(*_MARKS.names)
-        new_marks = _new_marks(candidates, old_marks, quiet_micros)
+        old_marks = narrow_to_keys(state.live(batch_id, first), judged, ["msg_key"])
+        valid = judged.where("is_valid AND msg_key IS NOT NULL").select(*_MARKS.names)
+        new_marks = _new_marks(_not_silenced(valid, old_marks, quiet_micros), quiet_micros)
         passing = _not_silenced(judged, old_marks.unionByName(new_marks), quiet_micros)
         this_batch = F.col("arrived_at") >= F.timestamp_micros(F.lit(first))
         warehouse.distinct_messages.insert_new(passing, among=this_batch)
@@ -62,31 +63,48 @@ def start_dedup_messages(
     return start_batches(messages, process, folder, every)
 
 
-def _new_marks(candidates: DataFrame, marks: DataFrame, quiet_micros: int) -> DataFrame:
-    """The valid messages that set a mark: a key's first one after its last mark has expired.
+def _new_marks(candidates: DataFrame, quiet_micros: int) -> DataFrame:
+    """The candidates that set a mark: each key's first, and the first after a mark has expired.
 
-    Each pass finds one mark for every key, so a batch needs one per quiet period that it spans.
+    A pass folds over a bounded number of each key's candidates. The few keys that have more
+    continue in the next pass from where their last mark expires.
     """
-    found = [candidates.where("false")]
+
+    def extend(marks: Column, candidate: Column) -> Column:
+        is_due = candidate["at"] >= F.element_at(marks, -1)["at"] + quiet_micros
+        return F.when(is_due, F.array_append(marks, candidate)).otherwise(marks)
+
+    found, pending = [], candidates
     while True:
-        candidates, remaining = materialize_counting(
-            _not_silenced(candidates, marks, quiet_micros, by_itself=True)
+        chains, unfinished = materialize_counting(
+            top_per_key(pending, ["msg_key"], ["msg_offset"], _CANDIDATES_PER_PASS)
+            .groupBy("msg_key")
+            .agg(F.sort_array(F.collect_list(F.struct("msg_offset", "at"))).alias("queue"))
+            .select(
+                "msg_key",
+                F.aggregate("queue", F.slice("queue", 1, 1), extend).alias("marks"),
+                (F.size("queue") == _CANDIDATES_PER_PASS).alias("has_more"),
+            ),
+            F.col("has_more"),
         )
-        if not remaining:
+        found.append(chains.select("msg_key", F.inline("marks")))
+        if not unfinished:
             return union_all(found)
-        marks = first_per_key(candidates, ["msg_key"], ["msg_offset"])
-        found.append(marks)
-
-
-def _not_silenced(
-    messages: DataFrame, marks: DataFrame, quiet_micros: int, by_itself: bool = False
-) -> DataFrame:
-    """The messages that no earlier mark of their key covers. A key has few marks: one a period."""
-    lists = marks.groupBy("msg_key").agg(F.collect_set(F.struct("msg_offset", "at")).alias("marks"))
-    offset = F.col("msg_offset") + int(by_itself)
-    is_silenced = F.exists(
-        "marks",
-        lambda mark: (mark["msg_offset"] < offset) & (F.col("at") < mark["at"] + quiet_micros),
-    )
+        if pending is candidates:
+            busy_keys = chains.where("has_more").select("msg_key")
+            busy = materialize(salted_join(candidates, busy_keys, ["msg_key"], "left_semi"))
+            backlog = SaltedJoin(busy, ["msg_key"])
+        resumes = chains.where("has_more").selectExpr("msg_key", "array_max(marks.at) AS marked_at")
+        pending = backlog.join(resumes).where(F.col("at") >= F.col("marked_at") + quiet_micros)
+
+
+def _not_silenced(messages: DataFrame, marks: DataFrame, quiet_micros: int) -> DataFrame:
+    """The messages that no earlier mark of their key covers. A key has one mark a period at most."""
+
+    def covers(mark: Column) -> Column:
+        is_earlier = mark["msg_offset"] < F.col("msg_offset")
+        return is_earlier & (F.col("at") < mark["at"] + quiet_micros)
+
+    lists = marks.groupBy("msg_key").agg(F.collect_list(F.struct("msg_offset", "at")).alias("marks"))
     marked = salted_join(messages, lists, ["msg_key"], "left")
-    return marked.where(~F.coalesce(is_silenced, F.lit(False))).select(*messages.columns)
+    return marked.where(F.isnull("marks") | ~F.exists("marks", covers)).select(*messages.columns)
