@@ -90,8 +90,9 @@ class OddData:
     def event_messages(self) -> list[dict]:
         def payload() -> dict:
             number = self.random.randrange(120)
+            ids = [None, "hot", f"stored{number}", number, *[f"new{number}"] * 9]
             return {
-                "event_id": self.pick(None, "hot", f"stored{number}", number, *[f"new{number}"] * 9),
+                "event_id": self.pick(*ids),
                 "event_type": self.pick(None, "order_placed", "PING", *schemas.EVENT_TYPES * 4),
                 "timestamp": self.iso(),
                 "user_id": self.pick(42, False, ["a"], "u" * 256, *[self.user()] * 20),
@@ -127,7 +128,9 @@ class OddData:
                 "detected_at": self.iso(),
                 "resolved_at": self.pick(None, self.iso()),
                 "classification": self.pick(None, "X", 5),
-                "affected_components": self.pick(None, [], ["a", None, 1, "[b"], ["a"], ["b"], [[]]),
+                "affected_components": self.pick(
+                    None, [], ["a", None, 1, "[b"], ["a"], ["b"], [[]]
+                ),
                 "metadata": self.pick(None, {"n": 3}),
             }
 

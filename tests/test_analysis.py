@@ -85,7 +85,8 @@ def test_the_http_client_posts_a_chat_request(monkeypatch, separate_system):
 
 
 def test_the_named_analyzer_comes_before_other_models_and_those_before_the_rules():
-    down, first, second = [HostedAnalyzer(n, None, n != "Down") for n in ("Down", "First", "Second")]
+    first, second = HostedAnalyzer("First", None), HostedAnalyzer("Second", None)
+    down = HostedAnalyzer("Down", None, available=False)
     assert choose_analyzer([RULES, down, first, second], "SEC") is second
     assert choose_analyzer([RULES, down, first, second], "down") is first
     assert choose_analyzer([first], "rule") is RULES
@@ -108,7 +109,8 @@ def test_a_model_that_cannot_be_reached_does_not_fail_the_job(warehouse, failure
 
 
 def test_each_call_builds_on_the_last_and_is_stored_once(warehouse, failures):
-    enrich_with_model(failures, warehouse, model_with(classification="odd", root_cause=" A cause. "))
+    model = model_with(classification="odd", root_cause=" A cause. ")
+    enrich_with_model(failures, warehouse, model)
     stored = values(warehouse.model_calls.read(), "task", "prompt", "reply")
     enrich_with_model(failures, warehouse, model_with(classification="changed", remediation="x"))
     assert values(warehouse.model_calls.read(), "task", "prompt", "reply") == stored

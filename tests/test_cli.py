@@ -30,7 +30,8 @@ def test_from_messages_to_a_resolved_incident(run, warehouse, tmp_path, capsys):
 
 def test_a_stream_follows_the_warehouses_own_events(run, warehouse, tmp_path):
     run("stream-marts")
-    write_tables(tmp_path, event_messages=[message(1, event_payload("a", event_type="USER_CREATED"))])
+    signup = event_payload("a", event_type="USER_CREATED")
+    write_tables(tmp_path, event_messages=[message(1, signup)])
     run("ingest", "--messages", str(tmp_path / "event_messages.parquet"))
     run("stream-marts")
     assert values(warehouse.user_funnel.read(), "users_created") == [1]

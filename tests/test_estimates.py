@@ -93,7 +93,7 @@ def test_column_profile(spark, events):
 @pytest.mark.parametrize("rare_up_to", [0, 4, 1000])
 def test_the_most_similar_text_is_always_found(spark, rare_up_to):
     draw = random.Random(7)
-    templates = [[f"w{draw.randrange(12)}" for _ in range(length)] for length in (3, 7, 20, 30, 300)]
+    templates = [[f"w{draw.randrange(12)}" for _ in range(size)] for size in (3, 7, 20, 30, 300)]
 
     def near_copy():
         words = list(draw.choice(templates))
@@ -127,5 +127,6 @@ def test_the_most_similar_text_is_always_found(spark, rare_up_to):
     expected = sorted((key, value) for key, value in best.items() if value >= 0.6)
     assert sorted((row["incident_id"], row["similarity"]) for row in found) == expected
     for row in found:
-        assert row["similarity"] == similarity(waiting[row["incident_id"]], resolved[row["match_id"]])
+        pair = waiting[row["incident_id"]], resolved[row["match_id"]]
+        assert row["similarity"] == similarity(*pair)
         assert row["resolution_notes"] == f"notes of {row['match_id']}"

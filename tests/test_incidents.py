@@ -77,5 +77,6 @@ def test_precedents_of_one_class_begin_with_the_undated(spark):
         {"incident_id": f"i{n}", "classification": label, "detected_at": at(days=n) if n else None}
         for n, label in enumerate(["X"] * 12 + ["x"])
     ]
-    found = records(similar_incidents(frame(spark, rows, schemas.INCIDENTS), "X").orderBy("position"))
+    precedents = similar_incidents(frame(spark, rows, schemas.INCIDENTS), "X")
+    found = records(precedents.orderBy("position"))
     assert [row["incident_id"] for row in found] == ["i0", *[f"i{n}" for n in range(11, 2, -1)]]

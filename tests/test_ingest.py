@@ -1,7 +1,12 @@
 """Ingestion, on made-up and partly corrupted messages."""
 
 from tests.rows import at, event, event_payload, frame, message, values
-from tidewatch.jobs.ingest import IngestReport, ingest_events, insert_new_events, replay_dead_letters
+from tidewatch.jobs.ingest import (
+    IngestReport,
+    ingest_events,
+    insert_new_events,
+    replay_dead_letters,
+)
 from tidewatch.operators.dead_letters import cluster_dead_letters
 from tidewatch.operators.events import slice_events
 from tidewatch.operators.ingest import dead_letters

@@ -13,7 +13,9 @@ from tidewatch.functions.json import JsonValue, member, object_members, with_jso
 STRINGS = st.text('"\\ u0225C:,{}[]1.e-é😀\n', max_size=8).flatmap(
     lambda text: st.sampled_from([json.dumps(text), json.dumps(text, ensure_ascii=False)])
 )
-NUMBERS = st.from_regex(r"-?(0|[1-9][0-9]{0,20})(\.[0-9]{1,20})?([eE][+-]?[0-9]{1,3})?", fullmatch=True)
+NUMBERS = st.from_regex(
+    r"-?(0|[1-9][0-9]{0,20})(\.[0-9]{1,20})?([eE][+-]?[0-9]{1,3})?", fullmatch=True
+)
 SCALARS = STRINGS | NUMBERS | st.sampled_from(["true", "false", "null"])
 
 
@@ -84,7 +86,7 @@ def test_only_one_whole_object_is_valid(spark):
 
 
 def test_numbers_keep_their_spelling(spark):
-    numbers = ["1.50", "100.0", "1e3", "-0", "0.0001", "12345678.9", "0.1234567890123456789", "1e400"]
+    numbers = "1.50 100.0 1e3 -0 0.0001 12345678.9 0.1234567890123456789 1e400".split()
     rows = read_member(spark, [f'{{"a":{number}}}' for number in numbers], text=JsonValue.text)
     assert [row["text"] for row in rows] == numbers
 

@@ -45,7 +45,8 @@ def test_returning_users_are_ranked_above_the_others(held_out):
 def test_the_forecast_beats_the_mean(held_out):
     hours = pd.DataFrame(held_out("learn_ingest_volume"))
     actual = hours["actual_count"]
-    assert (actual - hours["expected_count"]).abs().sum() <= 0.8 * (actual - actual.mean()).abs().sum()
+    error = (actual - hours["expected_count"]).abs().sum()
+    assert error <= 0.8 * (actual - actual.mean()).abs().sum()
     assert hours["is_anomaly"].mean() <= 0.2
 
 

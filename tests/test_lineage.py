@@ -59,8 +59,9 @@ def test_the_platforms_own_graph(spark, warehouse):
     mart, writer = "analytics_daily_revenue", "computeDailyRevenue"
     upstream = lineage.upstream_tables(edges, names(spark, mart, "raw_events"))
     assert values(upstream) == [(mart, "raw_events", 2)]
-    assert values(lineage.downstream_dependencies(edges, names(spark, writer))) == [(writer, mart, [])]
-    assert values(lineage.dependent_job_pairs(edges, names(spark, writer))) == [(writer, mart, None)]
+    jobs = names(spark, writer)
+    assert values(lineage.downstream_dependencies(edges, jobs)) == [(writer, mart, [])]
+    assert values(lineage.dependent_job_pairs(edges, jobs)) == [(writer, mart, None)]
     impact = lineage.impact_analysis(edges, names(spark, "raw_events"), max_depth=100)
     assert values(impact, "distance", "type") == [(1, "Job")] * 3 + [(2, "Table")] * 3
 

@@ -23,7 +23,7 @@ def published(warehouse):
 
 def test_row_count_thresholds(spark):
     sizes = {"a": [100, 125, 126, 150, 151, 49], "b": [0, 0, 1]}
-    readings = [(name, n, at(days=i)) for name, counts in sizes.items() for i, n in enumerate(counts)]
+    readings = [(name, n, at(days=i)) for name in sizes for i, n in enumerate(sizes[name])]
     checks = row_count_anomalies(frame(spark, readings, ROW_COUNTS))
     statuses = [row[2] for row in values(checks, "table_name", "checked_at", "status")]
     assert statuses == ["PASSED", "WARNING", "WARNING", "FAILED", "FAILED", "PASSED", "FAILED"]

@@ -56,11 +56,12 @@ def test_sliced_scans_equal_plain_windows(skewed, as_if_large, monkeypatch, slic
     )
     assert sliced.is_sliced
     window = Window.partitionBy("key").orderBy("time", "n")
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
     plain = skewed.select(
         "*",
         F.row_number().over(window).alias("position_in_key"),
         F.min(-F.col("rare")).over(window).alias("least"),
-        F.last("rare", True).over(window.rowsBetween(Window.unboundedPreceding, -1)).alias("latest"),
+        F.last("rare", True).over(before).alias("latest"),
         F.collect_list("n").over(window.rowsBetween(-40, -1)).alias("recent"),
     )
     assert values(sliced.rows()) == values(plain)
@@ -69,20 +70,24 @@ def test_sliced_scans_equal_plain_windows(skewed, as_if_large, monkeypatch, slic
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_joins_equal_plain_joins(spark, skewed, as_if_large, how):
     other = frame(spark, [("hot", 1), ("hot", 2), ("cold1", 3), (None, 4)], "key string, x int")
-    assert values(salted_join(skewed, other, ["key"], how)) == values(skewed.join(other, "key", how))
+    salted = salted_join(skewed, other, ["key"], how)
+    assert values(salted) == values(skewed.join(other, "key", how))
 
 
 def test_no_task_gets_a_whole_hot_key(skewed, as_if_large, with_settings):
-    with_settings(adaptive_enabled="false", autoBroadcastJoinThreshold="-1", shuffle_partitions="32")
+    with_settings(adaptive_enabled="false", autoBroadcastJoinThreshold="-1")
+    with_settings(shuffle_partitions="32")
     numbered = OrderedGroups.of(skewed, ["key"], ["time", "n"]).number("position_in_key").rows()
     assert largest_share(numbered.where("position_in_key > 0")) < 0.12
     assert largest_share(salted_join(skewed, skewed.groupBy("key").count(), ["key"])) < 0.12
 
 
-def test_slicing_for_a_huge_cluster_is_planned_without_blowing_up(skewed, as_if_large, with_settings):
-    with_settings(shuffle_partitions="50000")
-    groups = OrderedGroups.of(skewed, ["key"], ["time", "n"], rows=10**12).number("position_in_key")
-    assert len(groups.rows()._jdf.queryExecution().executedPlan().toString()) < 50_000
+def test_the_plan_for_a_huge_cluster_stays_small(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("tidewatch.plans.skew.MIN_SLICES", 200_000)
+    rows = spark.range(40_000).selectExpr("id < 0 AS key", "id")
+    numbered = OrderedGroups.of(rows, ["key"], ["id"]).number("position_in_key").rows()
+    assert len(numbered._jdf.queryExecution().executedPlan().toString()) < 50_000
+    assert numbered.where("position_in_key = id + 1").count() == 40_000
 
 
 def test_narrowing_keeps_every_match(spark, skewed, as_if_large):

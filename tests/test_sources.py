@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.rows import START, frame, values
 from tidewatch.schemas import INT, ROW_COUNTS, TEXT, schema
@@ -41,14 +40,15 @@ def test_last_write_wins_across_compaction(spark, folder):
     table.upsert(pairs(spark, c=3))
     table.upsert(pairs(spark, a=4))
     assert len(table.superseded()) == 3
-    assert values(replace(table, history=None).read()) == [("a", 4), ("b", None), ("c", 3), ("z", 0)]
+    compacted = replace(table, history=None).read()
+    assert values(compacted) == [("a", 4), ("b", None), ("c", 3), ("z", 0)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, folder):
     table = VersionedTable(folder, PAIRS, ["key"])
     table.replace(pairs(spark, a=1))
     with pytest.raises(Exception, match="made-up failure"):
-        table.replace(pairs(spark, a=2).withColumn("value", F.raise_error(F.lit("made-up failure"))))
+        table.replace(pairs(spark, a=2).selectExpr("key", "raise_error('made-up failure') value"))
 
     def write_and_crash(path):
         pairs(spark, a=3).write.parquet(path)

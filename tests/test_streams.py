@@ -69,7 +69,9 @@ STREAMS = {
     "null_rates": Stream(
         monitoring.start_null_rate_checks,
         ["raw_events"],
-        lambda w: decode_checks(w.check_topic.read()).select("checked_at", "actual_value", "status"),
+        lambda w: decode_checks(w.check_topic.read()).select(
+            "checked_at", "actual_value", "status"
+        ),
         f"SELECT * FROM ({monitoring_sql.STREAM_NULL_RATES}) WHERE status <> 'PASSED'",
         monitoring.NULL_RATES,
     ),

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.analysis.clients import CallPolicy, Client
+from tidewatch.analysis.replies import CLASSIFICATION, REMEDIATION, ROOT_CAUSE
 from tidewatch.operators.checks import MONITOR_KEY
 from tidewatch.plans.scratch import materialize
-from tidewatch.plans.skew import narrow_to_keys, salted_join
+from tidewatch.plans.skew import salted_join
 from tidewatch.sources.tables import AppendTable
 
 
@@ -49,9 +50,17 @@ class RecordedAnalyzer:
     available: bool = True
 
     def answer(self, requests: DataFrame, task: str, system: str) -> DataFrame:
-        calls = self.replies.where(F.col("task") == task)
-        latest = calls.groupBy(*MONITOR_KEY).agg(F.max_by("reply", "call_id").alias("reply"))
-        return salted_join(requests, latest, MONITOR_KEY, "left")
+        # The first task fetches the replies to all tasks, and the later ones find them in place.
+        if "_recorded" not in requests.columns:
+            recorded = (
+                self.replies.where(F.col("task").isin(CLASSIFICATION, ROOT_CAUSE, REMEDIATION))
+                .groupBy(*MONITOR_KEY, "task")
+                .agg(F.max_by(F.struct("task", "reply"), "call_id").alias("latest"))
+                .groupBy(*MONITOR_KEY)
+                .agg(F.map_from_entries(F.collect_list("latest")).alias("_recorded"))
+            )
+            requests = salted_join(requests, recorded, MONITOR_KEY, "left", by=["incident_id"])
+        return requests.withColumn("reply", F.try_element_at("_recorded", F.lit(task)))
 
 
 @dataclass(frozen=True)
@@ -104,11 +113,11 @@ class LoggedAnalyzer:
         return self.analyzer.available
 
     def answer(self, requests: DataFrame, task: str, system: str) -> DataFrame:
-        requests = materialize(requests)
-        labelled = requests.withColumns({"task": F.lit(task), "analyzer": F.lit(self.name)})
-        self.calls.append(self.analyzer.answer(self.calls.absent(labelled), task, system))
-        replies = self.calls.read().where(F.col("task") == task).select("incident_id", "reply")
-        return requests.join(narrow_to_keys(replies, requests, ["incident_id"]), "incident_id")
+        labels = {"task": F.lit(task), "analyzer": F.lit(self.name)}
+        requests = materialize(requests).withColumns(labels)
+        self.calls.append(self.analyzer.answer(self.calls.absent(requests), task, system))
+        replies = self.calls.matching(requests).select(*self.calls.key, "reply")
+        return requests.join(replies, list(self.calls.key)).drop(*labels)
 
 
 def choose_analyzer(analyzers: Sequence[Analyzer], wanted: str | None = None) -> Analyzer:

@@ -58,7 +58,9 @@ class CallPolicy:
                 break
             if pause:
                 time.sleep(pause)
-            request = ModelRequest(task, system, prompt, self.temperature, self.max_tokens, time_left)
+            request = ModelRequest(
+                task, system, prompt, self.temperature, self.max_tokens, timeout=time_left
+            )
             try:
                 body = client(request)
             except Exception as error:

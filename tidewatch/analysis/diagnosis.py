@@ -65,9 +65,11 @@ def analyze_with_fallback(groups: DataFrame, analyzer: Analyzer = RULES) -> Data
             groups = groups.withColumn(task.column, task.rule())
         return groups.withColumn("fallback_tasks", F.lit([task.name for task in TASKS]))
 
+    columns = [*groups.columns, *[task.column for task in TASKS], "fallback_tasks"]
     groups = groups.withColumn("fallback_tasks", F.array().cast("array<string>"))
     for task in TASKS:
-        answered = analyzer.answer(groups.withColumn("prompt", task.prompt()), task.name, task.system)
+        requests = groups.withColumn("prompt", task.prompt())
+        answered = analyzer.answer(requests, task.name, task.system)
         fell_back = F.when(F.isnull("_answer"), F.array_append("fallback_tasks", task.name))
         groups = (
             replies.with_reply_text(answered)
@@ -76,7 +78,7 @@ def analyze_with_fallback(groups: DataFrame, analyzer: Analyzer = RULES) -> Data
             .withColumn("fallback_tasks", F.coalesce(fell_back, "fallback_tasks"))
             .drop("prompt", "reply", "reply_text", "_answer")
         )
-    return groups
+    return groups.select(*columns)
 
 
 def build_incidents(groups: DataFrame, analyzer: Analyzer = RULES) -> DataFrame:

@@ -116,7 +116,8 @@ _PERIOD = [
     _option("--last", "time of the last check (default: now)", type=_time, default="now"),
 ]
 _MESSAGES = _option("--messages", "event messages: folder or kafka://servers/topic", required=True)
-_RUN_AT = _option("--run-at", "ISO time, UTC unless zoned (default: now)", type=_time, default="now")
+_RUN_AT = _option("--run-at", "time, UTC unless zoned (default: now)", type=_time, default="now")
+_REQUESTS = _option("--requests", "file or folder of resolution requests", required=True)
 _DAY = _option("--day", "refresh only this date", type=date.fromisoformat)
 _START = _option("--start", "names to start from (default: all)", nargs="+", default=[])
 _OUTPUT = _option("--output", "new folder for the whole result (default: print its first rows)")
@@ -206,14 +207,14 @@ def _store_incidents(run: Run):
     incidents.store_incidents(run.warehouse.incident_topic.read(), run.warehouse)
 
 
-@_command("messages-to-incidents", _MESSAGES, *_MODEL)
+@_command("messages-to-incidents", _MESSAGES, _RUN_AT, *_MODEL)
 def _messages_to_incidents(run: Run):
     """Ingest event messages, check null rates, and store the incidents that follow."""
     messages = run.topic(run.options.messages).read()
-    end_to_end.messages_to_incidents(messages, run.warehouse, run.analyzer)
+    end_to_end.messages_to_incidents(messages, run.warehouse, run.options.run_at, run.analyzer)
 
 
-@_command("resolve-incidents", _option("--requests", "table of requests", required=True))
+@_command("resolve-incidents", _REQUESTS)
 def _resolve_incidents(run: Run):
     """Apply a table of resolution requests."""
     requests = run.files(run.options.requests, schemas.RESOLUTION_REQUESTS)
@@ -343,7 +344,7 @@ def _stream_incidents(run: Run):
     return incident_streams.start_incidents(checks, run.warehouse, run.options.every, run.analyzer)
 
 
-@_command("stream-incident-store", _option("--requests", "folder of requests", required=True), _EVERY)
+@_command("stream-incident-store", _REQUESTS, _EVERY)
 def _stream_incident_store(run: Run):
     """Start or resume applying the incident topic and resolution requests."""
     log = run.warehouse.incident_topic.read_stream()

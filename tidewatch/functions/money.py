@@ -24,7 +24,7 @@ def cents(amount: Column) -> Column:
 def quotient_in_cents(amount: Column, count: Column) -> Column:
     """``amount / count`` to two places, half away from zero.
 
-    Spark's decimal division itself rounds, which could carry a quotient over half a cent.
+    Spark's decimal quotient is itself rounded, which could carry it over half a cent.
     Cutting off after the third place cannot.
     """
     thousandths = F.call_function("div", amount.try_cast(AMOUNT) * 1000, count)

@@ -10,7 +10,6 @@ from tidewatch.analysis.diagnosis import analyze_with_fallback, build_incidents
 from tidewatch.operators import incident_store, messages
 from tidewatch.operators.correlation import complete_groups, correlate_failures
 from tidewatch.plans.scratch import materialize, materialize_counting, scratch_scope
-from tidewatch.plans.skew import narrow_to_keys
 from tidewatch.sources.tables import AppendTable
 from tidewatch.sources.warehouse import Warehouse
 
@@ -57,9 +56,10 @@ def open_incidents(groups: DataFrame, warehouse: Warehouse, analyzer: Analyzer)
     is_first_run = table.is_new()
     opened = table.append(build_incidents(table.absent(groups), analyzer))
     log.info("Opened %d incidents", opened)
-    raised = table.read()
-    if not is_first_run:
-        raised = narrow_to_keys(raised, groups, table.key).join(groups, "incident_id", "left_semi")
+    if is_first_run:
+        raised = table.read()
+    else:
+        raised = table.matching(groups).join(groups, "incident_id", "left_semi")
     sent_at, sequence = F.element_at("checks", -1)["arrived_at"], F.col("last_seq")
     warehouse.incident_topic.publish(messages.encode_incidents(raised, sent_at, sequence))
     return raised.withColumns({"arrived_at": sent_at, "msg_offset": sequence})

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tidewatch.operators import ingest
 from tidewatch.operators.dead_letters import mend_letters, replay_outcomes
 from tidewatch.operators.messages import accepted, parse_events, without_valid_payloads
+from tidewatch.plans.concurrency import run_together
 from tidewatch.plans.scratch import materialize, scratch_scope
-from tidewatch.plans.skew import narrow_to_keys
 from tidewatch.sources.warehouse import Warehouse, as_stored_events
 
 log = logging.getLogger(__name__)
@@ -40,13 +40,14 @@ def ingest_events(messages: DataFrame, warehouse: Warehouse) -> IngestReport:
     parsed = parse_once(messages)
     spent = _spend_keys(parsed, warehouse)
     events = ingest.first_writes(ingest.dedup_messages(accepted(parsed), spent))
-    if not warehouse.events.is_new():
-        taken = narrow_to_keys(warehouse.events.read().select("event_id"), parsed, ["event_id"])
-        events = events.join(taken, "event_id", "left_anti")
-    report = IngestReport(
-        events=warehouse.events.append(as_stored_events(events)),
-        dead_letters=warehouse.dead_letters.insert_new(ingest.dead_letters(parsed, spent)),
+    taken = warehouse.events.matching(parsed).select("event_id")
+    new_events = as_stored_events(events.join(taken, "event_id", "left_anti"))
+    added = run_together(
+        warehouse.spark,
+        lambda: warehouse.events.append(new_events),
+        lambda: warehouse.dead_letters.insert_new(ingest.dead_letters(parsed, spent)),
     )
+    report = IngestReport(*added)
     log.info("Stored %d events and %d dead letters", report.events, report.dead_letters)
     return report
 
@@ -80,7 +81,7 @@ def _spend_keys(parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
     if seen.is_new():
         seen.append(spent)
         return seen.read()
-    earlier = narrow_to_keys(seen.read(), parsed, ["msg_key"]).withColumn("is_new", F.lit(False))
+    earlier = seen.matching(parsed).withColumn("is_new", F.lit(False))
     merged = materialize(
         earlier.unionByName(spent.withColumn("is_new", F.lit(True)))
         .groupBy("msg_key")

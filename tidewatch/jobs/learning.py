@@ -39,7 +39,9 @@ def learn_user_return(warehouse: Warehouse, last_cohort: date) -> DataFrame:
     return user_return.predict_user_return(model, users.where(age > user_return.RETURN_DAYS))
 
 
-def save_model(model: PipelineModel | None, warehouse: Warehouse, name: str) -> PipelineModel | None:
+def save_model(
+    model: PipelineModel | None, warehouse: Warehouse, name: str
+) -> PipelineModel | None:
     """Store a model, if there is one, as the newest version under ``name``, and return it."""
     if model is not None:
         versions = warehouse.root.child(f"models/{name}")

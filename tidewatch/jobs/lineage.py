@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.plans.concurrency import run_together
 from tidewatch.schemas import CHECK, EDGES, JOB, MONITORS, NODES, READS_FROM, TABLE, WRITES_TO
+from tidewatch.sources.tables import AppendTable
 from tidewatch.sources.warehouse import Warehouse
 
 # The names under which the platform's own jobs and checks appear, each with its table.
@@ -18,10 +20,17 @@ TABLE_CHECKS = {"check_raw_events": EVENT_TABLE, "check_daily_revenue": "analyti
 
 def merge_lineage(nodes: DataFrame, edges: DataFrame, warehouse: Warehouse, load: int) -> None:
     """Add the nodes and edges that the graph lacks, stamped with the number of this load."""
-    for declared, table in [(nodes, warehouse.lineage_nodes), (edges, warehouse.lineage_edges)]:
+
+    def merge(declared: DataFrame, table: AppendTable) -> None:
         facts = declared.select(*table.key).distinct()
         table.insert_new(facts.withColumn("first_load", F.lit(load)))
 
+    run_together(
+        warehouse.spark,
+        lambda: merge(nodes, warehouse.lineage_nodes),
+        lambda: merge(edges, warehouse.lineage_edges),
+    )
+
 
 def own_declarations(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     """The nodes and edges of the event table, the three marts, and their jobs and checks."""

@@ -11,6 +11,7 @@ from tidewatch.operators import quality, row_counts
 from tidewatch.operators.events import ingested_by, recent_events
 from tidewatch.operators.messages import encode_checks
 from tidewatch.operators.quality import Cadence
+from tidewatch.plans.concurrency import run_together
 from tidewatch.plans.scratch import cached
 from tidewatch.sources.tables import AppendTable
 from tidewatch.sources.warehouse import Warehouse
@@ -41,6 +42,7 @@ def monitor_null_rates(
     """Check null rates at each time of the cadence from ``first`` to ``last``.
 
     Either end may be open. If both are the same, that one time is checked, on the cadence or not.
+    A check is recorded once, so leave ``last`` open only when no more events will come.
     """
     checks = _checks_between(quality.null_rates, warehouse, first, last, cadence)
     record_checks(checks, warehouse.null_rate_checks, warehouse)
@@ -61,8 +63,11 @@ def record_checks(checks: DataFrame, table: AppendTable, warehouse: Warehouse) -
     """Keep all checks in ``table`` and publish those that did not pass, each of them once."""
     with cached(checks):
         if checks.count():
-            table.insert_new(checks)
-            publish_checks(checks, warehouse)
+            run_together(
+                warehouse.spark,
+                lambda: table.insert_new(checks),
+                lambda: publish_checks(checks, warehouse),
+            )
 
 
 def publish_checks(checks: DataFrame, warehouse: Warehouse) -> None:

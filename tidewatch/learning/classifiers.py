@@ -52,7 +52,7 @@ def fit_multiclass(examples: DataFrame) -> PipelineModel | None:
 
 
 def with_class(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    """Replace ``tokens`` by the ``predicted_class`` of a multiclass model and its ``confidence``."""
+    """Replace ``tokens`` by a multiclass model's ``predicted_class`` and ``confidence``."""
     kept = rows.drop("tokens")
     if model is None:
         return kept.selectExpr("*", "string(NULL) AS predicted_class", "double(NULL) AS confidence")

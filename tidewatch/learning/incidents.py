@@ -21,8 +21,8 @@ FALSE_ALARM_PENALTY = 0.005
 
 def train_incident_classes(incidents: DataFrame) -> PipelineModel | None:
     """Learn the five standard classes from the explanations that carry one of them."""
-    labelled = incidents.where(F.col("classification").isin(*CLASSES))
-    return fit_multiclass(_explanation_tokens(labelled).withColumnRenamed("classification", "label"))
+    labelled = _explanation_tokens(incidents.where(F.col("classification").isin(*CLASSES)))
+    return fit_multiclass(labelled.withColumnRenamed("classification", "label"))
 
 
 def predict_incident_classes(model: PipelineModel | None, incidents: DataFrame) -> DataFrame:

@@ -61,7 +61,9 @@ def incident_upstream_causes(
         "incident_id",
     )
     troubled = materialize(sightings.select("table", "period").distinct())
-    lately_troubled = troubled.selectExpr("table AS src", "explode(array(period, period + 1)) period")
+    lately_troubled = troubled.selectExpr(
+        "table AS src", "explode(array(period, period + 1)) AS period"
+    )
     suspects = (
         shortest_hops(feeds(edges), troubled.selectExpr("table AS src"))
         .where("src <> dst")

@@ -40,7 +40,7 @@ def dedup_messages(parsed: DataFrame, spent: DataFrame | None = None) -> DataFra
     ``spent`` is the result of :func:`spent_keys` over the whole log, if ``parsed`` is only a part.
     """
     spent = spent_keys(parsed) if spent is None else spent
-    marked = salted_join(parsed, spent, ["msg_key"], "left")
+    marked = salted_join(parsed, spent, ["msg_key"], "left", by=["msg_offset"])
     passing = marked.where("first_valid_offset IS NULL OR msg_offset <= first_valid_offset")
     return passing.select(*parsed.columns)
 

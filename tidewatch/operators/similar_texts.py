@@ -66,7 +66,7 @@ def _by_rarity(sets: DataFrame, rare_up_to: int) -> DataFrame:
     entries = sets.selectExpr("is_query", "id", "size(shingles) size", "explode(shingles) shingle")
     frequencies = (
         entries.groupBy("shingle")
-        .agg(F.count_if(~F.col("is_query")).alias("frequency"), F.bool_or("is_query").alias("asked"))
+        .agg(F.expr("count_if(NOT is_query) AS frequency"), F.bool_or("is_query").alias("asked"))
         .where("asked AND frequency > 0")
     )
     return materialize(

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tidewatch.plans.frames import union_all
 from tidewatch.plans.paths import STEPS_PER_PLAN
 from tidewatch.plans.scratch import materialize, materialize_counting
-from tidewatch.plans.skew import SaltedJoin, salted_join
+from tidewatch.plans.skew import SaltedJoin
 
 
-def number_nodes(links: DataFrame, isolated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def number_nodes(
+    links: DataFrame, isolated: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Give every node an integer id. Returns ``name, node`` rows and the links between the ids.
 
     Ids are dealt in hash order: the algorithms below are fastest when ids say nothing about
@@ -133,10 +135,15 @@ def _mapped(links: DataFrame, *images: tuple[str, ...]) -> DataFrame:
 
 
 def _with_end_values(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Join both ends to labels that are stored, so that adaptive execution can split a hub."""
-    at_src = labels.selectExpr("node AS src", "value AS src_value")
-    at_dst = labels.selectExpr("node AS dst", "value AS dst_value")
-    return links.join(at_src, "src").join(at_dst, "dst")
+    """Join both ends to their labels, in a way that lets adaptive execution split a hub.
+
+    That takes a shuffle directly under each side of the join. Wrapping the key in a struct keeps
+    labels that come out of an aggregation from reusing its partitioning instead.
+    """
+    for end in ("src", "dst"):
+        at_end = labels.selectExpr("struct(node) AS _end", f"value AS {end}_value")
+        links = links.join(at_end, F.expr(f"struct({end} AS node) = _end")).drop("_end")
+    return links
 
 
 def _without_dead_ends(links: DataFrame) -> DataFrame:

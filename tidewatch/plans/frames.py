@@ -26,7 +26,8 @@ def on_all_cores(frame: DataFrame) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.sql(f"SELECT r.* FROM (SELECT CAST(NULL AS {schema.simpleString()}) r) WHERE false")
+    nothing = spark.sql(f"SELECT CAST(NULL AS {schema.simpleString()}) AS fields WHERE false")
+    return nothing.select("fields.*")
 
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewatch.plans.frames import join_null_safe, top_per_key
-from tidewatch.plans.scratch import materialize
+from tidewatch.plans.scratch import materialize_counting
 from tidewatch.plans.skew import Slicing
 
 _START = Window.unboundedPreceding
@@ -38,8 +38,10 @@ class OrderedGroups:
         """Find the hot groups of a frame that is cheap to scan. Pass ``rows`` if it is known."""
         slicing = Slicing(frame.select(*keys, *order), rows)
         if slicing.is_needed:
-            frame = _with_slices(frame, keys, order, slicing)
-        return cls(frame, keys, order, slicing.is_needed)
+            cuts, cut_count = materialize_counting(_cuts(keys, order, slicing))
+            if cut_count:
+                return cls(_with_slices(frame, keys, order, cuts, cut_count), keys, order, True)
+        return cls(frame, keys, order, False)
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
@@ -164,25 +166,29 @@ def runs(
     )
 
 
+def _cuts(keys: Sequence[str], order: Sequence[str], slicing: Slicing) -> DataFrame:
+    """The positions at which the slices of hot groups begin, numbered from 0 in each group."""
+    sampled = F.sort_array(F.collect_list(F.struct(*order)))
+    return (
+        slicing.sample()
+        .groupBy(*keys)
+        .agg(F.filter(sampled, lambda _, i: i % slicing.samples_per_slice == 0).alias("_cuts"))
+        .where("size(_cuts) > 1")
+        .select(*keys, F.posexplode("_cuts").alias("_cut_no", "_cut"))
+    )
+
+
 def _with_slices(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], slicing: Slicing
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, cut_count: int
 ) -> DataFrame:
     """Add ``_slice``: the last of its group's cuts that a row has passed; null if there are none.
 
     Rows descend a tree of the cuts, one join per level, so none is given more than a small block.
     """
     position = F.struct(*order)
-    sampled = F.sort_array(F.collect_list(position))
-    cuts = materialize(
-        slicing.sample()
-        .groupBy(*keys)
-        .agg(F.filter(sampled, lambda _, i: i % slicing.samples_per_slice == 0).alias("_cuts"))
-        .where("size(_cuts) > 1")
-        .select(*keys, F.posexplode("_cuts").alias("_cut_no", "_cut"))
-    )
     cut_no = F.col("_cut_no")
     frame = frame.withColumn("_slice", F.lit(0))
-    for bits in reversed(range(0, (slicing.slices - 1).bit_length(), _BITS_PER_LEVEL)):
+    for bits in reversed(range(0, (cut_count - 1).bit_length(), _BITS_PER_LEVEL)):
         stride = 1 << bits
         block_start = cut_no - cut_no % (stride << _BITS_PER_LEVEL)
         further = F.sort_array(F.collect_list(F.when(cut_no > block_start, F.col("_cut"))))

@@ -1,7 +1,8 @@
 """Walks and shortest paths in a graph given as ``src, dst`` links.
 
 Every loop writes its progress to shared storage, so plans stay short and a lost executor costs
-one step. Joins on a hub have a fresh shuffle on both sides, which adaptive execution can split.
+one step. Joins on a hub are salted, or have a fresh shuffle on both sides so that adaptive
+execution can split them.
 """
 
 from collections.abc import Callable
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.plans.frames import union_all
 from tidewatch.plans.scratch import materialize, materialize_counting
-from tidewatch.plans.skew import SaltedJoin
+from tidewatch.plans.skew import SaltedJoin, salted_join
 
 STEPS_PER_PLAN = 6
 # With this share of the links leaving a source, solving for all nodes wastes little.
@@ -47,7 +48,8 @@ def shortest_hops(
     links, link_count = materialize_counting(links.withColumn("hops", F.lit(1)))
     paths, growing, is_doubling = links, link_count, True
     if sources is not None:
-        first_hops = links.join(sources.select("src").distinct(), "src", "left_semi")
+        sources = sources.select("src").distinct()
+        first_hops = SaltedJoin(links, ["src"], link_count).join(sources, "left_semi")
         first_hop_count = first_hops.count()
         if first_hop_count < DOUBLING_SHARE * link_count:
             paths, growing, is_doubling = first_hops, first_hop_count, False
@@ -62,7 +64,7 @@ def shortest_hops(
         paths, growing = materialize_counting(shortest, F.col("hops") == length)
 
     if sources is not None and is_doubling:
-        paths = paths.join(sources.select("src").distinct(), "src", "left_semi")
+        paths = salted_join(paths, sources, ["src"], "left_semi")
     return paths if max_hops is None else paths.where(F.col("hops") <= max_hops)
 
 

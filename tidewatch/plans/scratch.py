@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +73,9 @@ def scratch_scope() -> Iterator[None]:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors inside the block. Lost parts are recomputed."""
+    if frame.storageLevel != StorageLevel.NONE:
+        yield frame
+        return
     frame.persist()
     try:
         yield frame

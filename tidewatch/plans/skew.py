@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.plans.frames import estimated_bytes, join_null_safe
-from tidewatch.plans.scratch import materialize
+from tidewatch.plans.scratch import materialize_counting
 
 # A frame of up to this many rows is light work for one task, even if all rows share a key.
 UNSLICED_ROWS_SETTING = "spark.tidewatch.maxUnslicedRows"
@@ -59,10 +59,17 @@ class SaltedJoin:
 
     Rows of a hot key are spread over as many salts as the key has slices, and the other side's
     rows of that key are repeated for each salt. Other keys are left alone. This also covers
-    joins against an aggregate, which adaptive execution is unable to split.
+    joins against an aggregate, which adaptive execution is unable to split. A row's salt is a
+    hash of the columns ``by``, or else of all, so a task that runs again deals the same salts.
     """
 
-    def __init__(self, skewed: DataFrame, keys: Sequence[str], rows: int | None = None):
+    def __init__(
+        self,
+        skewed: DataFrame,
+        keys: Sequence[str],
+        rows: int | None = None,
+        by: Sequence[str] = (),
+    ):
         self._keys = list(keys)
         self._skewed = skewed
         self._hot_keys = None
@@ -70,8 +77,10 @@ class SaltedJoin:
         if slicing.is_needed:
             salts = F.ceil(F.count("*") / slicing.samples_per_slice).alias("_salts")
             hot_keys = slicing.sample().groupBy(*keys).agg(salts).where("_salts > 1")
-            self._hot_keys = F.broadcast(materialize(hot_keys))
-            salt = F.pmod(F.xxhash64(*skewed.columns), F.col("_salts"))
+            hot_keys, hot_count = materialize_counting(hot_keys)
+            self._hot_keys = F.broadcast(hot_keys) if hot_count else None
+        if self._hot_keys is not None:
+            salt = F.pmod(F.xxhash64(*(by or skewed.columns)), F.col("_salts"))
             self._skewed = self._with_salt_count(skewed).withColumn("_salt", salt).drop("_salts")
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
@@ -87,10 +96,14 @@ class SaltedJoin:
 
 
 def salted_join(
-    skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    skewed: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Join once, spreading the hot keys of the left side; see :class:`SaltedJoin`."""
-    return SaltedJoin(skewed, keys).join(other, how)
+    return SaltedJoin(skewed, keys, by=by).join(other, how)
 
 
 def is_small(table: DataFrame) -> bool:

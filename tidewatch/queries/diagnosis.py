@@ -67,7 +67,8 @@ def remediation_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer text inside each recorded model response."""
-    return replies.extract_replies(_replies(spark, data_dir)).select("call_id", "task", "reply_text")
+    extracted = replies.extract_replies(_replies(spark, data_dir))
+    return extracted.select("call_id", "task", "reply_text")
 
 
 def clean_classifications(spark: SparkSession, data_dir: str) -> DataFrame:

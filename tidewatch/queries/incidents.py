@@ -79,7 +79,8 @@ def resolve_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident table after the resolution requests have been applied."""
     warehouse = _with_stored_incidents(spark, data_dir)
     jobs.resolve_incidents(scan_table(spark, data_dir, "resolution_requests"), warehouse)
-    return warehouse.incidents.read().select("incident_id", *_STATE, "resolution_notes", "updated_at")
+    resolved = warehouse.incidents.read()
+    return resolved.select("incident_id", *_STATE, "resolution_notes", "updated_at")
 
 
 def stream_incident_store(spark: SparkSession, data_dir: str) -> DataFrame:

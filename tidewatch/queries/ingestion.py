@@ -102,7 +102,9 @@ def slice_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "retention": events.slice_events(stored, schemas.USER_CREATED, FIRST_OPEN_COHORT),
     }
     fields = ["event_id", "event_date", "event_type", "event_time", "user_id", "properties_json"]
-    return union_all(rows.select(F.lit(use).alias("slice"), *fields) for use, rows in slices.items())
+    return union_all(
+        rows.select(F.lit(mart).alias("slice"), *fields) for mart, rows in slices.items()
+    )
 
 
 def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:

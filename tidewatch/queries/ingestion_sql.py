@@ -160,7 +160,8 @@ WHERE event_date = DATE '2024-02-29' AND event_type = 'ORDER_PLACED'
 UNION ALL
 SELECT 'funnel', * FROM dated WHERE event_date = DATE '2024-02-29'
 UNION ALL
-SELECT 'retention', * FROM dated WHERE event_date >= DATE '2024-01-31' AND event_type = 'USER_CREATED'
+SELECT 'retention', * FROM dated
+WHERE event_date >= DATE '2024-01-31' AND event_type = 'USER_CREATED'
 """
 
 RECENT_EVENTS = """

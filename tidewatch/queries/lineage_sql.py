@@ -26,7 +26,9 @@ SELECT 'edge', src_label, src, NULL, rel, dst_label, dst, {_FIRST_LOAD}
 FROM lineage_edges GROUP BY src_label, src, rel, dst_label, dst
 """
 
-UPSTREAM_TABLES = f"""{_GRAPH} SELECT dst AS "source", src AS affected_table, 2 AS depth FROM feeds"""
+UPSTREAM_TABLES = f"""{_GRAPH}
+SELECT dst AS "source", src AS affected_table, 2 AS depth FROM feeds
+"""
 
 UPSTREAM_CLOSURE = f"""{_GRAPH},
 nearest(dst, src, hops) USING KEY (dst, src) AS (

@@ -20,9 +20,11 @@ def _table_sizes(*days: str) -> str:
     FROM (
         UNPIVOT (
             SELECT observed_at, count(event_id) AS raw_events,
-                count(DISTINCT date) FILTER (event_type = 'ORDER_PLACED') AS analytics_daily_revenue,
+                count(DISTINCT date) FILTER (event_type = 'ORDER_PLACED')
+                    AS analytics_daily_revenue,
                 count(DISTINCT date) AS analytics_user_funnel,
-                count(DISTINCT date) FILTER (event_type = 'USER_CREATED') AS analytics_user_retention
+                count(DISTINCT date) FILTER (event_type = 'USER_CREATED')
+                    AS analytics_user_retention
             FROM (SELECT unnest([{runs}]) AS observed_at)
             LEFT JOIN {sql.EVENTS} ON ingested_at <= observed_at
             GROUP BY observed_at)
@@ -160,7 +162,8 @@ curves AS (
         count(*) FILTER (a.date < d.date) OVER whole AS baseline_count,
         count(*) FILTER (a.date = d.date) OVER up_to AS sample_up_to,
         count(*) FILTER (a.date < d.date) OVER up_to AS baseline_up_to
-    FROM (SELECT DISTINCT date FROM amounts) d JOIN amounts a ON a.date BETWEEN d.date - 7 AND d.date
+    FROM (SELECT DISTINCT date FROM amounts) d
+    JOIN amounts a ON a.date BETWEEN d.date - 7 AND d.date
     WINDOW whole AS (PARTITION BY d.date), up_to AS (PARTITION BY d.date ORDER BY order_amount)),
 distances AS (
     SELECT date, sample_count, baseline_count,
@@ -208,7 +211,8 @@ WHERE status <> 'PASSED'
 """
 
 _FIRST_DELIVERIES = """(
-    SELECT * FROM check_log QUALIFY row_number() OVER (PARTITION BY check_id ORDER BY check_seq) = 1)
+    SELECT * FROM check_log
+    QUALIFY row_number() OVER (PARTITION BY check_id ORDER BY check_seq) = 1)
 """
 
 FAILURE_EPISODES = f"""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,8 @@ class AppendTable:
 
     A write that stopped half way is completed by repeating it. ``history`` holds older rows that
     live elsewhere; they count as stored and are never copied or changed. ``sort_by`` lays out the
-    files, and must begin with ``partition_by``.
+    files, and must begin with ``partition_by``. ``rising`` names a column that follows from the
+    key and grows as rows arrive, which lets the search for stored keys skip old row groups.
     """
 
     folder: Folder
@@ -34,6 +35,7 @@ class AppendTable:
     key: Sequence[str]
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    rising: str | None = None
     history: DataFrame | None = None
 
     def is_new(self) -> bool:
@@ -54,17 +56,17 @@ class AppendTable:
         self.folder.create()
         return self.folder.spark.readStream.schema(self.schema).parquet(self.folder.path)
 
-    def absent(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
-        """Those of ``rows``, which should be cheap to scan, whose key is not stored.
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows``, which should be cheap to scan, whose key is not stored."""
+        return self._without(rows, self.read())
 
-        ``among`` is a filter that any stored match is known to satisfy, and prunes the scan.
-        """
-        return self._without(rows, self._keys(among))
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """At least the stored rows that share a key with ``batch``, found without a shuffle."""
+        return self._narrowed(self.read(), batch)
 
-    def insert_new(self, rows: DataFrame, among: Column | None = None) -> int:
+    def insert_new(self, rows: DataFrame) -> int:
         """Append the rows, of distinct keys, that are not stored yet. Returns their number."""
-        rows = conform(rows, self.schema)
-        stored = self._keys(among)
+        rows, stored = conform(rows, self.schema), self.read()
         with nullcontext() if is_small(stored) else cached(rows):
             return self.append(self._without(rows, stored))
 
@@ -78,11 +80,15 @@ class AppendTable:
         writer.partitionBy(*self.partition_by).parquet(self.folder.path)
         return written.get["rows"]
 
-    def _keys(self, among: Column | None) -> DataFrame:
-        return (self.read() if among is None else self.read().where(among)).select(*self.key)
+    def _narrowed(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        if is_small(stored):
+            return stored
+        if self.rising:
+            stored = stored.where(F.col(self.rising) >= batch.agg(F.min(self.rising)).scalar())
+        return narrow_to_keys(stored, batch, self.key)
 
     def _without(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        taken = narrow_to_keys(stored, rows, self.key)
+        taken = self._narrowed(stored, rows).select(*self.key)
         return rows.join(taken, list(self.key), "left_anti")
 
 

@@ -58,7 +58,7 @@ class FolderTopic:
     @property
     def _table(self) -> AppendTable:
         columns = schema(MESSAGES, producer_seq=LONG)
-        return AppendTable(self.folder, columns, ["msg_key", "producer_seq"])
+        return AppendTable(self.folder, columns, ["msg_key", "producer_seq"], rising="producer_seq")
 
 
 @dataclass(frozen=True)

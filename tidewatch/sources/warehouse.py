@@ -41,34 +41,36 @@ class Warehouse:
             sort_by=["event_date", "ingested_at", "event_id"],
             history=None if event_history is None else as_stored_events(event_history),
         )
-        self.dead_letters = self._append("dead_letters", schemas.DEAD_LETTERS, "id")
-        self.seen_keys = self._append("seen_message_keys", schemas.SEEN_KEYS, "msg_key")
-        self.distinct_messages = self._append(
-            "distinct_messages", schemas.DISTINCT_MESSAGES, "msg_offset"
-        )
+        self.dead_letters = self._log("dead_letters", schemas.DEAD_LETTERS, ["id"], "msg_offset")
+        self.seen_keys = self._log("seen_message_keys", schemas.SEEN_KEYS, ["msg_key"])
+        self.distinct_messages = self._messages("distinct_messages", schemas.DISTINCT_MESSAGES)
 
         self.daily_revenue = self._versioned("analytics_daily_revenue", schemas.DAILY_REVENUE)
         self.user_funnel = self._versioned("analytics_user_funnel", schemas.USER_FUNNEL)
         self.user_retention = self._versioned("analytics_user_retention", schemas.USER_RETENTION)
         self.user_sketches = self._versioned("user_sketches", schemas.USER_SKETCHES)
-        self.unpaid_orders = self._append("unpaid_orders", schemas.UNPAID_ORDERS, "event_id")
-        self.user_sessions = self._append(
-            "user_sessions", schemas.USER_SESSIONS, "user_id", "session_start"
+        self.unpaid_orders = self._log(
+            "unpaid_orders", schemas.UNPAID_ORDERS, ["event_id"], "event_time"
+        )
+        self.user_sessions = self._log(
+            "user_sessions", schemas.USER_SESSIONS, ["user_id", "session_start"]
         )
 
-        self.baselines = self._append("row_count_baselines", schemas.BASELINES, "table_name")
+        self.baselines = self._log("row_count_baselines", schemas.BASELINES, ["table_name"])
         self.row_count_checks = self._checks("row_count_checks", schemas.ROW_COUNT_CHECKS)
         self.null_rate_checks = self._checks("null_rate_checks", schemas.NULL_RATE_CHECKS)
         self.schema_drift_checks = self._checks("schema_drift_checks", schemas.SCHEMA_DRIFT_CHECKS)
         self.check_topic = check_topic or FolderTopic(self.root.child("check_messages"))
-        self.dropped_checks = self._dropped("dropped_check_messages")
+        self.dropped_checks = self._messages("dropped_checks", schemas.DROPPED_MESSAGES)
 
-        self.raised_incidents = self._append(
-            "raised_incidents", schemas.RAISED_INCIDENTS, "incident_id"
+        self.raised_incidents = self._log(
+            "raised_incidents", schemas.RAISED_INCIDENTS, ["incident_id"], "last_seq"
+        )
+        self.model_calls = self._log(
+            "model_calls", schemas.MODEL_CALLS, ["incident_id", "task"], "last_seq"
         )
-        self.model_calls = self._append("model_calls", schemas.MODEL_CALLS, "incident_id", "task")
         self.incident_topic = incident_topic or FolderTopic(self.root.child("incident_messages"))
-        self.dropped_incidents = self._dropped("dropped_incident_messages")
+        self.dropped_incidents = self._messages("dropped_incidents", schemas.DROPPED_MESSAGES)
         self.incidents = self._versioned("incidents", schemas.INCIDENTS, incident_history)
         self.flat_incidents = self._versioned("flat_incidents", schemas.FLAT_INCIDENTS)
 
@@ -98,17 +100,19 @@ class Warehouse:
         """Where the named stream keeps its progress and state."""
         return self.root.child(f"streams/{name}")
 
-    def _append(self, name: str, schema: StructType, *key: str) -> AppendTable:
-        return AppendTable(self.root.child(name), schema, key)
+    def _log(
+        self, name: str, schema: StructType, key: list[str], rising: str | None = None
+    ) -> AppendTable:
+        return AppendTable(self.root.child(name), schema, key, rising=rising)
 
     def _checks(self, name: str, schema: StructType) -> AppendTable:
-        return self._append(name, schema, "check_id")
+        return self._log(name, schema, ["check_id"], "check_seq")
 
-    def _dropped(self, name: str) -> AppendTable:
-        return self._append(name, schemas.DROPPED_MESSAGES, "msg_offset")
+    def _messages(self, name: str, schema: StructType) -> AppendTable:
+        return self._log(name, schema, ["msg_offset"], "msg_offset")
 
     def _declarations(self, name: str, identity: StructType) -> AppendTable:
-        return self._append(name, schemas.schema(identity, first_load=schemas.INT), *identity.names)
+        return self._log(name, schemas.schema(identity, first_load=schemas.INT), identity.names)
 
     def _versioned(
         self, name: str, schema: StructType, history: DataFrame | None = None

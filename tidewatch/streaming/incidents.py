@@ -12,6 +12,7 @@ from tidewatch.jobs.incidents import open_incidents, read_checks, read_incidents
 from tidewatch.operators.checks import MONITOR_KEY
 from tidewatch.operators.correlation import complete_groups, correlate_failures
 from tidewatch.operators.incident_store import MUTABLE_FIELDS, opening, revision
+from tidewatch.plans.concurrency import run_together
 from tidewatch.plans.scratch import materialize
 from tidewatch.schemas import BOOLEAN, LONG, TEXT, TIME, schema
 from tidewatch.sources.tables import VersionedTable
@@ -44,11 +45,16 @@ def start_incidents(
     waiting = SnapshotState(folder.child("waiting"), _WAITING)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        checks = read_checks(batch, warehouse)
         carried = waiting.before(batch_id).withColumn("status", F.lit(schemas.FAILED))
-        groups = materialize(correlate_failures(carried.unionByName(checks.select(carried.columns))))
-        upsert_incidents(open_incidents(complete_groups(groups), warehouse, analyzer), warehouse)
-        waiting.save(groups.where("NOT complete").select(*MONITOR_KEY, F.inline("checks")), batch_id)
+        arrived = read_checks(batch, warehouse).select(*carried.columns)
+        groups = materialize(correlate_failures(carried.unionByName(arrived)))
+        raised = open_incidents(complete_groups(groups), warehouse, analyzer)
+        left_over = groups.where("NOT complete").select(*MONITOR_KEY, F.inline("checks"))
+        run_together(
+            warehouse.spark,
+            lambda: upsert_incidents(raised, warehouse),
+            lambda: waiting.save(left_over, batch_id),
+        )
 
     return start_batches(check_messages, process, folder, every)
 
@@ -75,6 +81,7 @@ def start_incident_store(
         )
         stored = warehouse.incidents.matching(news)
         entries = materialize(_merge_entries(news, ledger.matching(news), stored))
+        # The ledger goes first: it records which incidents the table held before this stream.
         ledger.upsert(entries)
         warehouse.incidents.upsert(_incident_rows(entries))
 

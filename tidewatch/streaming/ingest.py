@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewatch.functions.times import DAY, micros
 from tidewatch.jobs.ingest import ingest_events
 from tidewatch.operators.messages import parse_events
+from tidewatch.plans.concurrency import run_together
 from tidewatch.plans.frames import top_per_key, union_all
 from tidewatch.plans.scratch import materialize, materialize_counting
 from tidewatch.plans.skew import SaltedJoin, narrow_to_keys, salted_join
@@ -56,9 +57,12 @@ def start_dedup_messages(
         valid = judged.where("is_valid AND msg_key IS NOT NULL").select(*_MARKS.names)
         new_marks = _new_marks(_not_silenced(valid, old_marks, quiet_micros), quiet_micros)
         passing = _not_silenced(judged, old_marks.unionByName(new_marks), quiet_micros)
-        this_batch = F.col("arrived_at") >= F.timestamp_micros(F.lit(first))
-        warehouse.distinct_messages.insert_new(passing, among=this_batch)
-        state.add(new_marks.where(F.col("at") + quiet_micros > last), batch_id, last + quiet_micros)
+        unexpired = new_marks.where(F.col("at") + quiet_micros > last)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.distinct_messages.insert_new(passing),
+            lambda: state.add(unexpired, batch_id, last + quiet_micros),
+        )
 
     return start_batches(messages, process, folder, every)
 
@@ -74,9 +78,8 @@ def _new_marks(candidates: DataFrame, quiet_micros: int) -> DataFrame:
         is_due = candidate["at"] >= F.element_at(marks, -1)["at"] + quiet_micros
         return F.when(is_due, F.array_append(marks, candidate)).otherwise(marks)
 
-    found, pending = [], candidates
-    while True:
-        chains, unfinished = materialize_counting(
+    def fold(pending: DataFrame) -> tuple[DataFrame, int]:
+        chains = (
             top_per_key(pending, ["msg_key"], ["msg_offset"], _CANDIDATES_PER_PASS)
             .groupBy("msg_key")
             .agg(F.sort_array(F.collect_list(F.struct("msg_offset", "at"))).alias("queue"))
@@ -84,27 +87,28 @@ def _new_marks(candidates: DataFrame, quiet_micros: int) -> DataFrame:
                 "msg_key",
                 F.aggregate("queue", F.slice("queue", 1, 1), extend).alias("marks"),
                 (F.size("queue") == _CANDIDATES_PER_PASS).alias("has_more"),
-            ),
-            F.col("has_more"),
+            )
         )
-        found.append(chains.select("msg_key", F.inline("marks")))
-        if not unfinished:
-            return union_all(found)
-        if pending is candidates:
-            busy_keys = chains.where("has_more").select("msg_key")
-            busy = materialize(salted_join(candidates, busy_keys, ["msg_key"], "left_semi"))
-            backlog = SaltedJoin(busy, ["msg_key"])
+        return materialize_counting(chains, F.col("has_more"))
+
+    chains, unfinished = fold(candidates)
+    found = [chains]
+    by_key = SaltedJoin(candidates, ["msg_key"]) if unfinished else None
+    while unfinished:
         resumes = chains.where("has_more").selectExpr("msg_key", "array_max(marks.at) AS marked_at")
-        pending = backlog.join(resumes).where(F.col("at") >= F.col("marked_at") + quiet_micros)
+        due = by_key.join(resumes).where(F.col("at") >= F.col("marked_at") + quiet_micros)
+        chains, unfinished = fold(due)
+        found.append(chains)
+    return union_all(found).select("msg_key", F.inline("marks"))
 
 
 def _not_silenced(messages: DataFrame, marks: DataFrame, quiet_micros: int) -> DataFrame:
-    """The messages that no earlier mark of their key covers. A key has one mark a period at most."""
+    """The messages that no earlier mark of their key covers. Marks are a period apart."""
 
     def covers(mark: Column) -> Column:
         is_earlier = mark["msg_offset"] < F.col("msg_offset")
         return is_earlier & (F.col("at") < mark["at"] + quiet_micros)
 
-    lists = marks.groupBy("msg_key").agg(F.collect_list(F.struct("msg_offset", "at")).alias("marks"))
-    marked = salted_join(messages, lists, ["msg_key"], "left")
+    lists = marks.groupBy("msg_key").agg(F.expr("collect_list(struct(msg_offset, at)) AS marks"))
+    marked = salted_join(messages, lists, ["msg_key"], "left", by=["msg_offset"])
     return marked.where(F.isnull("marks") | ~F.exists("marks", covers)).select(*messages.columns)

@@ -7,7 +7,7 @@ with and without the new events is added to the totals.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +16,7 @@ from tidewatch.functions.times import EPOCH, MICROSECOND, floor_div
 from tidewatch.jobs.marts import upsert
 from tidewatch.operators import marts
 from tidewatch.operators.events import slice_events, with_order_amount
+from tidewatch.plans.concurrency import run_together
 from tidewatch.plans.scratch import materialize
 from tidewatch.plans.skew import narrow_to_keys
 from tidewatch.schemas import BOOLEAN, DATE, LONG, TEXT, schema
@@ -58,8 +59,11 @@ def start_refresh_marts(
         known_days = _known_days(active_days, new_days, batch_id)
         changes = _changes(days, known_days)
         current = totals.save(_add(totals.before(batch_id), changes), batch_id)
-        active_days.append(new_days.withColumn("batch_id", F.lit(batch_id)))
-        _upsert_marts(current, warehouse)
+        run_together(
+            warehouse.spark,
+            lambda: active_days.append(new_days.withColumn("batch_id", F.lit(batch_id))),
+            lambda: _upsert_marts(current, warehouse),
+        )
 
     return start_batches(events, process, folder, every)
 
@@ -117,7 +121,7 @@ def _add(totals: DataFrame, changes: DataFrame) -> DataFrame:
     return _sum_by_date(both, *[F.bool_or(flag).alias(flag) for flag in flags])
 
 
-def _sum_by_date(rows: DataFrame, *more) -> DataFrame:
+def _sum_by_date(rows: DataFrame, *more: Column) -> DataFrame:
     return rows.groupBy("date").agg(
         total("amount").alias("amount"),
         *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS],
@@ -135,6 +139,9 @@ def _upsert_marts(totals: DataFrame, warehouse: Warehouse) -> None:
     revenue = totals.where("new_orders").select("date", *marts.revenue_measures())
     funnel = totals.where("new_events").select("date", *marts.funnel_measures())
     retention = totals.where("new_retention").selectExpr("date AS cohort_date", *_RETENTION_COUNTS)
-    upsert(warehouse.daily_revenue, revenue, run_at)
-    upsert(warehouse.user_funnel, funnel, run_at)
-    upsert(warehouse.user_retention, retention, run_at)
+    run_together(
+        warehouse.spark,
+        lambda: upsert(warehouse.daily_revenue, revenue, run_at),
+        lambda: upsert(warehouse.user_funnel, funnel, run_at),
+        lambda: upsert(warehouse.user_retention, retention, run_at),
+    )

@@ -10,6 +10,7 @@ from tidewatch.functions.money import AMOUNT, cents
 from tidewatch.functions.times import HOUR, MINUTE, duration, micros, micros_between
 from tidewatch.operators.sales import MAX_INGESTION_GAP, orders_and_payments, unsettled_orders
 from tidewatch.operators.users import SESSION_GAP, user_sessions
+from tidewatch.plans.concurrency import run_together
 from tidewatch.plans.scratch import materialize
 from tidewatch.plans.skew import narrow_to_keys
 from tidewatch.schemas import BOOLEAN, TEXT, TIME, schema
@@ -51,9 +52,13 @@ def start_unpaid_orders(
         )
         is_expired = F.unix_micros("ingested_at") + patience < now
         unpaid = unsettled.where(is_expired).withColumn("order_amount", cents(F.col("amount")))
-        warehouse.unpaid_orders.insert_new(unpaid)
-        waiting.save(unsettled.where(~is_expired), batch_id)
-        payments.add(entries.where(~F.col("is_order") & ~is_expired), batch_id, now + patience)
+        claimable = entries.where(~F.col("is_order") & ~is_expired)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.unpaid_orders.insert_new(unpaid),
+            lambda: waiting.save(unsettled.where(~is_expired), batch_id),
+            lambda: payments.add(claimable, batch_id, now + patience),
+        )
 
     return start_batches(Clock(folder).join(events), process, folder, every)
 
