@@ -94,6 +94,10 @@ def values(result: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(names) == 1 else rows
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def write_tables(data_dir: Path, **tables) -> str:
     """Add a file to each named input table of a data folder."""
     for name, rows in tables.items():

@@ -1,6 +1,6 @@
 """Ingestion, on made-up and partly corrupted messages."""
 
-from tests.rows import at, event, event_payload, frame, message, values
+from tests.rows import at, event, event_payload, frame, message, plan_of, values
 from tidewatch.jobs.ingest import (
     IngestReport,
     ingest_events,
@@ -83,5 +83,4 @@ def test_a_slice_reads_only_its_date_folders(spark, warehouse):
     assert insert_new_events(frame(spark, events, EVENTS), warehouse) == 3
     day = slice_events(warehouse.events.read(), "PRODUCT_VIEWED", at().date(), at().date())
     assert values(day, "event_time") == [at()]
-    plan = day._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert "PartitionFilters: [isnotnull(event_date" in plan_of(day)

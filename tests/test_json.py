@@ -8,7 +8,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.rows import frame, records
-from tidewatch.functions.json import JsonValue, member, object_members, with_json_object
+from tidewatch.functions.json import (
+    JsonValue,
+    distinct_members,
+    member,
+    object_members,
+    with_json_object,
+)
 
 STRINGS = st.text('"\\ u0225C:,{}[]1.e-é😀\n', max_size=8).flatmap(
     lambda text: st.sampled_from([json.dumps(text), json.dumps(text, ensure_ascii=False)])
@@ -119,6 +125,7 @@ def test_timestamps(spark):
 
 def test_members_are_sorted_and_the_last_of_a_name_counts(spark):
     rows = frame(spark, [('{"b":1,"a":[1.50,"x y"],"b":"last","c":null}',)], "text string")
-    [row] = records(rows.select(object_members("text", JsonValue.display).alias("members")))
+    members = distinct_members(object_members("text", JsonValue.display))
+    [row] = records(rows.select(members.alias("members")))
     shown = [(entry["name"], entry["value"]) for entry in row["members"]]
     assert shown == [("a", '[1.50,"x y"]'), ("b", "last"), ("c", "null")]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.rows import frame, values
+from tests.rows import frame, plan_of, values
 from tidewatch.plans.ordering import OrderedGroups
 from tidewatch.plans.scratch import materialize, scratch_scope, shared_folder
 from tidewatch.plans.skew import narrow_to_keys, salted_join
@@ -86,7 +86,7 @@ def test_the_plan_for_a_huge_cluster_stays_small(spark, as_if_large, monkeypatch
     monkeypatch.setattr("tidewatch.plans.skew.MIN_SLICES", 200_000)
     rows = spark.range(40_000).selectExpr("id < 0 AS key", "id")
     numbered = OrderedGroups.of(rows, ["key"], ["id"]).number("position_in_key").rows()
-    assert len(numbered._jdf.queryExecution().executedPlan().toString()) < 50_000
+    assert len(plan_of(numbered)) < 50_000
     assert numbered.where("position_in_key = id + 1").count() == 40_000
 
 

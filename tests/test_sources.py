@@ -1,13 +1,15 @@
 """Tables and topics survive repeated and failed writes."""
 
+import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameReader
 
-from tests.rows import START, frame, values
+from tests.rows import START, frame, plan_of, values
 from tidewatch.schemas import INT, ROW_COUNTS, TEXT, schema
 from tidewatch.sources.folders import Folder
-from tidewatch.sources.inputs import read_files
+from tidewatch.sources.inputs import read_files, read_jdbc
 from tidewatch.sources.tables import AppendTable, VersionedTable
 from tidewatch.sources.topics import KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 
@@ -31,6 +33,22 @@ def test_first_write_wins_even_against_the_history(spark, folder, at_any_size):
     assert values(table.read()) == [("a", 0), ("b", 1), ("c", 2)]
 
 
+def test_tasks_that_a_killed_write_left_behind_are_not_adopted(spark, folder):
+    finished_task = folder.child("_temporary/0/task_20240201_0001_m_000000")
+    pairs(spark, a=1).write.parquet(finished_task.path)
+    table = AppendTable(folder, PAIRS, ["key"])
+    assert table.insert_new(pairs(spark, a=1)) == 1
+    assert values(table.read()) == [("a", 1)]
+
+
+def test_stored_keys_are_sought_only_from_the_batchs_least_rising_value(spark, folder, as_if_large):
+    table = AppendTable(folder, PAIRS, ["key"], rising="value")
+    table.append(pairs(spark, a=1, b=2))
+    fresh = table.absent(pairs(spark, b=2, c=3))
+    assert values(fresh) == [("c", 3)]
+    assert re.search(r"DataFilters: \[.*value#\d+ >= ", plan_of(fresh))
+
+
 def test_last_write_wins_across_compaction(spark, folder):
     table = VersionedTable(folder, PAIRS, ["key"], pairs(spark, a=0, z=0), max_changes=3)
     table.upsert(pairs(spark, a=1, b=1))
@@ -84,3 +102,10 @@ def test_inputs_in_other_file_formats(spark, folder, file_format):
     readings = frame(spark, [("orders", 7, START)], ROW_COUNTS)
     readings.write.format(file_format).save(folder.path)
     assert values(read_files(spark, folder.path, ROW_COUNTS, file_format)) == values(readings)
+
+
+def test_a_relational_table_is_cast_to_the_schema(spark, monkeypatch):
+    made_up_table = frame(spark, [(7, "unwanted", "a")], "value long, extra string, key string")
+    monkeypatch.setattr(DataFrameReader, "load", lambda reader: made_up_table)
+    table = read_jdbc(spark, "jdbc:made-up", "pairs", PAIRS)
+    assert (table.schema, values(table)) == (PAIRS, [("a", 7)])

@@ -129,4 +129,7 @@ def choose_analyzer(analyzers: Sequence[Analyzer], wanted: str | None = None) ->
             return 0
         return 2 if isinstance(analyzer, RuleAnalyzer) else 1
 
-    return min(available, key=rank)
+    chosen = min(available, key=rank)
+    if wanted and rank(chosen):
+        logging.getLogger(__name__).warning("%s is not available; using %s", wanted, chosen.name)
+    return chosen

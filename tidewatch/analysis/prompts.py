@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidewatch.analysis.rules import CLASSES
-from tidewatch.functions.json import JsonValue, object_members
+from tidewatch.functions.json import JsonValue, distinct_members, object_members
 
 # The fixed wording of the three system messages and prompts; each %s is filled per group.
 CLASSIFICATION_SYSTEM = (
@@ -89,6 +89,6 @@ def _measure(label: str, value: Column) -> Column:
 
 def _details(text: Column) -> Column:
     """A JSON object as ``{name=value, name=value}``, sorted by name; null for anything else."""
-    members = object_members(text, JsonValue.display)
+    members = distinct_members(object_members(text, JsonValue.display))
     pairs = F.transform(members, lambda member: F.concat_ws("=", member["name"], member["value"]))
     return F.concat(F.lit("{"), F.array_join(pairs, ", "), F.lit("}"))

@@ -8,18 +8,19 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidewatch import schemas
-from tidewatch.analysis.analyzers import Analyzer, HostedAnalyzer, choose_analyzer
+from tidewatch.analysis.analyzers import RULES, Analyzer, HostedAnalyzer, choose_analyzer
 from tidewatch.analysis.clients import HttpClient
-from tidewatch.functions.times import as_utc
-from tidewatch.jobs import end_to_end, incidents, ingest, marts, monitoring
+from tidewatch.functions.times import DAY, as_utc
+from tidewatch.jobs import end_to_end, incidents, ingest, learning, marts, monitoring
 from tidewatch.jobs.lineage import merge_lineage, own_declarations
 from tidewatch.operators import incident_store, lineage
 from tidewatch.queries.catalog import all_queries
 from tidewatch.session import build_session
 from tidewatch.sources.inputs import read_files, stream_files
-from tidewatch.sources.topics import Topic, open_topic
+from tidewatch.sources.topics import FolderTopic, Topic, open_topic
 from tidewatch.sources.warehouse import Warehouse
 from tidewatch.streaming import incidents as incident_streams
 from tidewatch.streaming import ingest as ingest_streams
@@ -56,15 +57,22 @@ class Run:
         headers = {name: os.environ.get(variable, "") for name, variable in given.model_header}
         client = HttpClient(given.model_url, given.model, headers, given.separate_system)
         is_set_up = bool(given.model_url and given.model and all(map(str.strip, headers.values())))
-        return choose_analyzer([HostedAnalyzer(given.model, lambda: client, is_set_up)])
+        hosted = HostedAnalyzer(given.model, lambda: client, is_set_up)
+        return choose_analyzer([hosted], given.model)
 
     def topic(self, location: str | None) -> Topic | None:
         return open_topic(self.spark, location) if location else None
 
-    def files(self, path: str | None, schema) -> DataFrame | None:
+    def event_messages(self) -> Topic:
+        topic = open_topic(self.spark, self.options.messages)
+        if isinstance(topic, FolderTopic) and not topic.folder.exists():
+            raise SystemExit(f"No messages at {self.options.messages}")
+        return topic
+
+    def files(self, path: str | None, schema: StructType) -> DataFrame | None:
         return read_files(self.spark, path, schema, self.options.format) if path else None
 
-    def file_stream(self, path: str, schema) -> DataFrame:
+    def file_stream(self, path: str, schema: StructType) -> DataFrame:
         return stream_files(self.spark, path, schema, self.options.format)
 
     def event_stream(self) -> DataFrame:
@@ -84,19 +92,20 @@ def _option(flag: str, help_text: str, **settings) -> Option:
     return flag, {"help": help_text, **settings}
 
 
-def _time(text: str) -> datetime:
+def iso_time(text: str) -> datetime:
     return datetime.now(UTC) if text == "now" else as_utc(datetime.fromisoformat(text))
 
 
-def _seconds(text: str) -> timedelta:
+def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
-def _pair(text: str) -> tuple[str, str]:
+def name_and_value(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
 
 
+_PAIRS = {"type": name_and_value, "action": "append", "default": []}
 _LOCATIONS = [
     _option("--warehouse", "root folder of the tables", required=True),
     _option("--event-history", "existing event table to adopt in place"),
@@ -108,20 +117,22 @@ _LOCATIONS = [
 _MODEL = [
     _option("--model-url", "chat endpoint to analyze incidents with (default: use the rules)"),
     _option("--model", "name of the model at that endpoint"),
-    _option("--model-header", "HEADER=ENV_VARIABLE", type=_pair, action="append", default=[]),
+    _option("--model-header", "HEADER=ENV_VARIABLE", **_PAIRS),
     _option("--separate-system", "send the system message as its own field", action="store_true"),
 ]
 _PERIOD = [
-    _option("--first", "time of the first check (default: the last)", type=_time),
-    _option("--last", "time of the last check (default: now)", type=_time, default="now"),
+    _option("--first", "time of the first check (default: the last)", type=iso_time),
+    _option("--last", "time of the last check (default: now)", type=iso_time, default="now"),
 ]
 _MESSAGES = _option("--messages", "event messages: folder or kafka://servers/topic", required=True)
-_RUN_AT = _option("--run-at", "time, UTC unless zoned (default: now)", type=_time, default="now")
+_RUN_AT = _option("--run-at", "time, UTC unless zoned (default: now)", type=iso_time, default="now")
 _REQUESTS = _option("--requests", "file or folder of resolution requests", required=True)
+_CHECKS = _option("--checks", "file or folder of typed checks", required=True)
+_CUTOFF = _option("--cutoff", "train on what came before this time", type=iso_time, required=True)
 _DAY = _option("--day", "refresh only this date", type=date.fromisoformat)
 _START = _option("--start", "names to start from (default: all)", nargs="+", default=[])
 _OUTPUT = _option("--output", "new folder for the whole result (default: print its first rows)")
-_EVERY = _option("--every", "keep running, polling at this many seconds", type=_seconds)
+_EVERY = _option("--every", "keep running, polling at this many seconds", type=seconds)
 _EVENTS = _option("--events", "folder of arriving events (default: the warehouse's own)")
 
 
@@ -136,7 +147,7 @@ def _command(name: str, *options: Option, locations: Sequence[Option] = tuple(_L
 @_command("ingest", _MESSAGES)
 def _ingest(run: Run):
     """Load event messages into the event table and the dead letters."""
-    ingest.ingest_events(run.topic(run.options.messages).read(), run.warehouse)
+    ingest.ingest_events(run.event_messages().read(), run.warehouse)
 
 
 @_command("replay-dead-letters", _OUTPUT)
@@ -163,16 +174,22 @@ def _refresh_retention(run: Run):
     marts.refresh_user_retention(run.warehouse, run.options.run_at)
 
 
+@_command("refresh-sketches", _option("--since", "first date to redo", type=date.fromisoformat))
+def _refresh_sketches(run: Run):
+    """Upsert the daily sketches of active users."""
+    marts.refresh_user_sketches(run.warehouse, run.options.since)
+
+
 @_command("messages-to-marts", _MESSAGES)
 def _messages_to_marts(run: Run):
     """Ingest event messages, then refresh all three marts."""
-    end_to_end.messages_to_marts(run.topic(run.options.messages).read(), run.warehouse)
+    end_to_end.messages_to_marts(run.event_messages().read(), run.warehouse)
 
 
 @_command(
     "check-row-counts",
     _RUN_AT,
-    _option("--table", "NAME=PATH (default: events and marts)", type=_pair, action="append"),
+    _option("--table", "NAME=PATH (default: events and marts)", **_PAIRS),
 )
 def _check_row_counts(run: Run):
     """Count tables and grade each against its first count."""
@@ -195,12 +212,34 @@ def _check_schema_drift(run: Run):
     monitoring.monitor_schema_drift(run.warehouse, run.options.first or last, last)
 
 
+@_command("publish-checks", _CHECKS)
+def _publish_checks(run: Run):
+    """Send the checks of a table that did not pass to the check topic."""
+    monitoring.publish_checks(run.files(run.options.checks, schemas.CHECKS), run.warehouse)
+
+
 @_command("raise-incidents", *_MODEL)
 def _raise_incidents(run: Run):
     """Turn the failures in the check topic into published incidents."""
     incidents.raise_incidents(run.warehouse.check_topic.read(), run.warehouse, run.analyzer)
 
 
+@_command("analyze-failures", _CHECKS, *_MODEL)
+def _analyze_failures(run: Run):
+    """Turn the failures in a table of checks into published incidents."""
+    checks = run.files(run.options.checks, schemas.CHECKS)
+    incidents.analyze_failures(checks, run.warehouse, run.analyzer)
+
+
+@_command("enrich", _CHECKS, *_MODEL)
+def _enrich(run: Run):
+    """Ask a model about the failures in a table of checks, and store each call once."""
+    if run.analyzer is RULES:
+        raise SystemExit("Give --model-url and --model, and set the variable of each header")
+    checks = run.files(run.options.checks, schemas.CHECKS)
+    incidents.enrich_with_model(checks, run.warehouse, run.analyzer)
+
+
 @_command("store-incidents")
 def _store_incidents(run: Run):
     """Upsert the incident topic into the incident table."""
@@ -210,7 +249,7 @@ def _store_incidents(run: Run):
 @_command("messages-to-incidents", _MESSAGES, _RUN_AT, *_MODEL)
 def _messages_to_incidents(run: Run):
     """Ingest event messages, check null rates, and store the incidents that follow."""
-    messages = run.topic(run.options.messages).read()
+    messages = run.event_messages().read()
     end_to_end.messages_to_incidents(messages, run.warehouse, run.options.run_at, run.analyzer)
 
 
@@ -248,6 +287,24 @@ def _export_incidents(run: Run):
     incidents.export_flat_incidents(run.warehouse)
 
 
+@_command("learn-classes", _CUTOFF, _OUTPUT)
+def _learn_classes(run: Run):
+    """Train and save a model of incident classes, and classify the later incidents."""
+    return learning.learn_incident_classes(run.warehouse, run.options.cutoff)
+
+
+@_command("learn-false-alarms", _CUTOFF, _OUTPUT)
+def _learn_false_alarms(run: Run):
+    """Train and save a model of false alarms, and score the later incidents."""
+    return learning.learn_false_alarms(run.warehouse, run.options.cutoff)
+
+
+@_command("learn-user-return", _CUTOFF, _OUTPUT)
+def _learn_user_return(run: Run):
+    """Train and save a model of returning users, and score the later sign-ups."""
+    return learning.learn_user_return(run.warehouse, run.options.cutoff.date() - DAY)
+
+
 @_command(
     "merge-lineage",
     _option("--declarations", "NODES EDGES tables (default: the platform's own)", nargs=2),
@@ -287,14 +344,14 @@ def _impact(run: Run):
 @_command("stream-ingest", _MESSAGES, _EVERY)
 def _stream_ingest(run: Run):
     """Start or resume ingestion."""
-    messages = run.topic(run.options.messages).read_stream()
+    messages = run.event_messages().read_stream()
     return ingest_streams.start_ingest(messages, run.warehouse, run.options.every)
 
 
 @_command("stream-dedup", _MESSAGES, _EVERY)
 def _stream_dedup(run: Run):
     """Start or resume the filter for repeated message keys."""
-    messages = run.topic(run.options.messages).read_stream()
+    messages = run.event_messages().read_stream()
     return ingest_streams.start_dedup_messages(messages, run.warehouse, run.options.every)
 
 
@@ -363,7 +420,7 @@ _CLOCKED_STREAMS = [
 @_command(
     "advance-clock",
     _option("stream", "the stream that waits", choices=_CLOCKED_STREAMS),
-    _option("--to", "time up to which all events are delivered", type=_time, required=True),
+    _option("--to", "time up to which all events are delivered", type=iso_time, required=True),
 )
 def _advance_clock(run: Run):
     """Let a stream finish its waiting work although no events arrive."""

@@ -143,24 +143,28 @@ def member(document: Column | str, name: str) -> JsonValue:
 
 
 def object_members(text: Column | str, read: Callable[[JsonValue], Column]) -> Column:
-    """All members of a JSON object as ``(name, value)`` structs, sorted by name.
+    """All members of a JSON object as ``(name, value)`` structs, with values converted by ``read``.
 
-    Values are converted by ``read``. Of repeated names the last counts. The result is null
-    unless ``text`` is exactly one strict JSON object.
+    The result is null unless ``text`` is exactly one strict JSON object.
     """
 
-    def last_of_each_name(entries: Column) -> Column:
-        names = entries["key"]
-        firsts = F.filter(entries, lambda e, i: F.array_position(names, e["key"]) == i + 1)
-        return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(firsts)
-
     def convert(entry: Column) -> Column:
-        name, value = JsonValue(entry["key"]), JsonValue(entry["value"])
-        return F.struct(name.string().alias("name"), read(value).alias("value"))
+        name = F.substr(entry["key"], F.lit(2))
+        return F.struct(name.alias("name"), read(JsonValue(entry["value"])).alias("value"))
+
+    members = _once(_parse(text, "map<string,string>"), _only_object)
+    return F.transform(F.map_entries(members), convert)
+
+
+def distinct_members(members: Column) -> Column:
+    """The last of each name among :func:`object_members`, sorted by name."""
+
+    def first_of_each_name(entries: Column) -> Column:
+        names = entries["name"]
+        firsts = F.filter(entries, lambda e, i: F.array_position(names, e["name"]) == i + 1)
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(firsts)
 
-    parsed = _parse(text, "map<string,string>")
-    newest_first = F.reverse(F.map_entries(_once(parsed, _only_object)))
-    return F.sort_array(F.transform(_once(newest_first, last_of_each_name), convert))
+    return F.sort_array(_once(F.reverse(members), first_of_each_name))
 
 
 def json_object(values: Mapping[str, Column], nested: Mapping[str, Column] | None = None) -> Column:

@@ -1,5 +1,6 @@
 """Jobs that check the data, record every result and publish those that do not pass."""
 
+import logging
 from collections.abc import Callable, Mapping
 from datetime import datetime
 
@@ -16,6 +17,8 @@ from tidewatch.plans.scratch import cached
 from tidewatch.sources.tables import AppendTable
 from tidewatch.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def monitor_row_counts(
     warehouse: Warehouse, run_at: datetime, tables: Mapping[str, DataFrame] | None = None
@@ -63,11 +66,12 @@ def record_checks(checks: DataFrame, table: AppendTable, warehouse: Warehouse) -
     """Keep all checks in ``table`` and publish those that did not pass, each of them once."""
     with cached(checks):
         if checks.count():
-            run_together(
+            recorded, _ = run_together(
                 warehouse.spark,
                 lambda: table.insert_new(checks),
                 lambda: publish_checks(checks, warehouse),
             )
+            log.info("Recorded %d new checks in %s", recorded, table.folder.path)
 
 
 def publish_checks(checks: DataFrame, warehouse: Warehouse) -> None:

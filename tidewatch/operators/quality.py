@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch import schemas
-from tidewatch.functions.json import JsonValue, object_members
+from tidewatch.functions.json import JsonValue, distinct_members, object_members
 from tidewatch.functions.times import (
     HOUR,
     MICROSECOND,
@@ -119,22 +119,33 @@ def schema_drift(
 
 
 def property_drift(events: DataFrame) -> DataFrame:
-    """Which properties each event type and version carries, of which JSON kind, and since when."""
-    # One extra null member per event counts the events in the same pass.
-    members = F.coalesce(object_members("properties_json", JsonValue.kind), F.array())
-    group = ["event_type", "schema_version"]
-    counts = materialize(
+    """Which properties each event type and version carries, of which JSON kind, and since when.
+
+    Events are first counted by the shape of their properties, of which there are few.
+    """
+    shapes = (
         on_all_cores(events)
-        .withColumn("member", F.explode(F.array_append(members, F.lit(None))))
+        .withColumn("shape", object_members("properties_json", JsonValue.kind))
+        .groupBy("event_type", "schema_version", "shape")
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.min("ingested_at").alias("first_seen"),
+            F.max("ingested_at").alias("last_seen"),
+        )
+    )
+    # One extra null member per shape counts the events in the same pass.
+    members = F.array_append(F.coalesce(distinct_members(F.col("shape")), F.array()), F.lit(None))
+    counts = materialize(
+        shapes.withColumn("member", F.explode(members))
         .groupBy(
-            F.struct(*group).alias("kind_of_event"),
+            F.struct("event_type", "schema_version").alias("kind_of_event"),
             F.col("member.name").alias("property"),
             F.col("member.value").alias("json_kind"),
         )
         .agg(
-            F.count("*").alias("occurrences"),
-            F.min("ingested_at").alias("first_seen"),
-            F.max("ingested_at").alias("last_seen"),
+            F.sum("occurrences").alias("occurrences"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
     totals = counts.where("property IS NULL").selectExpr("kind_of_event", "occurrences AS events")

@@ -3,6 +3,7 @@
 Nothing here overwrites or removes a file. Each table expects one writer at a time.
 """
 
+import secrets
 from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -77,6 +78,8 @@ class AppendTable:
             rows = rows.orderBy(*self.sort_by)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.mode("append")
+        # Under the default id, this write would also commit the tasks that a killed one finished.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(*self.partition_by).parquet(self.folder.path)
         return written.get["rows"]
 

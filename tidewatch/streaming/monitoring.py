@@ -14,6 +14,10 @@ from tidewatch.streaming.runner import Clock, start_batches
 NULL_RATES = "null_rates"
 SCHEMA_DRIFT = "schema_drift"
 
+# Tasks reduce their events to a few counts per window before the shuffle, so the state does not
+# grow with the traffic, while every state store costs several files per batch.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
+
 
 def start_row_count_checks(
     readings: DataFrame, warehouse: Warehouse, every: timedelta | None = None
@@ -36,7 +40,7 @@ def start_null_rate_checks(
     def record(batch: DataFrame, _: int) -> None:
         record_checks(batch, warehouse.null_rate_checks, warehouse)
 
-    return start_batches(checks, record, folder, every)
+    return start_batches(checks, record, folder, every, _FEW_STATE_STORES)
 
 
 def start_schema_drift_checks(
@@ -52,4 +56,4 @@ def start_schema_drift_checks(
     def record(batch: DataFrame, _: int) -> None:
         record_checks(batch, warehouse.schema_drift_checks, warehouse)
 
-    return start_batches(checks, record, folder, every)
+    return start_batches(checks, record, folder, every, _FEW_STATE_STORES)

@@ -1,6 +1,7 @@
 """Starting a stream, and moving its time forward when no rows arrive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -18,13 +19,27 @@ END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 _TICKS = schema(ingested_at=TIME)
 
 
-def start(writer: DataStreamWriter, folder: Folder, every: timedelta | None) -> StreamingQuery:
-    """Start a stream, or resume it from the progress that ``folder`` records."""
+def start(
+    writer: DataStreamWriter,
+    folder: Folder,
+    every: timedelta | None,
+    settings: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Start a stream, or resume it from the progress that ``folder`` records.
+
+    ``settings`` apply to this stream alone: it copies the session's when it starts, after which
+    the session's own values are put back.
+    """
     if every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-    return writer.option("checkpointLocation", folder.child("progress").path).start()
+    session_settings = folder.spark.conf
+    with ExitStack() as restore:
+        for name, value in (settings or {}).items():
+            restore.callback(session_settings.set, name, session_settings.get(name))
+            session_settings.set(name, value)
+        return writer.option("checkpointLocation", folder.child("progress").path).start()
 
 
 def start_batches(
@@ -32,6 +47,7 @@ def start_batches(
     process: Callable[[DataFrame, int], object],
     folder: Folder,
     every: timedelta | None,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Run ``process(batch, batch_id)`` on each micro-batch.
 
@@ -42,7 +58,7 @@ def start_batches(
         with scratch_scope():
             process(batch, batch_id)
 
-    return start(stream.writeStream.foreachBatch(process_and_tidy), folder, every)
+    return start(stream.writeStream.foreachBatch(process_and_tidy), folder, every, settings)
 
 
 def time_span(batch: DataFrame, column: str) -> tuple[int, int] | None:

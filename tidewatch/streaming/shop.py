@@ -22,7 +22,10 @@ UNPAID_ORDERS = "unpaid_orders"
 USER_SESSIONS = "user_sessions"
 LATENESS = 2 * MINUTE
 
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+# Shrinks a busy user's events to a few sessions per task before they are shuffled.
+_MERGE_BEFORE_SHUFFLE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 _ENTRIES = schema(
     event_id=TEXT, user_id=TEXT, event_time=TIME, ingested_at=TIME, is_order=BOOLEAN, amount=AMOUNT
 )
@@ -83,14 +86,6 @@ def start_user_sessions(
         .where((F.isnotnull("user_id") | F.col("is_tick")) & is_plausible)
         .withWatermark("event_time", duration(2 * max_clock_error + LATENESS))
     )
-    writer = user_sessions(timely, gap).writeStream.format("parquet")
-
-    # With this setting a busy user's events shrink to a few sessions per task before the shuffle.
-    # A stream copies the settings when it starts, so the session's own value can be put back.
-    settings = warehouse.spark.conf
-    before = settings.get(_MERGE_BEFORE_SHUFFLE)
-    settings.set(_MERGE_BEFORE_SHUFFLE, "true")
-    try:
-        return start(writer.option("path", warehouse.user_sessions.folder.path), folder, every)
-    finally:
-        settings.set(_MERGE_BEFORE_SHUFFLE, before)
+    path = warehouse.user_sessions.folder.path
+    writer = user_sessions(timely, gap).writeStream.format("parquet").option("path", path)
+    return start(writer, folder, every, _MERGE_BEFORE_SHUFFLE)
