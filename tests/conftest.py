@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tidewatch.plans.skew import SMALL_TABLE_SETTING, UNSLICED_ROWS_SETTING
+from tests.sweeps import large_plans
 from tidewatch.session import LOCAL_SETTINGS, build_session
 from tidewatch.sources.warehouse import Warehouse
 
@@ -33,12 +33,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make a few rows take the plans for large data: slices, salts and pre-filtered scans."""
-    spark.conf.set(UNSLICED_ROWS_SETTING, "3")
-    spark.conf.set(SMALL_TABLE_SETTING, "0")
-    yield
-    spark.conf.unset(UNSLICED_ROWS_SETTING)
-    spark.conf.unset(SMALL_TABLE_SETTING)
+    with large_plans(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparison import assert_matches_sql
 from tests.rows import at, frame, incident, job, values, write_tables
+from tests.sweeps import side_by_side
 from tidewatch.jobs.lineage import merge_lineage, own_declarations
 from tidewatch.operators import lineage
 from tidewatch.queries import lineage as queries
@@ -34,19 +35,29 @@ def deep_graph(tmp_path_factory):
     return write_tables(folder, lineage_edges=edges, lineage_nodes=[], incidents=incidents)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.upstream_closure,
-        queries.lineage_cycles,
-        queries.rebuild_order,
-        queries.lineage_components,
-        queries.incident_blast_radius,
-        queries.incident_upstream_causes,
-    ],
-)
-def test_depth_is_unlimited(spark, deep_graph, query):
-    assert_matches_sql(query(spark, deep_graph), sql_of(query), deep_graph)
+class TestDepthIsUnlimited:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def outcomes(request, spark, deep_graph):
+        def compare(name):
+            query = getattr(queries, name)
+            assert_matches_sql(query(spark, deep_graph), sql_of(query), deep_graph)
+
+        yield from side_by_side(request, compare)
+
+    @pytest.mark.parametrize(
+        "name",
+        [
+            "rebuild_order",
+            "lineage_cycles",
+            "lineage_components",
+            "upstream_closure",
+            "incident_blast_radius",
+            "incident_upstream_causes",
+        ],
+    )
+    def test_query(self, outcomes, name):
+        outcomes[name].result()
 
 
 def test_the_platforms_own_graph(spark, warehouse):

@@ -1,10 +1,13 @@
 """Every query against its SQL: on the sample data, on odd data, and on empty tables."""
 
+from functools import partial
+
 import pytest
 
 from tests.comparison import assert_matches_sql
 from tests.odd_data import OddData
 from tests.rows import write_tables
+from tests.sweeps import large_plans, side_by_side
 from tidewatch.queries.catalog import all_queries, sql_of
 from tidewatch.schemas import INPUT_TABLES
 
@@ -12,17 +15,7 @@ QUERIES = all_queries()
 EXACT = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **OddData(seed=1).tables())
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, []))
-
-
-def run_and_compare(spark, name, data_dir):
+def run_and_compare(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
     if name in EXACT:
         assert_matches_sql(result, sql_of(QUERIES[name]), data_dir)
@@ -30,16 +23,37 @@ def run_and_compare(spark, name, data_dir):
         assert result.toArrow().column_names == result.columns
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_data(spark, data_root, name):
-    run_and_compare(spark, name, str(data_root / "sf0.01"))
+class TestOnSampleData:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def outcomes(request, spark, data_root):
+        yield from side_by_side(request, partial(run_and_compare, spark, str(data_root / "sf0.01")))
+
+    @pytest.mark.parametrize("name", EXACT)
+    def test_query(self, outcomes, name):
+        outcomes[name].result()
+
+
+class TestOnOddDataWithLargePlans:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def outcomes(request, spark, tmp_path_factory):
+        data_dir = write_tables(tmp_path_factory.mktemp("odd"), **OddData(seed=1).tables())
+        with large_plans(spark):
+            yield from side_by_side(request, partial(run_and_compare, spark, data_dir))
 
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, outcomes, name):
+        outcomes[name].result()
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_data_with_large_plans(spark, odd_dir, as_if_large, name):
-    run_and_compare(spark, name, odd_dir)
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def outcomes(request, spark, tmp_path_factory):
+        data_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, []))
+        yield from side_by_side(request, partial(run_and_compare, spark, data_dir))
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    run_and_compare(spark, name, empty_dir)
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, outcomes, name):
+        outcomes[name].result()

@@ -2,19 +2,22 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import pytest
 
 from tests.comparison import assert_matches_sql
 from tests.odd_data import OddData
 from tests.rows import at, event, event_payload, frame, message, order, values, write_tables
+from tests.sweeps import side_by_side
 from tidewatch.functions.times import SECOND
 from tidewatch.operators.marts import daily_overview
 from tidewatch.operators.messages import decode_checks
 from tidewatch.queries import incidents_sql, ingestion_sql, marts_sql, monitoring_sql, shop_sql
 from tidewatch.schemas import EVENTS, LONG, schema
 from tidewatch.sources.inputs import stream_table
-from tidewatch.streaming import incidents, ingest, marts, monitoring, runner, shop
+from tidewatch.sources.warehouse import Warehouse
+from tidewatch.streaming import incidents, ingest, marts, monitoring, shop
 from tidewatch.streaming.runner import Clock
 from tidewatch.streaming.state import ExpiringState, SnapshotState
 
@@ -115,15 +118,11 @@ STREAMS = {
 }
 
 
-class CrashAfterTheWrites:
-    """Stands in for a batch's scope, and fails after its work but before progress is recorded."""
-
-    def __enter__(self):
-        return self
-
-    def __exit__(self, kind, *_):
-        if kind is None:
-            raise OSError("made-up crash")
+def forget_the_last_commit(root):
+    """Leave a stream as a crash would: its writes are done, but its progress is not recorded."""
+    newest = max(root.glob("streams/*/progress/commits/[0-9]*"), key=lambda file: int(file.name))
+    newest.unlink()
+    newest.with_name(f".{newest.name}.crc").unlink(missing_ok=True)
 
 
 def thirds(rows, name):
@@ -133,8 +132,9 @@ def thirds(rows, name):
     return pieces[::-1] if name == "resolution_requests" else pieces
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_batches_restarts_and_a_crash_change_nothing(spark, tmp_path, warehouse, monkeypatch, name):
+def feed_in_pieces(spark, folder, name):
+    tmp_path = folder / name
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     stream, tables = STREAMS[name], OddData(seed=2).tables()
     data_dir = write_tables(tmp_path, raw_events=[], incidents=tables["incidents"])
     if name == "incident_store":
@@ -146,10 +146,9 @@ def test_batches_restarts_and_a_crash_change_nothing(spark, tmp_path, warehouse,
 
     for piece in range(3):
         write_tables(tmp_path, **{t: thirds(tables[t], t)[piece] for t in stream.inputs})
-        if piece == 1 and name != "sessions":
-            with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
-                patch.setattr(runner, "scratch_scope", CrashAfterTheWrites)
-                run()
+        if piece == 1:
+            run()
+            forget_the_last_commit(tmp_path / "warehouse")
         if piece == 2 and stream.clock:
             Clock(warehouse.stream_folder(stream.clock)).close()
         run()
@@ -164,6 +163,18 @@ def test_batches_restarts_and_a_crash_change_nothing(spark, tmp_path, warehouse,
         assert values(warehouse.incident_topic.read(), "msg_key") == values(result, "incident_id")
 
 
+class TestBatchesRestartsAndACrashChangeNothing:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def outcomes(request, spark, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("streams")
+        yield from side_by_side(request, partial(feed_in_pieces, spark, folder))
+
+    @pytest.mark.parametrize("name", STREAMS)
+    def test_stream(self, outcomes, name):
+        outcomes[name].result()
+
+
 def test_a_late_order_corrects_its_own_day_and_no_other(spark, tmp_path, warehouse, as_if_large):
     def deliver(*events):
         stream = stream_table(spark, write_tables(tmp_path, raw_events=events), "raw_events")

@@ -67,9 +67,10 @@ def upstream_closure(edges: DataFrame, tables: DataFrame | None = None) -> DataF
 def dependent_job_pairs(edges: DataFrame, jobs: DataFrame | None = None) -> DataFrame:
     """The flat form of :func:`downstream_dependencies`, for readers too many for one list."""
     outputs = _only(writes(edges), "job", jobs).selectExpr("job AS job_name", "table")
-    return outputs.join(reads(edges), "table", "left").selectExpr(
-        "job_name", "table AS table_name", "job AS dependent_job"
-    )
+    readers = reads(edges).withColumnRenamed("job", "dependent_job")
+    unread = outputs.join(readers.select("table").distinct(), "table", "left_anti")
+    pairs = salted_join(readers, outputs, ["table"]).unionByName(unread, allowMissingColumns=True)
+    return pairs.selectExpr("job_name", "table AS table_name", "dependent_job")
 
 
 def downstream_dependencies(edges: DataFrame, jobs: DataFrame | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting a stream, and moving its time forward when no rows arrive."""
 
+import threading
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from tidewatch.sources.inputs import stream_files
 
 END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 _TICKS = schema(ingested_at=TIME)
+_STARTING = threading.Lock()
 
 
 def start(
@@ -35,7 +37,7 @@ def start(
     else:
         writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
     session_settings = folder.spark.conf
-    with ExitStack() as restore:
+    with _STARTING, ExitStack() as restore:
         for name, value in (settings or {}).items():
             restore.callback(session_settings.set, name, session_settings.get(name))
             session_settings.set(name, value)
