@@ -2,6 +2,7 @@
 
 import io
 import json
+import threading
 import urllib.error
 import urllib.request
 
@@ -70,6 +71,17 @@ def test_refusals_are_not_retried_and_the_deadline_covers_the_pauses():
     assert (hurried.ask(client, "task", "system", "prompt"), len(requests)) == (None, 1)
 
 
+def test_a_client_that_hangs_is_given_up_on():
+    released = threading.Event()
+
+    def hang(_):
+        released.wait(10)
+        return "too late"
+
+    assert CallPolicy(deadline=0.05).ask(hang, "task", "system", "prompt") is None
+    released.set()
+
+
 @pytest.mark.parametrize("separate_system", [False, True])
 def test_the_http_client_posts_a_chat_request(monkeypatch, separate_system):
     transport, posts = scripted(urllib.error.URLError("unreachable"), io.BytesIO(b"body"))

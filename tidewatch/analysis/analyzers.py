@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.analysis.clients import CallPolicy, Client
-from tidewatch.analysis.replies import CLASSIFICATION, REMEDIATION, ROOT_CAUSE
+from tidewatch.analysis.tasks import TASKS, Task
 from tidewatch.operators.checks import MONITOR_KEY
 from tidewatch.plans.scratch import materialize
 from tidewatch.plans.skew import salted_join
@@ -18,13 +18,13 @@ from tidewatch.sources.tables import AppendTable
 
 
 class Analyzer(Protocol):
-    """Anything that can answer a table of prompts."""
+    """Anything that can answer a question about each row of a table of failure groups."""
 
     name: str
     available: bool
 
-    def answer(self, requests: DataFrame, task: str, system: str) -> DataFrame:
-        """Add ``reply`` to failure groups with a ``prompt``: a response body, or null."""
+    def answer(self, groups: DataFrame, task: Task) -> DataFrame:
+        """Add ``reply``: the response body for each group, or null."""
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,8 @@ class RuleAnalyzer:
     name: str = "rules"
     available: bool = True
 
-    def answer(self, requests: DataFrame, task: str, system: str) -> DataFrame:
-        return requests.withColumn("reply", F.lit(None).cast("string"))
+    def answer(self, groups: DataFrame, task: Task) -> DataFrame:
+        return groups.withColumn("reply", F.lit(None).cast("string"))
 
 
 RULES = RuleAnalyzer()
@@ -49,18 +49,18 @@ class RecordedAnalyzer:
     name: str = "recorded"
     available: bool = True
 
-    def answer(self, requests: DataFrame, task: str, system: str) -> DataFrame:
+    def answer(self, groups: DataFrame, task: Task) -> DataFrame:
         # The first task fetches the replies to all tasks, and the later ones find them in place.
-        if "_recorded" not in requests.columns:
+        if "_recorded" not in groups.columns:
             recorded = (
-                self.replies.where(F.col("task").isin(CLASSIFICATION, ROOT_CAUSE, REMEDIATION))
+                self.replies.where(F.col("task").isin([known.name for known in TASKS]))
                 .groupBy(*MONITOR_KEY, "task")
                 .agg(F.max_by(F.struct("task", "reply"), "call_id").alias("latest"))
                 .groupBy(*MONITOR_KEY)
                 .agg(F.map_from_entries(F.collect_list("latest")).alias("_recorded"))
             )
-            requests = salted_join(requests, recorded, MONITOR_KEY, "left", by=["incident_id"])
-        return requests.withColumn("reply", F.try_element_at("_recorded", F.lit(task)))
+            groups = salted_join(groups, recorded, MONITOR_KEY, "left", by=["incident_id"])
+        return groups.withColumn("reply", F.try_element_at("_recorded", F.lit(task.name)))
 
 
 @dataclass(frozen=True)
@@ -77,8 +77,8 @@ class HostedAnalyzer:
     policy: CallPolicy = CallPolicy()
     tasks: int | None = None
 
-    def answer(self, requests: DataFrame, task: str, system: str) -> DataFrame:
-        connect, policy = self.connect, self.policy
+    def answer(self, groups: DataFrame, task: Task) -> DataFrame:
+        connect, policy, name, system = self.connect, self.policy, task.name, task.system
 
         @F.pandas_udf("string")
         def ask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -89,12 +89,14 @@ class HostedAnalyzer:
                 yield from (pd.Series([None] * len(prompts), dtype=object) for prompts in batches)
                 return
             for prompts in batches:
-                yield pd.Series(policy.ask_all(client, task, system, prompts), dtype=object)
+                yield pd.Series(policy.ask_all(client, name, system, prompts), dtype=object)
 
-        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
-        spread = requests.repartition(tasks, "incident_id")
+        tasks = self.tasks or groups.sparkSession.sparkContext.defaultParallelism
+        # The prompt stays a column of its own: Spark cannot pass nested lambdas into a UDF.
+        prompted = groups.repartition(tasks, "incident_id").withColumn("prompt", task.prompt())
         # Writing the replies down keeps later actions from paying for the calls again.
-        return materialize(spread.withColumn("reply", ask.asNondeterministic()("prompt")))
+        answered = materialize(prompted.withColumn("reply", ask.asNondeterministic()("prompt")))
+        return answered.drop("prompt")
 
 
 @dataclass(frozen=True)
@@ -112,12 +114,13 @@ class LoggedAnalyzer:
     def available(self) -> bool:
         return self.analyzer.available
 
-    def answer(self, requests: DataFrame, task: str, system: str) -> DataFrame:
-        labels = {"task": F.lit(task), "analyzer": F.lit(self.name)}
-        requests = materialize(requests).withColumns(labels)
-        self.calls.append(self.analyzer.answer(self.calls.absent(requests), task, system))
-        replies = self.calls.matching(requests).select(*self.calls.key, "reply")
-        return requests.join(replies, list(self.calls.key)).drop(*labels)
+    def answer(self, groups: DataFrame, task: Task) -> DataFrame:
+        labels = {"task": F.lit(task.name), "analyzer": F.lit(self.name)}
+        groups = materialize(groups).withColumns(labels)
+        answered = self.analyzer.answer(self.calls.absent(groups), task)
+        self.calls.append(answered.withColumn("prompt", task.prompt()))
+        replies = self.calls.matching(groups).select(*self.calls.key, "reply")
+        return groups.join(replies, list(self.calls.key)).drop(*labels)
 
 
 def choose_analyzer(analyzers: Sequence[Analyzer], wanted: str | None = None) -> Analyzer:

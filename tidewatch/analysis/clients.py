@@ -3,11 +3,12 @@
 import json
 import logging
 import sys
+import threading
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import cloudpickle
@@ -18,7 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class ModelRequest:
-    """One call. The client must give up after ``timeout`` seconds."""
+    """One call. Nobody waits for its answer after ``timeout`` seconds."""
 
     task: str
     system: str
@@ -62,16 +63,30 @@ class CallPolicy:
                 task, system, prompt, self.temperature, self.max_tokens, timeout=time_left
             )
             try:
-                body = client(request)
+                body = _call_in_time(client, request)
             except Exception as error:
                 logging.getLogger(__name__).warning("A %s call failed: %r", task, error)
                 if not isinstance(error, ConnectionError | TimeoutError):
                     break
             else:
-                return body if isinstance(body, str) and time.monotonic() <= ends_at else None
+                return body if isinstance(body, str) else None
         return None
 
 
+def _call_in_time(client: Client, request: ModelRequest) -> str | None:
+    """Raise ``TimeoutError`` even if the client ignores the timeout and never returns."""
+    outcome = Future()
+
+    def call() -> None:
+        try:
+            outcome.set_result(client(request))
+        except Exception as error:
+            outcome.set_exception(error)
+
+    threading.Thread(target=call, daemon=True).start()
+    return outcome.result(request.timeout)
+
+
 @dataclass(frozen=True)
 class HttpClient:
     """Posts chat requests as JSON to ``url``.

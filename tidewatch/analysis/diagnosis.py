@@ -1,59 +1,16 @@
 """From groups of failed checks to finished incidents."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.analysis import prompts, replies, rules
 from tidewatch.analysis.analyzers import RULES, Analyzer, RuleAnalyzer
+from tidewatch.analysis.replies import with_reply_text
+from tidewatch.analysis.tasks import TASKS
 from tidewatch.functions.json import json_object
-from tidewatch.functions.text import trim_controls
 from tidewatch.operators.correlation import affected_components
 from tidewatch.schemas import OPEN
 
 
-@dataclass(frozen=True)
-class Task:
-    """One question about a group: how to ask it, read the answer, and do without one."""
-
-    name: str
-    column: str
-    system: str
-    prompt: Callable[[], Column]
-    read: Callable[[Column], Column]
-    rule: Callable[[], Column]
-
-
-TASKS = (
-    Task(
-        name=replies.CLASSIFICATION,
-        column="classification",
-        system=prompts.CLASSIFICATION_SYSTEM,
-        prompt=prompts.classification_prompt,
-        read=lambda text: F.nullif(replies.as_label(text), F.lit("")),
-        rule=rules.rule_classification,
-    ),
-    Task(
-        name=replies.ROOT_CAUSE,
-        column="root_cause_explanation",
-        system=prompts.ROOT_CAUSE_SYSTEM,
-        prompt=prompts.root_cause_prompt,
-        read=trim_controls,
-        rule=rules.rule_root_cause,
-    ),
-    Task(
-        name=replies.REMEDIATION,
-        column="recommended_remediations",
-        system=prompts.REMEDIATION_SYSTEM,
-        prompt=prompts.remediation_prompt,
-        read=replies.as_steps,
-        rule=rules.rule_remediations,
-    ),
-)
-
-
 def analyze_with_fallback(groups: DataFrame, analyzer: Analyzer = RULES) -> DataFrame:
     """Add a class, a root cause and remediations, each asked for in the light of those before.
 
@@ -68,15 +25,13 @@ def analyze_with_fallback(groups: DataFrame, analyzer: Analyzer = RULES) -> Data
     columns = [*groups.columns, *[task.column for task in TASKS], "fallback_tasks"]
     groups = groups.withColumn("fallback_tasks", F.array().cast("array<string>"))
     for task in TASKS:
-        requests = groups.withColumn("prompt", task.prompt())
-        answered = analyzer.answer(requests, task.name, task.system)
         fell_back = F.when(F.isnull("_answer"), F.array_append("fallback_tasks", task.name))
         groups = (
-            replies.with_reply_text(answered)
+            with_reply_text(analyzer.answer(groups, task))
             .withColumn("_answer", task.read(F.col("reply_text")))
             .withColumn(task.column, F.coalesce("_answer", task.rule()))
             .withColumn("fallback_tasks", F.coalesce(fell_back, "fallback_tasks"))
-            .drop("prompt", "reply", "reply_text", "_answer")
+            .drop("reply", "reply_text", "_answer")
         )
     return groups.select(*columns)
 

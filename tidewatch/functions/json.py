@@ -2,8 +2,8 @@
 
 ``from_json`` alone cannot validate a payload: it reads ``1`` and ``"1"`` alike, passes fractions
 through a double and ignores trailing text. So the text is tagged first. Every string gets a
-leading space, and in the rare text with a number that a double would respell, numbers are put in
-quotes. After a single parse every value then shows its kind and keeps its spelling.
+leading space, and numbers are put in quotes unless the text is plain enough to be safe without
+that. After a single parse every value then shows its kind and keeps its spelling.
 :class:`JsonValue` hides the tags from callers.
 """
 

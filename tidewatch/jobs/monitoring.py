@@ -13,7 +13,7 @@ from tidewatch.operators.events import ingested_by, recent_events
 from tidewatch.operators.messages import encode_checks
 from tidewatch.operators.quality import Cadence
 from tidewatch.plans.concurrency import run_together
-from tidewatch.plans.scratch import cached
+from tidewatch.plans.scratch import cached, scratch_scope
 from tidewatch.sources.tables import AppendTable
 from tidewatch.sources.warehouse import Warehouse
 
@@ -28,6 +28,7 @@ def monitor_row_counts(
     grade_row_counts(readings, warehouse)
 
 
+@scratch_scope()
 def grade_row_counts(readings: DataFrame, warehouse: Warehouse) -> None:
     """Grade readings against the stored baselines. A table's first reading becomes its baseline."""
     with cached(readings):

@@ -11,7 +11,7 @@ from tidewatch.operators.checks import Thresholds, grade_checks, identify_checks
 from tidewatch.plans.frames import first_per_key, union_all
 from tidewatch.plans.ordering import OrderedGroups
 from tidewatch.plans.scratch import materialize_counting
-from tidewatch.plans.skew import salted_join
+from tidewatch.plans.skew import SaltedJoin
 from tidewatch.schemas import ROW_COUNT_ANOMALY
 
 ROW_COUNT_THRESHOLDS = Thresholds(warn=25, fail=50)
@@ -36,12 +36,13 @@ def first_counts(readings: DataFrame) -> DataFrame:
 
 def attach_baseline(readings: DataFrame, baselines: DataFrame | None = None) -> DataFrame:
     """Each distinct reading with its table's baseline, except for the reading that set it."""
-    baselines = first_counts(readings) if baselines is None else baselines
+    # Copies go first, because no salt could tell them apart.
+    distinct, rows = materialize_counting(readings.distinct())
     return (
-        salted_join(readings, baselines, ["table_name"])
+        SaltedJoin(distinct, ["table_name"], rows)
+        .join(first_counts(distinct) if baselines is None else baselines)
         .where("NOT (observed_at <=> baseline_at AND row_count = baseline_count)")
         .selectExpr("table_name", "observed_at", "row_count AS current_count", "baseline_count")
-        .distinct()
     )
 
 

@@ -150,7 +150,11 @@ def user_lifetime_value(events: DataFrame) -> DataFrame:
 
 
 def user_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each user's bursts of events that are at most ``gap`` apart, in a batch or a stream."""
+    """Each user's bursts of events that are at most ``gap`` apart.
+
+    Run it with Spark's merging of sessions before the shuffle, as the session stream does, or a
+    hot user's events all go to one task.
+    """
     return (
         with_order_amount(events)
         .groupBy("user_id", F.session_window("event_time", duration(gap)))

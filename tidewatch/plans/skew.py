@@ -72,13 +72,7 @@ class SaltedJoin:
     ):
         self._keys = list(keys)
         self._skewed = skewed
-        self._hot_keys = None
-        slicing = Slicing(skewed.select(*keys), rows)
-        if slicing.is_needed:
-            salts = F.ceil(F.count("*") / slicing.samples_per_slice).alias("_salts")
-            hot_keys = slicing.sample().groupBy(*keys).agg(salts).where("_salts > 1")
-            hot_keys, hot_count = materialize_counting(hot_keys)
-            self._hot_keys = F.broadcast(hot_keys) if hot_count else None
+        self._hot_keys = _hot_keys(Slicing(skewed.select(*keys), rows), keys)
         if self._hot_keys is not None:
             salt = F.pmod(F.xxhash64(*(by or skewed.columns)), F.col("_salts"))
             self._skewed = self._with_salt_count(skewed).withColumn("_salt", salt).drop("_salts")
@@ -95,6 +89,16 @@ class SaltedJoin:
         return join_null_safe(frame, self._hot_keys, self._keys, "left").fillna({"_salts": 1})
 
 
+def _hot_keys(slicing: Slicing, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that need several ``_salts``, ready to be broadcast, or None if there are none."""
+    if not slicing.is_needed:
+        return None
+    salts = F.ceil(F.count("*") / slicing.samples_per_slice).alias("_salts")
+    frequent = slicing.sample().groupBy(*keys).agg(salts).where("_salts > 1")
+    hot_keys, count = materialize_counting(frequent)
+    return F.broadcast(hot_keys) if count else None
+
+
 def salted_join(
     skewed: DataFrame,
     other: DataFrame,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.analysis import diagnosis, prompts, replies, rules
 from tidewatch.analysis.analyzers import Analyzer, RecordedAnalyzer, choose_analyzer
+from tidewatch.analysis.tasks import TASKS
 from tidewatch.jobs.incidents import analyze_failures
 from tidewatch.operators import correlation
 from tidewatch.schemas import INCIDENT_FIELDS
@@ -48,13 +49,13 @@ def recommend_remediations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prompt that asks a model to classify each group of three failures."""
-    groups = _groups(spark, data_dir, "details")
+    groups = _groups(spark, data_dir, for_prompts=True)
     return groups.select(*_GROUP, prompts.classification_prompt().alias("prompt"))
 
 
 def root_cause_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prompt that asks a model for the root cause of each group of three failures."""
-    groups = _groups(spark, data_dir, "details", "threshold")
+    groups = _groups(spark, data_dir, for_prompts=True)
     classified = rules.classify_incidents(groups)
     return classified.select(*_GROUP, prompts.root_cause_prompt().alias("prompt"))
 
@@ -96,17 +97,18 @@ def analyze_with_fallback(
     analyzer = choose_analyzer([*analyzers, RecordedAnalyzer(_replies(spark, data_dir))], wanted)
     warehouse = Warehouse.temporary(spark)
     analyze_failures(scan_table(spark, data_dir, "check_log"), warehouse, analyzer)
-    fields = [task.column for task in diagnosis.TASKS]
+    fields = [task.column for task in TASKS]
     return warehouse.raised_incidents.read().select(*_GROUP, *fields, "fallback_tasks")
 
 
-def _check_log(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    """Groups carry every column that they are given, so leave out what only prompts need."""
-    return scan_table(spark, data_dir, "check_log").drop(*{"details", "threshold"} - set(extra))
+def _check_log(spark: SparkSession, data_dir: str, for_prompts: bool = False) -> DataFrame:
+    """Groups carry every column that they are given, so leave out what only prompts quote."""
+    checks = scan_table(spark, data_dir, "check_log")
+    return checks if for_prompts else checks.drop("details", "threshold")
 
 
-def _groups(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    groups = correlation.correlate_failures(_check_log(spark, data_dir, *extra))
+def _groups(spark: SparkSession, data_dir: str, for_prompts: bool = False) -> DataFrame:
+    groups = correlation.correlate_failures(_check_log(spark, data_dir, for_prompts))
     return correlation.complete_groups(groups)
 
 
