@@ -126,15 +126,15 @@ QUALIFY row_number() OVER (
     PARTITION BY incident_id ORDER BY requested_at DESC, coalesce(resolution, '') DESC) = 1
 """
 
+_PUBLISHED_FIELDS = f"""json_object(
+    'incident_id', incident_id, 'severity', severity, 'status', status,
+    'detected_at', {sql.iso_time("detected_at")}, 'resolved_at', {sql.iso_time("resolved_at")},
+    'classification', classification, 'affected_components', affected_components,
+    'root_cause_explanation', root_cause_explanation,
+    'recommended_remediations', recommended_remediations)"""
+
 PUBLISH_INCIDENTS = f"""
-SELECT incident_id AS msg_key,
-    CAST(json_object(
-        'incident_id', incident_id, 'severity', severity, 'status', status,
-        'detected_at', {sql.iso_time("detected_at")}, 'resolved_at', {sql.iso_time("resolved_at")},
-        'classification', classification, 'affected_components', affected_components,
-        'root_cause_explanation', root_cause_explanation,
-        'recommended_remediations', recommended_remediations,
-        'metadata', json({sql.strict_object("metadata")})) AS VARCHAR) AS payload,
+SELECT incident_id AS msg_key, {sql.with_nested(_PUBLISHED_FIELDS, "metadata")} AS payload,
     severity, status, detected_at, resolved_at, classification, affected_components,
     root_cause_explanation, recommended_remediations
 FROM incidents

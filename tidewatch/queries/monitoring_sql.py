@@ -198,13 +198,13 @@ def _json_number(value: str) -> str:
         ELSE to_json({value}) END"""
 
 
+_PUBLISHED_FIELDS = f"""json_object(
+    'check_id', check_id, 'table_name', table_name, 'check_type', check_type, 'status', status,
+    'timestamp', {sql.iso_time("checked_at")},
+    'threshold', {_json_number("threshold")}, 'actual_value', {_json_number("actual_value")})"""
+
 PUBLISH_CHECKS = f"""
-SELECT check_seq, check_id AS msg_key,
-    CAST(json_object(
-        'check_id', check_id, 'table_name', table_name, 'check_type', check_type, 'status', status,
-        'timestamp', {sql.iso_time("checked_at")},
-        'threshold', {_json_number("threshold")}, 'actual_value', {_json_number("actual_value")},
-        'details', json({sql.strict_object("details")})) AS VARCHAR) AS payload,
+SELECT check_seq, check_id AS msg_key, {sql.with_nested(_PUBLISHED_FIELDS, "details")} AS payload,
     table_name, check_type, status, checked_at, threshold, actual_value
 FROM check_log
 WHERE status <> 'PASSED'

@@ -25,6 +25,12 @@ def strict_object(text: str) -> str:
         AND NOT regexp_matches({outside_strings}, '(?i),\s*[\]}}]|nan|inf') THEN {text} END"""
 
 
+def with_nested(document: str, column: str) -> str:
+    """A JSON object with one more member: the column as it is spelled, if that is an object."""
+    value = f"coalesce({strict_object(column)}, 'null')"
+    return f"""left(CAST({document} AS VARCHAR), -1) || ',"{column}":' || {value} || '}}'"""
+
+
 def kind(document: str, path: str) -> str:
     return f"coalesce(json_type({document}, '$.{path}'), 'NULL')"
 
