@@ -1,9 +1,11 @@
 """Intermediate results on shared storage, which outlive the loss of any executor."""
 
+import gc
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,18 +14,25 @@ from pyspark.sql import functions as F
 from tidewatch.sources.folders import SUCCESS_MARKER_OPTION, Folder, OwnFolder
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_local_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave it unset. That session gets a folder of its own,
+    which goes when the application ends; none of its settings change.
+    """
     context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidewatch-"))
-        path = context.getCheckpointDir()
-    return Folder(spark, path)
+    if path := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return Folder(spark, path)
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    if context.applicationId not in _local_folders:
+        folder = OwnFolder(spark, Path(tempfile.mkdtemp(prefix="tidewatch-")).as_uri())
+        folder.remove_on_exit()
+        _local_folders[context.applicationId] = folder.path
+    return Folder(spark, _local_folders[context.applicationId])
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -34,7 +43,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute a frame once, cut its lineage, and return it as a scan of shared Parquet files.
 
     Unlike an RDD checkpoint, the files allow column pruning and tell the optimizer their real
@@ -42,10 +51,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = shared_folder(spark).new_child("tidewatch")
-    frame.write.option(SUCCESS_MARKER_OPTION, "false").parquet(folder.path)
+    writer = frame.write.options(**parquet_options).option(SUCCESS_MARKER_OPTION, "false")
+    writer.parquet(folder.path)
     folder.remove_on_exit()
-    if (made_in_scope := _scope.get()) is not None:
-        made_in_scope.append(folder)
+    _add_to_scope(folder)
     return spark.read.schema(frame.schema).parquet(folder.path)
 
 
@@ -57,13 +66,31 @@ def materialize_counting(frame: DataFrame, which: Column | None = None) -> tuple
     return stored, observation.get["rows"]
 
 
+def materialize_outcome(build: Callable[[], DataFrame], **parquet_options: str) -> DataFrame:
+    """Materialize the frame that ``build`` returns, and remove what it stored on the way."""
+    with scratch_scope() as made:
+        stored = materialize(build(), **parquet_options)
+        outcome = made.pop()
+    _add_to_scope(outcome)
+    return stored
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now, not half an hour later.
+
+    It does so only once their plans have been garbage-collected.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[OwnFolder]]:
     """Remove what is materialized inside the block, so long-running streams leave nothing."""
     made: list[OwnFolder] = []
     token = _scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _scope.reset(token)
         for folder in made:
@@ -81,3 +108,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _add_to_scope(folder: OwnFolder) -> None:
+    if (made_in_scope := _scope.get()) is not None:
+        made_in_scope.append(folder)

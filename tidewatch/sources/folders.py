@@ -25,6 +25,21 @@ class Folder:
         file_system, path = self._hadoop()
         file_system.mkdirs(path)
 
+    def uri(self) -> str:
+        """The absolute location with its scheme, which means the same on every machine."""
+        file_system, path = self._hadoop()
+        return file_system.makeQualified(path).toUri().toString()
+
+    def write_file(self, name: str, content: bytes) -> str:
+        """Add a small file that does not exist yet. Returns its URI."""
+        file_system, path = self.child(name)._hadoop()
+        stream = file_system.create(path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return self.child(name).uri()
+
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
