@@ -110,6 +110,16 @@ def salted_join(
     return SaltedJoin(skewed, keys, by=by).join(other, how)
 
 
+def splittable_join(skewed: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An equi-join on a non-null key, in which adaptive execution can split a hot key.
+
+    That takes a shuffle directly under each side of the join. Wrapping the key in a struct keeps
+    a side that comes out of an aggregation from reusing its partitioning instead.
+    """
+    wrapped = other.withColumn("_wrapped", F.struct(key)).drop(key)
+    return skewed.join(wrapped, F.struct(key) == F.col("_wrapped"), how).drop("_wrapped")
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether joining the whole table is too cheap to be worth avoiding."""
     limit = table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))
