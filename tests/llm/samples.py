@@ -2,7 +2,10 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SYLLABLES = "ba de ki lo mu na pe ri so tu va we xi yo zu é ñ ß".split()
 
@@ -45,8 +48,10 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     ]
 
 
-def frame(spark, rows) -> DataFrame:
-    return spark.createDataFrame(list(rows), "doc_id long, text string").coalesce(3)
+def frame(spark, rows, schema: str = "doc_id long, text string") -> DataFrame:
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout)
+    return spark.createDataFrame(table).coalesce(3)
 
 
 def with_clashes(documents: DataFrame, *names: str) -> DataFrame:

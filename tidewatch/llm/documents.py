@@ -38,9 +38,8 @@ def beside_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def unpack_rows(rows: DataFrame, **results: Column) -> DataFrame:
-    """The columns of the struct ``row``, and then results, which replace those of their name."""
-    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(
-        *[F.col("row")[name].alias(name) for name in names],
-        *[column.alias(name) for name, column in results.items()],
-    )
+    """The columns of the struct ``row`` and the results, which replace those of their name."""
+    own = rows.schema["row"].dataType.names
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in own}
+    columns |= {name: column.alias(name) for name, column in results.items()}
+    return rows.select(*columns.values())

@@ -1,12 +1,18 @@
 """Each corpus operator with production settings, applied to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.llm.decontamination import flag_contamination
+from tidewatch.llm.near_dedup import Similarity, near_duplicate_classes
 from tidewatch.llm.packing import pack_documents
+from tidewatch.llm.suffix_dedup import remove_repeated_strings
 from tidewatch.llm.token_counts import count_tokens
 from tidewatch.llm.token_files import read_token_files, write_token_files
 from tidewatch.llm.tokenizing import tokenizer_file
+from tidewatch.llm.toxicity import score_toxicity, train_toxicity_model
+from tidewatch.llm.toxicity_model import ToxicityModel
+from tidewatch.llm.unit_dedup import remove_repeated_units
 from tidewatch.plans.scratch import scratch_folder
 from tidewatch.sources.inputs import table_path
 
@@ -19,6 +25,44 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, name))
 
 
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document loses to strings of 400 bytes that occur twice, and what is left."""
+    cut = remove_repeated_strings(read_table(spark, sf_dir, "documents"), min_bytes=400)
+    kept_sha256 = F.sha2("kept_bytes", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", kept_sha256)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages of 20 or more words that were there before it."""
+    cut = remove_repeated_units(read_table(spark, sf_dir, "documents"), "sentence", min_words=20)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "removed", "text")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class, where those that share 80 percent of their word pairs are linked."""
+    documents = read_table(spark, sf_dir, "documents")
+    return near_duplicate_classes(documents, Similarity(shingle_words=2, threshold=0.8))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document has 13 of 16 consecutive words of some benchmark item."""
+    tables = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return flag_contamination(*tables).select("doc_id", "contaminated", "n_items", "first_item_id")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    documents = read_table(spark, sf_dir, "documents")
+    scored = score_toxicity(documents, toxicity_model(documents, sf_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(documents: DataFrame, sf_dir: str) -> ToxicityModel:
+    """A model of the folder's labels, of which a fifth is held out to measure it on."""
+    labels = read_table(documents.sparkSession, sf_dir, "labels")
+    return train_toxicity_model(documents, labels.where(~_is_held_out()))
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it exceeds a context of 512."""
     documents = read_table(spark, sf_dir, "documents")
@@ -44,3 +88,7 @@ def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_token_files(documents, folder, tokenizer_file(BYTE_TOKENIZER), end_id=2)
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)

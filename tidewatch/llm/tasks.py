@@ -79,14 +79,14 @@ def sliced_by_text(
 
 
 def map_groups(
-    frame: DataFrame, keys: list[str], work: Callable[[pa.Table], Columns], schema: str
+    frame: DataFrame, keys: list[str], work: Callable[[pa.Table], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Run ``work`` on each group as a whole. The caller bounds the size of the groups."""
     ship_library(frame.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def on_group(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_as_batch(work(group), layout)])
+        return pa.Table.from_batches([_as_batch(made, layout) for made in work(group)], layout)
 
     return frame.groupBy(*keys).applyInArrow(on_group, schema)
 
