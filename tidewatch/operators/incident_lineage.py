@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.times import HOUR, micros, period_index
 from tidewatch.operators.incident_reports import incident_tables
-from tidewatch.operators.lineage import feeds, reads
+from tidewatch.operators.lineage import downstream_routes
 from tidewatch.plans.ordering import OrderedGroups
-from tidewatch.plans.paths import follow_to_roots, shortest_hops
+from tidewatch.plans.paths import follow_to_roots
 from tidewatch.plans.scratch import materialize, materialize_counting
 from tidewatch.plans.skew import salted_join
 from tidewatch.schemas import INVESTIGATING, OPEN
@@ -24,21 +24,15 @@ def incident_blast_radius(incidents: DataFrame, edges: DataFrame) -> DataFrame:
     troubles = incident_tables(unresolved).selectExpr("incident_id", "table_name AS src")
     known_tables = edges.selectExpr("dst AS src").distinct()
     starts = materialize(troubles.select("src").distinct().join(known_tables, "src", "left_semi"))
-    tables = shortest_hops(feeds(edges), starts).where("src <> dst")
-    tables = tables.unionByName(starts.selectExpr("src", "src AS dst", "0 AS hops"))
-    jobs = (
-        tables.join(reads(edges).withColumnRenamed("table", "dst"), "dst")
-        .groupBy("src", "job")
-        .agg(F.expr("2 * min(hops) + 1 AS distance"))
-    )
+    reached = downstream_routes(edges).shortest(starts).where("step % 2 = 1 OR node <> source")
     radii = (
-        tables.selectExpr("src", "2 * hops AS distance", "false AS is_job")
-        .unionByName(jobs.selectExpr("src", "distance", "true AS is_job"))
+        reached.selectExpr("source AS src", "step")
+        .unionByName(starts.withColumn("step", F.lit(0)))
         .groupBy("src")
         .agg(
-            F.count_if("is_job").alias("downstream_jobs"),
-            F.expr("count_if(NOT is_job AND distance > 0) AS downstream_tables"),
-            F.max("distance").alias("max_distance"),
+            F.expr("count_if(step % 2 = 1) AS downstream_jobs"),
+            F.expr("count_if(step % 2 = 0 AND step > 0) AS downstream_tables"),
+            F.max("step").alias("max_distance"),
         )
     )
     return salted_join(troubles, radii, ["src"]).selectExpr(
@@ -60,17 +54,16 @@ def incident_upstream_causes(
         F.unix_micros("detected_at").alias("at"),
         "incident_id",
     )
-    troubled = materialize(sightings.select("table", "period").distinct())
+    # A table has at most one entry per period of the calendar, however many incidents it has.
+    troubled = materialize(sightings.groupBy("table").agg(F.collect_set("period").alias("periods")))
     lately_troubled = troubled.selectExpr(
-        "table AS src", "explode(array(period, period + 1)) AS period"
-    )
-    suspects = (
-        shortest_hops(feeds(edges), troubled.selectExpr("table AS src"))
-        .where("src <> dst")
-        .selectExpr("src", "dst AS table")
-        .join(troubled, "table")
-        .join(lately_troubled, ["src", "period"], "left_semi")
+        "table AS src", "periods || transform(periods, period -> period + 1) AS aftermath"
     )
+    reached = downstream_routes(edges).shortest(troubled.select("table"))
+    pairs = reached.where("step % 2 = 0 AND node <> source").selectExpr("source src", "node table")
+    suspects = salted_join(salted_join(pairs, troubled, ["table"]), lately_troubled, ["src"])
+    shared_periods = F.explode(F.array_intersect("periods", "aftermath"))
+    suspects = suspects.select("src", "table", shared_periods.alias("period"))
     questions = salted_join(sightings, suspects, ["table", "period"]).selectExpr(
         "src AS table", "at", "incident_id", "false AS is_answer"
     )

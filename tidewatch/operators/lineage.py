@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import DAY, instant
-from tidewatch.plans.paths import shortest_hops, walk
+from tidewatch.plans.frames import union_all
+from tidewatch.plans.paths import Routes
 from tidewatch.plans.skew import salted_join
 from tidewatch.schemas import JOB, MONITORS, READS_FROM, TABLE, WRITES_TO
 
@@ -25,16 +26,19 @@ def writes(edges: DataFrame) -> DataFrame:
     return _relation(edges, WRITES_TO)
 
 
-def feeds(edges: DataFrame) -> DataFrame:
-    """The distinct links from a table ``src`` to a table ``dst`` that one job builds from it."""
-    inputs = reads(edges).withColumnRenamed("table", "src")
-    outputs = writes(edges).withColumnRenamed("table", "dst")
-    return inputs.join(outputs, "job").select("src", "dst").distinct()
+def downstream_routes(edges: DataFrame) -> Routes:
+    """The way data flows: odd steps reach the jobs that read, and even ones the tables written."""
+    return Routes([_table_to_job(reads(edges)), _job_to_table(writes(edges))])
+
+
+def upstream_routes(edges: DataFrame) -> Routes:
+    """Against the flow: odd steps reach the jobs that write, and even ones the tables read."""
+    return Routes([_table_to_job(writes(edges)), _job_to_table(reads(edges))])
 
 
 def built_from(edges: DataFrame) -> DataFrame:
-    """The links of :func:`feeds` reversed: from a table to each of its inputs."""
-    return feeds(edges).selectExpr("dst AS src", "src AS dst")
+    """The distinct links from a table ``src`` to each table ``dst`` that a job builds it from."""
+    return upstream_tables(edges).selectExpr("source AS src", "affected_table AS dst")
 
 
 def upstream_tables(
@@ -44,21 +48,18 @@ def upstream_tables(
 
     ``depth`` counts edges, two for each job on the shortest route.
     """
-    if max_hops == 1:
-        outputs = _only(writes(edges), "table", tables).withColumnRenamed("table", "src")
-        paths = outputs.join(reads(edges), "job").selectExpr("src", "table AS dst", "1 AS hops")
-        paths = paths.distinct()
-    else:
-        sources = None if tables is None else tables.toDF("src")
-        paths = shortest_hops(built_from(edges), sources, max_hops)
-    return paths.selectExpr("src AS source", "dst AS affected_table", "2 * hops AS depth")
+    routes, steps = upstream_routes(edges), max_hops and 2 * max_hops
+    reached = routes.walks(tables, steps) if max_hops == 1 else routes.shortest(tables, steps)
+    return reached.where("step % 2 = 0").selectExpr("source", "node affected_table", "step depth")
 
 
 def upstream_closure(edges: DataFrame, tables: DataFrame | None = None) -> DataFrame:
     """All tables upstream of each table, marking the origins that no other table feeds."""
     closure = upstream_tables(edges, tables, max_hops=None)
     closure = closure.withColumnRenamed("affected_table", "upstream_table")
-    derived = feeds(edges).where("src <> dst").selectExpr("dst AS upstream_table", "true AS is_fed")
+    inputs = reads(edges).groupBy("job").agg(F.expr("min(table) low"), F.expr("max(table) high"))
+    fed = salted_join(writes(edges), inputs, ["job"]).where("low <> table OR high <> table")
+    derived = fed.selectExpr("table AS upstream_table", "true AS is_fed")
     return salted_join(closure, derived.distinct(), ["upstream_table"], "left").selectExpr(
         "source", "upstream_table", "depth", "is_fed IS NULL AS is_origin"
     )
@@ -91,21 +92,34 @@ def impact_analysis(
     edges: DataFrame, tables: DataFrame | None = None, max_depth: int = 6
 ) -> DataFrame:
     """The jobs and tables that each table's data reaches, once for every distinct ``distance``."""
-    to_readers = reads(edges).selectExpr("table AS via", "job AS name")
-    to_outputs = writes(edges).selectExpr("job AS via", "table AS name")
+    kind = F.when(F.col("step") % 2 == 1, JOB).otherwise(TABLE)
+    reached = downstream_routes(edges).walks(tables, max_depth).withColumn("type", kind)
+    return reached.selectExpr("source", "type", "node AS name", "step AS distance")
 
-    def advance(reached: DataFrame, distance: int) -> DataFrame:
-        if distance == 1:
-            return reached
-        links = to_readers if distance % 2 else to_outputs
-        onward = reached.withColumnRenamed("name", "via").join(links, "via")
-        return onward.select("source", "name").distinct()
 
-    readers = _only(to_readers, "via", tables).selectExpr("via AS source", "name")
-    kind = F.when(F.col("step") % 2 == 1, JOB).otherwise(TABLE)
-    return walk(readers, advance, max_depth).select(
-        "source", kind.alias("type"), "name", F.col("step").alias("distance")
-    )
+def writers_of(edges: DataFrame, tables: DataFrame) -> DataFrame:
+    """The jobs that write any of the named tables."""
+    return _only(writes(edges), "table", tables).select("job").distinct()
+
+
+def lineage_lookups(
+    edges: DataFrame, tables: DataFrame, jobs: DataFrame, max_depth: int = 6
+) -> DataFrame:
+    """The inputs and the impact of named tables, and the dependents of named jobs, in one table.
+
+    ``question`` is upstream, impact or dependencies, and ``source`` the name asked about.
+    """
+    no_job, no_distance = F.lit(None).cast("string"), F.lit(None).cast("int")
+    reached = [F.when(F.col("type") == kind, F.col("name")) for kind in (TABLE, JOB)]
+    answers = {
+        "upstream": upstream_tables(edges, tables).select(
+            "source", "affected_table", no_job, "depth"
+        ),
+        "dependencies": dependent_job_pairs(edges, jobs).select("*", no_distance),
+        "impact": impact_analysis(edges, tables, max_depth).select("source", *reached, "distance"),
+    }
+    columns = ["question", "source", "table_name", "job_name", "distance"]
+    return union_all(rows.select(F.lit(name), "*").toDF(*columns) for name, rows in answers.items())
 
 
 def monitoring_gaps(
@@ -150,5 +164,13 @@ def _relation(edges: DataFrame, rel: str) -> DataFrame:
     return edges.where(F.col("rel") == rel).selectExpr("src AS job", "dst AS table").distinct()
 
 
+def _table_to_job(relation: DataFrame) -> DataFrame:
+    return relation.selectExpr("table AS src", "job AS dst")
+
+
+def _job_to_table(relation: DataFrame) -> DataFrame:
+    return relation.selectExpr("job AS src", "table AS dst")
+
+
 def _only(frame: DataFrame, column: str, names: DataFrame | None) -> DataFrame:
     return frame if names is None else frame.join(names.toDF(column), column, "left_semi")

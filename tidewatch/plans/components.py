@@ -3,13 +3,13 @@
 The algorithms take ``src, dst`` links between the integer ids that :func:`number_nodes` deals.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.plans.frames import union_all
 from tidewatch.plans.paths import STEPS_PER_PLAN
-from tidewatch.plans.scratch import materialize, materialize_counting
-from tidewatch.plans.skew import SaltedJoin
+from tidewatch.plans.scratch import materialize, materialize_counting, until_settled
+from tidewatch.plans.skew import SaltedJoin, splittable_join
 
 
 def number_nodes(
@@ -34,16 +34,17 @@ def relabel(links: DataFrame, labels: DataFrame) -> DataFrame:
     return ends.where("src <> dst").distinct()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, steps: int = STEPS_PER_PLAN) -> DataFrame:
     """The ``component`` of every linked ``node``, ignoring direction.
 
-    Nodes merge into the smallest id nearby, and the smaller graph is solved the same way. Even
-    a long chain shrinks by a constant factor each time.
+    Nodes merge into the smallest id within ``steps`` links, and the smaller graph is solved the
+    same way. Even a long chain shrinks by a constant factor each time.
     """
     spread = _Spread(_mapped(links, ("src", "dst"), ("dst", "src")))
     if spread.is_empty:
         return links.selectExpr("src AS node", "dst AS component").where("false")
-    leaders, changed = spread.advance(spread.own_ids())
+    offered = spread.offers(spread.own_ids(), steps)
+    leaders, changed = materialize_counting(offered, F.col("has_changed"))
     if not changed:
         return leaders.selectExpr("node", "value AS component")
     merged = connected_components(relabel(spread.links.where("src < dst"), leaders))
@@ -103,31 +104,50 @@ class _Spread:
     def own_ids(self) -> DataFrame:
         return self.links.where("src = dst").selectExpr("src AS node", "src AS value")
 
-    def advance(self, values: DataFrame) -> tuple[DataFrame, int]:
-        """Take several steps. Returns the values, and how many of them the last step changed."""
-        for _ in range(STEPS_PER_PLAN):
-            offers = self._outgoing.join(values.selectExpr("node AS src", "value"))
-            values = offers.groupBy(F.expr("dst AS node")).agg(
-                F.expr("min(value + weight) AS value"),
-                F.expr("min(value + weight) < min(IF(src = dst, value, NULL)) AS has_changed"),
-            )
-        return materialize_counting(values, F.col("has_changed"))
+    def offers(self, values: DataFrame, steps: int = STEPS_PER_PLAN) -> DataFrame:
+        """The least value that reaches each node in some steps, and if the last ``has_changed`` it.
+
+        A step's result is already partitioned for the next join, which makes a step one stage.
+        """
+        for _ in range(steps):
+            offers = self._outgoing.join(values.selectExpr("node AS src", "value").hint("merge"))
+            lowest = _lowest("value + weight", "src <> dst")
+            values = offers.groupBy(F.expr("dst AS node")).agg(*lowest)
+        return values
 
     def settle(self, values: DataFrame, values_are_nodes: bool = False) -> DataFrame:
-        """Advance until nothing changes. Values that name nodes also take those nodes' values."""
-        while True:
-            values, changed = self.advance(values)
-            if not changed:
-                return values
+        """Spread until nothing changes. Values that name nodes also take those nodes' values.
+
+        After the first pass, only the nodes that have just changed send offers.
+        """
+
+        def advance(known: DataFrame) -> tuple[DataFrame, int]:
+            if known is values:
+                return materialize_counting(self.offers(values), F.col("has_changed"))
+            active = known.where("has_changed")
             if values_are_nodes:
-                onward = values.selectExpr("node AS value", "value AS shortcut")
-                values = self.by_value(values).join(onward).selectExpr("node", "shortcut AS value")
+                onward = known.selectExpr("node AS value", "value AS shortcut")
+                jumps = self.by_value(known).join(onward).where("has_changed OR shortcut < value")
+                active = jumps.selectExpr("node", "shortcut AS value")
+            both = known.withColumn("has_changed", F.lit(False)).unionByName(self.offers(active))
+            lowest = both.groupBy("node").agg(*_lowest("value", "has_changed"))
+            return materialize_counting(lowest, F.col("has_changed"))
+
+        return until_settled(values, advance)
 
     def by_value(self, values: DataFrame) -> SaltedJoin:
         """Prepare a join on the values, which whole components come to share."""
         return SaltedJoin(values, ["value"], self._link_count)
 
 
+def _lowest(value: str, is_news: str) -> list[Column]:
+    """Aggregates: the least ``value``, which ``has_changed`` if only news brings it."""
+    return [
+        F.expr(f"min({value}) AS value"),
+        F.expr(f"NOT min({value}) <=> min(IF({is_news}, NULL, {value})) AS has_changed"),
+    ]
+
+
 def _mapped(links: DataFrame, *images: tuple[str, ...]) -> DataFrame:
     """Replace each link by its images, given as SQL for ``src``, ``dst`` and maybe ``weight``."""
     names = ", ".join(["src", "dst", "weight"][: len(images[0])])
@@ -135,14 +155,10 @@ def _mapped(links: DataFrame, *images: tuple[str, ...]) -> DataFrame:
 
 
 def _with_end_values(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Join both ends to their labels, in a way that lets adaptive execution split a hub.
-
-    That takes a shuffle directly under each side of the join. Wrapping the key in a struct keeps
-    labels that come out of an aggregation from reusing its partitioning instead.
-    """
+    """Join both ends to their labels, in a way that lets adaptive execution split a hub."""
     for end in ("src", "dst"):
-        at_end = labels.selectExpr("struct(node) AS _end", f"value AS {end}_value")
-        links = links.join(at_end, F.expr(f"struct({end} AS node) = _end")).drop("_end")
+        at_end = labels.selectExpr(f"node AS {end}", f"value AS {end}_value")
+        links = splittable_join(links, at_end, end)
     return links
 
 

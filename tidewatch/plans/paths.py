@@ -5,18 +5,17 @@ one step. Joins on a hub are salted, or have a fresh shuffle on both sides so th
 execution can split them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.plans.frames import union_all
 from tidewatch.plans.scratch import materialize, materialize_counting
-from tidewatch.plans.skew import SaltedJoin, salted_join
+from tidewatch.plans.skew import SaltedJoin
 
 STEPS_PER_PLAN = 6
-# With this share of the links leaving a source, solving for all nodes wastes little.
-DOUBLING_SHARE = 0.1
 
 
 def walk(start: DataFrame, advance: Callable[[DataFrame, int], DataFrame], steps: int) -> DataFrame:
@@ -37,35 +36,60 @@ def walk(start: DataFrame, advance: Callable[[DataFrame, int], DataFrame], steps
     return union_all(stored + pending)
 
 
-def shortest_hops(
-    links: DataFrame, sources: DataFrame | None = None, max_hops: int | None = None
-) -> DataFrame:
-    """``src, dst, hops`` for every pair joined by one or more of the distinct ``links``.
+class Routes:
+    """Routes that take one link from each of several sets in turn, again and again.
 
-    ``sources`` has a column ``src`` and restricts where paths begin. From a few sources, paths
-    grow one hop at a time. From many, paths are joined to paths, which doubles their length.
+    Walking from tables to jobs and on to tables in this way never pairs the inputs of a wide job
+    with its outputs. The links of a hub are salted, so its fan-out is shared between tasks.
     """
-    links, link_count = materialize_counting(links.withColumn("hops", F.lit(1)))
-    paths, growing, is_doubling = links, link_count, True
-    if sources is not None:
-        sources = sources.select("src").distinct()
-        first_hops = SaltedJoin(links, ["src"], link_count).join(sources, "left_semi")
-        first_hop_count = first_hops.count()
-        if first_hop_count < DOUBLING_SHARE * link_count:
-            paths, growing, is_doubling = first_hops, first_hop_count, False
-
-    length = 1
-    while growing and (max_hops is None or length < max_hops):
-        longest = paths.where(F.col("hops") == length).selectExpr("src", "dst AS via")
-        tails = (paths if is_doubling else links).withColumnRenamed("src", "via")
-        longer = longest.join(tails, "via").selectExpr("src", "dst", f"hops + {length} AS hops")
-        length += length if is_doubling else 1
-        shortest = paths.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        paths, growing = materialize_counting(shortest, F.col("hops") == length)
-
-    if sources is not None and is_doubling:
-        paths = salted_join(paths, sources, ["src"], "left_semi")
-    return paths if max_hops is None else paths.where(F.col("hops") <= max_hops)
+
+    def __init__(self, link_sets: Sequence[DataFrame]):
+        self._link_sets = link_sets
+        self._outgoing = [SaltedJoin(links, ["src"]) for links in link_sets]
+
+    def walks(self, sources: DataFrame | None, steps: int) -> DataFrame:
+        """Each ``source`` with each ``node`` that it reaches, once for every such ``step``.
+
+        ``sources`` has one column of names. None stands for all nodes.
+        """
+        return walk(self._first_step(sources), partial(self._advance, 0), steps)
+
+    def shortest(self, sources: DataFrame | None, max_steps: int | None = None) -> DataFrame:
+        """Like :meth:`walks`, with only the least ``step`` at which a set's links reach a node.
+
+        Each pass extends and stores only what is new, so the work follows what the sources reach.
+        """
+        place = ["source", "node", "link_set"]
+        found, frontier, taken = [], self._first_step(sources), 0
+        while True:
+            steps = STEPS_PER_PLAN if max_steps is None else min(STEPS_PER_PLAN, max_steps - taken)
+            step = F.col("step") + taken
+            reached = (
+                walk(frontier, partial(self._advance, taken), steps)
+                .groupBy("source", "node", (step % len(self._link_sets)).alias("link_set"))
+                .agg(F.min(step).alias("step"))
+            )
+            if found:
+                reached = reached.join(union_all(found), place, "left_anti")
+            taken += steps
+            new, walkers = materialize_counting(reached, F.col("step") == taken)
+            found.append(new)
+            if not walkers or taken == max_steps:
+                return union_all(found).drop("link_set")
+            frontier = new.where(F.col("step") == taken).select("source", "node")
+
+    def _first_step(self, sources: DataFrame | None) -> DataFrame:
+        links = self._link_sets[0]
+        if sources is not None:
+            links = self._outgoing[0].join(sources.toDF("src").distinct(), "left_semi")
+        return links.selectExpr("src AS source", "dst AS node")
+
+    def _advance(self, taken: int, frontier: DataFrame, step: int) -> DataFrame:
+        if taken + step == 1:
+            return frontier
+        outgoing = self._outgoing[(taken + step - 1) % len(self._outgoing)]
+        onward = outgoing.join(frontier.withColumnRenamed("node", "src"))
+        return onward.selectExpr("source", "dst AS node").distinct()
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:

@@ -75,6 +75,24 @@ def materialize_outcome(build: Callable[[], DataFrame], **parquet_options: str)
     return stored
 
 
+def until_settled(
+    state: DataFrame, advance: Callable[[DataFrame], tuple[DataFrame, int]]
+) -> DataFrame:
+    """Repeat a pass, which materializes the next state and counts its changes, until it has none.
+
+    Each pass frees the files of the one before.
+    """
+    earlier: list[OwnFolder] = []
+    changes = 1
+    while changes:
+        with scratch_scope() as made:
+            state, changes = advance(state)
+            earlier, made[:] = list(made), earlier
+    for folder in earlier:
+        _add_to_scope(folder)
+    return state
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now, not half an hour later.
 

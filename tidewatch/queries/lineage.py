@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tidewatch.functions.times import instant
 from tidewatch.jobs import lineage as jobs
 from tidewatch.operators import incident_lineage, lineage, lineage_structure
+from tidewatch.operators.incident_reports import incident_tables
+from tidewatch.plans.scratch import materialize
+from tidewatch.schemas import INVESTIGATING, OPEN
 from tidewatch.sources.inputs import scan_table
 from tidewatch.sources.warehouse import Warehouse
 
@@ -49,6 +52,19 @@ def downstream_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.downstream_dependencies(_edges(spark, data_dir))
 
 
+def dependent_job_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every job and table that it writes, one row per reading job, which suits hub tables."""
+    return lineage.dependent_job_pairs(_edges(spark, data_dir))
+
+
+def lineage_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inputs and impact of tables with unresolved incidents, and their writers' dependents."""
+    incidents, edges = scan_table(spark, data_dir, "incidents"), _edges(spark, data_dir)
+    unresolved = incidents.where(F.col("status").isin(OPEN, INVESTIGATING))
+    tables = materialize(incident_tables(unresolved).select("table_name").distinct())
+    return lineage.lineage_lookups(edges, tables, lineage.writers_of(edges, tables))
+
+
 def impact_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every table, the jobs and tables that its data reaches within six steps."""
     return lineage.impact_analysis(_edges(spark, data_dir))

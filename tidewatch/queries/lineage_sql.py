@@ -59,6 +59,26 @@ reached("source", "type", "name", distance) AS (
 SELECT * FROM reached
 """
 
+DEPENDENT_JOB_PAIRS = f"""{_GRAPH}
+SELECT o.job AS job_name, tbl AS table_name, i.job AS dependent_job
+FROM outputs o LEFT JOIN inputs i USING (tbl)
+"""
+
+LINEAGE_LOOKUPS = f"""
+WITH troubled AS (
+    SELECT unnest(affected_components) FROM incidents WHERE status IN ('OPEN', 'INVESTIGATING'))
+SELECT 'upstream' AS question, "source", affected_table AS table_name, NULL AS job_name,
+    depth AS distance
+FROM ({UPSTREAM_TABLES}) WHERE "source" IN (FROM troubled)
+UNION ALL
+SELECT 'dependencies', *, NULL FROM ({DEPENDENT_JOB_PAIRS})
+WHERE job_name IN (SELECT src FROM lineage_edges WHERE rel = 'WRITES_TO' AND dst IN (FROM troubled))
+UNION ALL
+SELECT 'impact', "source", if("type" = 'Table', "name", NULL), if("type" = 'Job', "name", NULL),
+    distance
+FROM ({IMPACT_ANALYSIS}) WHERE "source" IN (FROM troubled)
+"""
+
 MONITORING_GAPS = """
 SELECT *,
     CASE
