@@ -166,19 +166,22 @@ class _Search:
         """What each ``component`` is ``merged`` into by the links confirmed in the tiles."""
         filled = splittable_join(tiles, sources, "node")
         links = map_groups(filled, ["centre", "tile"], self._confirm, "src long, dst long")
-        merged = connected_components(materialize(links))
+        merged = connected_components(links, steps=4)
         return materialize(merged.selectExpr("node AS component", "component AS merged"))
 
     def _confirm(self, tile: pa.Table) -> Iterator[Columns]:
-        """A spanning forest of a tile's links. Nodes that are connected are not compared again."""
+        """Link each component to the least that it is connected to within a tile.
+
+        Nodes that are connected already are not compared.
+        """
         sets = shingle_sets(tile["text"].combine_chunks(), self.similarity.shingle_words)
         distinct, numbers = np.unique(sets.values, return_inverse=True)
         sets, sizes = Ragged(numbers, sets.offsets), sets.lengths
         buckets = tile["buckets"].combine_chunks().flatten().to_numpy().reshape(len(sets), -1)
-        components = tile["component"].to_numpy().copy()
+        before = tile["component"].to_numpy()
         shareable = Ragged(np.bincount(numbers)[numbers] > 1, sets.offsets).reduce(np.add)
 
-        links, in_own_set = [], np.zeros(len(distinct), bool)
+        components, in_own_set = before.copy(), np.zeros(len(distinct), bool)
         for node in range(1, len(sets)):
             at_most = np.minimum(shareable[:node], shareable[node])
             may_link = self.similarity.is_reached(at_most, sizes[:node] + sizes[node] - at_most)
@@ -190,13 +193,13 @@ class _Search:
                 tried, theirs = others[:at_once], sets.take(others[:at_once])
                 common = Ragged(in_own_set[theirs.values], theirs.offsets).reduce(np.add)
                 is_link = self.similarity.is_reached(common, sizes[tried] + sizes[node] - common)
-                for linked in set(components[tried[is_link]].tolist()):
-                    links.append((components[node], linked))
-                    components[components == max(links[-1])] = min(links[-1])
+                if is_link.any():
+                    linked = components[np.append(tried[is_link], node)]
+                    components[np.isin(components, linked)] = linked.min()
                 others = others[at_once:][components[others[at_once:]] != components[node]]
                 at_once *= 4
             in_own_set[sets[node]] = False
-        yield dict(zip(("src", "dst"), np.array(links, np.int64).reshape(-1, 2).T))
+        yield {"src": before[components != before], "dst": components[components != before]}
 
     def _without_hopeless(self, neighbourhoods: DataFrame, sources: DataFrame) -> DataFrame:
         """Drop from crowded neighbourhoods the nodes that provably link to no other component."""
