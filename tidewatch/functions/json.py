@@ -80,8 +80,10 @@ class JsonValue:
         iso = F.when(tagged.rlike(rf"{_TO_THE_MINUTE}:\d\d(?:\.\d++)?{_ZONE}"), tagged).when(
             tagged.rlike(_TO_THE_MINUTE + _ZONE), F.regexp_replace(tagged, _TO_THE_MINUTE, "$0:00")
         )
+        # A long tail of digits shrinks to a single 1, which keeps the cast from rounding.
+        seconds = JsonValue(F.regexp_replace(tagged, r"(?<=\.\d{17})0*+[1-9]\d*+\z", "1"))
         from_epoch = F.timestamp_micros(
-            F.floor(self.number("decimal(30,18)") * micros(SECOND)).cast("long")
+            F.floor(seconds.number("decimal(30,18)") * micros(SECOND)).cast("long")
         )
         moment = F.when(tagged.startswith(" "), iso.try_cast("timestamp_ltz")).otherwise(from_epoch)
         return F.when(moment.between(instant(datetime.min), instant(datetime.max)), moment)

@@ -1,31 +1,56 @@
-"""Exact decimal arithmetic. Amounts keep 18 places and results are rounded exactly once."""
+"""Exact decimal arithmetic. Amounts keep 18 places and results are rounded exactly once.
+
+An amount of any size can be counted and compared. A total that cannot be given in full is null,
+and never a smaller number.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tidewatch.schemas import CENTS
+from tidewatch.functions.json import JsonValue
+from tidewatch.schemas import CENTS, DOUBLE, schema
+
+EXACT = DecimalType(38, 18)
+# Amounts sort by value. From 10**20 on they have no exact part, and compare to 15 digits.
+AMOUNT = schema(rough=DOUBLE, exact=EXACT)
+
+
+def as_amount(value: JsonValue) -> Column:
+    """A number or a quoted decimal as an :data:`AMOUNT`; null for anything else."""
+    rough = value.number("double") + 0.0
+    exact = value.number(EXACT.simpleString())
+    return F.when(rough.isNotNull(), F.struct(rough.alias("rough"), exact.alias("exact")))
 
-# 33 digits leave room to multiply by 1,000 within Spark's 38 without losing a place.
-AMOUNT = DecimalType(33, 18)
-AMOUNT_SUM = DecimalType(38, 18)
+
+def total(amount: Column | str, sign: Column | None = None) -> Column:
+    """Aggregate: the exact sum, 0 where no row has an amount, and null if it is out of range.
+
+    A ``sign`` of 0 skips a row, and one of -1 takes back an equal amount that another row adds.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    exact, sign = amount["exact"], F.lit(1) if sign is None else sign
+    signed = F.when(sign > 0, exact).when(sign < 0, -exact)
+    oversized = F.sum(F.when(amount.isNotNull() & exact.isNull(), sign).otherwise(0))
+    return F.when(oversized == 0, F.try_sum(F.coalesce(signed, F.lit(0).cast(EXACT))))
 
 
-def total(amount: Column | str) -> Column:
-    """Aggregate: the exact sum, or 0 where no row has an amount."""
-    return F.coalesce(F.sum(amount), F.lit(0).cast(AMOUNT_SUM))
+def grand_total(subtotal: str) -> Column:
+    """Aggregate: the sum of several results of :func:`total`, which is null if any of them is."""
+    return F.when(F.count(subtotal) == F.count("*"), F.try_sum(subtotal))
 
 
-def cents(amount: Column) -> Column:
-    """An amount to two places, half away from zero; null beyond 13 digits before the point."""
-    return amount.try_cast(CENTS)
+def cents(exact: Column) -> Column:
+    """A decimal to two places, half away from zero; null beyond 13 digits before the point."""
+    return exact.try_cast(CENTS)
 
 
-def quotient_in_cents(amount: Column, count: Column) -> Column:
-    """``amount / count`` to two places, half away from zero.
+def quotient_in_cents(exact: Column, count: Column) -> Column:
+    """``exact / count`` to two places, half away from zero.
 
     Spark's decimal quotient is itself rounded, which could carry it over half a cent.
     Cutting off after the third place cannot.
     """
-    thousandths = F.call_function("div", amount.try_cast(AMOUNT) * 1000, count)
+    cut = F.when(exact < 0, F.ceil(exact, 3)).otherwise(F.floor(exact, 3))
+    thousandths = F.when(F.abs(cut) / count < 1e14, F.call_function("div", cut * 1000, count))
     return cents(thousandths.cast("decimal(19,0)") / 1000)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.json import member, with_json_object
-from tidewatch.functions.money import AMOUNT
+from tidewatch.functions.money import as_amount
 from tidewatch.functions.times import DAY, HOUR, MICROSECOND, instant, midnight, utc_date
 from tidewatch.plans.frames import on_all_cores
 from tidewatch.schemas import ORDER_PLACED
@@ -70,7 +70,7 @@ def with_properties(
     columns = {name: member("_properties", name).string() for name in strings}
     for name in amounts:
         value = member("_properties", name)
-        columns[name] = value.number(AMOUNT.simpleString())
+        columns[name] = as_amount(value)
         if strict:
             complaint = F.raise_error(F.concat(F.lit(f"{name} is not numeric: "), value.display()))
             columns[name] = F.coalesce(columns[name], F.when(value.is_present(), complaint))

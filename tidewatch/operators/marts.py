@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.money import cents, quotient_in_cents, total
+from tidewatch.functions.money import cents, grand_total, quotient_in_cents, total
 from tidewatch.functions.times import instant
 from tidewatch.operators.events import is_type, slice_events, with_order_amount
 from tidewatch.schemas import CENTS, ORDER_PLACED, PAYMENT_PROCESSED, USER_CREATED
@@ -71,6 +71,26 @@ def user_days(events: DataFrame, first_date: date | None = None) -> DataFrame:
     return dated.groupBy("user_id", "date").agg(F.bool_or(is_type(USER_CREATED)).alias("signed_up"))
 
 
+def user_day_totals(events: DataFrame) -> DataFrame:
+    """The rows of :func:`user_days` with all else that the three marts need of the events."""
+    return (
+        with_order_amount(slice_events(events))
+        .groupBy("user_id", "date")
+        .agg(
+            *funnel_counts(),
+            total("order_amount").alias("amount"),
+            F.max(F.unix_micros("ingested_at")).alias("last_ingested"),
+        )
+        .withColumn("signed_up", F.col("users_created") > 0)
+    )
+
+
+def day_totals(days: DataFrame) -> DataFrame:
+    """What the revenue and funnel measures are made of, from :func:`user_day_totals`."""
+    counts = [F.sum(name).alias(name) for name in FUNNEL_STEPS]
+    return days.groupBy("date").agg(*counts, grand_total("amount").alias("amount"))
+
+
 def signup_returns(days: DataFrame) -> DataFrame:
     """Each sign-up in :func:`user_days` with the ``days_to_return`` until the next active date."""
     next_date = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.money import cents, total
+from tidewatch.functions.money import cents, grand_total, total
 from tidewatch.functions.times import DAY, HOUR, MINUTE, floor_div, micros, period_start, utc_date
 from tidewatch.operators.events import dated_orders, is_type, slice_events, with_properties
 from tidewatch.operators.marts import revenue_measures
@@ -31,7 +31,7 @@ def intraday_revenue(events: DataFrame, every: timedelta = REVENUE_REFRESH) -> D
     return (
         arrivals.withColumn("refresh", F.explode(F.sequence("first_refresh", "last_refresh")))
         .groupBy(period_start(F.col("refresh"), every).alias("run_at"))
-        .agg(F.sum("orders_placed").alias("orders_placed"), total("amount").alias("amount"))
+        .agg(F.sum("orders_placed").alias("orders_placed"), grand_total("amount").alias("amount"))
         .select("run_at", *revenue_measures())
         .select("run_at", "order_count", "total_revenue", "avg_order_value")
     )
@@ -103,16 +103,11 @@ def payment_method_totals(events: DataFrame) -> DataFrame:
     entries = booked.withColumn("paid", 1 - F.col("repeat")).unionByName(
         firsts.withColumns({"repeat": F.lit(-1), "paid": F.lit(1)})
     )
-
-    def balance(sign: str) -> Column:
-        amount = F.col("payment_amount")
-        return cents(total(F.when(F.col(sign) > 0, amount).when(F.col(sign) < 0, -amount)))
-
     return entries.groupBy(*group).agg(
         F.sum("paid").alias("payment_count"),
-        balance("paid").alias("paid_amount"),
+        cents(total("payment_amount", F.col("paid"))).alias("paid_amount"),
         F.sum("repeat").alias("repeat_count"),
-        balance("repeat").alias("repeat_amount"),
+        cents(total("payment_amount", F.col("repeat"))).alias("repeat_amount"),
     )
 
 

@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.functions.money import AMOUNT_SUM, total
+from tidewatch.functions.money import EXACT, grand_total
 from tidewatch.functions.times import EPOCH, MICROSECOND, floor_div
 from tidewatch.jobs.marts import upsert
 from tidewatch.operators import marts
-from tidewatch.operators.events import slice_events, with_order_amount
 from tidewatch.plans.concurrency import run_together
 from tidewatch.plans.scratch import materialize
 from tidewatch.plans.skew import narrow_to_keys
@@ -31,7 +30,7 @@ _COUNTS = [*marts.FUNNEL_STEPS, *_RETENTION_COUNTS]
 _ACTIVE_DAYS = schema(user_id=TEXT, date=DATE, signed_up=BOOLEAN, batch_id=LONG, period=LONG)
 _TOTALS = schema(
     date=DATE,
-    amount=AMOUNT_SUM,
+    amount=EXACT,
     **dict.fromkeys(_COUNTS, LONG),
     last_ingested=LONG,
     new_events=BOOLEAN,
@@ -54,7 +53,8 @@ def start_refresh_marts(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        days = materialize(_user_day_totals(batch))
+        period = floor_div(F.unix_date("date"), _HORIZON)
+        days = materialize(marts.user_day_totals(batch).withColumn("period", period))
         new_days = days.where("user_id IS NOT NULL")
         known_days = _known_days(active_days, new_days, batch_id)
         changes = _changes(days, known_days)
@@ -68,20 +68,6 @@ def start_refresh_marts(
     return start_batches(events, process, folder, every)
 
 
-def _user_day_totals(events: DataFrame) -> DataFrame:
-    return (
-        with_order_amount(slice_events(events))
-        .groupBy("user_id", "date")
-        .agg(
-            *marts.funnel_counts(),
-            total("order_amount").alias("amount"),
-            F.max(F.unix_micros("ingested_at")).alias("last_ingested"),
-        )
-        .withColumn("signed_up", F.col("users_created") > 0)
-        .withColumn("period", floor_div(F.unix_date("date"), _HORIZON))
-    )
-
-
 def _known_days(active_days: AppendTable, new_days: DataFrame, batch_id: int) -> DataFrame:
     """The earlier activity of the batch's users, as far as it can share a cohort with the new."""
     stored = active_days.read().where(F.col("batch_id") < batch_id)
@@ -105,7 +91,7 @@ def _changes(days: DataFrame, known_days: DataFrame) -> DataFrame:
     before = marts.cohort_retention(days_before)
     retention = after.unionByName(
         before.withColumns({name: -F.col(name) for name in _RETENTION_COUNTS})
-    ).withColumnRenamed("cohort_date", "date")
+    ).withColumns({"date": F.col("cohort_date"), "amount": F.lit(0).cast(EXACT)})
     is_changed = " OR ".join(f"{name} <> 0" for name in ["users_created", *_RETENTION_COUNTS])
     return _sum_by_date(days.unionByName(retention, allowMissingColumns=True)).selectExpr(
         "*",
@@ -123,7 +109,7 @@ def _add(totals: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _sum_by_date(rows: DataFrame, *more: Column) -> DataFrame:
     return rows.groupBy("date").agg(
-        total("amount").alias("amount"),
+        grand_total("amount").alias("amount"),
         *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS],
         F.max("last_ingested").alias("last_ingested"),
         *more,

@@ -54,7 +54,8 @@ def start_unpaid_orders(
             unsettled_orders(entries.unionByName(recent).unionByName(waiting.before(batch_id)))
         )
         is_expired = F.unix_micros("ingested_at") + patience < now
-        unpaid = unsettled.where(is_expired).withColumn("order_amount", cents(F.col("amount")))
+        unpaid = unsettled.where(is_expired)
+        unpaid = unpaid.withColumn("order_amount", cents(F.col("amount.exact")))
         claimable = entries.where(~F.col("is_order") & ~is_expired)
         run_together(
             warehouse.spark,
