@@ -13,10 +13,13 @@ from tidewatch.operators.events import ingested_by, recent_events
 from tidewatch.operators.messages import encode_checks
 from tidewatch.operators.quality import Cadence
 from tidewatch.plans.concurrency import run_together
-from tidewatch.plans.scratch import cached, scratch_scope
-from tidewatch.sources.tables import AppendTable
+from tidewatch.plans.scratch import cached, materialize_counting, scratch_scope
+from tidewatch.sources.tables import AppendTable, VersionedTable
 from tidewatch.sources.warehouse import Warehouse
 
+# Leaves room for the checks of one table, type and time, which count up from that time.
+_REVISION_STEP = 1000
+
 log = logging.getLogger(__name__)
 
 
@@ -46,10 +49,10 @@ def monitor_null_rates(
     """Check null rates at each time of the cadence from ``first`` to ``last``.
 
     Either end may be open. If both are the same, that one time is checked, on the cadence or not.
-    A check is recorded once, so leave ``last`` open only when no more events will come.
+    A check that is made again, after more events have come, corrects the recorded one.
     """
     checks = _checks_between(quality.null_rates, warehouse, first, last, cadence)
-    record_checks(checks, warehouse.null_rate_checks, warehouse)
+    revise_checks(checks, warehouse.null_rate_checks, warehouse)
 
 
 def monitor_schema_drift(
@@ -60,11 +63,11 @@ def monitor_schema_drift(
 ) -> None:
     """Look for unexpected schema versions, at times chosen as in :func:`monitor_null_rates`."""
     checks = _checks_between(quality.schema_drift, warehouse, first, last, cadence)
-    record_checks(checks, warehouse.schema_drift_checks, warehouse)
+    revise_checks(checks, warehouse.schema_drift_checks, warehouse)
 
 
 def record_checks(checks: DataFrame, table: AppendTable, warehouse: Warehouse) -> None:
-    """Keep all checks in ``table`` and publish those that did not pass, each of them once."""
+    """Keep checks whose id fixes their result, and publish each that did not pass once."""
     with cached(checks):
         if checks.count():
             recorded, _ = run_together(
@@ -75,6 +78,23 @@ def record_checks(checks: DataFrame, table: AppendTable, warehouse: Warehouse) -
             log.info("Recorded %d new checks in %s", recorded, table.folder.path)
 
 
+@scratch_scope()
+def revise_checks(checks: DataFrame, table: VersionedTable, warehouse: Warehouse) -> None:
+    """Keep the latest result of each check, and publish it if it is a new warning or failure.
+
+    A change of status moves the recorded ``check_seq`` on, which makes its message a new one.
+    So the topic follows the table, and repeating a run publishes nothing twice.
+    """
+    recorded = table.matching(checks).selectExpr("check_id", "status was", "check_seq last_seq")
+    check_seq = f"coalesce(last_seq + IF(status = was, 0, {_REVISION_STEP}), check_seq)"
+    revised = checks.join(recorded, "check_id", "left").withColumn("check_seq", F.expr(check_seq))
+    revised, count = materialize_counting(revised)
+    if count:
+        table.upsert(revised)
+        publish_checks(revised, warehouse)
+        log.info("Recorded %d checks in %s", count, table.folder.path)
+
+
 def publish_checks(checks: DataFrame, warehouse: Warehouse) -> None:
     """Send the checks that did not pass to the check topic, in the order of ``check_seq``."""
     warehouse.check_topic.publish(encode_checks(checks))

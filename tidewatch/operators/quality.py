@@ -1,6 +1,6 @@
 """Checks on the content of the event table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from fractions import Fraction
@@ -10,15 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewatch import schemas
 from tidewatch.functions.json import JsonValue, distinct_members, object_members
-from tidewatch.functions.times import (
-    HOUR,
-    MICROSECOND,
-    MINUTE,
-    duration,
-    period_index,
-    period_start,
-    shifted,
-)
+from tidewatch.functions.times import HOUR, MINUTE, floor_div, micros, period_index, period_start
 from tidewatch.operators.checks import Thresholds, grade_checks, identify_checks
 from tidewatch.operators.events import dated_orders
 from tidewatch.plans.frames import on_all_cores
@@ -35,7 +27,7 @@ DISTRIBUTION_THRESHOLDS = Thresholds(warn=0.125, fail=0.25)
 class Cadence:
     """A check made at every multiple of ``every``, over what was ingested in the last ``span``.
 
-    On a stream, a check waits ``lateness`` for rows that arrive out of ingestion order.
+    On a stream, a check waits ``lateness`` before it is first made. Later rows correct it.
     """
 
     every: timedelta
@@ -46,25 +38,56 @@ class Cadence:
         if self.span % self.every:
             raise ValueError(f"A span of {self.span} is not a multiple of {self.every}")
 
+    @property
+    def panes(self) -> int:
+        """How many periods of ``every`` one check covers."""
+        return self.span // self.every
+
 
 HOURLY = Cadence(HOUR)
 NULL_RATE_CADENCE = Cadence(2 * MINUTE)
 SCHEMA_DRIFT_CADENCE = Cadence(5 * MINUTE)
 
 
-def null_rates(
-    events: DataFrame,
-    when: Cadence | Column = NULL_RATE_CADENCE,
+@dataclass(frozen=True)
+class CountingCheck:
+    """A check that counts the events that meet some conditions, per keys, and grades the counts.
+
+    Rows are counted once into panes, and only the panes are copied into overlapping windows.
+    """
+
+    keys: Sequence[str]
+    conditions: Mapping[str, Column]
+    grade: Callable[[DataFrame], DataFrame]
+
+    def run(self, events: DataFrame, when: Cadence | Column) -> DataFrame:
+        """The checks at a cadence, or at the time of a single check over all of ``events``."""
+        if isinstance(when, Cadence):
+            return self.grade(self.windows(self.panes(events, when), when))
+        counts = events.groupBy(*self.keys).agg(*self._counts())
+        return self.grade(counts.withColumn("checked_at", when))
+
+    def panes(self, events: DataFrame, cadence: Cadence) -> DataFrame:
+        """The counts per ``pane``, which is numbered like the first check that includes it."""
+        pane = -floor_div(-F.unix_micros("ingested_at"), micros(cadence.every))
+        return events.groupBy(pane.alias("pane"), *self.keys).agg(*self._counts())
+
+    def windows(self, panes: DataFrame, cadence: Cadence, *more: Column) -> DataFrame:
+        """The counts, and any ``more`` aggregates of the panes, per ``checked_at``."""
+        numbers = F.explode(F.sequence("pane", F.col("pane") + (cadence.panes - 1)))
+        checked_at = period_start(F.col("check_no"), cadence.every).alias("checked_at")
+        sums = [F.sum(name).alias(name) for name in self.conditions]
+        copies = panes.withColumn("check_no", numbers)
+        return copies.groupBy(checked_at, *self.keys).agg(*sums, *more)
+
+
+def null_rate_check(
     columns: Sequence[str] = NULL_RATE_COLUMNS,
     thresholds: Thresholds = NULL_RATE_THRESHOLDS,
     table_name: str = EVENT_TABLE,
-) -> DataFrame:
-    """One check per column of its percentage of nulls; a period without rows gives none.
-
-    ``when`` is a cadence, or the time of a single check over all of ``events``.
-    """
+) -> CountingCheck:
+    """One check per column of its percentage of nulls; a period without rows gives none."""
     nulls = {f"nulls_{index}": F.isnull(name) for index, name in enumerate(columns)}
-    counts = _counts(events, when, [], {"total_rows": F.lit(True), **nulls})
     per_column = [
         F.struct(
             F.lit(index).alias("position"),
@@ -73,19 +96,60 @@ def null_rates(
         )
         for index, name in enumerate(columns)
     ]
-    measured = (
-        counts.where("total_rows > 0")
-        .select("checked_at", "total_rows", F.inline(F.array(*per_column)))
-        .withColumn("table_name", F.lit(table_name))
-        .withColumn("actual_value", F.col("null_rows") / F.col("total_rows") * 100)
-    )
-    return identify_checks(
-        grade_checks(measured, thresholds),
-        schemas.NULL_RATE,
-        subject="column_name",
-        details={"column_name": "column_name", "null_rate_percent": "actual_value"},
-        position=F.col("position"),
-    ).drop("position")
+
+    def grade(counts: DataFrame) -> DataFrame:
+        measured = (
+            counts.where("total_rows > 0")
+            .select("checked_at", "total_rows", F.inline(F.array(*per_column)))
+            .withColumn("table_name", F.lit(table_name))
+            .withColumn("actual_value", F.col("null_rows") / F.col("total_rows") * 100)
+        )
+        return identify_checks(
+            grade_checks(measured, thresholds),
+            schemas.NULL_RATE,
+            subject="column_name",
+            details={"column_name": "column_name", "null_rate_percent": "actual_value"},
+            position=F.col("position"),
+        ).drop("position")
+
+    return CountingCheck([], {"total_rows": F.lit(True), **nulls}, grade)
+
+
+def schema_drift_check(
+    expected: str = schemas.CURRENT_SCHEMA_VERSION, table_name: str = EVENT_TABLE
+) -> CountingCheck:
+    """One warning per schema version other than the expected one, null included."""
+    subject = "unexpected_schema_version"
+
+    def grade(counts: DataFrame) -> DataFrame:
+        warnings = (
+            counts.where("occurrence_count > 0")
+            .withColumnRenamed("schema_version", subject)
+            .withColumns(
+                {
+                    "table_name": F.lit(table_name),
+                    "status": F.lit(schemas.WARNING),
+                    "threshold": F.lit(None).cast("double"),
+                    "actual_value": F.lit(None).cast("double"),
+                }
+            )
+        )
+        details = {name: name for name in [subject, "occurrence_count"]}
+        return identify_checks(warnings, schemas.SCHEMA_DRIFT, subject, details)
+
+    is_unexpected = ~F.col("schema_version").eqNullSafe(expected)
+    return CountingCheck(["schema_version"], {"occurrence_count": is_unexpected}, grade)
+
+
+def null_rates(
+    events: DataFrame,
+    when: Cadence | Column = NULL_RATE_CADENCE,
+    columns: Sequence[str] = NULL_RATE_COLUMNS,
+    thresholds: Thresholds = NULL_RATE_THRESHOLDS,
+    table_name: str = EVENT_TABLE,
+) -> DataFrame:
+    """The checks of :func:`null_rate_check` over stored events."""
+    return null_rate_check(columns, thresholds, table_name).run(events, when)
 
 
 def schema_drift(
@@ -94,28 +158,9 @@ def schema_drift(
     expected: str = schemas.CURRENT_SCHEMA_VERSION,
     table_name: str = EVENT_TABLE,
 ) -> DataFrame:
-    """One warning per schema version other than the expected one, null included.
-
-    ``when`` is a cadence, or the time of a single check over all of ``events``.
-    """
-    is_unexpected = ~F.col("schema_version").eqNullSafe(expected)
-    # A stream needs the ordinary rows too, because they move its watermark.
-    relevant = events if events.isStreaming else events.where(is_unexpected)
-    warnings = (
-        _counts(relevant, when, ["schema_version"], {"occurrence_count": is_unexpected})
-        .where("occurrence_count > 0")
-        .withColumnRenamed("schema_version", "unexpected_schema_version")
-        .withColumns(
-            {
-                "table_name": F.lit(table_name),
-                "status": F.lit(schemas.WARNING),
-                "threshold": F.lit(None).cast("double"),
-                "actual_value": F.lit(None).cast("double"),
-            }
-        )
-    )
-    details = {name: name for name in ["unexpected_schema_version", "occurrence_count"]}
-    return identify_checks(warnings, schemas.SCHEMA_DRIFT, "unexpected_schema_version", details)
+    """The warnings of :func:`schema_drift_check` over stored events, whose scan is filtered."""
+    check = schema_drift_check(expected, table_name)
+    return check.run(events.where(check.conditions["occurrence_count"]), when)
 
 
 def property_drift(events: DataFrame) -> DataFrame:
@@ -242,31 +287,3 @@ def value_distribution_checks(
             status.alias("status"),
         )
     )
-
-
-def _counts(
-    events: DataFrame,
-    when: Cadence | Column,
-    keys: Sequence[str],
-    conditions: Mapping[str, Column],
-) -> DataFrame:
-    """Count the events that meet each condition, per ``checked_at`` and keys.
-
-    Rows are counted once into panes, and only the panes are copied into overlapping windows.
-    Rows flagged ``is_tick`` move a stream's watermark without being counted.
-    """
-    is_event = ~F.col("is_tick") if "is_tick" in events.columns else F.lit(True)
-    counts = [F.count_if(is_event & holds).alias(name) for name, holds in conditions.items()]
-    if not isinstance(when, Cadence):
-        return events.groupBy(*keys).agg(*counts).withColumn("checked_at", when)
-
-    # Spark's windows include their start, while a check includes its end.
-    timed = events.withColumn("_moment", shifted("ingested_at", -MICROSECOND))
-    if events.isStreaming:
-        timed = timed.withWatermark("_moment", duration(when.lateness))
-    windows = timed.groupBy(F.window("_moment", duration(when.every)), *keys).agg(*counts)
-    if when.span != when.every:
-        sliding = F.window("window", duration(when.span), duration(when.every))
-        sums = [F.sum(name).alias(name) for name in conditions]
-        windows = windows.groupBy(sliding, *keys).agg(*sums)
-    return windows.select(F.col("window.end").alias("checked_at"), *keys, *conditions)

@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.money import cents, total
-from tidewatch.functions.times import MINUTE, duration, seconds_between, utc_date
+from tidewatch.functions.money import cents, grand_total, total
+from tidewatch.functions.times import MINUTE, duration, micros, period_index, seconds_between, utc_date
 from tidewatch.operators.events import is_type, with_order_amount
 from tidewatch.operators.marts import came_back_within, signup_returns, user_days
 from tidewatch.plans.ordering import OrderedGroups
@@ -150,22 +150,48 @@ def user_lifetime_value(events: DataFrame) -> DataFrame:
 
 
 def user_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each user's bursts of events that are at most ``gap`` apart.
+    """Each user's bursts of events that are at most ``gap`` apart."""
+    return finished_sessions(join_spells(activity_spells(events, gap), gap))
 
-    Run it with Spark's merging of sessions before the shuffle, as the session stream does, or a
-    hot user's events all go to one task.
+
+def activity_spells(events: DataFrame, gap: timedelta) -> DataFrame:
+    """Each user's events per period of ``gap``, all of which belong to one session.
+
+    This leaves even the busiest user with one row per period, which makes windows per user safe.
     """
     return (
-        with_order_amount(events)
-        .groupBy("user_id", F.session_window("event_time", duration(gap)))
+        with_order_amount(events.where("user_id IS NOT NULL AND event_time IS NOT NULL"))
+        .groupBy("user_id", period_index("event_time", gap).alias("period"))
         .agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("session_end"),
-            F.count("user_id").alias("event_count"),
+            F.count("*").alias("event_count"),
             F.count_if(is_type(PRODUCT_VIEWED)).alias("views"),
             F.count_if(is_type(ORDER_PLACED)).alias("orders"),
-            cents(total("order_amount")).alias("revenue"),
+            total("order_amount").alias("revenue"),
         )
-        .where("event_count > 0")
-        .drop("session_window")
+        .drop("period")
     )
+
+
+def join_spells(spells: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge a user's spells, or unfinished sessions, that overlap or are at most ``gap`` apart."""
+    in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spells.withColumn("pause", F.unix_micros("session_start") - F.unix_micros(reach))
+        .withColumn("session_no", F.count_if(F.col("pause") > micros(gap)).over(in_order))
+        .groupBy("user_id", "session_no")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            *[F.sum(name).alias(name) for name in ("event_count", "views", "orders")],
+            grand_total("revenue").alias("revenue"),
+        )
+        .drop("session_no")
+    )
+
+
+def finished_sessions(sessions: DataFrame) -> DataFrame:
+    """Round the revenue of sessions that nothing more will be added to."""
+    return sessions.withColumn("revenue", cents(F.col("revenue")))

@@ -16,11 +16,6 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Open sessions can outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Micro-batches and graph passes plan the same queries again and again. These keep compiled
     # code for reuse, and skip bookkeeping that only serves interactive debugging.
     "spark.sql.codegen.cache.maxEntries": "2000",

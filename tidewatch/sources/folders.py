@@ -64,16 +64,19 @@ class Folder:
         """The number that follows the newest commit's."""
         return next((commit.number for commit in self.commits()), 0) + 1
 
-    def commits(self) -> Iterator["Commit"]:
-        """The successful commits in this folder, newest first."""
+    def commits(self, wanted: Callable[["Commit"], bool] | None = None) -> Iterator["Commit"]:
+        """The successful commits in this folder, newest first. Unwanted ones are not opened."""
         if not self.exists():
             return
         file_system, path = self._hadoop()
         names = [status.getPath().getName() for status in file_system.listStatus(path)]
         for name in sorted(names, reverse=True):
             number, *rest = name.split("_")
-            if number.isdigit() and rest and self.child(name).child(_COMMIT_MARKER).exists():
-                yield Commit(int(number), rest[0], self.child(name).path)
+            if not (number.isdigit() and rest):
+                continue
+            commit = Commit(int(number), rest[0], self.child(name).path)
+            if (not wanted or wanted(commit)) and self.child(name).child(_COMMIT_MARKER).exists():
+                yield commit
 
     def _hadoop(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

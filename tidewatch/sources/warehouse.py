@@ -49,15 +49,16 @@ class Warehouse:
         self.user_funnel = self._versioned("analytics_user_funnel", schemas.USER_FUNNEL)
         self.user_retention = self._versioned("analytics_user_retention", schemas.USER_RETENTION)
         self.user_sketches = self._versioned("user_sketches", schemas.USER_SKETCHES)
-        self.unpaid_orders = self._log(
-            "unpaid_orders", schemas.UNPAID_ORDERS, ["event_id"], "event_time"
-        )
+        self.unpaid_orders = self._log("unpaid_orders", schemas.UNPAID_ORDERS, ["event_id"])
         self.user_sessions = self._log(
             "user_sessions", schemas.USER_SESSIONS, ["user_id", "session_start"]
         )
+        self.late_session_events = self._log("late_session_events", schemas.EVENTS, ["event_id"])
 
         self.baselines = self._log("row_count_baselines", schemas.BASELINES, ["table_name"])
-        self.row_count_checks = self._checks("row_count_checks", schemas.ROW_COUNT_CHECKS)
+        self.row_count_checks = self._log(
+            "row_count_checks", schemas.ROW_COUNT_CHECKS, ["check_id"], "check_seq"
+        )
         self.null_rate_checks = self._checks("null_rate_checks", schemas.NULL_RATE_CHECKS)
         self.schema_drift_checks = self._checks("schema_drift_checks", schemas.SCHEMA_DRIFT_CHECKS)
         self.check_topic = check_topic or FolderTopic(self.root.child("check_messages"))
@@ -105,8 +106,8 @@ class Warehouse:
     ) -> AppendTable:
         return AppendTable(self.root.child(name), schema, key, rising=rising)
 
-    def _checks(self, name: str, schema: StructType) -> AppendTable:
-        return self._log(name, schema, ["check_id"], "check_seq")
+    def _checks(self, name: str, schema: StructType) -> VersionedTable:
+        return VersionedTable(self.root.child(name), schema, ["check_id"])
 
     def _messages(self, name: str, schema: StructType) -> AppendTable:
         return self._log(name, schema, ["msg_offset"], "msg_offset")

@@ -61,7 +61,7 @@ def start_dedup_messages(
         run_together(
             warehouse.spark,
             lambda: warehouse.distinct_messages.insert_new(passing),
-            lambda: state.add(unexpired, batch_id, last + quiet_micros),
+            lambda: state.add(unexpired, batch_id, last + quiet_micros, first),
         )
 
     return start_batches(messages, process, folder, every)

@@ -3,21 +3,21 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.jobs.monitoring import grade_row_counts, record_checks
+from tidewatch.functions.text import stable_id
+from tidewatch.functions.times import micros
+from tidewatch.jobs.monitoring import grade_row_counts, revise_checks
 from tidewatch.operators import quality
-from tidewatch.operators.quality import Cadence
+from tidewatch.operators.quality import Cadence, CountingCheck
+from tidewatch.sources.tables import VersionedTable
 from tidewatch.sources.warehouse import Warehouse
-from tidewatch.streaming.runner import Clock, start_batches
+from tidewatch.streaming.runner import Clock, start_batches, time_span
 
 NULL_RATES = "null_rates"
 SCHEMA_DRIFT = "schema_drift"
 
-# Tasks reduce their events to a few counts per window before the shuffle, so the state does not
-# grow with the traffic, while every state store costs several files per batch.
-_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
-
 
 def start_row_count_checks(
     readings: DataFrame, warehouse: Warehouse, every: timedelta | None = None
@@ -34,13 +34,8 @@ def start_null_rate_checks(
     cadence: Cadence = quality.NULL_RATE_CADENCE,
 ) -> StreamingQuery:
     """Check null rates in sliding windows of ingestion time, each once its time has passed."""
-    folder = warehouse.stream_folder(NULL_RATES)
-    checks = quality.null_rates(Clock(folder).join(events), cadence)
-
-    def record(batch: DataFrame, _: int) -> None:
-        record_checks(batch, warehouse.null_rate_checks, warehouse)
-
-    return start_batches(checks, record, folder, every, _FEW_STATE_STORES)
+    check, table = quality.null_rate_check(), warehouse.null_rate_checks
+    return _start_windows(NULL_RATES, check, table, events, warehouse, every, cadence)
 
 
 def start_schema_drift_checks(
@@ -50,10 +45,41 @@ def start_schema_drift_checks(
     cadence: Cadence = quality.SCHEMA_DRIFT_CADENCE,
 ) -> StreamingQuery:
     """Warn of unexpected schema versions in sliding windows of ingestion time."""
-    folder = warehouse.stream_folder(SCHEMA_DRIFT)
-    checks = quality.schema_drift(Clock(folder).join(events), cadence)
+    check, table = quality.schema_drift_check(), warehouse.schema_drift_checks
+    return _start_windows(SCHEMA_DRIFT, check, table, events, warehouse, every, cadence)
+
+
+def _start_windows(
+    name: str,
+    check: CountingCheck,
+    table: VersionedTable,
+    events: DataFrame,
+    warehouse: Warehouse,
+    every: timedelta | None,
+    cadence: Cadence,
+) -> StreamingQuery:
+    """Keep each batch's counts per pane, and grade the windows that it closes or touches.
+
+    The counts do not grow with the traffic and are never dropped, so no row can be too late.
+    """
+    folder = warehouse.stream_folder(name)
+    clock, step = Clock(folder), micros(cadence.every)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if (span := time_span(batch, "ingested_at")) is None:
+            return
+        was_closed, closed = (at - micros(cadence.lateness) for at in clock.read(batch_id, span[1]))
+        counts = check.panes(batch.where("NOT is_tick"), cadence)
+        counts = counts.withColumn("batch", F.lit(batch_id).cast("long"))
+        counts = counts.withColumn("id", stable_id(*map(F.col, ["batch", "pane", *check.keys])))
+        panes = VersionedTable(folder.child("panes"), counts.schema, ["id"])
+        panes.upsert(counts)
 
-    def record(batch: DataFrame, _: int) -> None:
-        record_checks(batch, warehouse.schema_drift_checks, warehouse)
+        first_check = min(was_closed, span[0]) // step
+        recent = panes.read().where(F.col("pane") > first_check - cadence.panes)
+        windows = check.windows(recent, cadence, F.expr(f"max(batch) = {batch_id} AS is_touched"))
+        moment = F.unix_micros("checked_at")
+        due = windows.where((moment <= closed) & (F.col("is_touched") | (moment > was_closed)))
+        revise_checks(check.grade(due), table, warehouse)
 
-    return start_batches(checks, record, folder, every, _FEW_STATE_STORES)
+    return start_batches(clock.join(events), process, folder, every)

@@ -1,47 +1,23 @@
 """Starting a stream, and moving its time forward when no rows arrive."""
 
-import threading
-from collections.abc import Callable, Mapping
-from contextlib import ExitStack
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.functions.times import instant
 from tidewatch.plans.scratch import scratch_scope
-from tidewatch.schemas import TIME, schema
+from tidewatch.schemas import LONG, TIME, schema
 from tidewatch.sources.folders import Folder
 from tidewatch.sources.inputs import stream_files
+from tidewatch.streaming.state import SnapshotState
 
 END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
+_BEFORE_ALL_TIME = -(1 << 62)
 _TICKS = schema(ingested_at=TIME)
-_STARTING = threading.Lock()
-
-
-def start(
-    writer: DataStreamWriter,
-    folder: Folder,
-    every: timedelta | None,
-    settings: Mapping[str, str] | None = None,
-) -> StreamingQuery:
-    """Start a stream, or resume it from the progress that ``folder`` records.
-
-    ``settings`` apply to this stream alone: it copies the session's when it starts, after which
-    the session's own values are put back.
-    """
-    if every is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-    session_settings = folder.spark.conf
-    with _STARTING, ExitStack() as restore:
-        for name, value in (settings or {}).items():
-            restore.callback(session_settings.set, name, session_settings.get(name))
-            session_settings.set(name, value)
-        return writer.option("checkpointLocation", folder.child("progress").path).start()
 
 
 def start_batches(
@@ -49,9 +25,8 @@ def start_batches(
     process: Callable[[DataFrame, int], object],
     folder: Folder,
     every: timedelta | None,
-    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Run ``process(batch, batch_id)`` on each micro-batch.
+    """Run ``process(batch, batch_id)`` on each micro-batch, from where ``folder`` says it stopped.
 
     Progress is recorded only after it returns, so it must tolerate seeing a batch again.
     """
@@ -60,7 +35,12 @@ def start_batches(
         with scratch_scope():
             process(batch, batch_id)
 
-    return start(stream.writeStream.foreachBatch(process_and_tidy), folder, every, settings)
+    writer = stream.writeStream.foreachBatch(process_and_tidy)
+    if every is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
+    return writer.option("checkpointLocation", folder.child("progress").path).start()
 
 
 def time_span(batch: DataFrame, column: str) -> tuple[int, int] | None:
@@ -96,6 +76,14 @@ class Clock:
         flagged = events.withColumn("is_tick", F.lit(False))
         return flagged.unionByName(ticks, allowMissingColumns=True)
 
+    def read(self, batch_id: int, latest_in_batch: int) -> tuple[int, int]:
+        """The latest ingestion that the stream had seen before a batch, and has seen with it."""
+        state = SnapshotState(self.stream_folder.child("time"), schema(id=LONG))
+        before = max([_BEFORE_ALL_TIME, *(row.id for row in state.before(batch_id).collect())])
+        now = max(before, latest_in_batch)
+        state.save(self.stream_folder.spark.range(now, now + 1, numPartitions=1), batch_id)
+        return before, now
+
     @property
     def _ticks(self) -> Folder:
         return self.stream_folder.child("clock")

@@ -1,35 +1,38 @@
 """Streams over shoppers' behaviour: unpaid orders and sessions."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.functions.money import AMOUNT, cents
-from tidewatch.functions.times import HOUR, MINUTE, duration, micros, micros_between
+from tidewatch.functions.money import AMOUNT, EXACT, cents
+from tidewatch.functions.times import HOUR, MINUTE, micros, micros_between
 from tidewatch.operators.sales import MAX_INGESTION_GAP, orders_and_payments, unsettled_orders
-from tidewatch.operators.users import SESSION_GAP, user_sessions
+from tidewatch.operators.users import SESSION_GAP, activity_spells, finished_sessions, join_spells
 from tidewatch.plans.concurrency import run_together
 from tidewatch.plans.scratch import materialize
 from tidewatch.plans.skew import narrow_to_keys
-from tidewatch.schemas import BOOLEAN, TEXT, TIME, schema
+from tidewatch.schemas import BOOLEAN, LONG, TEXT, TIME, schema
 from tidewatch.sources.warehouse import Warehouse
-from tidewatch.streaming.runner import Clock, start, start_batches, time_span
+from tidewatch.streaming.runner import Clock, start_batches, time_span
 from tidewatch.streaming.state import ExpiringState, SnapshotState
 
 UNPAID_ORDERS = "unpaid_orders"
 USER_SESSIONS = "user_sessions"
 LATENESS = 2 * MINUTE
 
-# Shrinks a busy user's events to a few sessions per task before they are shuffled.
-_MERGE_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
+_SESSIONS = schema(
+    schema(user_id=TEXT, session_start=TIME, session_end=TIME),
+    schema(event_count=LONG, views=LONG, orders=LONG, revenue=EXACT),
+)
 _ENTRIES = schema(
     event_id=TEXT, user_id=TEXT, event_time=TIME, ingested_at=TIME, is_order=BOOLEAN, amount=AMOUNT
 )
 
+log = logging.getLogger(__name__)
+
 
 def start_unpaid_orders(
     events: DataFrame, warehouse: Warehouse, every: timedelta | None = None
@@ -61,7 +64,7 @@ def start_unpaid_orders(
             warehouse.spark,
             lambda: warehouse.unpaid_orders.insert_new(unpaid),
             lambda: waiting.save(unsettled.where(~is_expired), batch_id),
-            lambda: payments.add(claimable, batch_id, now + patience),
+            lambda: payments.add(claimable, batch_id, now + patience, first),
         )
 
     return start_batches(Clock(folder).join(events), process, folder, every)
@@ -76,17 +79,37 @@ def start_user_sessions(
 ) -> StreamingQuery:
     """Write each session to ``user_sessions`` once no event can extend it any more.
 
-    Events must come in order of ingestion. Those whose time is further than ``max_clock_error``
-    from their ingestion are left out, which bounds how far the others can be out of order.
+    Events whose time is further than ``max_clock_error`` from their ingestion are left out, which
+    bounds how far the others can be out of order. One that is delivered so far out of ingestion
+    order that its session may have been written goes to ``late_session_events``, with a warning.
     """
     folder = warehouse.stream_folder(USER_SESSIONS)
+    clock, unfinished = Clock(folder), SnapshotState(folder.child("open_sessions"), _SESSIONS)
     is_plausible = F.abs(micros_between("event_time", "ingested_at")) <= micros(max_clock_error)
-    timely = (
-        Clock(folder)
-        .join(events)
-        .where((F.isnotnull("user_id") | F.col("is_tick")) & is_plausible)
-        .withWatermark("event_time", duration(2 * max_clock_error + LATENESS))
-    )
-    path = warehouse.user_sessions.folder.path
-    writer = user_sessions(timely, gap).writeStream.format("parquet").option("path", path)
-    return start(writer, folder, every, _MERGE_BEFORE_SHUFFLE)
+    disorder = micros(max_clock_error + LATENESS)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if (span := time_span(batch, "ingested_at")) is None:
+            return
+        before, now = clock.read(batch_id, span[1])
+        relevant = batch.where(F.isnotnull("user_id") & is_plausible)
+        is_late = F.unix_micros("event_time") < before - disorder
+        if span[0] < before - micros(LATENESS):
+            _set_aside(relevant.where(is_late), warehouse)
+
+        spells = activity_spells(relevant.where(~is_late), gap)
+        sessions = materialize(join_spells(spells.unionByName(unfinished.before(batch_id)), gap))
+        is_over = F.unix_micros("session_end") + micros(gap) < now - disorder
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.user_sessions.insert_new(finished_sessions(sessions.where(is_over))),
+            lambda: unfinished.save(sessions.where(~is_over), batch_id),
+        )
+
+    return start_batches(clock.join(events), process, folder, every)
+
+
+def _set_aside(late: DataFrame, warehouse: Warehouse) -> None:
+    table = warehouse.late_session_events
+    if count := table.insert_new(late.dropDuplicates(["event_id"])):
+        log.warning("%d events came too late for their sessions; see %s", count, table.folder.path)

@@ -3,20 +3,29 @@
 A keyed state function receives all rows of its key in one task, which a hot key overwhelms. State
 in tables is joined to each batch by the same skew-safe plans that batch jobs use. A batch reads
 only what earlier batches wrote, so repeating it after a failure gives the same result.
+
+State that no batch can need is released. If this process wrote it, in whichever start of the
+stream, its folder is removed. The library never deletes what another process wrote: such folders
+are not opened again, and :func:`released_folders` lists them for the owner to delete.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tidewatch.plans.frames import conform, empty_frame
-from tidewatch.sources.folders import Folder, OwnFolder
+from tidewatch.sources.folders import Commit, Folder, OwnFolder
+
+# What this process has written in each state folder, with the time until which it is needed.
+_written: dict[str, list[tuple[int, OwnFolder]]] = {}
 
 
 class _State:
+    """Commits tagged with the time until which they are needed, and the time when written."""
+
     def __init__(self, folder: Folder, schema: StructType):
         self.schema = schema
         self._folder = folder
-        self._written: list[tuple[int, OwnFolder]] = []
+        self._written = _written.setdefault(folder.path, [])
 
     def _read(self, paths: list[str]) -> DataFrame:
         spark = self._folder.spark
@@ -24,44 +33,54 @@ class _State:
             return empty_frame(spark, self.schema)
         return spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, batch_id: int, needed_until: int) -> DataFrame:
-        folder = self._folder.commit(conform(rows, self.schema), batch_id, str(needed_until))
+    def _commit(self, rows: DataFrame, batch_id: int, needed_until: int, now: int) -> OwnFolder:
+        tag = f"{needed_until}at{now}"
+        folder = self._folder.commit(conform(rows, self.schema), batch_id, tag)
+        for entry in [entry for entry in self._written if entry[0] < now]:
+            entry[1].remove()
+            self._written.remove(entry)
         self._written.append((needed_until, folder))
-        return self._read([folder.path])
-
-    def _release(self, now: int) -> None:
-        """Remove the folders that this run wrote and that no batch can need any more."""
-        for needed_until, folder in self._written:
-            if needed_until < now:
-                folder.remove()
-        self._written = [entry for entry in self._written if entry[0] >= now]
+        return folder
 
 
 class SnapshotState(_State):
-    """Small state that every batch replaces."""
+    """Small state that every batch replaces. Its times are batch numbers."""
 
     def before(self, batch_id: int) -> DataFrame:
         """The state that the batches before this one left."""
-        earlier = (commit for commit in self._folder.commits() if commit.number < batch_id)
-        newest = next(earlier, None)
+        newest = self._newest_before(batch_id)
         return self._read([newest.path] if newest else [])
 
     def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the state after this batch and return it as stored."""
-        # The newest snapshot stays, because this batch may yet fail and start from it again.
-        self._release(max((number for number, _ in self._written if number < batch_id), default=0))
-        return self._write(rows, batch_id, batch_id)
+        # The snapshot before stays, because this batch may yet fail and start from it again.
+        newest = self._newest_before(batch_id)
+        folder = self._commit(rows, batch_id, batch_id, newest.number if newest else 0)
+        return self._read([folder.path])
+
+    def _newest_before(self, batch_id: int) -> Commit | None:
+        return next(self._folder.commits(lambda commit: commit.number < batch_id), None)
 
 
 class ExpiringState(_State):
-    """Large state to which every batch only adds. Times are in microseconds."""
+    """Large state to which every batch only adds. Its times are in microseconds."""
 
     def live(self, batch_id: int, now: int) -> DataFrame:
         """What earlier batches added, less the additions that have expired by ``now``."""
-        self._release(now)
-        earlier = [commit for commit in self._folder.commits() if commit.number < batch_id]
-        return self._read([commit.path for commit in earlier if int(commit.tag) >= now])
+        earlier = self._folder.commits(lambda c: c.number < batch_id and _needed_until(c) >= now)
+        return self._read([commit.path for commit in earlier])
 
-    def add(self, rows: DataFrame, batch_id: int, expires_at: int) -> None:
+    def add(self, rows: DataFrame, batch_id: int, expires_at: int, now: int) -> None:
         """Add rows. A batch that is repeated adds them twice, which readers must tolerate."""
-        self._write(rows, batch_id, expires_at)
+        self._commit(rows, batch_id, expires_at, now)
+
+
+def released_folders(state_folder: Folder) -> list[str]:
+    """The folders of a state that have been released but not removed. Deleting them is safe."""
+    commits = list(state_folder.commits(lambda commit: "at" in commit.tag))
+    now = int(commits[0].tag.partition("at")[2]) if commits else 0
+    return [commit.path for commit in commits if _needed_until(commit) < now]
+
+
+def _needed_until(commit: Commit) -> int:
+    return int(commit.tag.partition("at")[0])
