@@ -62,7 +62,8 @@ def open_incidents(groups: DataFrame, warehouse: Warehouse, analyzer: Analyzer)
         raised = table.matching(groups).join(groups, "incident_id", "left_semi")
     sent_at, sequence = F.element_at("checks", -1)["arrived_at"], F.col("last_seq")
     warehouse.incident_topic.publish(messages.encode_incidents(raised, sent_at, sequence))
-    return raised.withColumns({"arrived_at": sent_at, "msg_offset": sequence})
+    no_offset = F.lit(incident_store.STORED_DIRECTLY)
+    return raised.withColumns({"arrived_at": sent_at, "msg_offset": no_offset})
 
 
 @scratch_scope()
@@ -74,7 +75,7 @@ def enrich_with_model(checks: DataFrame, warehouse: Warehouse, analyzer: Analyze
 
 @scratch_scope()
 def store_incidents(incident_messages: DataFrame, warehouse: Warehouse) -> None:
-    """Upsert a log of incident messages into the incident table."""
+    """Upsert incident messages, all from one log, unless they have been applied already."""
     upsert_incidents(read_incidents(incident_messages, warehouse), warehouse)
 
 
@@ -92,7 +93,7 @@ def resolve_incidents(requests: DataFrame, warehouse: Warehouse) -> None:
 
 def publish_incidents(warehouse: Warehouse) -> None:
     """Send every incident to the incident topic, unless it was sent in this very state."""
-    incidents = warehouse.incidents.read()
+    incidents = warehouse.incidents.read().drop("applied_offset")
     state = F.xxhash64(*incidents.columns)
     encoded = messages.encode_incidents(incidents, F.col("updated_at"), state)
     warehouse.incident_topic.publish(encoded)

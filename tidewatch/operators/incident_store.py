@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.plans.frames import last_per_key, top_per_key
-from tidewatch.schemas import INCIDENT_FIELDS, INCIDENTS, RESOLVED
+from tidewatch.schemas import INCIDENT_FIELDS, RESOLVED, STORED_INCIDENTS
 
 # What every message overwrites, nulls included.
 MUTABLE_FIELDS = [
     name for name in INCIDENT_FIELDS.names if name not in ("incident_id", "detected_at")
 ]
+# The ``applied_offset`` of an incident that was stored as it was raised, not from its message.
+STORED_DIRECTLY = -(1 << 63)
 
 
 def opening() -> Column:
@@ -30,19 +32,30 @@ def upsert_incidents(stored: DataFrame, messages: DataFrame) -> DataFrame:
 
     The last message wins, while the time of detection, the creation time and the resolution
     notes are kept. Each incident's messages shrink to their first and last before the shuffle.
+
+    An incident remembers its ``applied_offset`` and ignores the messages up to it, so reading a
+    log again undoes neither later messages nor resolutions.
     """
     changes = messages.groupBy("incident_id").agg(
         F.min_by(opening(), "msg_offset").alias("opening"),
         F.max_by(revision(), "msg_offset").alias("revision"),
+        F.max("msg_offset").alias("applied_offset"),
     )
     kept = stored.select(
-        "incident_id", "resolution_notes", F.struct("detected_at", "created_at").alias("original")
+        "incident_id",
+        "resolution_notes",
+        F.struct("detected_at", "created_at").alias("original"),
+        F.col("applied_offset").alias("applied_before"),
     )
+    is_own_opening = F.col("applied_before") == STORED_DIRECTLY
+    is_own_opening &= F.col("revision.updated_at") == F.col("original.created_at")
+    is_news = (F.col("applied_offset") > F.col("applied_before")) & ~is_own_opening
     return (
         changes.join(kept, "incident_id", "left")
+        .where(F.coalesce(is_news, F.lit(True)))
         .withColumn("opening", F.coalesce("original", "opening"))
-        .select("incident_id", "resolution_notes", "opening.*", "revision.*")
-        .select(*INCIDENTS.names)
+        .select("incident_id", "resolution_notes", "applied_offset", "opening.*", "revision.*")
+        .select(*STORED_INCIDENTS.names)
     )
 
 

@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -100,6 +100,17 @@ def decode_incidents(messages: DataFrame) -> DataFrame:
     return decode(messages, INCIDENT_FORMAT)
 
 
+def read_back_checks(messages: DataFrame) -> DataFrame:
+    """Published checks as they were written, whatever their type and status."""
+    return decode(messages, _with_any_text(CHECK_FORMAT, "check_type", "status"))
+
+
+def read_back_incidents(messages: DataFrame) -> DataFrame:
+    """Published incidents as they were written, also those that a store would refuse."""
+    limited = ["incident_id", "severity", "status", "classification"]
+    return decode(messages, _with_any_text(INCIDENT_FORMAT, *limited))
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The decoded messages that are valid."""
     return decoded.where("error_message IS NULL")
@@ -172,6 +183,10 @@ def encode_incidents(incidents: DataFrame, sent_at: Column, sequence: Column) ->
     )
 
 
+def _with_any_text(wire_format: Mapping[str, Field], *columns: str) -> dict[str, Field]:
+    return {**wire_format, **{c: replace(wire_format[c], read=JsonValue.text) for c in columns}}
+
+
 def _encode(rows: DataFrame, wire_format: Mapping[str, Field], bag: str) -> DataFrame:
     """Add ``payload``. The column ``bag`` is nested if it is a JSON object, and else null."""
     values = {field.name: F.col(column) for column, field in wire_format.items() if column != bag}

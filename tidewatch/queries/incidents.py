@@ -72,7 +72,7 @@ def store_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident table after the incident messages have been upserted."""
     warehouse = _with_stored_incidents(spark, data_dir)
     jobs.store_incidents(scan_table(spark, data_dir, "incident_messages"), warehouse)
-    return warehouse.incidents.read()
+    return warehouse.incidents.read().drop("applied_offset")
 
 
 def resolve_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def publish_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message published for each stored incident, and what it reads back as."""
     warehouse = _with_stored_incidents(spark, data_dir)
     jobs.publish_incidents(warehouse)
-    published = messages.decode_incidents(warehouse.incident_topic.read())
+    published = messages.read_back_incidents(warehouse.incident_topic.read())
     return published.select("msg_key", "payload", *_STATE, "affected_components", *_ADVICE)
 
 

@@ -76,7 +76,8 @@ DECODE_INCIDENTS = f"SELECT * EXCLUDE (arrived_at) FROM {_ACCEPTED}"
 _WRITES = f"""
     SELECT *, 0 AS origin, TIMESTAMPTZ '-infinity' AS sent_at FROM incidents
     UNION ALL BY NAME
-    SELECT * REPLACE (coalesce(metadata, '{{}}') AS metadata), 1 AS origin, arrived_at AS sent_at,
+    SELECT * REPLACE (coalesce(metadata, '{{}}') AS metadata), 1 AS origin,
+        max(arrived_at) OVER (PARTITION BY incident_id ORDER BY msg_offset) AS sent_at,
         arrived_at AS created_at, arrived_at AS updated_at
     FROM {_ACCEPTED}"""
 

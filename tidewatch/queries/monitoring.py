@@ -64,7 +64,7 @@ def stream_row_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = stream_table(spark, data_dir, "row_counts")
     streams.start_row_count_checks(readings, warehouse).awaitTermination()
     counts = ["current_count", "baseline_count"]
-    published = messages.decode_checks(warehouse.check_topic.read())
+    published = messages.read_back_checks(warehouse.check_topic.read())
     return with_json_object(published, "details", "details", counts).select(
         "table_name",
         F.col("checked_at").alias("observed_at"),
@@ -157,7 +157,7 @@ def publish_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     jobs.publish_checks(scan_table(spark, data_dir, "check_log"), warehouse)
     fields = ["table_name", "check_type", "status", "checked_at", "threshold", "actual_value"]
-    published = messages.decode_checks(warehouse.check_topic.read())
+    published = messages.read_back_checks(warehouse.check_topic.read())
     return published.selectExpr("producer_seq AS check_seq", "msg_key", "payload", *fields)
 
 

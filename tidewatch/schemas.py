@@ -135,6 +135,7 @@ INCIDENT_FIELDS = schema(
     metadata=TEXT,
 )
 INCIDENTS = schema(schema(INCIDENT_FIELDS, resolution_notes=TEXT), _AUDIT)
+STORED_INCIDENTS = schema(INCIDENTS, applied_offset=LONG)
 FLAT_INCIDENTS = schema(
     **{field.name: TEXT if field.dataType == TEXTS else field.dataType for field in INCIDENT_FIELDS}
 )

@@ -72,7 +72,10 @@ class Warehouse:
         )
         self.incident_topic = incident_topic or FolderTopic(self.root.child("incident_messages"))
         self.dropped_incidents = self._messages("dropped_incidents", schemas.DROPPED_MESSAGES)
-        self.incidents = self._versioned("incidents", schemas.INCIDENTS, incident_history)
+        if incident_history is not None:
+            unapplied = F.lit(None).cast("long").alias("applied_offset")
+            incident_history = incident_history.select(*schemas.INCIDENTS.names, unapplied)
+        self.incidents = self._versioned("incidents", schemas.STORED_INCIDENTS, incident_history)
         self.flat_incidents = self._versioned("flat_incidents", schemas.FLAT_INCIDENTS)
 
         self.lineage_nodes = self._declarations("lineage_nodes", schemas.NODES)

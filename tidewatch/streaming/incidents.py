@@ -25,8 +25,9 @@ _REVISION = schema(**{n: schemas.INCIDENTS[n].dataType for n in [*MUTABLE_FIELDS
 _LEDGER = schema(
     incident_id=TEXT,
     was_stored=BOOLEAN,
-    first=schema(at=TIME, offset=LONG, opening=schema(detected_at=TIME, created_at=TIME)),
-    last=schema(at=TIME, offset=LONG, revision=_REVISION),
+    first=schema(offset=LONG, at=TIME, opening=schema(detected_at=TIME, created_at=TIME)),
+    last=schema(offset=LONG, at=TIME, revision=_REVISION),
+    latest_arrival=TIME,
     request=schema(at=TIME, notes=TEXT),
 )
 
@@ -65,11 +66,11 @@ def start_incident_store(
     warehouse: Warehouse,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Apply incident messages and resolution requests in order of time, messages first on a tie.
+    """Apply messages in offset order, and each request before the first that arrived after it.
 
-    Two streams never advance in step. So a ledger keeps each incident's first message, last
-    message and last request. Those are minima and maxima, which no order of delivery can change,
-    and they determine the incident's row.
+    Two streams never advance in step. So a ledger keeps each incident's first and last message,
+    latest arrival and last request. Those are minima and maxima, which no order of delivery can
+    change, and they determine the incident's row.
     """
     folder = warehouse.stream_folder("incident_store")
     ledger = VersionedTable(folder.child("ledger"), _LEDGER, ["incident_id"])
@@ -91,7 +92,7 @@ def start_incident_store(
 
 def _summarize(messages: DataFrame, requests: DataFrame) -> DataFrame:
     """The first message, last message and last request of each incident in a batch."""
-    position = [F.col("arrived_at").alias("at"), F.col("msg_offset").alias("offset")]
+    position = [F.col("msg_offset").alias("offset"), F.col("arrived_at").alias("at")]
     from_messages = messages.select(
         "incident_id",
         F.struct(*position, opening().alias("opening")).alias("first"),
@@ -106,6 +107,7 @@ def _summarize(messages: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
+            F.max("last.at").alias("latest_arrival"),
             F.max("request").alias("request"),
         )
     )
@@ -120,6 +122,7 @@ def _merge_entries(news: DataFrame, ledger: DataFrame, incidents: DataFrame) ->
         "coalesce(known.was_stored, stored IS NOT NULL) AS was_stored",
         "least(first, known.first) AS first",
         "greatest(last, known.last) AS last",
+        "greatest(latest_arrival, known.latest_arrival) AS latest_arrival",
         "greatest(request, known.request) AS request",
         "stored",
     )
@@ -128,7 +131,7 @@ def _merge_entries(news: DataFrame, ledger: DataFrame, incidents: DataFrame) ->
 def _incident_rows(entries: DataFrame) -> DataFrame:
     """The rows of the incident table that ledger entries stand for."""
     request_counts = F.expr("request IS NOT NULL AND (was_stored OR request.at >= first.at)")
-    request_is_last = request_counts & F.expr("last IS NULL OR request.at >= last.at")
+    request_is_last = request_counts & F.expr("last IS NULL OR request.at >= latest_arrival")
     columns = {
         name: F.expr(f"IF(last IS NULL, stored.{name}, last.revision.{name})")
         for name in _REVISION.names
@@ -139,4 +142,5 @@ def _incident_rows(entries: DataFrame) -> DataFrame:
         columns[name] = F.when(request_is_last, value).otherwise(columns[name])
     notes = F.when(request_counts, F.col("request.notes"))
     columns["resolution_notes"] = notes.otherwise(F.col("stored.resolution_notes"))
+    columns["applied_offset"] = F.greatest("last.offset", "stored.applied_offset")
     return entries.where("was_stored OR first IS NOT NULL").withColumns(columns)
