@@ -14,7 +14,7 @@ from tidewatch import schemas
 from tidewatch.analysis.analyzers import RULES, Analyzer, HostedAnalyzer, choose_analyzer
 from tidewatch.analysis.clients import HttpClient
 from tidewatch.functions.times import DAY, as_utc
-from tidewatch.jobs import end_to_end, incidents, ingest, learning, marts, monitoring
+from tidewatch.jobs import end_to_end, incidents, ingest, learning, marts, migration, monitoring
 from tidewatch.jobs.lineage import merge_lineage, own_declarations
 from tidewatch.operators import incident_store, lineage
 from tidewatch.queries.catalog import all_queries
@@ -156,6 +156,12 @@ def _replay_dead_letters(run: Run):
     return ingest.replay_dead_letters(run.warehouse)
 
 
+@_command("migrate-events", _RUN_AT)
+def _migrate_events(run: Run):
+    """Rewrite the events to the expected schema version, and restore their hidden revenue."""
+    migration.migrate_event_versions(run.warehouse, run.options.run_at)
+
+
 @_command("refresh-revenue", _RUN_AT, _DAY)
 def _refresh_revenue(run: Run):
     """Upsert the revenue mart."""

@@ -92,6 +92,10 @@ class JsonValue:
         """An object as compact JSON text, with its numbers as they were written."""
         return _untag(self._if_opens_with("{"))
 
+    def json(self) -> Column:
+        """Any value as compact JSON text, with its numbers as they were written."""
+        return F.coalesce(_quoted(self.string()), self.display())
+
     def display(self) -> Column:
         """Any value as text for people: strings unquoted, everything else as JSON."""
         return F.coalesce(self.text(), _untag(self.tagged), F.lit("null"))
@@ -169,6 +173,12 @@ def distinct_members(members: Column) -> Column:
     return F.sort_array(_once(F.reverse(members), first_of_each_name))
 
 
+def object_of_members(members: Column) -> Column:
+    """The JSON object of ``(name, value)`` structs whose values are JSON text."""
+    entries = F.transform(members, lambda m: F.concat(_quoted(m["name"]), F.lit(":"), m["value"]))
+    return F.concat(F.lit("{"), F.array_join(entries, ","), F.lit("}"))
+
+
 def json_object(values: Mapping[str, Column], nested: Mapping[str, Column] | None = None) -> Column:
     """A JSON object that keeps nulls and microseconds.
 
@@ -185,6 +195,10 @@ def json_object(values: Mapping[str, Column], nested: Mapping[str, Column] | Non
     return F.concat(*parts, F.lit("}"))
 
 
+def _quoted(text: Column) -> Column:
+    return F.when(text.isNotNull(), F.btrim(F.to_json(F.array(text)), F.lit("[]")))
+
+
 def _struct_of(members: Iterable[str]) -> str:
     return "struct<" + "".join(f"` {name}`:string," for name in members) + "`end`:string>"
 

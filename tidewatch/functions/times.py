@@ -28,11 +28,6 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
-def duration(span: timedelta) -> str:
-    """A span in the notation of Spark's windows and watermarks."""
-    return f"{micros(span)} microseconds"
-
-
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
     return F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))
@@ -58,11 +53,6 @@ def utc_date(moment: Column | str) -> Column:
     return F.date_from_unix_date(period_index(moment, DAY).cast("int"))
 
 
-def shifted(moment: Column | str, span: timedelta) -> Column:
-    """A timestamp moved by elapsed time, unaffected by daylight saving."""
-    return F.timestamp_micros(F.unix_micros(moment) + micros(span))
-
-
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end``."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -71,6 +71,14 @@ EVENTS = schema(
     ingested_at=TIME,
 )
 STORED_EVENTS = schema(EVENTS, msg_offset=LONG, event_date=DATE)
+HELD_EVENTS = schema(EVENTS, held_reason=TEXT)
+MIGRATED_EVENTS = schema(
+    STORED_EVENTS,
+    outcome=TEXT,
+    original_version=TEXT,
+    recovered_amount=T.DecimalType(18, 2),
+    held_reason=TEXT,
+)
 DEAD_LETTERS = schema(msg_offset=LONG, id=TEXT, raw_json=TEXT, error_message=TEXT, ingested_at=TIME)
 SEEN_KEYS = schema(msg_key=TEXT, first_valid_offset=LONG)
 

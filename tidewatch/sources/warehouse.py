@@ -44,6 +44,8 @@ class Warehouse:
         self.dead_letters = self._log("dead_letters", schemas.DEAD_LETTERS, ["id"], "msg_offset")
         self.seen_keys = self._log("seen_message_keys", schemas.SEEN_KEYS, ["msg_key"])
         self.distinct_messages = self._messages("distinct_messages", schemas.DISTINCT_MESSAGES)
+        self.migrated_events = self._versioned("migrated_events", schemas.MIGRATED_EVENTS)
+        self.held_events = self._versioned("held_events", schemas.HELD_EVENTS)
 
         self.daily_revenue = self._versioned("analytics_daily_revenue", schemas.DAILY_REVENUE)
         self.user_funnel = self._versioned("analytics_user_funnel", schemas.USER_FUNNEL)
