@@ -15,6 +15,7 @@ from tidewatch.analysis.analyzers import RULES, Analyzer, HostedAnalyzer, choose
 from tidewatch.analysis.clients import HttpClient
 from tidewatch.functions.times import DAY, as_utc
 from tidewatch.jobs import end_to_end, incidents, ingest, learning, marts, migration, monitoring
+from tidewatch.jobs.housekeeping import reclaimable_folders
 from tidewatch.jobs.lineage import merge_lineage, own_declarations
 from tidewatch.operators import incident_store, lineage
 from tidewatch.queries.catalog import all_queries
@@ -80,9 +81,11 @@ class Run:
             return self.file_stream(self.options.events, schemas.EVENTS)
         return self.warehouse.events.read_stream().select(*schemas.EVENTS.names)
 
+    def names(self, given: Sequence[str]) -> DataFrame:
+        return self.spark.createDataFrame([(name,) for name in given], "name string")
+
     def start_names(self) -> DataFrame | None:
-        names = [(name,) for name in self.options.start]
-        return self.spark.createDataFrame(names, "name string") if names else None
+        return self.names(self.options.start) if self.options.start else None
 
 
 _COMMANDS: dict[str, tuple[Callable[[Run], object], Sequence[Option]]] = {}
@@ -128,9 +131,11 @@ _MESSAGES = _option("--messages", "event messages: folder or kafka://servers/top
 _RUN_AT = _option("--run-at", "time, UTC unless zoned (default: now)", type=iso_time, default="now")
 _REQUESTS = _option("--requests", "file or folder of resolution requests", required=True)
 _CHECKS = _option("--checks", "file or folder of typed checks", required=True)
+_READINGS = _option("--readings", "file or folder of table sizes", required=True)
 _CUTOFF = _option("--cutoff", "train on what came before this time", type=iso_time, required=True)
 _DAY = _option("--day", "refresh only this date", type=date.fromisoformat)
 _START = _option("--start", "names to start from (default: all)", nargs="+", default=[])
+_MAX_DEPTH = _option("--max-depth", "steps to follow", type=int, default=6)
 _OUTPUT = _option("--output", "new folder for the whole result (default: print its first rows)")
 _EVERY = _option("--every", "keep running, polling at this many seconds", type=seconds)
 _EVENTS = _option("--events", "folder of arriving events (default: the warehouse's own)")
@@ -259,6 +264,13 @@ def _messages_to_incidents(run: Run):
     end_to_end.messages_to_incidents(messages, run.warehouse, run.options.run_at, run.analyzer)
 
 
+@_command("row-counts-to-incidents", _READINGS, *_MODEL)
+def _row_counts_to_incidents(run: Run):
+    """Grade readings of table sizes, and store the incidents that follow."""
+    readings = run.files(run.options.readings, schemas.ROW_COUNTS)
+    end_to_end.row_counts_to_incidents(readings, run.warehouse, run.analyzer)
+
+
 @_command("resolve-incidents", _REQUESTS)
 def _resolve_incidents(run: Run):
     """Apply a table of resolution requests."""
@@ -339,7 +351,7 @@ def _downstream(run: Run):
     return lineage.downstream_dependencies(run.warehouse.lineage_edges.read(), run.start_names())
 
 
-@_command("impact", _START, _option("--max-depth", "steps to follow", type=int, default=6), _OUTPUT)
+@_command("impact", _START, _MAX_DEPTH, _OUTPUT)
 def _impact(run: Run):
     """List the jobs and tables that the data of tables reaches."""
     edges = run.warehouse.lineage_edges.read()
@@ -347,6 +359,21 @@ def _impact(run: Run):
     return found.orderBy("source", "distance", "name")
 
 
+@_command(
+    "look-up-lineage",
+    _option("--tables", "tables whose inputs and impact to list", nargs="+", default=[]),
+    _option("--jobs", "jobs whose dependents to list", nargs="+", default=[]),
+    _MAX_DEPTH,
+    _OUTPUT,
+)
+def _look_up_lineage(run: Run):
+    """Answer all three lineage questions for named tables and jobs."""
+    given = run.options
+    tables, jobs = run.names(given.tables), run.names(given.jobs)
+    edges = run.warehouse.lineage_edges.read()
+    return lineage.lineage_lookups(edges, tables, jobs, given.max_depth)
+
+
 @_command("stream-ingest", _MESSAGES, _EVERY)
 def _stream_ingest(run: Run):
     """Start or resume ingestion."""
@@ -393,7 +420,7 @@ def _stream_schema_drift(run: Run):
     return check_streams.start_schema_drift_checks(events, run.warehouse, run.options.every)
 
 
-@_command("stream-row-counts", _option("--readings", "folder of readings", required=True), _EVERY)
+@_command("stream-row-counts", _READINGS, _EVERY)
 def _stream_row_counts(run: Run):
     """Start or resume grading readings of table sizes."""
     readings = run.file_stream(run.options.readings, schemas.ROW_COUNTS)
@@ -433,6 +460,13 @@ def _advance_clock(run: Run):
     Clock(run.warehouse.stream_folder(run.options.stream)).advance(run.options.to)
 
 
+@_command("list-released")
+def _list_released(run: Run):
+    """Print the folders of old table versions and stream state, which are safe to delete."""
+    for path in reclaimable_folders(run.warehouse):
+        print(path)
+
+
 @_command("show", _option("table", "for example events, daily_revenue or incidents"), _OUTPUT)
 def _show(run: Run):
     """Read a table of the warehouse."""

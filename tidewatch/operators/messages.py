@@ -168,8 +168,9 @@ def decode(
 def encode_checks(checks: DataFrame) -> DataFrame:
     """A message, keyed by check id, for every check that did not pass."""
     alarming = checks.where(~F.col("status").eqNullSafe(schemas.PASSED))
+    order = ["check_seq AS producer_seq", *{"tie_break"}.intersection(checks.columns)]
     return _encode(alarming, CHECK_FORMAT, "details").selectExpr(
-        "check_id AS msg_key", "payload", "checked_at AS arrived_at", "check_seq AS producer_seq"
+        "check_id AS msg_key", "payload", "checked_at AS arrived_at", *order
     )
 
 

@@ -1,18 +1,19 @@
 """Checks on the sizes of tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import instant
+from tidewatch.functions.times import instant, utc_date
 from tidewatch.operators.checks import Thresholds, grade_checks, identify_checks
+from tidewatch.operators.events import is_type
 from tidewatch.plans.frames import first_per_key, union_all
 from tidewatch.plans.ordering import OrderedGroups
 from tidewatch.plans.scratch import materialize_counting
 from tidewatch.plans.skew import SaltedJoin
-from tidewatch.schemas import ROW_COUNT_ANOMALY
+from tidewatch.schemas import ORDER_PLACED, ROW_COUNT_ANOMALY, USER_CREATED
 
 ROW_COUNT_THRESHOLDS = Thresholds(warn=25, fail=50)
 _READING_ORDER = ["observed_at", "row_count"]
@@ -27,6 +28,30 @@ def table_row_counts(tables: Mapping[str, DataFrame], observed_at: datetime) ->
     return counts.withColumn("observed_at", instant(observed_at))
 
 
+def past_row_counts(events: DataFrame, moments: Sequence[datetime]) -> DataFrame:
+    """The sizes that the event table and its three marts had at several times, from one scan.
+
+    A mart has a row for a date from the moment that the date's first fitting event is ingested.
+    """
+    marts = {
+        "analytics_daily_revenue": is_type(ORDER_PLACED),
+        "analytics_user_funnel": F.lit(True),
+        "analytics_user_retention": is_type(USER_CREATED),
+    }
+    ingested, times = F.col("ingested_at"), dict(enumerate(map(instant, moments)))
+    dates = events.groupBy(utc_date("event_time").alias("date")).agg(
+        *[F.count_if(ingested <= time).alias(f"events_{n}") for n, time in times.items()],
+        *[F.min(F.when(fits, ingested)).alias(mart) for mart, fits in marts.items()],
+    )
+    readings = []
+    for n, time in times.items():
+        sizes = {mart: F.count_if(F.isnotnull("date") & (F.col(mart) <= time)) for mart in marts}
+        sizes["raw_events"] = F.coalesce(F.sum(f"events_{n}"), F.lit(0))
+        readings += [F.struct(F.lit(name), size, time) for name, size in sizes.items()]
+    listed = dates.agg(F.array(*readings).alias("readings")).select(F.inline("readings"))
+    return listed.toDF("table_name", "row_count", "observed_at")
+
+
 def first_counts(readings: DataFrame) -> DataFrame:
     """Each table's earliest reading, as its baseline."""
     return first_per_key(readings, ["table_name"], _READING_ORDER).selectExpr(
@@ -54,7 +79,7 @@ def row_count_anomalies(
     """Checks of each reading's change, in percent, from a baseline that never moves."""
     graded = _graded_change(attach_baseline(readings, baselines), thresholds)
     details = {name: name for name in ["baseline_count", "current_count", "change_percent"]}
-    timed = graded.withColumn("checked_at", F.col("observed_at"))
+    timed = graded.selectExpr("*", "observed_at AS checked_at", "current_count AS tie_break")
     return identify_checks(timed, ROW_COUNT_ANOMALY, "current_count", details)
 
 

@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.functions.times import instant
 from tidewatch.jobs import end_to_end, learning
 from tidewatch.jobs import incidents as jobs
 from tidewatch.operators import incident_reports, incident_store, messages, similar_texts
@@ -15,6 +16,7 @@ from tidewatch.sources.warehouse import Warehouse
 from tidewatch.streaming.incidents import start_incident_store, start_incidents
 
 TRAINING_CUTOFF = datetime(2024, 2, 15)
+SECOND_LOAD_FROM = datetime(2024, 2, 1)
 
 _RAISED = ["incident_id", "table_name", "check_type", "status", "severity", "classification"]
 _STATE = ["severity", "status", "detected_at", "resolved_at", "classification"]
@@ -61,6 +63,34 @@ def messages_to_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def row_counts_to_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incidents of two loads of table sizes, between which the earlier ones are resolved."""
+    warehouse, readings = Warehouse.temporary(spark), scan_table(spark, data_dir, "row_counts")
+    is_early = F.col("observed_at") < instant(SECOND_LOAD_FROM)
+    end_to_end.row_counts_to_incidents(readings.where(is_early), warehouse)
+    request = {"resolution": F.lit("Reviewed"), "requested_at": instant(SECOND_LOAD_FROM)}
+    requests = warehouse.incidents.read().select("incident_id").withColumns(request)
+    jobs.resolve_incidents(requests, warehouse)
+    end_to_end.row_counts_to_incidents(readings.where(~is_early), warehouse)
+
+    def detail(name: str) -> Column:
+        return F.transform("checks.details", lambda text: F.from_json(text, f"{name} long")[name])
+
+    incidents = OrderedGroups.of(_with_evidence(warehouse), ["table_name"], ["last_seq"])
+    return (
+        incidents.number("incident_no")
+        .rows()
+        .select(
+            *["table_name", "incident_no", "incident_id"],
+            detail("baseline_count")[0].alias("baseline_count"),
+            detail("current_count").alias("failed_counts"),
+            *["first_check_time", "detected_at", "status", "severity", "classification"],
+            "affected_components",
+            *_ADVICE,
+        )
+    )
+
+
 def decode_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident messages that are fit for the incident table, as typed rows."""
     log = scan_table(spark, data_dir, "incident_messages")

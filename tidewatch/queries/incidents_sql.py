@@ -41,6 +41,24 @@ GROUP BY n // 3
 HAVING count(*) = 3
 """
 
+_SIZE_MESSAGES = f"""
+    SELECT *, 'ROW_COUNT_ANOMALY' AS check_type, observed_at AS checked_at, '{{}}' AS details,
+        {sql.stable_id("table_name", "check_type", "epoch_us(observed_at)", "current_count")}
+            AS check_id,
+        row_number() OVER (ORDER BY observed_at, current_count, check_id) - 1 AS check_seq
+    FROM ({monitoring_sql.STREAM_ROW_COUNT_ANOMALIES})"""
+
+ROW_COUNTS_TO_INCIDENTS = f"""
+WITH sent AS MATERIALIZED ({_SIZE_MESSAGES})
+SELECT g.table_name, group_no AS incident_no, incident_id, baseline_count,
+    CAST(string_split(lines, chr(10)) AS BIGINT[]) AS failed_counts, first_check_time,
+    last_check_time AS detected_at,
+    if(last_check_time < TIMESTAMPTZ '2024-02-01 00:00:00Z', 'RESOLVED', 'OPEN') AS status,
+    severity, classification, affected_components, root_cause_explanation, recommended_remediations
+FROM {failure_groups("sent", "CAST(current_count AS VARCHAR)")} g JOIN sent ON check_seq = last_seq
+WHERE complete
+"""
+
 
 def _fits_list(path: str) -> str:
     return f"""{sql.kind("doc", path)} IN ('NULL', 'ARRAY')

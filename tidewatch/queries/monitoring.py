@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.json import member, with_json_object
+from tidewatch.functions.times import MINUTE
 from tidewatch.jobs import monitoring as jobs
 from tidewatch.jobs.incidents import read_checks
+from tidewatch.jobs.ingest import insert_new_events
+from tidewatch.jobs.marts import COHORT_DAYS, refresh_marts
 from tidewatch.learning.ingest_volume import forecast_ingest_volume
 from tidewatch.operators import checks, messages, quality, row_counts, sketches
-from tidewatch.operators.events import ingested_by, slice_events
-from tidewatch.schemas import ORDER_PLACED, USER_CREATED
+from tidewatch.operators.events import ingested_by
+from tidewatch.plans.frames import empty_frame
+from tidewatch.queries.marts import NIGHTLY_RUNS
 from tidewatch.sources.inputs import scan_table, stream_table
 from tidewatch.sources.warehouse import Warehouse
 from tidewatch.streaming import monitoring as streams
@@ -30,9 +34,8 @@ FORECAST_START = datetime(2024, 2, 23)
 def monitor_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the event table and the marts at several times, graded against the first."""
     warehouse = Warehouse.temporary(spark)
-    events = _events(spark, data_dir)
-    for run_at in ROW_COUNT_RUNS:
-        jobs.monitor_row_counts(warehouse, run_at, _tables_as_of(events, run_at))
+    readings = row_counts.past_row_counts(_events(spark, data_dir), ROW_COUNT_RUNS)
+    jobs.grade_row_counts(readings, warehouse)
     identity = ["table_name", "checked_at", "check_type"]
     counts = ["baseline_count", "current_count", "change_percent"]
     graded = warehouse.row_count_checks.read()
@@ -40,10 +43,25 @@ def monitor_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes of the event table and the three marts at the monitor's last run."""
-    observed_at = ROW_COUNT_RUNS[-1]
-    tables = _tables_as_of(_events(spark, data_dir), observed_at)
-    return row_counts.table_row_counts(tables, observed_at)
+    """The sizes of the event table and of the three marts, as written by a full refresh."""
+    warehouse = Warehouse.temporary(spark, event_history=_events(spark, data_dir))
+    refresh_marts(warehouse, ROW_COUNT_RUNS[-1])
+    tables = warehouse.monitored_tables()
+    tables["raw_events"] = ingested_by(tables["raw_events"], ROW_COUNT_RUNS[-1])
+    return row_counts.table_row_counts(tables, ROW_COUNT_RUNS[-1])
+
+
+def monitor_written_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graded sizes of the written tables after two nightly loads, and after a lost mart."""
+    warehouse, events = Warehouse.temporary(spark), _events(spark, data_dir)
+    for run_at in NIGHTLY_RUNS:
+        insert_new_events(ingested_by(events, run_at), warehouse)
+        refresh_marts(warehouse, run_at, COHORT_DAYS)
+        jobs.monitor_row_counts(warehouse, run_at)
+    warehouse.daily_revenue.replace(empty_frame(spark, warehouse.daily_revenue.schema))
+    jobs.monitor_row_counts(warehouse, NIGHTLY_RUNS[-1] + MINUTE)
+    counts = ["baseline_count", "current_count", "change_percent"]
+    return warehouse.row_count_checks.read().select("table_name", "checked_at", *counts, "status")
 
 
 def row_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,14 +191,3 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "raw_events")
-
-
-def _tables_as_of(events: DataFrame, moment: datetime) -> dict[str, DataFrame]:
-    """The monitored tables at a past time. To be counted, a mart needs only its dates."""
-    seen = ingested_by(events, moment)
-    return {
-        "raw_events": seen,
-        "analytics_daily_revenue": slice_events(seen, ORDER_PLACED).select("date").distinct(),
-        "analytics_user_funnel": slice_events(seen).select("date").distinct(),
-        "analytics_user_retention": slice_events(seen, USER_CREATED).select("date").distinct(),
-    }

@@ -92,6 +92,29 @@ SELECT table_name, observed_at AS checked_at, 'ROW_COUNT_ANOMALY' AS check_type,
 FROM ({_against("first_value(row_count) OVER history", f"({_MONITORED_SIZES})")})
 """
 
+_FIRST_NIGHT, _SECOND_NIGHT, _AFTER_LOSS = (
+    f"TIMESTAMPTZ '2024-{time}:00Z'" for time in ("02-20 01:00", "03-01 01:00", "03-01 01:01")
+)
+
+_WRITTEN_SIZES = f"""(
+    UNPIVOT (
+        SELECT observed_at, count(event_id) AS raw_events,
+            count(DISTINCT date) FILTER (event_type = 'ORDER_PLACED'
+                AND observed_at < {_AFTER_LOSS}) AS analytics_daily_revenue,
+            count(DISTINCT date) AS analytics_user_funnel,
+            count(DISTINCT date) FILTER (event_type = 'USER_CREATED'
+                AND date >= if(ingested_at <= {_FIRST_NIGHT}, DATE '2024-01-21', DATE '2024-01-31'))
+                AS analytics_user_retention
+        FROM (SELECT unnest([{_FIRST_NIGHT}, {_SECOND_NIGHT}, {_AFTER_LOSS}]) AS observed_at)
+        LEFT JOIN {sql.EVENTS} ON ingested_at <= least(observed_at, {_SECOND_NIGHT})
+        GROUP BY observed_at)
+    ON COLUMNS(* EXCLUDE observed_at) INTO NAME table_name VALUE row_count)"""
+
+MONITOR_WRITTEN_MARTS = f"""
+SELECT table_name, observed_at AS checked_at, baseline_count, current_count, change_percent, status
+FROM ({_against("first_value(row_count) OVER history", _WRITTEN_SIZES)})
+"""
+
 ROW_COUNT_ANOMALIES = _against("first_value(row_count) OVER history", "row_counts")
 
 STREAM_ROW_COUNT_ANOMALIES = f"""

@@ -40,6 +40,12 @@ class Folder:
             stream.close()
         return self.child(name).uri()
 
+    def names(self) -> list[str]:
+        """What the folder holds, which is nothing if it does not exist."""
+        file_system, path = self._hadoop()
+        entries = file_system.listStatus(path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
+
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -66,11 +72,7 @@ class Folder:
 
     def commits(self, wanted: Callable[["Commit"], bool] | None = None) -> Iterator["Commit"]:
         """The successful commits in this folder, newest first. Unwanted ones are not opened."""
-        if not self.exists():
-            return
-        file_system, path = self._hadoop()
-        names = [status.getPath().getName() for status in file_system.listStatus(path)]
-        for name in sorted(names, reverse=True):
+        for name in sorted(self.names(), reverse=True):
             number, *rest = name.split("_")
             if not (number.isdigit() and rest):
                 continue

@@ -2,7 +2,7 @@
 
 Readers get ``msg_offset, msg_key, payload, arrived_at``. Producers hand over ``msg_key, payload,
 arrived_at`` and ``producer_seq``, a number that orders their messages and, together with the
-key, identifies each of them.
+key, identifies each of them. An optional ``tie_break`` orders the messages of one such number.
 """
 
 from collections.abc import Mapping
@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.plans.ordering import OrderedGroups
 from tidewatch.plans.scratch import cached
 from tidewatch.schemas import LONG, MESSAGES, schema
 from tidewatch.sources.folders import Folder
@@ -50,10 +51,12 @@ class FolderTopic:
         table = self._table
         with cached(messages):
             end = None if table.is_new() else table.read().agg(F.max("msg_offset")).first()[0]
-            # Offsets may have gaps, so sorted partitions can number their rows independently.
-            offset = F.monotonically_increasing_id() + (0 if end is None else end + 1)
-            unsent = table.absent(messages).orderBy("producer_seq", "msg_key")
-            table.append(unsent.withColumn("msg_offset", offset))
+            # Offsets follow from the order alone, so ids made from them are the same on every run.
+            order = [n for n in ("producer_seq", "tie_break", "msg_key") if n in messages.columns]
+            unsent = table.absent(messages).withColumn("log", F.lit(0))
+            placed = OrderedGroups.of(unsent, ["log"], order, messages.count()).number("place")
+            offset = F.col("place") + (-1 if end is None else end)
+            table.append(placed.rows().withColumn("msg_offset", offset))
 
     @property
     def _table(self) -> AppendTable:
