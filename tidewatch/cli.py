@@ -374,11 +374,16 @@ def _look_up_lineage(run: Run):
     return lineage.lineage_lookups(edges, tables, jobs, given.max_depth)
 
 
-@_command("stream-ingest", _MESSAGES, _EVERY)
+@_command(
+    "stream-ingest",
+    _MESSAGES,
+    _EVERY,
+    _option("--load-size", "save progress after about this many messages", type=int),
+)
 def _stream_ingest(run: Run):
     """Start or resume ingestion."""
-    messages = run.event_messages().read_stream()
-    return ingest_streams.start_ingest(messages, run.warehouse, run.options.every)
+    messages, given = run.event_messages().read_stream(), run.options
+    return ingest_streams.start_ingest(messages, run.warehouse, given.every, given.load_size)
 
 
 @_command("stream-dedup", _MESSAGES, _EVERY)

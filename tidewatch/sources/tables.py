@@ -20,6 +20,11 @@ from tidewatch.sources.folders import Commit, Folder
 _WHOLE = "whole"
 _CHANGES = "changes"
 
+# A batch of up to this many keys is looked up in the Bloom filters, which then open about one in
+# a hundred of the row groups that hold none of them.
+MAX_LOOKUP_KEYS = 10_000
+_BLOOM_MISS_RATE = "0.000001"
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -28,7 +33,8 @@ class AppendTable:
     A write that stopped half way is completed by repeating it. ``history`` holds older rows that
     live elsewhere; they count as stored and are never copied or changed. ``sort_by`` lays out the
     files, and must begin with ``partition_by``. ``rising`` names a column that follows from the
-    key and grows as rows arrive, which lets the search for stored keys skip old row groups.
+    key and grows as rows arrive, which lets the search for stored keys skip old row groups. An
+    ``indexed`` table, whose key is one string, does so by a Bloom filter in each row group.
     """
 
     folder: Folder
@@ -37,6 +43,7 @@ class AppendTable:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     rising: str | None = None
+    indexed: bool = False
     history: DataFrame | None = None
 
     def is_new(self) -> bool:
@@ -75,11 +82,13 @@ class AppendTable:
         """Append rows that are known to be new. Returns their number."""
         rows = conform(rows, self.schema)
         if self.sort_by:
-            rows = rows.orderBy(*self.sort_by)
+            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.sort_by)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.mode("append")
         # Under the default id, this write would also commit the tasks that a killed one finished.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        if self.indexed:
+            writer = writer.options(**_bloom_filter_options(self.key[0]))
         writer.partitionBy(*self.partition_by).parquet(self.folder.path)
         return written.get["rows"]
 
@@ -88,6 +97,8 @@ class AppendTable:
             return stored
         if self.rising:
             stored = stored.where(F.col(self.rising) >= batch.agg(F.min(self.rising)).scalar())
+        if self.indexed:
+            stored = _looked_up(stored, batch, self.key[0])
         return narrow_to_keys(stored, batch, self.key)
 
     def _without(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -165,3 +176,22 @@ class VersionedTable:
         newest = first_per_key(aged, self.key, ["_age"]) if len(changes) > 1 else aged
         untouched = whole.join(aged.select(*self.key), list(self.key), "left_anti")
         return untouched.unionByName(newest.drop("_age")).select(*self.schema.names)
+
+
+def _bloom_filter_options(key: str) -> dict[str, str]:
+    return {
+        f"parquet.bloom.filter.enabled#{key}": "true",
+        f"parquet.bloom.filter.fpp#{key}": _BLOOM_MISS_RATE,
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        f"parquet.bloom.filter.candidates.number#{key}": "10",
+        "parquet.bloom.filter.max.bytes": str(8 << 20),
+    }
+
+
+def _looked_up(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Put the keys of a small batch into the scan as a filter. A larger batch changes nothing."""
+    keys = batch.select(F.hex(key)).dropna().distinct().take(MAX_LOOKUP_KEYS + 1)
+    if len(keys) > MAX_LOOKUP_KEYS:
+        return stored
+    literals = ", ".join(f"string(X'{digits}')" for (digits,) in keys)
+    return stored.where(f"{key} IN ({literals or 'NULL'})")

@@ -39,10 +39,13 @@ class Warehouse:
             ["event_id"],
             partition_by=["event_date"],
             sort_by=["event_date", "ingested_at", "event_id"],
+            indexed=True,
             history=None if event_history is None else as_stored_events(event_history),
         )
         self.dead_letters = self._log("dead_letters", schemas.DEAD_LETTERS, ["id"], "msg_offset")
-        self.seen_keys = self._log("seen_message_keys", schemas.SEEN_KEYS, ["msg_key"])
+        self.seen_keys = AppendTable(
+            self.root.child("seen_message_keys"), schemas.SEEN_KEYS, ["msg_key"], indexed=True
+        )
         self.distinct_messages = self._messages("distinct_messages", schemas.DISTINCT_MESSAGES)
         self.migrated_events = self._versioned("migrated_events", schemas.MIGRATED_EVENTS)
         self.held_events = self._versioned("held_events", schemas.HELD_EVENTS)

@@ -1,5 +1,6 @@
 """Streams of event messages: ingestion, and a filter for repeated keys."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -16,18 +17,41 @@ from tidewatch.plans.skew import SaltedJoin, narrow_to_keys, salted_join
 from tidewatch.schemas import LONG, MESSAGES, TEXT, schema
 from tidewatch.sources.warehouse import Warehouse
 from tidewatch.streaming.runner import start_batches, time_span
-from tidewatch.streaming.state import ExpiringState
+from tidewatch.streaming.state import ExpiringState, SnapshotState
 
 _MARKS = schema(msg_key=TEXT, msg_offset=LONG, at=LONG)
 _CANDIDATES_PER_PASS = 1000
 
 
 def start_ingest(
-    messages: DataFrame, warehouse: Warehouse, every: timedelta | None = None
+    messages: DataFrame,
+    warehouse: Warehouse,
+    every: timedelta | None = None,
+    load_size: int | None = None,
 ) -> StreamingQuery:
-    """Route each message to the event table or the dead letters, exactly once."""
+    """Route each message to the event table or the dead letters, exactly once.
+
+    With ``load_size``, a backlog is worked off in offset order in loads of about that many
+    messages, and a restart goes on after the last finished one.
+    """
     folder = warehouse.stream_folder("ingest")
-    return start_batches(messages, lambda batch, _: ingest_events(batch, warehouse), folder, every)
+    finished = SnapshotState(folder.child("loads"), schema(batch_id=LONG, last_offset=LONG))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if load_size is None:
+            ingest_events(batch, warehouse)
+            return
+        first_load = folder.child("loads").next_number()
+        if done := finished.before(first_load).where(F.col("batch_id") == batch_id).first():
+            batch = batch.where(F.col("msg_offset") > done.last_offset)
+        is_pending = F.lit(True)
+        for load, end in enumerate(_load_ends(batch, load_size), first_load):
+            ingest_events(batch.where(is_pending & (F.col("msg_offset") <= end)), warehouse)
+            progress = batch.sparkSession.sql(f"SELECT {batch_id} batch_id, {end} last_offset")
+            finished.save(progress, load)
+            is_pending = F.col("msg_offset") > end
+
+    return start_batches(messages, process, folder, every)
 
 
 def start_dedup_messages(
@@ -67,6 +91,16 @@ def start_dedup_messages(
     return start_batches(messages, process, folder, every)
 
 
+def _load_ends(batch: DataFrame, load_size: int) -> list[int]:
+    """The last offset of each load, from quantiles of the offsets."""
+    count, last = batch.agg(F.count("*"), F.max("msg_offset")).first()
+    loads = math.ceil(count / load_size)
+    if loads < 2:
+        return [last] * loads
+    cuts = batch.approxQuantile("msg_offset", [n / loads for n in range(1, loads)], 0.1 / loads)
+    return sorted({*(min(int(cut), last) for cut in cuts), last})
+
+
 def _new_marks(candidates: DataFrame, quiet_micros: int) -> DataFrame:
     """The candidates that set a mark: each key's first, and the first after a mark has expired.
 
