@@ -1,13 +1,14 @@
 """Finding, for each unresolved incident, the resolved one with the closest explanation.
 
-The search is exact, yet it never pairs up a family of look-alike texts:
+Each text has a bounded number of candidates, so the work grows in proportion to the texts:
 
 * Equal shingle sets are searched once.
 * Shingles are ordered from rare to common. Two sets can only be similar enough if they share a
-  shingle early in that order, so only those shingles are joined on.
-* A rare shingle leads to few texts by definition.
+  shingle early in that order. A rare one leads to few texts, and all of those are tried.
 * Texts that share no rare shingle are only as similar as their common shingles, their template,
-  make them. So common shingles are joined between templates, with one text standing for each.
+  make them. Templates meet in MinHash buckets, and a crowded bucket is split by further hashes.
+
+Every similarity is exact. Only between templates can a better match be overlooked.
 """
 
 from fractions import Fraction
@@ -23,6 +24,10 @@ from tidewatch.schemas import INVESTIGATING, OPEN, RESOLVED
 
 SHINGLE_WORDS = 3
 RARE_UP_TO = 32
+BANDS = 12
+BUCKET_TEMPLATES = 32
+# A band's buckets use ever more hashes, and at last the template itself.
+BAND_DEPTHS = (1, 2, 4, 8, 16)
 
 
 def similar_incident_texts(
@@ -31,7 +36,7 @@ def similar_incident_texts(
     """Each unresolved incident's best resolved match by the Jaccard similarity of word shingles.
 
     ``rare_up_to`` is the number of resolved texts up to which a shingle counts as rare. It moves
-    work between the two searches and has no effect on the similarities found.
+    work between the two searches.
     """
     shingles = F.transform(word_runs(F.col("words"), SHINGLE_WORDS), lambda run: F.xxhash64(run))
     texts = materialize(
@@ -86,23 +91,50 @@ def _best_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     templates = materialize(templates.where("size(common) > 0")).selectExpr(
         "is_query", "IF(is_query, template, id) AS id", "size", "common AS shared"
     )
-    by_template = _verify(_candidates(templates, F.lit(0), threshold), templates, threshold)
+    by_template = _verify(_bucket_mates(templates), templates, threshold)
     members = sets.where("is_query").selectExpr("id", "template AS query_id")
     candidates = (
         salted_join(members, by_template, ["query_id"])
         .selectExpr("id AS query_id", "match_id")
-        .unionByName(_candidates(sets, F.size("common"), threshold))
+        .unionByName(_sharing_rare_shingles(sets, threshold))
     )
     return _verify(candidates, sets, threshold)
 
 
-def _candidates(sets: DataFrame, skipped_tail: Column, threshold: Fraction) -> DataFrame:
-    """The pairs whose first shared shingle leaves enough others to reach the threshold."""
+def _bucket_mates(templates: DataFrame) -> DataFrame:
+    """Each query with all resolved templates of its small buckets, and one of each crowded one.
+
+    That one, the smallest, serves a query that goes on into none of the bucket's parts.
+    """
+
+    def least_hash(number: Column) -> Column:
+        return F.array_min(F.transform("shared", lambda shingle: F.xxhash64(shingle, number)))
+
+    numbers = F.expr(f"sequence(band * {BAND_DEPTHS[-1]}, (band + 1) * {BAND_DEPTHS[-1]} - 1)")
+    prefixes = [*(F.slice("hashes", 1, depth) for depth in BAND_DEPTHS), F.col("shared")]
+    buckets = F.array(*[F.xxhash64("band", prefix) for prefix in prefixes])
+    members = materialize(
+        templates.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+        .withColumn("hashes", F.transform(numbers, least_hash))
+        .select("is_query", "id", "size", F.explode(buckets).alias("bucket"))
+    )
+    resolved = members.where("NOT is_query").selectExpr("bucket", "size", "id AS match_id")
+    census = resolved.groupBy("bucket").agg(
+        F.expr(f"count(*) <= {BUCKET_TEMPLATES} AS is_small"),
+        F.expr("min((size, match_id)).match_id AS smallest"),
+    )
+    offered = salted_join(resolved, census, ["bucket"]).where("is_small OR match_id = smallest")
+    queries = members.where("is_query").selectExpr("bucket", "id AS query_id")
+    return salted_join(queries, offered, ["bucket"]).select("query_id", "match_id")
+
+
+def _sharing_rare_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs whose first shared shingle is rare and leaves enough to reach the threshold."""
     top, bottom = threshold.numerator, threshold.denominator
     postings = (
         sets.select("*", F.posexplode("shared").alias("place", "shingle"))
         .withColumn("left", (F.size("shared") - F.col("place")).cast("long"))
-        .where((F.col("left") > skipped_tail) & (F.col("left") * bottom >= F.col("size") * top))
+        .where(f"left > size(common) AND left * {bottom} >= size * {top}L")
         .withColumn("is_early", F.col("left") * (top + bottom) >= F.col("size") * 2 * top)
     )
     # The shingle comes early in the smaller set, so two late postings never need to meet.
@@ -114,7 +146,7 @@ def _candidates(sets: DataFrame, skipped_tail: Column, threshold: Fraction) -> D
         "shingle", lanes.alias("lane"), F.col("id").alias("match_id"), "size", "left"
     )
     return (
-        queries.join(resolved, ["shingle", "lane"])
+        salted_join(queries, resolved, ["shingle", "lane"])
         .where(f"least(left, query_left) * {top + bottom} >= (size + query_size) * {top}L")
         .select("query_id", "match_id")
     )
@@ -126,10 +158,10 @@ def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
         "id AS query_id", "size AS query_size", "shared AS query_shared"
     )
     resolved = sets.where("NOT is_query").selectExpr("id AS match_id", "size", "shared")
+    # A query has few candidates, but a match may be offered to a great many queries.
     scored = (
-        candidates.distinct()
+        salted_join(materialize(candidates.distinct()), resolved, ["match_id"])
         .join(queries, "query_id")
-        .join(resolved, "match_id")
         .withColumn("overlap", F.size(F.array_intersect("shared", "query_shared")))
         .selectExpr("query_id", "match_id", "overlap / (size + query_size - overlap) AS similarity")
     )
