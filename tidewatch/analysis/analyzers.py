@@ -1,8 +1,9 @@
 """Sources of answers to prompts: the rules, recorded replies, or a hosted model."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Protocol
 
 import pandas as pd
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from tidewatch.analysis.clients import CallPolicy, Client
 from tidewatch.analysis.tasks import TASKS, Task
 from tidewatch.operators.checks import MONITOR_KEY
-from tidewatch.plans.scratch import materialize
+from tidewatch.plans.scratch import materialize, materialize_counting, scratch_scope
 from tidewatch.plans.skew import salted_join
 from tidewatch.sources.tables import AppendTable
 
+CALLS_PER_CHUNK = 10_000
+
 
 class Analyzer(Protocol):
     """Anything that can answer a question about each row of a table of failure groups."""
@@ -68,7 +71,9 @@ class HostedAnalyzer:
     """Calls a model from the executors. A call that fails gives null and never fails the job.
 
     ``connect`` makes a thread-safe client once per task. At most ``tasks`` times the policy's
-    ``calls_per_task`` calls are under way; by default there is one task per core.
+    ``calls_per_task`` calls are under way. By default a task has up to ``rows_per_task`` groups,
+    which bounds the calls that a lost executor repeats. ``system_messages`` replaces the system
+    message of the tasks that it names.
     """
 
     name: str
@@ -76,9 +81,12 @@ class HostedAnalyzer:
     available: bool = True
     policy: CallPolicy = CallPolicy()
     tasks: int | None = None
+    rows_per_task: int = 500
+    system_messages: Mapping[str, str] = field(default_factory=dict)
 
     def answer(self, groups: DataFrame, task: Task) -> DataFrame:
-        connect, policy, name, system = self.connect, self.policy, task.name, task.system
+        connect, policy, name = self.connect, self.policy, task.name
+        system = self.system_messages.get(name, task.system)
 
         @F.pandas_udf("string")
         def ask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -91,7 +99,8 @@ class HostedAnalyzer:
             for prompts in batches:
                 yield pd.Series(policy.ask_all(client, name, system, prompts), dtype=object)
 
-        tasks = self.tasks or groups.sparkSession.sparkContext.defaultParallelism
+        cores = groups.sparkSession.sparkContext.defaultParallelism
+        tasks = self.tasks or max(cores, math.ceil(groups.count() / self.rows_per_task))
         # The prompt stays a column of its own: Spark cannot pass nested lambdas into a UDF.
         prompted = groups.repartition(tasks, "incident_id").withColumn("prompt", task.prompt())
         # Writing the replies down keeps later actions from paying for the calls again.
@@ -101,10 +110,14 @@ class HostedAnalyzer:
 
 @dataclass(frozen=True)
 class LoggedAnalyzer:
-    """Stores each call of another analyzer in ``calls``, and never repeats a stored one."""
+    """Stores each call of another analyzer in ``calls``, and never repeats a stored one.
+
+    Calls are stored in chunks of about ``chunk_size``, so a stopped run loses one chunk at most.
+    """
 
     analyzer: Analyzer
     calls: AppendTable
+    chunk_size: int = CALLS_PER_CHUNK
 
     @property
     def name(self) -> str:
@@ -117,8 +130,17 @@ class LoggedAnalyzer:
     def answer(self, groups: DataFrame, task: Task) -> DataFrame:
         labels = {"task": F.lit(task.name), "analyzer": F.lit(self.name)}
         groups = materialize(groups).withColumns(labels)
-        answered = self.analyzer.answer(self.calls.absent(groups), task)
-        self.calls.append(answered.withColumn("prompt", task.prompt()))
+        pending, count = materialize_counting(
+            self.calls.absent(groups)
+            .withColumn("_lot", F.hash("incident_id") / 2**32 + 0.5)
+            .sortWithinPartitions("_lot")
+        )
+        chunks = math.ceil(count / self.chunk_size)
+        for chunk in range(chunks):
+            in_chunk = (F.col("_lot") >= chunk / chunks) & (F.col("_lot") < (chunk + 1) / chunks)
+            with scratch_scope():
+                answered = self.analyzer.answer(pending.where(in_chunk).drop("_lot"), task)
+                self.calls.append(answered.withColumn("prompt", task.prompt()))
         replies = self.calls.matching(groups).select(*self.calls.key, "reply")
         return groups.join(replies, list(self.calls.key)).drop(*labels)
 

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.analysis.analyzers import RULES, Analyzer, LoggedAnalyzer
+from tidewatch.analysis.analyzers import CALLS_PER_CHUNK, RULES, Analyzer, LoggedAnalyzer
 from tidewatch.analysis.diagnosis import analyze_with_fallback, build_incidents
 from tidewatch.operators import incident_store, messages
 from tidewatch.operators.correlation import complete_groups, correlate_failures
@@ -67,10 +67,12 @@ def open_incidents(groups: DataFrame, warehouse: Warehouse, analyzer: Analyzer)
 
 
 @scratch_scope()
-def enrich_with_model(checks: DataFrame, warehouse: Warehouse, analyzer: Analyzer) -> None:
+def enrich_with_model(
+    checks: DataFrame, warehouse: Warehouse, analyzer: Analyzer, chunk_size: int = CALLS_PER_CHUNK
+) -> None:
     """Put each failure group's three questions to a model, and store every call once."""
     groups = complete_groups(correlate_failures(checks))
-    analyze_with_fallback(groups, LoggedAnalyzer(analyzer, warehouse.model_calls))
+    analyze_with_fallback(groups, LoggedAnalyzer(analyzer, warehouse.model_calls, chunk_size))
 
 
 @scratch_scope()
