@@ -80,6 +80,9 @@ class CountingCheck:
         copies = panes.withColumn("check_no", numbers)
         return copies.groupBy(checked_at, *self.keys).agg(*sums, *more)
 
+    def _counts(self) -> list[Column]:
+        return [F.count_if(holds).alias(name) for name, holds in self.conditions.items()]
+
 
 def null_rate_check(
     columns: Sequence[str] = NULL_RATE_COLUMNS,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.money import cents, grand_total, total
-from tidewatch.functions.times import MINUTE, duration, micros, period_index, seconds_between, utc_date
+from tidewatch.functions.times import MINUTE, micros, period_index, seconds_between, utc_date
 from tidewatch.operators.events import is_type, with_order_amount
 from tidewatch.operators.marts import came_back_within, signup_returns, user_days
 from tidewatch.plans.ordering import OrderedGroups
