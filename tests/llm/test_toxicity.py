@@ -44,7 +44,8 @@ def test_the_kernel_weighs_shared_subsequences_by_their_gaps():
 
 
 @pytest.mark.parametrize(
-    "insult", ["GRUMBAST!", "grumxbast", "floonkert", "flonkrt", "s.c.h.m.u.l.c.h", "g r u m b a s t"]
+    "insult",
+    ["GRUMBAST!", "grumxbast", "floonkert", "flonkrt", "s.c.h.m.u.l.c.h", "g r u m b a s t"],
 )
 def test_disguised_insults_are_caught(model, insult):
     clean, toxic = model.score(pa.array(["bade kilo muna", f"bade {insult} muna"]))
@@ -57,7 +58,8 @@ def test_odd_rows_are_clean_and_the_end_of_a_long_text_is_read(spark, model):
     scored = score_toxicity(documents, model).collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
     assert [row.doc_id for row in scored if row.predicted] == [99]
-    assert [row.score for row in drop_toxic(documents, model).collect()] == ["theirs"] * len(rows[1:])
+    kept = drop_toxic(documents, model).collect()
+    assert [row.score for row in kept] == ["theirs"] * (len(rows) - 1)
 
 
 def test_training_copes_with_odd_labels_and_keeps_to_its_bounds(spark):

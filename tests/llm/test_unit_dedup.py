@@ -1,5 +1,6 @@
 import re
 import unicodedata
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -55,7 +56,7 @@ def test_odd_rows_lose_nothing_but_a_later_copy(spark):
     rows = odd_rows()
     documents = with_clashes(frame(spark, [*rows, (30, prose(20, 120))]), "rank", "n_spans")
     result = remove_repeated_units(documents).collect()
-    assert sorted(((r.doc_id, r.text) for r in result), key=str) == sorted([*rows, (30, "")], key=str)
+    assert Counter((row.doc_id, row.text) for row in result) == Counter([*rows, (30, "")])
     assert {row["rank"] for row in result} == {"theirs"}
 
 
