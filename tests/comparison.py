@@ -2,6 +2,7 @@
 
 import json
 import math
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,11 @@ from tidewatch.sources.inputs import table_path
 JSON_COLUMNS = {"properties_json", "details", "metadata", "payload"}
 
 
+def sql_of(query) -> str | None:
+    """The DuckDB statement of a query's result, or None if there is none."""
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
 def run_sql(sql: str, data_dir) -> pa.Table:
     """The result of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -9,10 +9,11 @@ from tidewatch.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in an awkward time zone, which no result may depend on."""
     settings = {
         **LOCAL_SETTINGS,
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/St_Johns",
     }

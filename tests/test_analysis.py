@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import check, frame, records, values
 from tidewatch.analysis import replies, rules
-from tidewatch.analysis.analyzers import RULES, HostedAnalyzer, choose_analyzer
+from tidewatch.analysis.analyzers import RULES, HostedAnalyzer, RuleAnalyzer, choose_analyzer
 from tidewatch.analysis.clients import CallPolicy, HttpClient
 from tidewatch.jobs.incidents import analyze_failures, enrich_with_model
 from tidewatch.schemas import CHECKS
@@ -141,6 +141,32 @@ def test_each_call_builds_on_the_last_and_is_stored_once(warehouse, failures):
     ]
 
 
+def test_a_stopped_enrichment_repeats_one_chunk_at_most(spark, warehouse):
+    asked = []
+
+    class Stopping(RuleAnalyzer):
+        def answer(self, groups, task):
+            asked.append(groups.count())
+            if len(asked) == 2:
+                raise OSError("made-up stop")
+            return super().answer(groups, task)
+
+    checks = frame(spark, [check(n) for n in range(60)], CHECKS)
+    with pytest.raises(OSError):
+        enrich_with_model(checks, warehouse, Stopping(), chunk_size=10)
+    enrich_with_model(checks, warehouse, Stopping(), chunk_size=10)
+    assert warehouse.model_calls.read().count() == sum(asked) - asked[1] == 60
+    assert max(asked) < 20
+
+
+def test_a_system_message_can_be_replaced(warehouse, failures):
+    own = {"root_cause": "Answer in French."}
+    echo = HostedAnalyzer("echo", lambda: lambda call: call.system, tasks=1, system_messages=own)
+    enrich_with_model(failures, warehouse, echo)
+    heard = dict(values(warehouse.model_calls.read(), "task", "reply"))
+    assert heard["root_cause"] == own["root_cause"] != heard["classification"]
+
+
 def applied(spark, read, texts):
     rows = frame(spark, list(enumerate(texts)), "n int, text string")
     return [result for _, result in values(rows.select("n", read(F.col("text")).alias("result")))]

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.rows import at, event, frame, incident, records
-from tidewatch.operators import sketches
+from tidewatch.operators import similar_texts, sketches
 from tidewatch.operators.similar_texts import similar_incident_texts
 from tidewatch.schemas import EVENTS, INCIDENTS
 
@@ -130,3 +130,14 @@ def test_the_most_similar_text_is_always_found(spark, rare_up_to):
         pair = waiting[row["incident_id"]], resolved[row["match_id"]]
         assert row["similarity"] == similarity(*pair)
         assert row["resolution_notes"] == f"notes of {row['match_id']}"
+
+
+def test_candidates_grow_in_step_with_a_family_of_templates(spark):
+    def candidates(count):
+        own = "transform(sequence(1, 6), slot -> 100 * slot + pmod(xxhash64(id, slot), 12))"
+        templates = spark.range(count).selectExpr(
+            "id % 2 = 0 AS is_query", "id", "26 AS size", f"sequence(1L, 20L) || {own} AS shared"
+        )
+        return similar_texts._bucket_mates(templates).count()
+
+    assert candidates(10_000) < 15 * candidates(1000)

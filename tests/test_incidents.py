@@ -44,7 +44,7 @@ def test_a_growing_log_raises_each_incident_once(spark, warehouse, at_any_size):
     }
 
 
-def test_a_replayed_message_reopens_but_keeps_notes_and_detection(spark, warehouse, at_any_size):
+def test_only_a_new_message_reopens_and_keeps_notes_and_detection(spark, warehouse, at_any_size):
     def send(offset):
         payload = {"incident_id": "i", "status": "OPEN", "detected_at": at(days=offset).isoformat()}
         jobs.store_incidents(frame(spark, [message(offset, payload)], schemas.MESSAGES), warehouse)
@@ -56,8 +56,10 @@ def test_a_replayed_message_reopens_but_keeps_notes_and_detection(spark, warehou
     send(1)
     requests = [("i", None, at(days=5)), ("unknown", "x", at(days=5))]
     jobs.resolve_incidents(frame(spark, requests, schemas.RESOLUTION_REQUESTS), warehouse)
+    send(1)
     assert state() == [("RESOLVED", at(days=1), at(days=5), "", at(seconds=1))]
     send(2)
+    send(1)
     assert state() == [("OPEN", at(days=1), None, "", at(seconds=2))]
 
 

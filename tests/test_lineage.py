@@ -4,13 +4,13 @@ import random
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, sql_of
 from tests.rows import at, frame, incident, job, values, write_tables
 from tests.sweeps import side_by_side
 from tidewatch.jobs.lineage import merge_lineage, own_declarations
 from tidewatch.operators import lineage
+from tidewatch.plans.scratch import scratch_scope
 from tidewatch.queries import lineage as queries
-from tidewatch.queries.catalog import sql_of
 from tidewatch.schemas import EDGES
 
 
@@ -90,3 +90,15 @@ def test_one_source_among_many_follows_its_shortest_routes(spark):
     expected = [("t0", 4), ("t1", 6), ("t2", 4), ("t3", 2)]
     assert values(lineage.upstream_closure(graph, source), "upstream_table", "depth") == expected
     assert values(lineage.upstream_tables(graph, source, 2), "affected_table") == ["t0", "t2", "t3"]
+
+
+def test_work_follows_the_sources_past_a_hub_and_a_wide_job(spark, as_if_large):
+    inputs, outputs = ([f"{side}{n}" for n in range(300)] for side in ("in", "out"))
+    edges = job("wide", inputs, outputs)
+    for n in range(300):
+        edges += job(f"reader{n}", ["hub"], [inputs[n]])
+    graph = frame(spark, edges, EDGES)
+    with scratch_scope() as stored:
+        reached = lineage.downstream_routes(graph).shortest(names(spark, "hub"))
+        assert values(reached.groupBy("step").count()) == [(1, 300), (2, 300), (3, 1), (4, 300)]
+        assert sum(spark.read.parquet(folder.path).count() for folder in stored) < 1000

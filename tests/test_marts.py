@@ -70,3 +70,17 @@ def test_unsettled_orders_equal_a_search_of_all_pairs(spark, at_any_size):
     entries = sales.orders_and_payments(frame(spark, orders + payments, EVENTS))
     assert 100 < len(expected) < 500
     assert values(sales.unsettled_orders(entries), "event_id") == sorted(expected)
+
+
+def test_a_total_too_large_to_store_is_reported(spark, warehouse, caplog):
+    insert_new_events(frame(spark, [order(5), order(1e15)], EVENTS), warehouse)
+    refresh_daily_revenue(warehouse, at(days=1))
+    assert values(warehouse.daily_revenue.read(), "total_revenue", "order_count") == [(None, 2)]
+    assert "too large to store" in caplog.text
+
+
+def test_an_unpaid_order_sent_again_later_is_stored_once(spark, warehouse, at_any_size):
+    table = warehouse.unpaid_orders
+    for days in (0, 1):
+        table.insert_new(frame(spark, [("e", "ann", at(days=days), Decimal(5))], table.schema))
+    assert values(table.read(), "event_time") == [at()]

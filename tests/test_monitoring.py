@@ -8,10 +8,11 @@ from tests.rows import at, event, event_payload, frame, message, values
 from tidewatch.functions.times import MINUTE, instant
 from tidewatch.jobs import monitoring
 from tidewatch.jobs.end_to_end import messages_to_incidents
+from tidewatch.jobs.incidents import resolve_incidents
 from tidewatch.jobs.ingest import ingest_events, insert_new_events
 from tidewatch.operators.quality import Cadence, null_rates
 from tidewatch.operators.row_counts import row_count_anomalies
-from tidewatch.schemas import EVENTS, MESSAGES, ROW_COUNTS
+from tidewatch.schemas import EVENTS, MESSAGES, RESOLUTION_REQUESTS, ROW_COUNTS
 from tidewatch.sources.warehouse import Warehouse
 
 
@@ -74,8 +75,21 @@ def test_the_whole_run_catches_up_after_a_stop_and_then_adds_nothing(spark, ware
     log = frame(spark, [message(1, event_payload("a", user_id="ann"))], MESSAGES)
     ingest_events(log, warehouse)
     messages_to_incidents(log, warehouse)
+    raised = values(warehouse.incidents.read(), "incident_id")
+    requests = [(incident_id, "fixed", at(days=1)) for incident_id in raised]
+    resolve_incidents(frame(spark, requests, RESOLUTION_REQUESTS), warehouse)
     stored = values(warehouse.incidents.read())
     messages_to_incidents(log, warehouse)
     assert values(warehouse.incidents.read()) == stored
     assert len(published(warehouse)) == 30
     assert len(stored) == warehouse.incident_topic.read().count() == 10
+    assert set(values(warehouse.incidents.read(), "status")) == {"RESOLVED"}
+
+
+def test_the_topic_follows_a_check_that_more_events_correct(spark, warehouse):
+    for users in (["ann"] * 9 + [None], [None], [None]):
+        insert_new_events(frame(spark, [event(user_id=user) for user in users], EVENTS), warehouse)
+        monitoring.monitor_null_rates(warehouse, at(), at())
+    recorded = warehouse.null_rate_checks.read().where("column_name = 'user_id'")
+    assert values(recorded, "status", "null_rows") == [("FAILED", 3)]
+    assert [check["status"] for check in published(warehouse)] == ["WARNING", "FAILED"]

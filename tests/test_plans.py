@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.rows import frame, plan_of, values
 from tidewatch.plans.ordering import OrderedGroups
-from tidewatch.plans.scratch import materialize, scratch_scope, shared_folder
+from tidewatch.plans.scratch import (
+    materialize,
+    materialize_counting,
+    materialize_outcome,
+    scratch_scope,
+    shared_folder,
+    until_settled,
+)
 from tidewatch.plans.skew import narrow_to_keys, salted_join
 
 
@@ -102,3 +109,16 @@ def test_scratch_lives_in_the_shared_folder_until_its_scope_ends(spark):
         assert path.exists()
         assert path.is_relative_to(shared_folder(spark).path.removeprefix("file:"))
     assert not path.parent.exists()
+
+
+def test_loops_and_outcomes_keep_only_their_last_files(spark):
+    def count_down(numbers):
+        return materialize_counting(numbers.selectExpr("id - 1 AS id"), F.col("id") > 0)
+
+    before = set(shared_folder(spark).names())
+    with scratch_scope():
+        settled = until_settled(spark.range(3, 4), count_down)
+        outcome = materialize_outcome(lambda: materialize(materialize(settled)))
+        assert values(settled) == values(outcome) == [0]
+        assert len(set(shared_folder(spark).names()) - before) == 2
+    assert set(shared_folder(spark).names()) == before

@@ -4,11 +4,11 @@ from functools import partial
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, sql_of
 from tests.odd_data import OddData
 from tests.rows import write_tables
 from tests.sweeps import large_plans, side_by_side
-from tidewatch.queries.catalog import all_queries, sql_of
+from tidewatch.queries.catalog import all_queries
 from tidewatch.schemas import INPUT_TABLES
 
 QUERIES = all_queries()

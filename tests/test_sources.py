@@ -109,3 +109,15 @@ def test_a_relational_table_is_cast_to_the_schema(spark, monkeypatch):
     monkeypatch.setattr(DataFrameReader, "load", lambda reader: made_up_table)
     table = read_jdbc(spark, "jdbc:made-up", "pairs", PAIRS)
     assert (table.schema, values(table)) == (PAIRS, [("a", 7)])
+
+
+def test_a_small_batch_opens_only_the_files_that_hold_its_keys(spark, folder, as_if_large):
+    table = AppendTable(folder, PAIRS, ["key"], indexed=True)
+    table.append(spark.range(8000, numPartitions=8).selectExpr("md5(string(id)) key", "id value"))
+    batch = spark.range(7998, 8100).selectExpr("md5(string(id)) key")
+    matching = table.matching(batch)
+    assert sorted(row.value for row in matching.collect()) == [7998, 7999]
+
+    # The first leaf of the plan is the scan of the table, which counts the rows that it read.
+    plan = matching._jdf.queryExecution().executedPlan().executedPlan().plan()
+    assert plan.collectLeaves().head().metrics().apply("numOutputRows").value() == 1000

@@ -11,13 +11,15 @@ from tests.odd_data import OddData
 from tests.rows import at, event, event_payload, frame, message, order, values, write_tables
 from tests.sweeps import side_by_side
 from tidewatch.functions.times import SECOND
+from tidewatch.jobs.housekeeping import reclaimable_folders
+from tidewatch.jobs.incidents import resolve_incidents, store_incidents
 from tidewatch.operators.marts import daily_overview
 from tidewatch.operators.messages import decode_checks
 from tidewatch.queries import incidents_sql, ingestion_sql, marts_sql, monitoring_sql, shop_sql
-from tidewatch.schemas import EVENTS, LONG, schema
+from tidewatch.schemas import EVENTS, LONG, RESOLUTION_REQUESTS, schema
 from tidewatch.sources.inputs import stream_table
 from tidewatch.sources.warehouse import Warehouse
-from tidewatch.streaming import incidents, ingest, marts, monitoring, shop
+from tidewatch.streaming import incidents, ingest, marts, monitoring, shop, state
 from tidewatch.streaming.runner import Clock
 from tidewatch.streaming.state import ExpiringState, SnapshotState
 
@@ -96,7 +98,7 @@ STREAMS = {
     "incident_store": Stream(
         incidents.start_incident_store,
         ["incident_messages", "resolution_requests"],
-        lambda w: w.incidents.read().drop(
+        lambda w: w.incidents.read().drop("applied_offset").drop(
             "affected_components", "root_cause_explanation", "recommended_remediations", "metadata"
         ),
         incidents_sql.STREAM_INCIDENT_STORE,
@@ -215,9 +217,95 @@ def test_state_that_no_batch_needs_is_released(spark, warehouse):
     snapshots = SnapshotState(warehouse.stream_folder("snapshots"), numbers)
     additions = ExpiringState(warehouse.stream_folder("additions"), numbers)
     for batch_id in range(4):
-        snapshots.save(spark.range(batch_id, batch_id + 1), batch_id)
-        additions.add(spark.range(batch_id, batch_id + 1), batch_id, expires_at=10 * batch_id)
+        rows = spark.range(batch_id, batch_id + 1)
+        snapshots.save(rows, batch_id)
+        additions.add(rows, batch_id, expires_at=10 * batch_id, now=3 * batch_id)
     assert values(snapshots.before(3)) == [2]
     assert values(additions.live(3, now=10)) == [1, 2]
     assert [commit.number for commit in warehouse.stream_folder("snapshots").commits()] == [3, 2]
     assert [commit.number for commit in warehouse.stream_folder("additions").commits()] == [3, 2, 1]
+
+
+def test_state_stays_bounded_over_restarts_with_repeated_batches(spark, warehouse):
+    folder, numbers = warehouse.stream_folder("stream"), schema(id=LONG)
+
+    def start_and_run(batch_id):
+        rows = spark.range(batch_id, batch_id + 1, numPartitions=1)
+        SnapshotState(folder.child("snapshots"), numbers).save(rows, batch_id)
+        ExpiringState(folder.child("marks"), numbers).add(rows, batch_id, batch_id, now=batch_id)
+
+    for batch_id in [*range(6), *range(5, 10)]:
+        start_and_run(batch_id)
+    assert [commit.number for commit in folder.child("snapshots").commits()] == [9, 8]
+    assert [commit.number for commit in folder.child("marks").commits()] == [9]
+    assert not list(reclaimable_folders(warehouse))
+
+    # Another process must not delete those folders, so it reports them.
+    state._written.clear()
+    start_and_run(10)
+    reported = [path.removeprefix(folder.path) for path in reclaimable_folders(warehouse)]
+    assert sorted(path.partition("_")[0] for path in reported) == [
+        "/marks/000000000009",
+        "/snapshots/000000000008",
+    ]
+
+
+def test_a_late_row_corrects_the_checks_that_were_made_without_it(spark, tmp_path, warehouse):
+    for minutes, user_id in [(0, "ann"), (60, "ann"), (10, None)]:
+        if user_id is None:
+            Clock(warehouse.stream_folder(monitoring.NULL_RATES)).close()
+        data_dir = write_tables(tmp_path, raw_events=[event("X", user_id, at(minutes=minutes))])
+        events = stream_table(spark, data_dir, "raw_events")
+        monitoring.start_null_rate_checks(events, warehouse).awaitTermination()
+    checks = warehouse.null_rate_checks.read().where("column_name = 'user_id'")
+    assert sum(values(checks, "total_rows")) == 90
+    published = decode_checks(warehouse.check_topic.read())
+    failures = [(at(minutes=minutes), "FAILED") for minutes in range(10, 70, 2)]
+    assert values(published, "checked_at", "status") == failures
+
+
+def test_an_event_too_late_for_its_session_is_set_aside(spark, tmp_path, warehouse):
+    late = event(time=at(minutes=10), event_id="late")
+    for events in [[event(), event(time=at(hours=5))], [late, event(time=at(hours=4, minutes=30))]]:
+        if late in events:
+            Clock(warehouse.stream_folder(shop.USER_SESSIONS)).close()
+        stream = stream_table(spark, write_tables(tmp_path, raw_events=events), "raw_events")
+        shop.start_user_sessions(stream, warehouse).awaitTermination()
+    assert values(warehouse.user_sessions.read(), "event_count") == [1, 2]
+    assert values(warehouse.late_session_events.read(), "event_id") == ["late"]
+
+
+def test_a_backlog_in_loads_resumes_after_the_last_one(spark, tmp_path, warehouse, monkeypatch):
+    log = OddData(seed=3).tables()["event_messages"]
+    data_dir = write_tables(tmp_path, raw_events=[], event_messages=log)
+    ingest_events, sizes = ingest.ingest_events, []
+
+    def crash_once(load, target):
+        sizes.append(load.count())
+        if len(sizes) == 2:
+            raise OSError("made-up crash")
+        ingest_events(load, target)
+
+    def run():
+        stream = stream_table(spark, data_dir, "event_messages")
+        ingest.start_ingest(stream, warehouse, load_size=len(log) // 3 + 1).awaitTermination()
+
+    monkeypatch.setattr(ingest, "ingest_events", crash_once)
+    with pytest.raises(Exception, match="made-up crash"):
+        run()
+    run()
+    assert sum(sizes) - sizes[1] == len(log) and max(sizes) < len(log) / 2
+    stored = warehouse.events.read().select(*EVENTS.names)
+    assert_matches_sql(stored, ingestion_sql.INGEST_EVENTS, data_dir)
+    assert_matches_sql(warehouse.dead_letters.read(), ingestion_sql.DEAD_LETTERS, data_dir)
+
+
+def test_a_streamed_incident_is_not_reopened_by_its_own_message(spark, tmp_path, warehouse):
+    failure = {"table_name": "orders", "check_type": "NULL_RATE", "status": "FAILED"}
+    data_dir = write_tables(tmp_path, check_messages=[message(n, failure) for n in range(3)])
+    checks = stream_table(spark, data_dir, "check_messages")
+    incidents.start_incidents(checks, warehouse).awaitTermination()
+    [incident_id] = values(warehouse.incidents.read(), "incident_id")
+    resolve_incidents(frame(spark, [(incident_id, "", at(days=1))], RESOLUTION_REQUESTS), warehouse)
+    store_incidents(warehouse.incident_topic.read(), warehouse)
+    assert values(warehouse.incidents.read(), "status") == ["RESOLVED"]

@@ -1,4 +1,4 @@
-"""Finding queries, and their SQL, by name."""
+"""Finding queries by name."""
 
 import inspect
 from collections.abc import Callable
@@ -20,8 +20,3 @@ def all_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def sql_of(query: Query) -> str | None:
-    """The DuckDB statement of a query's result, or None if that result is not exact."""
-    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
