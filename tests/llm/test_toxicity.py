@@ -34,7 +34,7 @@ def label_frame(spark, rows):
 
 
 def test_the_kernel_weighs_shared_subsequences_by_their_gaps():
-    landmarks = Landmarks(["cat", "cart"], SubsequenceKernel(2, max_gaps=2, decay=0.5, degree=1))
+    landmarks = Landmarks(["cat", "cart"], SubsequenceKernel(2, max_gaps=2, decay=0.5))
     # cat: ca 1, at 1, ct 0.5. cart: ca 1, ar 1, rt 1, cr 0.5, at 0.5, ct 0.25.
     shared = (1 + 0.5 + 0.125) / (2.25 * 3.5625) ** 0.5
     kernel = landmarks.compare(["cat", "cart", "dog", ""])

@@ -106,6 +106,12 @@ class Ragged:
         """The same rows with only the marked values."""
         return Ragged(self.values[keep], offsets_of(keep)[self.offsets])
 
+    def as_sets(self) -> "Ragged":
+        """Each row's distinct values in order. They must lie from 0 to 2**32."""
+        pairs = Ragged(np.sort(self.row_numbers() << 32 | self.values), self.offsets)
+        pairs = pairs.where(np.diff(pairs.values, prepend=-1) != 0)
+        return Ragged(pairs.values & 0xFFFFFFFF, pairs.offsets)
+
     def join_rows(self, group_offsets: np.ndarray) -> "Ragged":
         """One row for each group of consecutive rows."""
         return Ragged(self.values, self.offsets[group_offsets])

@@ -15,7 +15,7 @@ _MIN_SPELLED_LETTERS = 3
 
 @dataclass(frozen=True)
 class Sentences:
-    """``words`` has a row of indices into the ``vocabulary`` for each sentence.
+    """``words`` has each sentence's distinct words, as indices into the ``vocabulary``.
 
     Text ``i`` has the sentences from ``text_offsets[i]`` to ``text_offsets[i + 1]``.
     """
@@ -43,7 +43,7 @@ class Sentences:
         plain = pc.replace_substring_regex(pc.utf8_lower(chunks), r"[^\pL\pN]+", "")
         plain, numbers = _with_spelled_words(plain, by_line)
         marked = pc.binary_join_element_wise("^", plain, "$", "").dictionary_encode()
-        words = Ragged(marked.indices.to_numpy()[numbers], offsets)
+        words = Ragged(marked.indices.to_numpy()[numbers], offsets).as_sets()
         return cls(marked.dictionary, words, np.searchsorted(offsets, text_starts))
 
     def sums(self, word_values: np.ndarray) -> Ragged:

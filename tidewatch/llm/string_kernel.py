@@ -6,7 +6,6 @@ little, where it would destroy most of the shared substrings.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -33,13 +32,12 @@ def subsequence_codes(words: Ragged, offsets: tuple[int, ...]) -> tuple[np.ndarr
 class SubsequenceKernel:
     """Subsequences of ``length`` that skip up to ``max_gaps`` characters, each costing ``decay``.
 
-    The kernel is the cosine of two words' weights to the power ``degree``.
+    The kernel is the cosine of two words' weights.
     """
 
     length: int = 4
     max_gaps: int = 2
-    decay: float = 0.8
-    degree: int = 2
+    decay: float = 0.9
 
     def features(self, words: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words' unit vectors, as rows, subsequence codes and weights."""
@@ -89,4 +87,4 @@ class Landmarks:
         width = len(self.strings)
         products = weights[own] * self._weights[theirs]
         cosines = np.bincount(rows[own] * width + self._rows[theirs], products, len(words) * width)
-        return reduce(np.multiply, [cosines] * self._kernel.degree).reshape(len(words), width)
+        return cosines.reshape(len(words), width)

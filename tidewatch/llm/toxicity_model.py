@@ -43,7 +43,7 @@ class Training:
     penalty: float = 1.0
     rounds: int = 2
     sentences: int = 2000
-    disguises: int = 2
+    disguises: int = 3
 
 
 @dataclass(frozen=True)
@@ -135,8 +135,7 @@ class _Sample:
         distinct = {every.words[sentence].tobytes(): sentence for sentence in clean_last}
         kept = np.sort(np.fromiter(distinct.values(), np.int64))
         words, owners = every.words.take(kept), owners[kept]
-        pairs = np.unique(np.repeat(owners, words.lengths) << 32 | words.values)
-        text_words = Ragged.of_lengths(pairs % 2**32, np.bincount(pairs >> 32, None, len(is_toxic)))
+        text_words = words.join_rows(np.searchsorted(owners, range(len(is_toxic) + 1))).as_sets()
         return cls(every.vocabulary.to_pylist(), words, is_toxic[owners], text_words, is_toxic)
 
     def sums(self, word_values: np.ndarray) -> np.ndarray:
@@ -175,13 +174,14 @@ def _choose_landmarks(
     """Landmarks where the classes part, which words have a cue, and how much each resembles one.
 
     Random landmarks would miss the few words that matter. These are substrings that tell toxic
-    texts apart, the commonest words that have them, and clean words that resemble those.
+    texts apart, the commonest word with each and its halves, and clean words that resemble those.
     """
     toxic_uses, clean_uses = sample.uses(sample.is_toxic), sample.uses(~sample.is_toxic)
     strings, has_cue = [], np.zeros(len(sample.vocabulary))
-    for cue, holders in islice(_telling_cues(sample), training.landmarks // 4):
-        commonest = holders[np.argsort(-toxic_uses[holders], kind="stable")[:2]]
-        strings += cue, *(sample.vocabulary[word] for word in commonest)
+    for cue, holders in islice(_telling_cues(sample), training.landmarks // 6):
+        commonest = sample.vocabulary[holders[toxic_uses[holders].argmax()]]
+        middle = len(commonest) // 2
+        strings += cue, commonest, commonest[: middle + 1], commonest[middle - 1 :]
         has_cue[holders] = 1
 
     strings = list(dict.fromkeys(strings))
