@@ -47,6 +47,12 @@ def test_a_rank_decides_before_the_id(spark):
     assert result == {1: ("three", [(0, 9)]), 2: ("one two\n\none", [])}
 
 
+def test_a_repeated_row_keeps_its_text_whatever_its_ranks(spark):
+    rows = frame(spark, [(1, "a b", 1), (1, "a b", 2)], "doc_id long, text string, trust int")
+    result = remove_repeated_units(rows, min_words=1, rank=F.col("trust")).collect()
+    assert [row.text for row in result] == ["a b", "a b"]
+
+
 def test_a_passage_inside_a_line_goes_but_a_short_coincidence_stays(spark):
     rows = [(1, "Yes. A b c. D e. End."), (2, "Start. A b c. D e. Other. Yes.")]
     assert cleaned(spark, rows, min_words=5)[2] == ("Start. Other. Yes.", [(7, 19)])

@@ -73,7 +73,8 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     groups = units.groupBy(*_DIGEST).agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
     repeated = materialize(groups.where("n > 1").drop("n"))
     release_shuffles(units.sparkSession)
-    later = units.join(repeated, _DIGEST).where(place != F.col("earliest"))
+    is_earliest = " AND ".join(f"{name} <=> earliest.{name}" for name in (*ROW_KEY, "start"))
+    later = units.join(repeated, _DIGEST).where(f"NOT ({is_earliest})")
     return later.select(*ROW_KEY, "start", "end", "n_words")
 
 
