@@ -113,7 +113,9 @@ class _Search:
 
     def _regions_with_repeats(self, texts: DataFrame) -> DataFrame:
         """Blocks of the stretches of text that a repeat can lie in."""
-        sightings = map_partitions(texts.drop("doc_id"), self._sight_phrases, PACKET_SCHEMA)
+        # In a fixed order, a task that runs again cuts the same slices and sends the same packets.
+        ordered = texts.drop("doc_id").sortWithinPartitions("row_hash")
+        sightings = map_partitions(ordered, self._sight_phrases, PACKET_SCHEMA)
         repeated = _find_repeated(sightings, lambda row_hash: row_hash % self.buckets)
         listed = gather(repeated, _list_phrases, "row_hash long, phrases array<int>")
         marked = texts.join(listed, "row_hash", "left")
