@@ -22,8 +22,11 @@ def brute_force(rows, min_words):
 
     for doc_id, text in sorted(rows):
         sentences = re.findall(r".*?(?:[.!?]\s+|\n\s*)|.+", text, re.ASCII)
-        runs = [(repeats, "".join(run)) for repeats, run in groupby(sentences, is_repeat)]
-        kept = (run for repeats, run in runs if not repeats or len(run.split()) < min_words)
+        kept = []
+        for repeats, run in groupby(sentences, is_repeat):
+            run = list(run)
+            words = sum(count for sentence in run if (count := len(sentence.split())) >= 4)
+            kept += run if not repeats or words < min_words else []
         yield doc_id, "".join(kept)
 
 
@@ -49,13 +52,14 @@ def test_a_rank_decides_before_the_id(spark):
 
 def test_a_repeated_row_keeps_its_text_whatever_its_ranks(spark):
     rows = frame(spark, [(1, "a b", 1), (1, "a b", 2)], "doc_id long, text string, trust int")
-    result = remove_repeated_units(rows, min_words=1, rank=F.col("trust")).collect()
+    result = remove_repeated_units(rows, "line", min_words=1, rank=F.col("trust")).collect()
     assert [row.text for row in result] == ["a b", "a b"]
 
 
 def test_a_passage_inside_a_line_goes_but_a_short_coincidence_stays(spark):
-    rows = [(1, "Yes. A b c. D e. End."), (2, "Start. A b c. D e. Other. Yes.")]
-    assert cleaned(spark, rows, min_words=5)[2] == ("Start. Other. Yes.", [(7, 19)])
+    rows = [(1, "No! Yes. A b c d. So. E f g h. End."), (2, "Go. A b c d. So. E f g h. Hm. Yes.")]
+    result = cleaned(spark, [*rows, (3, "No! " * 9)], min_words=8)
+    assert (result[2], result[3]) == (("Go. Hm. Yes.", [(4, 26)]), ("No! " * 9, []))
 
 
 def test_odd_rows_lose_nothing_but_a_later_copy(spark):
@@ -76,4 +80,4 @@ def test_the_query_matches_a_sequential_reading(spark, data_root):
     folder = str(data_root / "sf0.01")
     rows = queries.read_table(spark, folder, "documents").select("doc_id", "text").collect()
     result = queries.repeated_passages(spark, folder).collect()
-    assert {row.doc_id: row.text for row in result} == dict(brute_force(rows, 20))
+    assert {row.doc_id: row.text for row in result} == dict(brute_force(rows, 25))

@@ -54,7 +54,7 @@ def _cut_repeated_strings(rows: DataFrame, given: argparse.Namespace) -> DataFra
     return remove_repeated_strings(rows, given.min_bytes).drop("kept_bytes")
 
 
-@_command("cut-repeated-passages", unit="sentence", min_words=20)
+@_command("cut-repeated-passages", unit="sentence", min_words=25)
 def _cut_repeated_passages(rows: DataFrame, given: argparse.Namespace) -> DataFrame:
     """Cut all but the first occurrence of repeated sentences, lines or paragraphs."""
     return remove_repeated_units(rows, given.unit, given.min_words).drop("kept_bytes")

@@ -24,6 +24,9 @@ UNIT_ENDS = {
     "sentence": re.compile(rb"[\n.!?](?:(?<=\n)|\s)\s*"),
 }
 
+# Shorter sentences coincide by chance, so a run of them is no sign of a copied passage.
+TELLING_SENTENCE_WORDS = 4
+
 _DIGEST = ["digest_high", "digest_low"]
 _UNIT_SCHEMA = (
     "doc_id long, row_hash long, rank double, start long, end long, n_words int, "
@@ -32,14 +35,14 @@ _UNIT_SCHEMA = (
 
 
 def remove_repeated_units(
-    documents: DataFrame, unit: str = "sentence", min_words: int = 20, rank: Column | None = None
+    documents: DataFrame, unit: str = "sentence", min_words: int = 25, rank: Column | None = None
 ) -> DataFrame:
     """Keep each unit's earliest occurrence in the corpus, and cut the others.
 
     Units are compared after NFKC normalisation, case folding and collapsing white space. The
     earliest has the least numeric ``rank``, then ``doc_id``, then offset; nulls rank last, and a
-    hash of the text breaks ties. Repeats are only cut where they run on for ``min_words``, which
-    spares short sentences that coincide by chance. Gives each row with the columns of
+    hash of the text breaks ties. Repeats are only cut where they run on for ``min_words``, not
+    counting sentences of under four words. Gives each row with the columns of
     :func:`.spans.cut_out`, so the original offsets are retained.
 
     A null or empty text has no units, and a long one is read whole. Rows of equal id and text
@@ -50,10 +53,12 @@ def remove_repeated_units(
         raise ValueError(f"The unit must be one of {', '.join(UNIT_ENDS)}, not {unit!r}")
     rank = (F.lit(0) if rank is None else rank).cast("double").alias("rank")
     texts = on_all_cores(documents.select(*row_key(), rank, whole_text().alias("text")))
+    is_telling = F.col("n_words") >= (TELLING_SENTENCE_WORDS if unit == "sentence" else 0)
+    run_words = F.sum(F.when(is_telling, F.col("n_words")).otherwise(0)).alias("n_words")
 
     def find_repeats() -> DataFrame:
         units = materialize(map_texts(texts, partial(_hash_units, UNIT_ENDS[unit]), _UNIT_SCHEMA))
-        runs = spans.join_touching(_later_occurrences(units), F.sum("n_words").alias("n_words"))
+        runs = spans.join_touching(_later_occurrences(units), run_words)
         return spans.list_by_document(runs.where(F.col("n_words") >= min_words))
 
     removed = materialize_outcome(find_repeats)
