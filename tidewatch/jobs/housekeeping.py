@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+from tidewatch.schemas import schema
 from tidewatch.sources.tables import VersionedTable
 from tidewatch.sources.warehouse import Warehouse
 from tidewatch.streaming.state import released_folders
@@ -13,5 +14,6 @@ def reclaimable_folders(warehouse: Warehouse) -> Iterator[str]:
         if isinstance(table, VersionedTable):
             yield from table.superseded()
     for stream in map(warehouse.stream_folder, warehouse.stream_folder("").names()):
-        for state in stream.names():
-            yield from released_folders(stream.child(state))
+        for state in map(stream.child, stream.names()):
+            yield from released_folders(state)
+            yield from VersionedTable(state, schema(), key=[]).superseded()

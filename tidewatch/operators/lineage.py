@@ -28,12 +28,12 @@ def writes(edges: DataFrame) -> DataFrame:
 
 def downstream_routes(edges: DataFrame) -> Routes:
     """The way data flows: odd steps reach the jobs that read, and even ones the tables written."""
-    return Routes([_table_to_job(reads(edges)), _job_to_table(writes(edges))])
+    return Routes([_table_to_job(reads(edges)), _job_to_table(writes(edges))], edges.count())
 
 
 def upstream_routes(edges: DataFrame) -> Routes:
     """Against the flow: odd steps reach the jobs that write, and even ones the tables read."""
-    return Routes([_table_to_job(writes(edges)), _job_to_table(reads(edges))])
+    return Routes([_table_to_job(writes(edges)), _job_to_table(reads(edges))], edges.count())
 
 
 def built_from(edges: DataFrame) -> DataFrame:

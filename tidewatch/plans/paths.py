@@ -41,11 +41,12 @@ class Routes:
 
     Walking from tables to jobs and on to tables in this way never pairs the inputs of a wide job
     with its outputs. The links of a hub are salted, so its fan-out is shared between tasks.
+    ``link_count`` is a close upper bound on the links of all sets.
     """
 
-    def __init__(self, link_sets: Sequence[DataFrame]):
+    def __init__(self, link_sets: Sequence[DataFrame], link_count: int):
         self._link_sets = link_sets
-        self._outgoing = [SaltedJoin(links, ["src"]) for links in link_sets]
+        self._outgoing = [SaltedJoin(links, ["src"], link_count) for links in link_sets]
 
     def walks(self, sources: DataFrame | None, steps: int) -> DataFrame:
         """Each ``source`` with each ``node`` that it reaches, once for every such ``step``.
