@@ -10,7 +10,7 @@ the pairs of a bucket are never listed:
    different components. In crowded ones, nodes with too few shingles that any other component
    has are ruled out first, which disposes of texts that merely share boilerplate.
 
-Both rounds work on *neighbourhoods*: a ``centre`` component and the outsiders that meet it. These
+Both steps work on *neighbourhoods*: a ``centre`` component and the outsiders that meet it. These
 are cut into blocks of bounded size, and a task compares a *tile* of two blocks.
 """
 

@@ -67,7 +67,7 @@ class MergeTable:
     def count_symbols(self, pre_tokens: Ragged) -> np.ndarray:
         """How many symbols survive of each pre-token, given in the byte-level alphabet.
 
-        In each round every sequence finds its lowest-ranked pair, and all sequences merge theirs
+        In each step every sequence finds its lowest-ranked pair, and all sequences merge theirs
         together. A sequence with nothing left to merge leaves the arrays.
         """
         letters, counts, owners = pre_tokens.values, pre_tokens.lengths, pre_tokens.row_numbers()

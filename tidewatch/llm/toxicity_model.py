@@ -6,7 +6,7 @@ for each distinct word. A text is as toxic as its worst passage, so clean text d
 
 Labels may be given for single sentences or for longer texts. All sentences of a clean text are
 labelled clean. Of a toxic text, those with a telling substring are labelled toxic, and the others
-are left out. Each round of fitting adds the clean sentences that the round before found hardest.
+are left out. Each fit adds the clean sentences that the one before found hardest.
 """
 
 import uuid
@@ -31,17 +31,17 @@ _PASSAGE_SENTENCES = 24
 
 @dataclass(frozen=True)
 class Training:
-    """The settings of a fit.
+    """The settings of training.
 
-    ``penalty`` is the cost of a margin's squared shortfall. A fit starts from up to ``sentences``
-    of each class, and each round adds as many clean ones. Each toxic sentence is also shown in
-    ``disguises`` variants with an inserted character.
+    ``penalty`` is the cost of a margin's squared shortfall. Training starts from up to
+    ``sentences`` of each class, and each of the ``fits`` adds as many clean ones. Each toxic
+    sentence is also shown in ``disguises`` variants with an inserted character.
     """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 160
     penalty: float = 1.0
-    rounds: int = 2
+    fits: int = 2
     sentences: int = 2000
     disguises: int = 3
 
@@ -81,7 +81,7 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, training: Training = Training())
     for sentence in np.repeat(positives, training.disguises):
         toxic_examples.append(sample.disguised(sentence, has_cue, chance))
 
-    for _ in range(training.rounds):
+    for _ in range(training.fits):
         hardest = np.argsort(-sample.sums(margins)[clean], kind="stable")[:most]
         negatives = np.union1d(negatives, clean[hardest])
         examples = [[], *map(sample.spelled, negatives), *toxic_examples]
