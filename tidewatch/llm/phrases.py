@@ -13,6 +13,9 @@ from xxhash import xxh3_64_intdigest
 
 from tidewatch.llm.ragged import Ragged
 
+# A window lies within its core and this many phrases on either side.
+MARGIN_PHRASES = 2
+
 _GRAM = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SCAN_BYTES = 1 << 16
@@ -45,19 +48,21 @@ class Phrasing:
     def possible_windows(
         self, bounds: Ragged, firsts: np.ndarray, lasts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Ranges of the window starts whose core is empty or between such a pair of bounds.
+        """For each pair of bounds, a range with all window starts whose core is between the two.
 
-        If the pairs enclose all phrase runs that occur twice, no other window can occur twice.
+        A range may be empty. A window can only occur twice if its core does, or if it has none.
         """
-        text_starts = np.repeat(bounds.values[bounds.offsets[:-1]], bounds.lengths)
-        text_ends = np.repeat(bounds.values[bounds.offsets[1:] - 1], bounds.lengths)
+        rows = bounds.rows_at(firsts)
+        text_starts = bounds.values[bounds.offsets[rows]]
+        text_ends = bounds.values[bounds.offsets[rows + 1] - 1]
+        before, after = (bounds.values.take(at, mode="clip") for at in (firsts - 1, lasts + 1))
+        latest_ends = np.minimum(after + self.radius + _GRAM - 1, text_ends)
+        return np.maximum(before - self.radius + 1, text_starts), latest_ends - self.window + 1
+
+    def coreless_windows(self, bounds: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """Ranges with all window starts whose core is empty, as in a long run of one character."""
         every = np.arange(len(bounds.values))
-        before, after = (bounds.values.take(every + step, mode="clip") for step in (-1, 1))
-        earliest_start = np.maximum(before - self.radius + 1, text_starts)
-        latest_end = np.minimum(after + self.radius + _GRAM - 1, text_ends)
-        starts = earliest_start[np.append(every, firsts)]
-        stops = latest_end[np.append(every, lasts)] - self.window + 1
-        return starts[starts < stops], stops[starts < stops]
+        return self.possible_windows(bounds, every, every)
 
 
 def phrase_symbols(texts: Ragged, bounds: Ragged) -> np.ndarray:

@@ -34,7 +34,7 @@ SAMPLES_PER_BUCKET = 24
 
 SYMBOLS = Channel("symbols", "u8")
 ORDER = Channel("order", "i8")
-MATCHES = Channel("matches", [("index", "i4"), ("length", "i4"), ("is_later", "?")])
+MATCHES = Channel("matches", [("index", "i4"), ("length", "i4")])
 
 _TRIPLES = Channel("triples", [("position", "i8"), ("key", "S24")])
 _VALUES = Channel("values", [("index", "i4"), ("value", "u8")])
@@ -57,16 +57,16 @@ def suffix_array(blocks: DataFrame, depth: int, bucket_records: int = BUCKET_REC
     return store(lambda: level.merge(level.rank_sample(strings, depth), ORDER.to))
 
 
-def adjacent_matches(blocks: DataFrame, order: DataFrame, depth: int) -> DataFrame:
+def adjacent_matches(blocks: DataFrame, order: DataFrame, depth: int, margin: int) -> DataFrame:
     """Compare the prefixes of adjacent suffixes, and send :data:`MATCHES` to both of their blocks.
 
-    Every run of up to ``depth`` symbols that occurs twice lies within a match. Of the two sides
-    of a match, the one at the greater position ``is_later``.
+    Every run of up to ``depth`` symbols that occurs twice lies within a match. The comparison
+    goes on for ``margin`` more symbols on either side of a prefix.
     """
     strings = SYMBOLS.select(blocks)
     within = each(order, ORDER, lambda _, positions: _pair_up(positions[:-1], positions[1:]))
     across = gather(each(order, ORDER, _report_ends), _pair_buckets)
-    prefixes = gather(strings.union(within).union(across), partial(_send_prefixes, depth))
+    prefixes = gather(strings.union(within).union(across), partial(_send_prefixes, depth, margin))
     return gather(strings.union(prefixes), _compare_prefixes)
 
 
@@ -257,7 +257,7 @@ def _pair_buckets(_: int, inbox: pa.Table) -> Iterator[Columns]:
     yield _pair_up(ends["last"][:-1], ends["first"][1:])
 
 
-def _send_prefixes(depth: int, _: int, inbox: pa.Table) -> Iterator[Columns]:
+def _send_prefixes(depth: int, margin: int, _: int, inbox: pa.Table) -> Iterator[Columns]:
     """Send each later suffix's prefix to the block of its neighbour.
 
     Consecutive suffixes with consecutive neighbours share one message: the two positions plus
@@ -270,11 +270,15 @@ def _send_prefixes(depth: int, _: int, inbox: pa.Table) -> Iterator[Columns]:
     is_break[1:-1] = (np.diff(pairs["later"]) != 1) | (np.diff(pairs["earlier"]) != 1)
     firsts, lasts = pairs[is_break[:-1]], pairs["later"][is_break[1:]] & _INDEX_MASK
 
-    starts, zeros = firsts["later"] & _INDEX_MASK, np.flatnonzero(symbols == 0)
-    sizes = np.minimum(lasts + depth, zeros[np.searchsorted(zeros, starts)]) - starts + 3
-    messages = Ragged.of_lengths(symbols.take(ranges(starts - 2, sizes), mode="clip"), sizes)
-    messages.values[messages.offsets[:-1]] = firsts["later"] + 1
-    messages.values[messages.offsets[:-1] + 1] = firsts["earlier"] + 1
+    starts, zeros = firsts["later"] & _INDEX_MASK, np.append(-1, np.flatnonzero(symbols == 0))
+    strings = np.searchsorted(zeros, starts)
+    room = np.minimum(starts - zeros[strings - 1] - 1, firsts["earlier"] & _INDEX_MASK)
+    back = np.minimum(room, margin)
+    sizes = np.minimum(lasts + depth + margin, zeros[strings]) - (starts - back) + 3
+    content = symbols.take(ranges(starts - back - 2, sizes), mode="clip")
+    messages = Ragged.of_lengths(content, sizes)
+    messages.values[messages.offsets[:-1]] = firsts["later"] - back + 1
+    messages.values[messages.offsets[:-1] + 1] = firsts["earlier"] - back + 1
     messages.values[messages.offsets[1:] - 1] = 0
     yield _PREFIXES.deal(np.repeat(firsts["earlier"] >> INDEX_BITS, sizes), messages.values)
 
@@ -292,7 +296,5 @@ def _compare_prefixes(_: int, inbox: pa.Table) -> Iterator[Columns]:
     rows = messages.rows_at(starts)
     for side in (later, earlier):
         positions = side[rows] + starts - heads[rows] - 2
-        matches = MATCHES.records(
-            index=positions & _INDEX_MASK, length=ends - starts, is_later=side is later
-        )
+        matches = MATCHES.records(index=positions & _INDEX_MASK, length=ends - starts)
         yield MATCHES.deal(positions >> INDEX_BITS, matches)

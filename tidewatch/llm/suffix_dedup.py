@@ -6,8 +6,8 @@ phrases (:mod:`tidewatch.llm.phrases`), yet the result is the same to the byte:
 1. Text that lies between phrases which occur only once cannot be in a repeat, and is set aside.
 2. The suffixes of the remaining regions are sorted (:mod:`tidewatch.llm.suffix_array`).
 3. Adjacent suffixes give the repeated runs of whole phrases. Windows inside them are repeats.
-4. A repeat may reach some bytes into the phrases at either end of a run. These windows are
-   checked one by one, against each other and against the first occurrences from step 3.
+4. A repeat may reach some bytes into the phrases at either end of a run. An exact check of the
+   windows that stick out in this way settles those last bytes.
 
 Phrases and the windows of step 4 are told apart by hashes of at least 64 bits. No task holds more
 than a block of text or a bucket of records, whatever share of the corpus is copies.
@@ -28,7 +28,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from tidewatch.llm import spans
 from tidewatch.llm.documents import keyed_texts
 from tidewatch.llm.packets import PACKET_SCHEMA, Channel, gather, store
-from tidewatch.llm.phrases import Phrasing, phrase_symbols
+from tidewatch.llm.phrases import MARGIN_PHRASES, Phrasing, phrase_symbols
 from tidewatch.llm.ragged import Ragged, covered, merge_overlaps, ranges, run_offsets, true_runs
 from tidewatch.llm.suffix_array import (
     BUCKET_RECORDS,
@@ -45,8 +45,9 @@ _REGIONS = Channel(
     "regions",
     [("row_hash", "i8"), ("doc_id", "i8"), ("lacks_id", "?"), ("offset", "i8"), ("length", "i8")],
 )
-# A sighting of length zero asks nothing: it only shows that its key exists.
-_SIGHTINGS = Channel("seen", [("key", "u8"), ("owner", "i8"), ("start", "i4"), ("length", "i1")])
+# A place is a phrase of a row, or a window of a block. A sighting asks whether its key occurs
+# elsewhere too, or merely shows that it exists.
+_SIGHTINGS = Channel("seen", [("key", "u8"), ("owner", "i8"), ("start", "i4"), ("asks", "?")])
 _REPEATED = Channel("repeated", [("owner", "i8"), ("start", "i4"), ("length", "i4")])
 
 _BLOCKS_PER_PARTITION = 1 << 14
@@ -76,8 +77,8 @@ def drop_repeated_strings(documents: DataFrame, min_bytes: int = 400) -> DataFra
 
 
 def _find(documents: DataFrame, min_bytes: int, block_bytes: int, bucket_records: int) -> DataFrame:
-    if min_bytes < 1:
-        raise ValueError(f"A repeat has at least one byte, not {min_bytes}")
+    if min_bytes < 2:
+        raise ValueError(f"A repeat has at least two bytes, not {min_bytes}")
     texts = keyed_texts(documents).where(F.octet_length("text") >= min_bytes)
     size = documents.select(F.sum(F.octet_length("text"))).first()[0] or 1
     search = _Search(Phrasing(min_bytes), size, block_bytes, bucket_records)
@@ -103,7 +104,7 @@ class _Search:
         blocks = store(lambda: self._regions_with_repeats(texts))
         depth = self.phrasing.most_in_core
         order = suffix_array(blocks, depth, self.bucket_records)
-        matches = store(lambda: adjacent_matches(blocks, order, depth))
+        matches = store(lambda: adjacent_matches(blocks, order, depth, MARGIN_PHRASES))
 
         regions = _REGIONS.select(blocks)
         windows = gather(matches.union(regions).union(_TEXT.select(blocks)), self._judge_windows)
@@ -129,7 +130,7 @@ class _Search:
                 key=phrase_symbols(texts, bounds),
                 owner=np.repeat(rows["row_hash"].to_numpy(), bounds.lengths),
                 start=ranges(0, bounds.lengths),
-                length=1,
+                asks=True,
             )
             sightings = sightings.compress(sightings["key"] != 0)
             yield from self._report(sightings, sightings["key"])
@@ -141,10 +142,13 @@ class _Search:
         runs = Ragged(sightings, run_offsets(sightings["key"]))
         targets = (routes[order[runs.offsets[:-1]]] % self.buckets).astype(np.int64)
         firsts = sightings.take(runs.offsets[:-1])
-        firsts["length"][runs.lengths > 1] = 0
+        firsts["asks"] &= runs.lengths == 1
         yield _SIGHTINGS.deal(targets, firsts)
-        settled = _answers(runs)
-        yield _REPEATED.to(xxh3_64_intdigest(settled.tobytes()) % self.buckets, settled)
+        yield self._pass_on(_answers(runs))
+
+    def _pass_on(self, settled: np.ndarray) -> Columns:
+        """Send places that are known to be repeated home by way of any bucket."""
+        return _REPEATED.to(xxh3_64_intdigest(settled.tobytes()) % self.buckets, settled)
 
     def _cut_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         first_block = TaskContext.get().partitionId() * _BLOCKS_PER_PARTITION
@@ -175,7 +179,9 @@ class _Search:
         is_repeated = np.zeros(len(bounds.values), bool)
         is_repeated[np.repeat(bounds.offsets[:-1], counts) + rows["phrases"].flatten()] = True
 
-        starts, stops = self.phrasing.possible_windows(bounds, *true_runs(is_repeated))
+        around_runs = self.phrasing.possible_windows(bounds, *true_runs(is_repeated))
+        windows = np.hstack([around_runs, self.phrasing.coreless_windows(bounds)])
+        starts, stops = windows[:, windows[0] < windows[1]]
         starts, ends = merge_overlaps(starts, stops - 1 + self.phrasing.window)
         owners = texts.rows_at(starts)
         kept = texts.values[covered(len(texts.values), starts, ends)]
@@ -189,7 +195,11 @@ class _Search:
         )
 
     def _judge_windows(self, block: int, inbox: pa.Table) -> Iterator[Columns]:
-        """Declare the windows inside matches repeated, and ask about those at their edges."""
+        """Declare the windows inside matches repeated, and report those that stick out of one.
+
+        If a window in no match has a copy, some copy is reported too: on the way through the
+        suffix array from that copy to the window, there is a first match that it sticks out of.
+        """
         texts = Ragged.of_lengths(_TEXT.read(inbox), _REGIONS.read(inbox)["length"])
         size, window = len(texts.values), self.phrasing.window
         bounds, matches = self.phrasing.bounds(texts), MATCHES.read(inbox)
@@ -198,17 +208,17 @@ class _Search:
 
         is_matched = covered(size, starts, stops)
         first, end = true_runs(is_matched)
-        yield _REPEATED.to(block, _REPEATED.records(start=first, length=end - first, owner=block))
+        yield self._pass_on(_REPEATED.records(start=first, length=end - first, owner=block))
 
-        has_earlier_copy = covered(size, starts[matches["is_later"]], stops[matches["is_later"]])
-        is_possible = covered(size, *self.phrasing.possible_windows(bounds, firsts, lasts))
-        at = np.flatnonzero(is_possible & ~has_earlier_copy)
+        lowest, beyond = self.phrasing.possible_windows(bounds, firsts, lasts)
+        left, right = (lowest, np.minimum(starts, beyond)), (np.maximum(stops, lowest), beyond)
+        edges = np.hstack([left, right, self.phrasing.coreless_windows(bounds)])
+        at = np.flatnonzero(covered(size, *edges))
         content = texts.values.tobytes()
         for some in np.array_split(at, len(at) // BUCKET_RECORDS + 1):
             digests = b"".join([xxh3_128_digest(content[i : i + window]) for i in some.tolist()])
             keys, routes = np.frombuffer(digests, "<u8").reshape(-1, 2).T
-            seen = _SIGHTINGS.records(key=keys, owner=block, start=some, length=~is_matched[some])
-            seen["start"] *= seen["length"]
+            seen = _SIGHTINGS.records(key=keys, owner=block, start=some, asks=~is_matched[some])
             yield from self._report(seen, routes)
 
     def _locate(self, _: int, inbox: pa.Table) -> Iterator[Columns]:
@@ -244,7 +254,7 @@ def _find_repeated(reports: DataFrame, home: Callable[[np.ndarray], np.ndarray])
 def _answers(runs: Ragged) -> np.ndarray:
     """The distinct places of the asking sightings that are not alone in their run of a key."""
     has_company = np.repeat(runs.lengths > 1, runs.lengths)
-    found = runs.values.compress(has_company & (runs.values["length"] > 0))
+    found = runs.values.compress(has_company & runs.values["asks"])
     places = pa.table({name: found[name].copy() for name in ("owner", "start")})
     places = places.group_by(places.column_names, use_threads=False).aggregate([])
     return _REPEATED.records(owner=places["owner"], start=places["start"], length=1)
