@@ -3,6 +3,8 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.samples import frame, odd_rows, prose, with_clashes
 from tidewatch.llm import queries
@@ -72,6 +74,19 @@ def test_training_copes_with_odd_labels_and_keeps_to_its_bounds(spark):
     assert ((scores >= 0.5) == [label for *_, label in rows]).mean() > 0.98
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.tuples(st.text("ab é.\n🙂\0", max_size=30), st.booleans()), max_size=8))
+def test_any_few_labelled_texts_give_a_model(examples):
+    texts = pa.array([text for text, _ in examples], pa.string())
+    scores = fit(texts, np.array([toxic for _, toxic in examples], bool)).score(texts)
+    assert len(scores) == len(texts) and all((0 <= scores) & (scores <= 1))
+
+
+def test_labels_that_no_word_explains_make_nothing_toxic():
+    texts = pa.array(["a", "b", "c", "d"])
+    assert all(fit(texts, np.array([True, True, True, False])).score(texts) < 0.5)
+
+
 def test_empty_tables(spark):
     untrained = train_toxicity_model(frame(spark, []), label_frame(spark, []))
     assert score_toxicity(frame(spark, []), untrained).collect() == []

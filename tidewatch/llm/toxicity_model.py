@@ -23,8 +23,10 @@ from tidewatch.llm.sentences import Sentences
 from tidewatch.llm.string_kernel import Landmarks, SubsequenceKernel, subsequence_codes
 from tidewatch.llm.words import WordCache
 
+# A cue is a substring of this length that is this many times rarer in clean text.
 _CUE_LENGTH = 5
 _CUE_CONTRAST = 50
+# A sentence gives evidence as far as its margin exceeds this.
 _CLEARLY_CLEAN = -0.5
 _PASSAGE_SENTENCES = 24
 
@@ -66,13 +68,16 @@ class ToxicityModel:
 
 
 def fit(texts: pa.Array, is_toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
-    """Learn from labelled texts. Unless both kinds have words, the model finds nothing toxic."""
+    """Learn from labelled texts. If no word tells the kinds apart, nothing will be found toxic."""
     sentences = Sentences.of(texts)
     sample = _Sample.of(sentences, is_toxic)
+    untrained = ToxicityModel(Landmarks([], training.kernel), np.empty(0))
     if sample.may_be_toxic.all() or not sample.may_be_toxic.any():
-        return ToxicityModel(Landmarks([], training.kernel), np.empty(0))
-
+        return untrained
     landmarks, has_cue, margins = _choose_landmarks(sample, training)
+    if not has_cue.any():
+        return untrained
+
     whitening, chance, most = landmarks.whitening(), np.random.default_rng(0), training.sentences
     clean = np.flatnonzero(~sample.may_be_toxic)
     toxic = np.flatnonzero(sample.may_be_toxic & (sample.sums(has_cue) > 0))
