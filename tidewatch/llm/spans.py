@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.documents import ROW_KEY, beside_findings, unpack_rows
-from tidewatch.llm.tasks import ship_library
+from tidewatch.llm.tasks import prepare_session
 
 
 def join_touching(spans: DataFrame, *totals: Column) -> DataFrame:
@@ -46,7 +46,7 @@ def cut_texts(documents: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def _results(spark: SparkSession) -> dict[str, Column]:
-    ship_library(spark)
+    prepare_session(spark)
     text = F.make_valid_utf8(F.col("row.text").cast("string"))
     content = F.coalesce(text, F.lit("")).cast("binary")
     removed = F.coalesce("removed", F.array())

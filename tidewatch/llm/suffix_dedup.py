@@ -152,11 +152,7 @@ class _Search:
 
     def _cut_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         first_block = TaskContext.get().partitionId() * _BLOCKS_PER_PARTITION
-        regions = (
-            pa.concat_batches([self._cut_regions(rows) for rows in sliced_by_text([batch])])
-            for batch in batches
-            if batch.num_rows
-        )
+        regions = _joined(map(self._cut_regions, sliced_by_text(batches)), 4 * self.block_bytes)
         for number, rows in enumerate(sliced_by_text(regions, self.block_bytes)):
             if number == _BLOCKS_PER_PARTITION:
                 raise ValueError("Too much text in a task: raise spark.sql.shuffle.partitions")
@@ -238,6 +234,19 @@ class _Search:
         }
 
 
+def _joined(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``size`` bytes, except for the last."""
+    pending, pending_size = [], 0
+    for batch in batches:
+        pending.append(batch)
+        pending_size += batch.nbytes
+        if pending_size >= size:
+            yield pa.concat_batches(pending)
+            pending, pending_size = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def _find_repeated(reports: DataFrame, home: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """The places whose key was sighted twice, sent to the ``home`` of their owner."""
 

@@ -21,6 +21,7 @@ from tidewatch.sources.folders import Folder
 
 # A task's working memory is a small multiple of this, or of the longest text if that is longer.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
 
@@ -28,8 +29,14 @@ _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on all present and future executors, once per application."""
+def prepare_session(spark: SparkSession) -> None:
+    """Make the library importable on all present and future executors, once per application.
+
+    Unless the session says otherwise, Arrow batches are also kept to a few slices. Both the JVM
+    and Python hold them outside the heap, where Spark does not account for them.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(4 * SLICE_BYTES))
     package = Path(__file__).resolve().parents[1]
     context = spark.sparkContext
     with _shipping:
@@ -59,7 +66,7 @@ def map_partitions(
     frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Run ``work`` on each partition's batches. It yields columns by name, in any array type."""
-    ship_library(frame.sparkSession)
+    prepare_session(frame.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
     return frame.mapInArrow(lambda rows: (_as_batch(made, layout) for made in work(rows)), schema)
 
@@ -82,7 +89,7 @@ def map_groups(
     frame: DataFrame, keys: list[str], work: Callable[[pa.Table], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Run ``work`` on each group as a whole. The caller bounds the size of the groups."""
-    ship_library(frame.sparkSession)
+    prepare_session(frame.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def on_group(group: pa.Table) -> pa.Table:
@@ -95,7 +102,7 @@ def text_function(
     spark: SparkSession, measure: Callable[[pa.Array], np.ndarray], data_type: str
 ) -> Callable[[Column], Column]:
     """A column function that gives one number for each text, which must not be null."""
-    ship_library(spark)
+    prepare_session(spark)
 
     def on_batch(texts: pa.Array) -> pa.Array:
         parts = [measure(texts[rows]) for rows in text_slices(texts)]
