@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.plans.scratch import cached
+from tidewatch.plans.scratch import cached, scratch_folder
 
 HASHED_FEATURES = 1 << 15
 UNINFORMED_PROBABILITY = 0.5
@@ -27,12 +27,13 @@ def fit_binary(examples: DataFrame, penalty: float) -> PipelineModel | None:
         family="binomial", regParam=penalty, standardization=False, maxIter=30, tol=1e-4
     )
     model = _fit([_hashing(), regression], examples.selectExpr("tokens", "double(label) AS label"))
-    if model is not None:
-        # The training summary holds the session, which cannot be sent to tasks once it has
-        # observed any metrics.
-        no_summary = examples.sparkSession._jvm.scala.Option.empty()
-        model.stages[-1]._java_obj.setSummary(no_summary)
-    return model
+    if model is None:
+        return None
+    # The training summary holds the session, which cannot be sent to tasks once it has observed
+    # any metrics. A model that is read back has no summary.
+    path = f"{scratch_folder(examples.sparkSession)}/model"
+    model.save(path)
+    return PipelineModel.load(path)
 
 
 def with_probability(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
