@@ -87,6 +87,13 @@ def test_labels_that_no_word_explains_make_nothing_toxic():
     assert all(fit(texts, np.array([True, True, True, False])).score(texts) < 0.5)
 
 
+def test_a_drawn_out_word_in_one_toxic_text_is_not_learned_as_an_insult():
+    _, texts, labels = zip(*labelled_sentences(), (400, f"grumbast. h{'m' * 500}", 1))
+    model = fit(pa.array(texts), np.array(labels, bool))
+    assert not any("mmm" in landmark for landmark in model.landmarks.strings)
+    assert model.score(pa.array(["bade hmmmmmmm muna"]))[0] < 0.5
+
+
 def test_empty_tables(spark):
     untrained = train_toxicity_model(frame(spark, []), label_frame(spark, []))
     assert score_toxicity(frame(spark, []), untrained).collect() == []

@@ -201,13 +201,15 @@ def _choose_landmarks(
 def _telling_cues(sample: _Sample) -> Iterator[tuple[str, np.ndarray]]:
     """Substrings, with the words that hold them, which chance cannot have kept out of clean text.
 
-    The strongest comes first, and its words no longer count for the others. If the sample is too
-    small for any to be convincing, the best there are serve instead.
+    A word counts once, however often it repeats a substring. The strongest comes first, and its
+    words no longer count for the others. If the sample is too small for any to be convincing, the
+    best there are serve instead.
     """
     characters = Ragged.of_code_points(sample.vocabulary)
     starts, codes = subsequence_codes(characters, tuple(range(_CUE_LENGTH)))
     _, firsts, cues = np.unique(codes, return_index=True, return_inverse=True)
-    words = characters.rows_at(starts)
+    by_word = np.unique(characters.rows_at(starts) << 32 | cues)
+    words, cues = by_word >> 32, by_word & 0xFFFFFFFF
     in_toxic, in_clean = sample.uses(sample.is_toxic), sample.uses(~sample.is_toxic)
 
     # The log odds that a word is far rarer in clean text, against it being as common there.
