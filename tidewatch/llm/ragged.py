@@ -116,10 +116,6 @@ class Ragged:
         """One row for each group of consecutive rows."""
         return Ragged(self.values, self.offsets[group_offsets])
 
-    def followed_by(self, more: "Ragged") -> "Ragged":
-        offsets = np.concatenate([self.offsets, more.offsets[1:] + len(self.values)])
-        return Ragged(np.concatenate([self.values, more.values]), offsets)
-
     def reduce(self, operation: np.ufunc, empty: float = 0) -> np.ndarray:
         """One value for each row, of the type of ``empty``, which an empty row gives."""
         result = np.full(len(self), empty)
@@ -135,3 +131,27 @@ class Ragged:
         offsets = pa.array(self.offsets * self.values.itemsize, pa.int32()).buffers()[1]
         data = pa.py_buffer(np.ascontiguousarray(self.values).view(np.uint8))
         return pa.Array.from_buffers(pa.binary(), len(self), [None, offsets, data])
+
+
+class GrowingRagged:
+    """Rows with spare room behind them, so that adding some does not copy all the others."""
+
+    def __init__(self, dtype: np.dtype):
+        self._values, self._offsets = np.empty(0, dtype), np.zeros(1, np.int64)
+        self.rows = Ragged(self._values, self._offsets)
+
+    def extend(self, more: Ragged) -> None:
+        size, ends = len(self.rows.values), len(self.rows.offsets)
+        self._values = _written_at(self._values, size, more.values)
+        self._offsets = _written_at(self._offsets, ends, more.offsets[1:] + size)
+        offsets = self._offsets[: ends + len(more)]
+        self.rows = Ragged(self._values[: offsets[-1]], offsets)
+
+
+def _written_at(room: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    end = start + len(values)
+    if end > len(room):
+        used, room = room[:start], np.empty(2 * end, room.dtype)
+        room[:start] = used
+    room[start:end] = values
+    return room

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from tidewatch.llm.ragged import Ragged
+from tidewatch.llm.ragged import GrowingRagged, Ragged, ranges
 
 CACHE_BYTES = 64 << 20
 
@@ -40,7 +40,12 @@ def chain_hashes(so_far: np.ndarray, following: np.ndarray) -> np.ndarray:
 
 
 class WordCache:
-    """Remembers a row of values for each word, and starts afresh at ``CACHE_BYTES``."""
+    """Remembers a row of values for each word, and starts afresh at ``CACHE_BYTES``.
+
+    A word's hash picks a slot, which points at the last word stored through it. A lookup thus
+    costs the same however full the cache is. The words themselves are compared, so one that has
+    lost its slot to another is merely computed again.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Ragged]):
         self._compute = compute
@@ -48,20 +53,41 @@ class WordCache:
 
     def lookup(self, distinct_words: pa.Array) -> Ragged:
         """The rows of these words, computing those that are new."""
-        size = self._words.nbytes + self._rows.values.nbytes + self._rows.offsets.nbytes
-        if size > CACHE_BYTES:
+        held = (self._words.rows, self._results.rows)
+        if sum(rows.values.nbytes + rows.offsets.nbytes for rows in held) > CACHE_BYTES:
             self._forget()
-        distinct_words = distinct_words.cast(pa.string())
-        asked_at = pc.index_in(self._words, distinct_words)
-        places = np.full(len(distinct_words), -1)
-        places[asked_at.drop_null().to_numpy()] = pc.indices_nonzero(asked_at.is_valid())
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = distinct_words.take(unknown)
+        asked = distinct_words.cast(pa.large_string())
+        slots = (_quick_hashes(Ragged.of_bytes(asked)) >> 32).astype(np.int64) % len(self._slots)
+        places = self._slots[slots]
+        is_known = pc.equal(self._stored_words().take(pa.array(places, mask=places < 0)), asked)
+        unknown = np.flatnonzero(~is_known.fill_null(False).to_numpy(zero_copy_only=False))
+
+        new_words = asked.take(unknown)
         new_rows = self._compute(new_words.to_numpy(zero_copy_only=False).tolist())
-        words = pa.concat_arrays([self._words, new_words])
-        self._words, self._rows = words, self._rows.followed_by(new_rows)
-        return self._rows.take(places)
+        places[unknown] = len(self._words.rows) + np.arange(len(unknown))
+        self._words.extend(Ragged.of_bytes(new_words))
+        self._results.extend(new_rows)
+        self._slots[slots[unknown]] = places[unknown]
+        return self._results.rows.take(places)
+
+    def _stored_words(self) -> pa.Array:
+        words = self._words.rows
+        buffers = [None, pa.py_buffer(words.offsets), pa.py_buffer(words.values)]
+        return pa.Array.from_buffers(pa.large_string(), len(words), buffers)
 
     def _forget(self) -> None:
-        self._words, self._rows = pa.array([], pa.string()), self._compute([])
+        self._slots = np.full(CACHE_BYTES // 8, -1, np.int32)
+        self._words = GrowingRagged(np.dtype(np.uint8))
+        self._results = GrowingRagged(self._compute([]).values.dtype)
+
+
+def _quick_hashes(strings: Ragged) -> np.ndarray:
+    """Hashes made of eight bytes at a time. They spread strings well, but do not identify them."""
+    counts = -(-strings.lengths // 8)
+    within = 8 * ranges(0, counts)
+    padded = np.append(strings.values, np.zeros(8, np.uint8))
+    chunk_at_byte = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    chunks = chunk_at_byte[np.repeat(strings.offsets[:-1], counts) + within]
+    excess = np.maximum(within + 8 - np.repeat(strings.lengths, counts), 0).astype(np.uint64)
+    mixed = chain_hashes(chunks << 8 * excess, within.astype(np.uint64))
+    return Ragged.of_lengths(mixed, counts).reduce(np.add, np.uint64(0))
