@@ -34,6 +34,18 @@ def test_counts_and_ids_are_those_of_the_library(texts):
         assert [ids[row].tolist() for row in range(len(ids))] == expected
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+@pytest.mark.parametrize("word", ["plain", "İstanbul", "\u0958ab", "zork", "azorkb"])
+def test_words_that_fall_apart_keep_their_own_ids(tmp_path, path, word):
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.add_tokens(["zork"])
+    tokenizer.save(extended := str(tmp_path / "extended.json"))
+    texts = [f" bade {word} kilo muna", " muna", f" kilo {word}"]
+    ids = Encoder(extended).encode(pa.array(texts), end_id=7)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids + [7] for text in texts]
+    assert [ids[row].tolist() for row in range(len(ids))] == expected
+
+
 def test_a_full_cache_changes_nothing(monkeypatch):
     monkeypatch.setattr(words, "CACHE_BYTES", 100)
     for text in filter(None, ODD_TEXTS * 2):

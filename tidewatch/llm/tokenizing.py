@@ -8,13 +8,14 @@ of encoding the whole text.
 import json
 import os
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tidewatch.llm.ragged import Ragged
+from tidewatch.llm.ragged import GrowingRagged, Ragged
 from tidewatch.llm.words import WordCache
 
 # Steps that never look back across white space, or from punctuation to a letter before it.
@@ -31,6 +32,9 @@ _WORD_SPLITTER = {
 }
 # The last but one byte of every non-ASCII white space character in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+# How the byte-level alphabet writes a space.
+_SPACE_LETTER = "Ġ"
+_PLAIN_WORD = r"^ \pL+$"
 _PARTS_PER_CALL = 256
 
 
@@ -65,7 +69,7 @@ class TextCutter:
         added = list(tokenizer.get_added_tokens_decoder().values())
         steps = steps_of(tokenizer.pre_tokenizer)
         others = [step for step in steps if step != _WORD_SPLITTER]
-        self._may_cut = (
+        self.may_cut = (
             all(step in _LOCAL_NORMALIZERS for step in steps_of(tokenizer.normalizer))
             and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in others)
             and any(step == _WORD_SPLITTER or step.get("use_regex") for step in steps[:1])
@@ -78,7 +82,7 @@ class TextCutter:
         data = Ragged.of_bytes(texts)
         is_cut = np.zeros(len(data.values) + 1, bool)
         is_cut[data.offsets] = True
-        if self._may_cut:
+        if self.may_cut:
             is_cut[_word_ends(data.values)] = True
         cuts = np.flatnonzero(is_cut)
         parts = Ragged(data.values, cuts).to_binaries().dictionary_encode()
@@ -92,6 +96,8 @@ class Encoder:
     def __init__(self, path: str):
         self._tokenizer = load_tokenizer(path)
         self._cutter = TextCutter(self._tokenizer)
+        self._word_suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._is_word_edge = _word_edges(self._tokenizer, self._word_suffix)
         self._cache = WordCache(self._encode_parts)
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
@@ -101,12 +107,34 @@ class Encoder:
         return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
 
     def _encode_parts(self, parts: list[str]) -> Ragged:
-        ids, lengths = [], [np.empty(0, np.int64)]
-        for some in batched(parts, _PARTS_PER_CALL):
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return Ragged.of_lengths(np.fromiter(chain(*ids), "<u4"), np.concatenate(lengths))
+        is_plain = pc.match_substring_regex(pa.array(parts, pa.string()), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self._cutter.may_cut
+        encoded = GrowingRagged(np.dtype("<u4"))
+        for some in batched(compress(parts, ~is_plain), _PARTS_PER_CALL):
+            encoded.extend(self._encode_singly(some))
+        for some in batched(compress(parts, is_plain), _PARTS_PER_CALL):
+            encoded.extend(self._encode_together(some))
+        places = np.empty(len(parts), np.int64)
+        places[np.argsort(is_plain, kind="stable")] = np.arange(len(parts))
+        return encoded.rows.take(places)
+
+    def _encode_singly(self, parts: tuple[str, ...]) -> Ragged:
+        encoding = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(parts))
+        return Ragged.of_lengths(np.array(encoding.ids, "<u4"), lengths)
+
+    def _encode_together(self, words: tuple[str, ...]) -> Ragged:
+        """Encode plain words as one text, which takes half the time, and part the ids again.
+
+        Every word has a token at its edge, so the cuts are certain if there are no more of those.
+        """
+        (encoding,) = self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
+        edges = np.flatnonzero(self._is_word_edge[ids])
+        if len(edges) != len(words):
+            return self._encode_singly(words)
+        offsets = np.append(0, edges + 1) if self._word_suffix else np.append(edges, len(ids))
+        return Ragged(ids, offsets)
 
 
 @lru_cache(maxsize=1)
@@ -115,6 +143,17 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def _word_edges(tokenizer: Tokenizer, word_suffix: str | None) -> np.ndarray:
+    """Which ids may end a word if the vocabulary marks word ends, or else which begin one."""
+    vocabulary = tokenizer.get_vocab()
+    if word_suffix:
+        edges = [number for token, number in vocabulary.items() if token.endswith(word_suffix)]
+        edges += tokenizer.get_added_tokens_decoder()
+    else:
+        edges = [number for token, number in vocabulary.items() if token.startswith(_SPACE_LETTER)]
+    return np.isin(np.arange(max(vocabulary.values()) + 1), edges)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Spaces and line feeds after something else, and full stops and commas after a letter."""
     spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
