@@ -1,3 +1,4 @@
+import random
 import re
 import unicodedata
 from collections import Counter
@@ -11,23 +12,45 @@ from tidewatch.llm import queries
 from tidewatch.llm.unit_dedup import remove_repeated_units
 
 
+def words_of(text):
+    return tuple(unicodedata.normalize("NFKC", text).casefold().split())
+
+
+def passages(sentences, min_words):
+    """The shortest stretches of enough words from each sentence on, and up to each."""
+    for origin in range(len(sentences)):
+        for others in range(origin, len(sentences)), range(origin, -1, -1):
+            words = 0
+            for other in others:
+                if (words := words + len(sentences[other])) >= min_words:
+                    yield min(origin, other), max(origin, other) + 1
+                    break
+
+
 def brute_force(rows, min_words):
-    """The kept texts, from reading the corpus in order with a set of the sentences seen."""
-    seen = set()
+    """The kept texts, from reading the corpus in order and noting where each thing was first."""
+    seen = {}
 
-    def is_repeat(sentence):
-        before = len(seen)
-        seen.add(tuple(unicodedata.normalize("NFKC", sentence).casefold().split()))
-        return len(seen) == before
+    def is_repeat(first, stop):
+        return seen.setdefault(words[first:stop], (doc_id, stop)) <= (doc_id, first)
 
     for doc_id, text in sorted(rows):
         sentences = re.findall(r".*?(?:[.!?]\s+|\n\s*)|.+", text, re.ASCII)
-        kept = []
-        for repeats, run in groupby(sentences, is_repeat):
+        words, cut = tuple(map(words_of, sentences)), set()
+        for repeats, run in groupby(range(len(words)), lambda n: is_repeat(n, n + 1)):
             run = list(run)
-            words = sum(count for sentence in run if (count := len(sentence.split())) >= 4)
-            kept += run if not repeats or words < min_words else []
-        yield doc_id, "".join(kept)
+            if repeats and sum(len(words[n]) for n in run if len(words[n]) >= 4) >= min_words:
+                cut.update(run)
+        for first, stop in sorted(passages(words, min_words)):
+            if is_repeat(first, stop):
+                cut.update(range(first, stop))
+        yield doc_id, "".join(sentence for n, sentence in enumerate(sentences) if n not in cut)
+
+
+def shouts(seed, count, end="!! "):
+    """One-word sentences, like spam or a menu. They are made up for the test."""
+    words = random.Random(seed).choices(["BUY", "NOW", "WIN", "FREE", "CASH"], k=count)
+    return "".join(word + end for word in words)
 
 
 def cleaned(spark, rows, **options):
@@ -62,6 +85,15 @@ def test_a_passage_inside_a_line_goes_but_a_short_coincidence_stays(spark):
     assert (result[2], result[3]) == (("Go. Hm. Yes.", [(4, 26)]), ("No! " * 9, []))
 
 
+@pytest.mark.parametrize("end", ["!! ", "\n"])
+def test_a_copy_of_one_word_sentences_goes_but_another_order_stays(spark, end):
+    original, unrelated = shouts(1, 60, end), shouts(2, 60, end)
+    excerpt = end.join(original.split(end)[7:40]) + end
+    rows = [(1, original), (2, unrelated), (3, original), (4, f"Before. {excerpt}After.")]
+    texts = {doc_id: text for doc_id, (text, _) in cleaned(spark, rows).items()}
+    assert texts == {1: original, 2: unrelated, 3: "", 4: "Before. After."}
+
+
 def test_odd_rows_lose_nothing_but_a_later_copy(spark):
     rows = odd_rows()
     documents = with_clashes(frame(spark, [*rows, (30, prose(20, 120))]), "rank", "n_spans")

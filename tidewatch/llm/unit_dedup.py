@@ -13,6 +13,7 @@ from xxhash import xxh3_128_digest
 
 from tidewatch.llm import spans
 from tidewatch.llm.documents import ROW_KEY, row_key, whole_text
+from tidewatch.llm.ragged import offsets_of
 from tidewatch.llm.tasks import Columns, map_texts
 from tidewatch.plans.frames import on_all_cores
 from tidewatch.plans.scratch import materialize, materialize_outcome, release_shuffles
@@ -24,13 +25,14 @@ UNIT_ENDS = {
     "sentence": re.compile(rb"[\n.!?](?:(?<=\n)|\s)\s*"),
 }
 
-# Shorter sentences coincide by chance, so a run of them is no sign of a copied passage.
+# Shorter sentences coincide by chance, so they only tell of a copy by their order.
 TELLING_SENTENCE_WORDS = 4
 
 _DIGEST = ["digest_high", "digest_low"]
+_SPAN = [*ROW_KEY, "start", "end"]
 _UNIT_SCHEMA = (
     "doc_id long, row_hash long, rank double, start long, end long, n_words int, "
-    "digest_high long, digest_low long"
+    "is_conclusive boolean, digest_high long, digest_low long"
 )
 
 
@@ -41,9 +43,9 @@ def remove_repeated_units(
 
     Units are compared after NFKC normalisation, case folding and collapsing white space. The
     earliest has the least numeric ``rank``, then ``doc_id``, then offset; nulls rank last, and a
-    hash of the text breaks ties. Repeats are only cut where they run on for ``min_words``, not
-    counting sentences of under four words. Gives each row with the columns of
-    :func:`.spans.cut_out`, so the original offsets are retained.
+    hash of the text breaks ties. Repeats are cut where they run on for ``min_words``. Sentences of
+    under four words count where that many words were there before in the same order. Gives each
+    row with the columns of :func:`.spans.cut_out`, so the original offsets are retained.
 
     A null or empty text has no units, and a long one is read whole. Rows of equal id and text
     are one document and get one result. Other columns stay, unless they bear a result's name.
@@ -53,13 +55,14 @@ def remove_repeated_units(
         raise ValueError(f"The unit must be one of {', '.join(UNIT_ENDS)}, not {unit!r}")
     rank = (F.lit(0) if rank is None else rank).cast("double").alias("rank")
     texts = on_all_cores(documents.select(*row_key(), rank, whole_text().alias("text")))
-    is_telling = F.col("n_words") >= (TELLING_SENTENCE_WORDS if unit == "sentence" else 0)
-    run_words = F.sum(F.when(is_telling, F.col("n_words")).otherwise(0)).alias("n_words")
 
     def find_repeats() -> DataFrame:
-        units = materialize(map_texts(texts, partial(_hash_units, UNIT_ENDS[unit]), _UNIT_SCHEMA))
-        runs = spans.join_touching(_later_occurrences(units), run_words)
-        return spans.list_by_document(runs.where(F.col("n_words") >= min_words))
+        units = materialize(map_texts(texts, partial(_hash_units, unit, min_words), _UNIT_SCHEMA))
+        later = materialize(_later_occurrences(units))
+        runs = spans.join_touching(later, F.sum("n_words").alias("n_words"))
+        cuts = runs.where(F.col("n_words") >= min_words).select(*_SPAN)
+        cuts = cuts.union(later.where("is_conclusive").select(*_SPAN))
+        return spans.list_by_document(spans.join_touching(cuts))
 
     removed = materialize_outcome(find_repeats)
     release_shuffles(documents.sparkSession)
@@ -74,29 +77,56 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
         F.isnull("doc_id").alias("lacks_id"),
         *ROW_KEY,
         "start",
+        "end",
     )
     groups = units.groupBy(*_DIGEST).agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
     repeated = materialize(groups.where("n > 1").drop("n"))
     release_shuffles(units.sparkSession)
-    is_earliest = " AND ".join(f"{name} <=> earliest.{name}" for name in (*ROW_KEY, "start"))
-    later = units.join(repeated, _DIGEST).where(f"NOT ({is_earliest})")
-    return later.select(*ROW_KEY, "start", "end", "n_words")
+    in_same_row = " AND ".join(f"{name} <=> earliest.{name}" for name in ROW_KEY)
+    later = units.join(repeated, _DIGEST).where(f"NOT ({in_same_row} AND start < earliest.end)")
+    return later.select(*_SPAN, "n_words", "is_conclusive")
 
 
-def _hash_units(unit_end: re.Pattern, rows: pa.RecordBatch) -> Columns:
+def _hash_units(unit: str, min_words: int, rows: pa.RecordBatch) -> Columns:
+    """A row for each unit, and for each group of sentences that no run would reveal as a copy.
+
+    ``n_words`` are those that count towards a run. A repeat that ``is_conclusive`` needs no run.
+    """
     units, digests = [], []
     for row, content in enumerate(rows["text"].cast(pa.binary()).to_pylist()):
-        ends = [found.end() for found in unit_end.finditer(content)]
+        ends = [found.end() for found in UNIT_ENDS[unit].finditer(content)]
         for start, end in pairwise([0, *ends, len(content)]):
             normalised = unicodedata.normalize("NFKC", content[start:end].decode()).casefold()
             if words := normalised.split():
                 units += row, start, end, len(words)
                 digests.append(xxh3_128_digest(" ".join(words).encode()))
     owners, starts, ends, n_words = np.array(units, np.int64).reshape(-1, 4).T
+    is_conclusive, groups = np.zeros(len(owners), bool), np.empty((0, 2), np.int64)
+    if unit == "sentence":
+        passages = _shortest_passages(owners, n_words, min_words)
+        n_words = np.where(n_words >= TELLING_SENTENCE_WORDS, n_words, 0)
+        counted = offsets_of(n_words)
+        groups = passages[counted[passages[:, 1]] - counted[passages[:, 0]] < min_words]
+        digests += [xxh3_128_digest(b"".join(digests[a:b]), 1) for a, b in groups.tolist()]
+    firsts, lasts = groups[:, 0], groups[:, 1] - 1
     return {
-        **{name: rows[name].take(owners) for name in (*ROW_KEY, "rank")},
+        **{name: rows[name].take(np.append(owners, owners[firsts])) for name in (*ROW_KEY, "rank")},
         **dict(zip(_DIGEST, np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T)),
-        "start": starts,
-        "end": ends,
-        "n_words": n_words,
+        "start": np.append(starts, starts[firsts]),
+        "end": np.append(ends, ends[lasts]),
+        "n_words": np.append(n_words, np.zeros(len(groups), np.int64)),
+        "is_conclusive": np.append(is_conclusive, np.ones(len(groups), bool)),
     }
+
+
+def _shortest_passages(owners: np.ndarray, n_words: np.ndarray, min_words: int) -> np.ndarray:
+    """The fewest sentences with ``min_words`` that begin or end with each, as half-open ranges.
+
+    Any longer passage is covered by those that lie inside it, wherever in a text it stands.
+    """
+    before, each, wanted = offsets_of(n_words), np.arange(len(owners)), max(min_words, 1)
+    firsts = np.append(each, np.searchsorted(before, before[1:] - wanted, "right") - 1)
+    stops = np.append(np.searchsorted(before, before[:-1] + wanted), each + 1)
+    exists = (firsts >= 0) & (stops < len(before))
+    firsts, stops = np.divmod(np.unique((firsts * len(before) + stops)[exists]), len(before))
+    return np.column_stack([firsts, stops])[owners[firsts] == owners[stops - 1]]
