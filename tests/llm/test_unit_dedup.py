@@ -2,7 +2,7 @@ import random
 import re
 import unicodedata
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def passages(sentences, min_words):
 
 def brute_force(rows, min_words):
     """The kept texts, from reading the corpus in order and noting where each thing was first."""
-    seen = {}
+    seen, lines = {}, set()
 
     def is_repeat(first, stop):
         return seen.setdefault(words[first:stop], (doc_id, stop)) <= (doc_id, first)
@@ -41,6 +41,12 @@ def brute_force(rows, min_words):
             run = list(run)
             if repeats and sum(len(words[n]) for n in run if len(words[n]) >= 4) >= min_words:
                 cut.update(run)
+            cut.update(n for n in run if repeats and len(words[n]) >= 8)
+        line_ends = {n + 1 for n, sentence in enumerate(sentences) if "\n" in sentence}
+        for first, stop in pairwise(sorted({0, *line_ends, len(words)})):
+            if (line := words[first:stop]) in lines and sum(map(len, line)) >= 4:
+                cut.update(range(first, stop))
+            lines.add(line)
         for first, stop in sorted(passages(words, min_words)):
             if is_repeat(first, stop):
                 cut.update(range(first, stop))
@@ -94,6 +100,13 @@ def test_a_copy_of_one_word_sentences_goes_but_another_order_stays(spark, end):
     assert texts == {1: original, 2: unrelated, 3: "", 4: "Before. After."}
 
 
+def test_a_whole_line_or_a_long_sentence_goes_without_its_chance_neighbours(spark):
+    line, sentence = "Read on. Share it!\n", "A b c d e f g h. "
+    rows = [(1, f"{line}{sentence}Yes. I j k l. End."), (2, f"I j k l. {sentence}Hm.\n{line}Yes.")]
+    texts = {doc_id: text for doc_id, (text, _) in cleaned(spark, rows).items()}
+    assert texts == {1: rows[0][1], 2: "I j k l. Hm.\nYes."}
+
+
 def test_odd_rows_lose_nothing_but_a_later_copy(spark):
     rows = odd_rows()
     documents = with_clashes(frame(spark, [*rows, (30, prose(20, 120))]), "rank", "n_spans")
@@ -113,3 +126,24 @@ def test_the_query_matches_a_sequential_reading(spark, data_root):
     rows = queries.read_table(spark, folder, "documents").select("doc_id", "text").collect()
     result = queries.repeated_passages(spark, folder).collect()
     assert {row.doc_id: row.text for row in result} == dict(brute_force(rows, 25))
+
+
+def test_no_long_sentence_survives_inside_a_repeat_of_51_words(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    rows = queries.read_table(spark, folder, "documents").select("doc_id", "text").collect()
+    removed = dict(queries.repeated_passages(spark, folder).select("doc_id", "removed").collect())
+    seen, copied = {}, set()
+    for doc_id, text in sorted(rows):
+        found = list(re.finditer(rb"(\S+)\s*", text.encode()))
+        words = tuple(word[1] for word in found)
+        for at in range(len(words) - 50):
+            if seen.setdefault(hash(words[at : at + 51]), doc_id) != doc_id:
+                ends = [n for n in range(at, at + 51) if words[n][-1] in b".!?"]
+                copied.update(
+                    (doc_id, found[a].end(), found[b].end())
+                    for a, b in pairwise(ends)
+                    if b - a >= 8 and not any(b"\n" in word[0] for word in found[a + 1 : b])
+                )
+    assert copied
+    for doc_id, start, end in copied:
+        assert any(span.start <= start and end <= span.end for span in removed[doc_id])

@@ -33,7 +33,7 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the passages of 25 or more words that were there before it."""
+    """Each document without the lines, long sentences and passages that were there before it."""
     cut = remove_repeated_units(read_table(spark, sf_dir, "documents"), "sentence", min_words=25)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "removed", "text")
 

@@ -13,7 +13,7 @@ from xxhash import xxh3_128_digest
 
 from tidewatch.llm import spans
 from tidewatch.llm.documents import ROW_KEY, row_key, whole_text
-from tidewatch.llm.ragged import offsets_of
+from tidewatch.llm.ragged import offsets_of, run_offsets
 from tidewatch.llm.tasks import Columns, map_texts
 from tidewatch.plans.frames import on_all_cores
 from tidewatch.plans.scratch import materialize, materialize_outcome, release_shuffles
@@ -27,6 +27,9 @@ UNIT_ENDS = {
 
 # Shorter sentences coincide by chance, so they only tell of a copy by their order.
 TELLING_SENTENCE_WORDS = 4
+# A repeated sentence or whole line of this length is a copy, whatever stands around it.
+CONCLUSIVE_SENTENCE_WORDS = 8
+CONCLUSIVE_LINE_WORDS = 4
 
 _DIGEST = ["digest_high", "digest_low"]
 _SPAN = [*ROW_KEY, "start", "end"]
@@ -44,8 +47,9 @@ def remove_repeated_units(
     Units are compared after NFKC normalisation, case folding and collapsing white space. The
     earliest has the least numeric ``rank``, then ``doc_id``, then offset; nulls rank last, and a
     hash of the text breaks ties. Repeats are cut where they run on for ``min_words``. Sentences of
-    under four words count where that many words were there before in the same order. Gives each
-    row with the columns of :func:`.spans.cut_out`, so the original offsets are retained.
+    under four words count where that many words were there before in the same order. When cutting
+    by sentence, one of eight words or a whole line of four needs no run. Gives each row with the
+    columns of :func:`.spans.cut_out`, so the original offsets are retained.
 
     A null or empty text has no units, and a long one is read whole. Rows of equal id and text
     are one document and get one result. Other columns stay, unless they bear a result's name.
@@ -92,22 +96,25 @@ def _hash_units(unit: str, min_words: int, rows: pa.RecordBatch) -> Columns:
 
     ``n_words`` are those that count towards a run. A repeat that ``is_conclusive`` needs no run.
     """
-    units, digests = [], []
+    units, digests, line = [], [], 0
     for row, content in enumerate(rows["text"].cast(pa.binary()).to_pylist()):
         ends = [found.end() for found in UNIT_ENDS[unit].finditer(content)]
         for start, end in pairwise([0, *ends, len(content)]):
             normalised = unicodedata.normalize("NFKC", content[start:end].decode()).casefold()
             if words := normalised.split():
-                units += row, start, end, len(words)
+                units += row, line, start, end, len(words)
                 digests.append(xxh3_128_digest(" ".join(words).encode()))
-    owners, starts, ends, n_words = np.array(units, np.int64).reshape(-1, 4).T
+            line += "\n" in normalised or end == len(content)
+    owners, lines, starts, ends, n_words = np.array(units, np.int64).reshape(-1, 5).T
     is_conclusive, groups = np.zeros(len(owners), bool), np.empty((0, 2), np.int64)
     if unit == "sentence":
+        is_conclusive = n_words >= CONCLUSIVE_SENTENCE_WORDS
         passages = _shortest_passages(owners, n_words, min_words)
+        groups = np.concatenate([passages, _whole_lines(lines, n_words)])
         n_words = np.where(n_words >= TELLING_SENTENCE_WORDS, n_words, 0)
-        counted = offsets_of(n_words)
-        groups = passages[counted[passages[:, 1]] - counted[passages[:, 0]] < min_words]
-        digests += [xxh3_128_digest(b"".join(digests[a:b]), 1) for a, b in groups.tolist()]
+        is_needed = (_totals(n_words, groups) < min_words) & (_totals(~is_conclusive, groups) > 0)
+        groups = groups[is_needed]
+        digests += [xxh3_128_digest(b"".join(digests[a:b]), seed=1) for a, b in groups.tolist()]
     firsts, lasts = groups[:, 0], groups[:, 1] - 1
     return {
         **{name: rows[name].take(np.append(owners, owners[firsts])) for name in (*ROW_KEY, "rank")},
@@ -130,3 +137,14 @@ def _shortest_passages(owners: np.ndarray, n_words: np.ndarray, min_words: int)
     exists = (firsts >= 0) & (stops < len(before))
     firsts, stops = np.divmod(np.unique((firsts * len(before) + stops)[exists]), len(before))
     return np.column_stack([firsts, stops])[owners[firsts] == owners[stops - 1]]
+
+
+def _whole_lines(lines: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """The sentences of each line that is long enough to be cut alone, as half-open ranges."""
+    edges = run_offsets(lines)
+    groups = np.column_stack([edges[:-1], edges[1:]])
+    return groups[_totals(n_words, groups) >= CONCLUSIVE_LINE_WORDS]
+
+
+def _totals(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    return np.diff(offsets_of(values)[groups]).ravel()
