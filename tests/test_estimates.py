@@ -132,6 +132,25 @@ def test_the_most_similar_text_is_always_found(spark, rare_up_to):
         assert row["resolution_notes"] == f"notes of {row['match_id']}"
 
 
+def test_the_best_match_is_found_in_a_large_family_without_rare_shingles(spark):
+    draw = random.Random(8)
+    form = "a{0} b{0} c{0} d{0} slot{0}={1} e{0} f{0} g{0} h{0}"
+    texts = [" ".join(form.format(n, draw.randrange(50)) for n in range(12)) for _ in range(10_100)]
+    sets = [set(map(hash, zip(w, w[1:], w[2:]))) for w in map(str.split, texts)]
+    overlaps = [max(len(own & other) for other in sets[100:]) for own in sets[:100]]
+    best = {f"i{n}": overlap / (2 * len(sets[n]) - overlap) for n, overlap in enumerate(overlaps)}
+    rows = [
+        incident(f"i{n}", status="OPEN" if n < 100 else "RESOLVED", root_cause_explanation=text)
+        for n, text in enumerate(texts)
+    ]
+
+    found = records(similar_incident_texts(frame(spark, rows, INCIDENTS)))
+    expected = {(key, value) for key, value in best.items() if value >= 0.6}
+    missed = expected - {(row["incident_id"], row["similarity"]) for row in found}
+    assert len(expected) > 50
+    assert (len(found), len(missed)) == (len(expected), 0)
+
+
 def test_candidates_grow_in_step_with_a_family_of_templates(spark):
     def candidates(count):
         own = "transform(sequence(1, 6), slot -> 100 * slot + pmod(xxhash64(id, slot), 12))"
