@@ -15,6 +15,9 @@ from tidewatch.llm.suffix_dedup import drop_repeated_strings
 from tidewatch.llm.toxicity import drop_toxic
 from tidewatch.plans.scratch import materialize_outcome, release_shuffles
 
+# A passage of over 50 words has this many bytes, unless its words average under four letters.
+PASSAGE_BYTES = 250
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents rejected by a model of the folder's labelled documents."""
@@ -27,8 +30,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every string of 400 bytes that occurs twice, and count the characters again."""
-    cut = drop_repeated_strings(docs, min_bytes=400)
+    """Cut every string of 250 bytes that occurs twice, and count the characters again."""
+    cut = drop_repeated_strings(docs, min_bytes=PASSAGE_BYTES)
     if "n_chars" not in cut.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast("long"))

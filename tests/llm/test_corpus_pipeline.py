@@ -56,6 +56,13 @@ def test_each_stage_catches_its_cases_and_leaves_odd_rows_alone(spark, tmp_path)
     assert checksums == [zlib.crc32(np.array(ids + [0], "<u4"))]
 
 
+def test_a_shared_passage_of_51_short_words_is_cut(spark, tmp_path):
+    passage = " ".join(f"w{number:03}" for number in range(51))
+    docs = frame(spark, [(1, f"{OPENING}|{passage}"), (2, f"{passage}|{CLOSING}")])
+    cut = corpus_pipeline.without_repeated_strings(spark, docs, str(tmp_path))
+    assert dict(cut.collect()) == {1: f"{OPENING}|", 2: f"|{CLOSING}"}
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
