@@ -94,6 +94,18 @@ def test_a_drawn_out_word_in_one_toxic_text_is_not_learned_as_an_insult():
     assert model.score(pa.array(["bade hmmmmmmm muna"]))[0] < 0.5
 
 
+def test_every_insult_of_a_long_list_is_learned():
+    chance = random.Random(1)
+    # Insults made up for the test.
+    insults = ["".join(chance.choices("cfghjqaeiou", k=8)) for _ in range(60)]
+    toxic = [f"{prose(n, 5)[:-1]} {insult}" for n, insult in enumerate(insults * 15)]
+    clean = [prose(1000 + n, 6) for n in range(1000)]
+    model = fit(pa.array(toxic + clean), np.arange(1900) < 900)
+    scores = model.score(pa.array([f"bade {insult} muna" for insult in insults]))
+    assert np.count_nonzero(scores >= 0.5) == 60
+    assert all(model.score(pa.array([prose(5000 + n, 6) for n in range(200)])) < 0.5)
+
+
 def test_empty_tables(spark):
     untrained = train_toxicity_model(frame(spark, []), label_frame(spark, []))
     assert score_toxicity(frame(spark, []), untrained).collect() == []

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from tidewatch.llm.words import WordCache
 # A cue is a substring of this length that is this many times rarer in clean text.
 _CUE_LENGTH = 5
 _CUE_CONTRAST = 50
+_LANDMARKS_PER_CUE = 6
 # A sentence gives evidence as far as its margin exceeds this.
 _CLEARLY_CLEAN = -0.5
 _PASSAGE_SENTENCES = 24
@@ -37,7 +38,8 @@ class Training:
 
     ``penalty`` is the cost of a margin's squared shortfall. Training starts from up to
     ``sentences`` of each class, and each of the ``fits`` adds as many clean ones. Each toxic
-    sentence is also shown in ``disguises`` variants with an inserted character.
+    sentence is also shown in ``disguises`` variants with an inserted character. ``landmarks`` is
+    their least number, which grows with the telling substrings that the labels reveal.
     """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
@@ -183,7 +185,8 @@ def _choose_landmarks(
     """
     toxic_uses, clean_uses = sample.uses(sample.is_toxic), sample.uses(~sample.is_toxic)
     strings, has_cue = [], np.zeros(len(sample.vocabulary))
-    for cue, holders in islice(_telling_cues(sample), training.landmarks // 6):
+    cues = list(_telling_cues(sample))
+    for cue, holders in cues:
         commonest = sample.vocabulary[holders[toxic_uses[holders].argmax()]]
         middle = len(commonest) // 2
         strings += cue, commonest, commonest[: middle + 1], commonest[middle - 1 :]
@@ -194,7 +197,8 @@ def _choose_landmarks(
         sample.vocabulary, np.ones(len(strings))
     )
     lookalikes = np.argsort(-resemblance * np.log1p(clean_uses), kind="stable")
-    strings += [sample.vocabulary[word] for word in lookalikes[: training.landmarks - len(strings)]]
+    wanted = max(training.landmarks, _LANDMARKS_PER_CUE * len(cues))
+    strings += [sample.vocabulary[word] for word in lookalikes[: wanted - len(strings)]]
     return Landmarks(strings, training.kernel), has_cue, resemblance
 
 
