@@ -1,7 +1,8 @@
 """Preparing text corpora for training language models.
 
-Cleaning: :mod:`.toxicity`, :mod:`.near_dedup`, :mod:`.suffix_dedup`, :mod:`.unit_dedup` and
-:mod:`.decontamination`. Measuring: :mod:`.fingerprints` and :mod:`.token_counts`. Output:
-:mod:`.chat`, :mod:`.packing` and :mod:`.token_files`. :mod:`.queries` applies each of them to a
-folder of tables. Nothing else in the library depends on this subpackage.
+Cleaning: :mod:`.toxicity`, :mod:`.near_dedup`, :mod:`.suffix_dedup`, :mod:`.unit_dedup`,
+:mod:`.periodic_runs` and :mod:`.decontamination`. Measuring and finding: :mod:`.fingerprints`,
+:mod:`.token_counts` and :mod:`.lexical_search`. Output: :mod:`.chat`, :mod:`.packing`,
+:mod:`.level_packing` and :mod:`.token_files`. :mod:`.queries` applies them to a folder of tables.
+Nothing else in the library depends on this subpackage.
 """

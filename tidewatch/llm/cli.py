@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewatch.llm.chat import Budget, format_conversations
 from tidewatch.llm.decontamination import flag_contamination
 from tidewatch.llm.fingerprints import with_fingerprints
+from tidewatch.llm.level_packing import pack_by_level, padded_sequences
+from tidewatch.llm.lexical_search import Bm25, search
 from tidewatch.llm.near_dedup import Similarity, drop_near_duplicates
 from tidewatch.llm.packing import assemble_sequences, pack_documents
+from tidewatch.llm.periodic_runs import Repetition, collapse_runs
 from tidewatch.llm.suffix_dedup import remove_repeated_strings
 from tidewatch.llm.token_counts import count_tokens
 from tidewatch.llm.token_files import write_token_files
@@ -66,6 +69,19 @@ def _flag_contamination(rows: DataFrame, given: argparse.Namespace) -> DataFrame
     return flag_contamination(rows, rows.sparkSession.read.parquet(given.benchmark))
 
 
+@_command("collapse-runs", min_words=6, min_copies=4)
+def _collapse_runs(rows: DataFrame, given: argparse.Namespace) -> DataFrame:
+    """Keep once the words that a text repeats over and over."""
+    return collapse_runs(rows, Repetition(given.min_words, given.min_copies))
+
+
+@_command("search", items=str, top=10, k1_tenths=12, b_percent=75)
+def _search(rows: DataFrame, given: argparse.Namespace) -> DataFrame:
+    """Rank the documents for each item of a table of queries."""
+    items = rows.sparkSession.read.parquet(given.items)
+    return search(rows, items, given.top, Bm25(given.k1_tenths, given.b_percent))
+
+
 @_command("fingerprint")
 def _fingerprint(rows: DataFrame, _: argparse.Namespace) -> DataFrame:
     """Add the fingerprint of each document's paragraphs."""
@@ -91,6 +107,13 @@ def _pack(rows: DataFrame, given: argparse.Namespace) -> DataFrame:
     return assemble_sequences(pack_documents(rows, given.tokenizer, given.end_id, given.max_tokens))
 
 
+@_command("pack-by-level", tokenizer=str, end_id=int, pad_id=int, max_tokens=1024)
+def _pack_by_level(rows: DataFrame, given: argparse.Namespace) -> DataFrame:
+    """Write documents as padded sequences of token ids, cutting a few to fill the gaps."""
+    pieces = pack_by_level(rows, given.tokenizer, given.end_id, given.max_tokens)
+    return padded_sequences(pieces, given.pad_id, given.max_tokens)
+
+
 @_command("write-tokens", tokenizer=str, end_id=int)
 def _write_tokens(rows: DataFrame, given: argparse.Namespace) -> None:
     """Write documents as binary token files with random access."""

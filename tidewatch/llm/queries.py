@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.decontamination import flag_contamination
+from tidewatch.llm.level_packing import pack_by_level
+from tidewatch.llm.lexical_search import Bm25, search
 from tidewatch.llm.near_dedup import Similarity, near_duplicate_classes
 from tidewatch.llm.packing import pack_documents
 from tidewatch.llm.suffix_dedup import remove_repeated_strings
@@ -19,6 +21,32 @@ from tidewatch.sources.inputs import table_path
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+# What ranked_documents returns, in DuckDB SQL.
+RANKED_DOCUMENTS = r"""
+WITH terms AS (
+    SELECT item_id, doc_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (
+        SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)),
+postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+        count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE doc_id IS NOT NULL GROUP BY doc_id, term),
+impacts AS (
+    SELECT doc_id, term,
+        CAST(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1))) AS BIGINT) * (
+            1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_documents // n_terms))) AS impact
+    FROM postings, (SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings))
+SELECT item_id,
+    CAST(row_number() OVER (PARTITION BY item_id ORDER BY sum(impact) DESC, doc_id) AS INT) AS rank,
+    doc_id, CAST(sum(impact) AS BIGINT) AS score
+FROM (SELECT DISTINCT item_id, term FROM terms WHERE doc_id IS NULL) JOIN impacts USING (term)
+GROUP BY item_id, doc_id
+HAVING score > 0
+QUALIFY rank <= 50
+"""
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """``documents``, ``labels``, ``benchmark`` or ``conversations``."""
@@ -90,5 +118,19 @@ def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    tables = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return search(*tables, top=50, bm25=Bm25(k1_tenths=20, b_percent=50))
+
+
+def level_packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in nearly full sequences of 1024 tokens."""
+    documents = read_table(spark, sf_dir, "documents")
+    pieces = pack_by_level(documents, tokenizer_file(BYTE_TOKENIZER), end_id=0, max_tokens=1024)
+    place = ["doc_tokens", "sequence_id", "offset"]
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
