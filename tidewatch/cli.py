@@ -5,6 +5,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -40,7 +41,7 @@ class Run:
         self.spark = spark
         self.options = options
 
-    @property
+    @cached_property
     def warehouse(self) -> Warehouse:
         given = self.options
         return Warehouse(
@@ -113,8 +114,8 @@ _LOCATIONS = [
     _option("--warehouse", "root folder of the tables", required=True),
     _option("--event-history", "existing event table to adopt in place"),
     _option("--incident-history", "existing incident table to adopt in place"),
-    _option("--check-topic", "folder or kafka://servers/topic (default: in the warehouse)"),
-    _option("--incident-topic", "folder or kafka://servers/topic (default: in the warehouse)"),
+    _option("--check-topic", "folder or kafka://servers/topic?partitions=N (default: built in)"),
+    _option("--incident-topic", "folder or kafka://servers/topic?partitions=N (default: built in)"),
     _option("--format", "file format of input tables (default: parquet)", default="parquet"),
 ]
 _MODEL = [
@@ -138,6 +139,15 @@ _START = _option("--start", "names to start from (default: all)", nargs="+", def
 _MAX_DEPTH = _option("--max-depth", "steps to follow", type=int, default=6)
 _OUTPUT = _option("--output", "new folder for the whole result (default: print its first rows)")
 _EVERY = _option("--every", "keep running, polling at this many seconds", type=seconds)
+_CHECK_IDENTITIES = {
+    "status": incidents.ONCE_PER_STATUS,
+    "check": incidents.ONCE_PER_CHECK,
+    "message": incidents.EVERY_MESSAGE,
+}
+_COUNT = _option(
+    "--count", "what counts once (default: status)", choices=_CHECK_IDENTITIES, default="status"
+)
+_APPLY_REPEATS = _option("--apply-repeats", "let a repeated message reopen", action="store_true")
 _EVENTS = _option("--events", "folder of arriving events (default: the warehouse's own)")
 
 
@@ -229,10 +239,18 @@ def _publish_checks(run: Run):
     monitoring.publish_checks(run.files(run.options.checks, schemas.CHECKS), run.warehouse)
 
 
-@_command("raise-incidents", *_MODEL)
+@_command(
+    "raise-incidents",
+    _COUNT,
+    _option("--complete-until", "wait for no message before this time", type=iso_time),
+    _option("--load", "number to record in the check receipts", type=int),
+    *_MODEL,
+)
 def _raise_incidents(run: Run):
-    """Turn the failures in the check topic into published incidents."""
-    incidents.raise_incidents(run.warehouse.check_topic.read(), run.warehouse, run.analyzer)
+    """Turn the new failures in the check topic into published incidents."""
+    warehouse, given = run.warehouse, run.options
+    rules = _CHECK_IDENTITIES[given.count], given.complete_until, given.load
+    incidents.consume_checks(warehouse.check_topic, warehouse, run.analyzer, *rules)
 
 
 @_command("analyze-failures", _CHECKS, *_MODEL)
@@ -251,10 +269,17 @@ def _enrich(run: Run):
     incidents.enrich_with_model(checks, run.warehouse, run.analyzer)
 
 
-@_command("store-incidents")
+@_command("store-incidents", _APPLY_REPEATS)
 def _store_incidents(run: Run):
-    """Upsert the incident topic into the incident table."""
-    incidents.store_incidents(run.warehouse.incident_topic.read(), run.warehouse)
+    """Upsert the new messages of the incident topic into the incident table."""
+    incidents.consume_incidents(run.warehouse, not run.options.apply_repeats)
+
+
+@_command("checks-to-incidents", _CHECKS, *_MODEL)
+def _checks_to_incidents(run: Run):
+    """Publish a table of checks, and store the incidents that follow, each once."""
+    checks = run.files(run.options.checks, schemas.CHECKS)
+    end_to_end.checks_to_incidents(checks, run.warehouse, run.analyzer)
 
 
 @_command("messages-to-incidents", _MESSAGES, _RUN_AT, *_MODEL)
@@ -432,19 +457,21 @@ def _stream_row_counts(run: Run):
     return check_streams.start_row_count_checks(readings, run.warehouse, run.options.every)
 
 
-@_command("stream-incidents", _EVERY, *_MODEL)
+@_command("stream-incidents", _EVERY, _COUNT, *_MODEL)
 def _stream_incidents(run: Run):
     """Start or resume raising and storing incidents from the check topic."""
-    checks = run.warehouse.check_topic.read_stream()
-    return incident_streams.start_incidents(checks, run.warehouse, run.options.every, run.analyzer)
+    checks, given = run.warehouse.check_topic.read_stream(), run.options
+    rules = run.analyzer, _CHECK_IDENTITIES[given.count]
+    return incident_streams.start_incidents(checks, run.warehouse, given.every, *rules)
 
 
-@_command("stream-incident-store", _REQUESTS, _EVERY)
+@_command("stream-incident-store", _REQUESTS, _EVERY, _APPLY_REPEATS)
 def _stream_incident_store(run: Run):
     """Start or resume applying the incident topic and resolution requests."""
     log = run.warehouse.incident_topic.read_stream()
     requests = run.file_stream(run.options.requests, schemas.RESOLUTION_REQUESTS)
-    return incident_streams.start_incident_store(log, requests, run.warehouse, run.options.every)
+    rules = run.options.every, not run.options.apply_repeats
+    return incident_streams.start_incident_store(log, requests, run.warehouse, *rules)
 
 
 _CLOCKED_STREAMS = [

@@ -3,17 +3,19 @@
 from collections.abc import Iterator
 
 from tidewatch.schemas import schema
+from tidewatch.sources.consumers import Consumer
 from tidewatch.sources.tables import VersionedTable
 from tidewatch.sources.warehouse import Warehouse
 from tidewatch.streaming.state import released_folders
 
 
 def reclaimable_folders(warehouse: Warehouse) -> Iterator[str]:
-    """Superseded table versions, and the released stream state that earlier processes left."""
+    """Superseded table versions and loads, and the stream state that earlier processes left."""
     for table in warehouse.tables().values():
         if isinstance(table, VersionedTable):
             yield from table.superseded()
     for stream in map(warehouse.stream_folder, warehouse.stream_folder("").names()):
+        yield from Consumer(stream).superseded()
         for state in map(stream.child, stream.names()):
             yield from released_folders(state)
             yield from VersionedTable(state, schema(), key=[]).superseded()

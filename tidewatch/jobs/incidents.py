@@ -1,17 +1,38 @@
 """Jobs that raise incidents from checks and keep the incident table."""
 
 import logging
+from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.analysis.analyzers import CALLS_PER_CHUNK, RULES, Analyzer, LoggedAnalyzer
 from tidewatch.analysis.diagnosis import analyze_with_fallback, build_incidents
+from tidewatch.functions.json import json_object
+from tidewatch.functions.text import stable_id
 from tidewatch.operators import incident_store, messages
-from tidewatch.operators.correlation import complete_groups, correlate_failures
+from tidewatch.operators.checks import MONITOR_KEY
+from tidewatch.operators.correlation import (
+    FAILURES_PER_INCIDENT,
+    complete_groups,
+    correlate_failures,
+)
+from tidewatch.plans.concurrency import run_together
+from tidewatch.plans.frames import first_per_key
 from tidewatch.plans.scratch import materialize, materialize_counting, scratch_scope
+from tidewatch.schemas import APPLIED_MESSAGES, FAILED, WAITING_FAILURES
+from tidewatch.sources.consumers import LOG_ORDER, Consumer, Log, MessageTable
+from tidewatch.sources.folders import Folder
 from tidewatch.sources.tables import AppendTable
 from tidewatch.sources.warehouse import Warehouse
+from tidewatch.streaming.state import SnapshotState
+
+# What makes a check message a repeat: nothing, an earlier one of its check, or one that also has
+# its status. The last lets a monitor correct a warning to a failure.
+EVERY_MESSAGE = ()
+ONCE_PER_CHECK = ("check_id",)
+ONCE_PER_STATUS = ("check_id", "status")
 
 log = logging.getLogger(__name__)
 
@@ -28,20 +49,107 @@ def read_incidents(incident_messages: DataFrame, warehouse: Warehouse) -> DataFr
     return _set_aside_rejects(decoded, warehouse.dropped_incidents)
 
 
-@scratch_scope()
 def raise_incidents(
     check_messages: DataFrame, warehouse: Warehouse, analyzer: Analyzer = RULES
+) -> None:
+    """:func:`consume_checks` for a table of messages, in which a repeated one counts again."""
+    consume_checks(MessageTable(check_messages), warehouse, analyzer, EVERY_MESSAGE)
+
+
+def consume_checks(
+    check_log: Log,
+    warehouse: Warehouse,
+    analyzer: Analyzer = RULES,
+    identity: Sequence[str] = ONCE_PER_STATUS,
+    complete_until: datetime | None = None,
+    load: int | None = None,
 ) -> None:
     """Open and publish an incident for every three failures of one table and type in a log.
 
-    Pass the log from its beginning: groups that already have an incident are recognized.
+    Only the messages after the stored positions are read, and leftover failures wait for the next
+    call. The incidents do not depend on how calls cut the log or on how its partitions lag; see
+    :meth:`.Consumer.poll`. Given a ``load`` number, ``check_receipts`` records when each message
+    was fetched and applied.
     """
-    analyze_failures(read_checks(check_messages, warehouse), warehouse, analyzer)
+    folder = warehouse.stream_folder("check_consumer")
+
+    def process(due: DataFrame, number: int) -> None:
+        checks = first_deliveries(read_checks(due, warehouse), identity, folder, LOG_ORDER)
+        raise_from_batch(checks, number, folder, warehouse, analyzer, LOG_ORDER)
+        if load is not None:
+            warehouse.check_receipts.insert_new(due)
+
+    Consumer(folder).poll(check_log, process, complete_until, load)
+
+
+def consume_incidents(warehouse: Warehouse, skip_repeats: bool = True) -> None:
+    """Upsert the messages that the incident topic holds after the stored positions.
+
+    With ``skip_repeats``, one that says just what an applied one said is ignored, even at a new
+    offset, and so reopens nothing.
+    """
+    folder = warehouse.stream_folder("incident_consumer")
+    identity = list(messages.INCIDENT_FORMAT) if skip_repeats else EVERY_MESSAGE
+
+    def process(due: DataFrame, _: int) -> None:
+        typed = first_deliveries(read_incidents(due, warehouse), identity, folder)
+        upsert_incidents(typed, warehouse)
+
+    Consumer(folder, merges=False).poll(warehouse.incident_topic, process)
+
+
+def first_deliveries(
+    typed: DataFrame,
+    identity: Sequence[str],
+    folder: Folder,
+    order: Sequence[str] = ("msg_offset",),
+) -> DataFrame:
+    """The typed messages whose ``identity`` columns are new to the consumer at ``folder``.
+
+    Each identity is kept with the offset that brought it, so a repeated batch passes alike. Where
+    the first of these columns is null, or there are none, every message passes.
+    """
+    if not identity:
+        return typed
+    applied = AppendTable(folder.child("applied"), APPLIED_MESSAGES, ["message_id"], indexed=True)
+    named = typed.where(F.isnotnull(identity[0])).withColumn("message_id", _digest(identity))
+    earlier = applied.matching(named).withColumnRenamed("msg_offset", "applied_at")
+    firsts = materialize(
+        first_per_key(named, ["message_id"], order)
+        .join(earlier, "message_id", "left")
+        .where("applied_at IS NULL OR applied_at = msg_offset")
+    )
+    applied.append(firsts.where("applied_at IS NULL"))
+    return typed.where(F.isnull(identity[0])).unionByName(firsts.select(*typed.columns))
+
+
+def raise_from_batch(
+    checks: DataFrame,
+    number: int,
+    folder: Folder,
+    warehouse: Warehouse,
+    analyzer: Analyzer,
+    order: Sequence[str] = ("check_seq",),
+) -> DataFrame:
+    """:func:`open_incidents` for a batch of checks, after the failures waiting at ``folder``."""
+    waiting = SnapshotState(folder.child("waiting"), WAITING_FAILURES)
+    carried = waiting.before(number).withColumn("status", F.lit(FAILED))
+    arrived = checks.withColumn("place", F.lit(FAILURES_PER_INCIDENT))
+    failures = carried.unionByName(arrived, allowMissingColumns=True)
+    groups = materialize(correlate_failures(failures, order=["place", *order]))
+    members = F.posexplode("checks").alias("place", "check")
+    left_over = groups.where("NOT complete").select(*MONITOR_KEY, members).select("*", "check.*")
+    raised, _ = run_together(
+        warehouse.spark,
+        lambda: open_incidents(complete_groups(groups), warehouse, analyzer),
+        lambda: waiting.save(left_over, number),
+    )
+    return raised
 
 
 @scratch_scope()
 def analyze_failures(checks: DataFrame, warehouse: Warehouse, analyzer: Analyzer = RULES) -> None:
-    """Like :func:`raise_incidents`, for checks that are typed already."""
+    """Like :func:`raise_incidents`, for a whole history of checks that are typed already."""
     if "arrived_at" not in checks.columns:
         checks = checks.withColumn("arrived_at", F.col("checked_at"))
     open_incidents(materialize(complete_groups(correlate_failures(checks))), warehouse, analyzer)
@@ -106,6 +214,10 @@ def export_flat_incidents(warehouse: Warehouse) -> None:
     warehouse.flat_incidents.replace(incident_store.flatten_incidents(warehouse.incidents.read()))
 
 
+def _digest(columns: Sequence[str]) -> Column:
+    return stable_id(json_object({name: F.col(name) for name in columns}))
+
+
 def _set_aside_rejects(decoded: DataFrame, dropped: AppendTable) -> DataFrame:
     slim = messages.without_valid_payloads(decoded)
     stored, reject_count = materialize_counting(slim, F.isnotnull("error_message"))

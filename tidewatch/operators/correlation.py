@@ -1,5 +1,7 @@
 """Grouping failed checks into the evidence for incidents."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,24 +20,31 @@ def failed_checks(checks: DataFrame) -> DataFrame:
     return attributable.where(F.col("status") == FAILED)
 
 
-def correlate_failures(checks: DataFrame, size: int = FAILURES_PER_INCIDENT) -> DataFrame:
-    """Cut the failures of each table and check type, in arrival order, into groups of ``size``.
+def correlate_failures(
+    checks: DataFrame,
+    size: int = FAILURES_PER_INCIDENT,
+    order: Sequence[str] = ("check_seq",),
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Cut the failures of each table and check type, in their ``order``, into groups of ``size``.
 
     Passing checks reset nothing and redelivered ones count again. The last group of a table and
     type may not be ``complete`` yet. ``checks`` holds the members in order, with those of their
-    optional columns that the input has.
+    optional columns that the input has. Members also agree in the columns ``within``.
     """
+    keys = [*MONITOR_KEY, *within]
     carried = [name for name in GROUPED_CHECK.names if name in checks.columns]
-    failures = failed_checks(checks).select(*MONITOR_KEY, *carried)
+    failures = failed_checks(checks).select(*dict.fromkeys([*keys, *carried, *order]))
+    numbered = F.struct("failure_no", F.struct(*carried).alias("check"))
     members = F.col("checks")
     first, last = members[0], F.element_at(members, -1)
     is_complete = F.size(members) == size
     return (
-        OrderedGroups.of(failures, MONITOR_KEY, ["check_seq"])
+        OrderedGroups.of(failures, keys, order)
         .number("failure_no")
         .rows()
-        .groupBy(*MONITOR_KEY, F.expr(f"(failure_no - 1) div {size:d} + 1").alias("group_no"))
-        .agg(F.sort_array(F.collect_list(F.struct(*carried))).alias("checks"))
+        .groupBy(*keys, F.expr(f"(failure_no - 1) div {size:d} + 1").alias("group_no"))
+        .agg(F.sort_array(F.collect_list(numbered))["check"].alias("checks"))
         .withColumns(
             {
                 "complete": is_complete,

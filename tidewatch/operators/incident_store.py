@@ -27,6 +27,12 @@ def revision() -> Column:
     return F.struct(*[value.alias(name) for name, value in values.items()])
 
 
+def is_unapplied(offset: Column, arrived_at: Column, stored: Column) -> Column:
+    """Whether a message is news to its ``stored`` incident, a struct that may be null."""
+    is_own_opening = (stored.applied_offset == STORED_DIRECTLY) & (arrived_at == stored.created_at)
+    return F.coalesce((offset > stored.applied_offset) & ~is_own_opening, F.lit(True))
+
+
 def upsert_incidents(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """The new state of every incident that accepted messages touch.
 
@@ -45,14 +51,11 @@ def upsert_incidents(stored: DataFrame, messages: DataFrame) -> DataFrame:
         "incident_id",
         "resolution_notes",
         F.struct("detected_at", "created_at").alias("original"),
-        F.col("applied_offset").alias("applied_before"),
+        F.struct("applied_offset", "created_at").alias("stored"),
     )
-    is_own_opening = F.col("applied_before") == STORED_DIRECTLY
-    is_own_opening &= F.col("revision.updated_at") == F.col("original.created_at")
-    is_news = (F.col("applied_offset") > F.col("applied_before")) & ~is_own_opening
     return (
         changes.join(kept, "incident_id", "left")
-        .where(F.coalesce(is_news, F.lit(True)))
+        .where(is_unapplied(F.col("applied_offset"), F.col("revision.updated_at"), F.col("stored")))
         .withColumn("opening", F.coalesce("original", "opening"))
         .select("incident_id", "resolution_notes", "applied_offset", "opening.*", "revision.*")
         .select(*STORED_INCIDENTS.names)

@@ -59,6 +59,10 @@ class OrderedGroups:
         """The least values up to and including each row, ignoring nulls."""
         return self._running(values, F.min, F.least)
 
+    def running_max(self, **values: Column) -> "OrderedGroups":
+        """The greatest values up to and including each row, ignoring nulls."""
+        return self._running(values, F.max, F.greatest)
+
     def latest_before(self, name: str, value: Column) -> "OrderedGroups":
         """The last non-null value among the earlier rows of the group."""
         own = F.last(value, ignorenulls=True).over(self._within().rowsBetween(_START, -1))

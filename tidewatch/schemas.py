@@ -60,6 +60,8 @@ _AUDIT = schema(created_at=TIME, updated_at=TIME)
 MESSAGES = schema(msg_offset=LONG, msg_key=TEXT, payload=TEXT, arrived_at=TIME)
 DROPPED_MESSAGES = schema(MESSAGES, error_message=TEXT)
 DISTINCT_MESSAGES = schema(MESSAGES, is_valid=BOOLEAN)
+APPLIED_MESSAGES = schema(message_id=TEXT, msg_offset=LONG)
+RECEIPTS = schema(msg_offset=LONG, partition_no=INT, fetched_load=INT, applied_load=INT)
 
 EVENTS = schema(
     event_id=TEXT,
@@ -156,6 +158,7 @@ GROUPED_CHECK = schema(
     actual_value=DOUBLE,
     arrived_at=TIME,
 )
+WAITING_FAILURES = schema(GROUPED_CHECK, table_name=TEXT, check_type=TEXT, place=INT)
 RAISED_INCIDENTS = schema(
     INCIDENT_FIELDS,
     last_seq=LONG,

@@ -40,6 +40,15 @@ class Folder:
             stream.close()
         return self.child(name).uri()
 
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file."""
+        file_system, path = self.child(name)._hadoop()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def names(self) -> list[str]:
         """What the folder holds, which is nothing if it does not exist."""
         file_system, path = self._hadoop()

@@ -3,11 +3,13 @@
 Readers get ``msg_offset, msg_key, payload, arrived_at``. Producers hand over ``msg_key, payload,
 arrived_at`` and ``producer_seq``, a number that orders their messages and, together with the
 key, identifies each of them. An optional ``tie_break`` orders the messages of one such number.
+Messages that are passed on from another log keep the order of their ``msg_offset`` there.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +17,18 @@ from pyspark.sql import functions as F
 from tidewatch.plans.ordering import OrderedGroups
 from tidewatch.plans.scratch import cached
 from tidewatch.schemas import LONG, MESSAGES, schema
+from tidewatch.sources.consumers import Consumer, Log, Positions
 from tidewatch.sources.folders import Folder
 from tidewatch.sources.inputs import stream_files
 from tidewatch.sources.tables import AppendTable
 
 KAFKA_SCHEME = "kafka://"
 MAX_KAFKA_PARTITIONS = 1 << 14
+_KAFKA_EARLIEST = -2
 
 
-class Topic(Protocol):
-    """A message log that can be read from its beginning and published to."""
-
-    def read(self) -> DataFrame: ...
+class Topic(Log, Protocol):
+    """A message log that can also be streamed and published to."""
 
     def read_stream(self) -> DataFrame: ...
 
@@ -35,11 +37,16 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A message log in Parquet files. Publishing a message again adds nothing."""
+    """A message log in Parquet files.
+
+    Publishing a message again adds nothing, unless the topic ``keeps_repeats`` as a broker does.
+    """
 
     folder: Folder
+    keeps_repeats: bool = False
+    partitions: ClassVar[int] = 1
 
-    def read(self) -> DataFrame:
+    def read(self, after: Positions | None = None) -> DataFrame:
         return self._table.read()
 
     def read_stream(self) -> DataFrame:
@@ -52,9 +59,9 @@ class FolderTopic:
         with cached(messages):
             end = None if table.is_new() else table.read().agg(F.max("msg_offset")).first()[0]
             # Offsets follow from the order alone, so ids made from them are the same on every run.
-            order = [n for n in ("producer_seq", "tie_break", "msg_key") if n in messages.columns]
-            unsent = table.absent(messages).withColumn("log", F.lit(0))
-            placed = OrderedGroups.of(unsent, ["log"], order, messages.count()).number("place")
+            new = messages if self.keeps_repeats else table.absent(messages)
+            new, order = new.withColumn("log", F.lit(0)), _sending_order(messages)
+            placed = OrderedGroups.of(new, ["log"], order, messages.count()).number("place")
             offset = F.col("place") + (-1 if end is None else end)
             table.append(placed.rows().withColumn("msg_offset", offset))
 
@@ -66,36 +73,76 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; needs Spark's Kafka connector. Publishing is at least once."""
+    """A Kafka topic with this many ``partitions``; needs Spark's Kafka connector.
+
+    Publishing is at least once.
+    """
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 1
 
-    def read(self) -> DataFrame:
-        return self._load(self.spark.read)
+    def read(self, after: Positions | None = None) -> DataFrame:
+        return self._load(self.spark.read, self.starting_offsets(after))
 
     def read_stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
+        return self._load(self.spark.readStream, self.starting_offsets())
 
     def publish(self, messages: DataFrame) -> None:
         records = to_kafka_records(messages)
         records.write.format("kafka").options(**self._options(topic=self.name)).save()
 
-    def _load(self, reader) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
+    def starting_offsets(self, after: Positions | None = None) -> str:
+        """The connector's setting that fetches only what lies after the positions."""
+        if not after:
+            return "earliest"
+        starts = dict.fromkeys(range(self.partitions), _KAFKA_EARLIEST)
+        starts |= {partition: at // MAX_KAFKA_PARTITIONS + 1 for partition, at in after.items()}
+        return json.dumps({self.name: starts})
+
+    def _load(self, reader, starts: str) -> DataFrame:
+        options = self._options(subscribe=self.name, startingOffsets=starts)
         return from_kafka_records(reader.format("kafka").options(**options).load())
 
     def _options(self, **own: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
 
+class Outbox:
+    """Stands before a topic that keeps repeats, and sends it only what it has not been sent.
+
+    Messages are first stored under ``folder``, each once. They are then relayed in order, and a
+    mark records how far that has got. Only a stop between sending and marking repeats a message,
+    which consumers recognize by its content.
+    """
+
+    def __init__(self, topic: Topic, folder: Folder):
+        self._topic, self.partitions = topic, topic.partitions
+        self._stored, self._sent = FolderTopic(folder.child("messages")), Consumer(folder)
+
+    def read(self, after: Positions | None = None) -> DataFrame:
+        return self._topic.read(after)
+
+    def read_stream(self) -> DataFrame:
+        return self._topic.read_stream()
+
+    def publish(self, messages: DataFrame) -> None:
+        self._stored.publish(messages)
+        self.relay()
+
+    def relay(self) -> None:
+        """Send what is stored but not marked as sent, as after an outage of the topic."""
+        self._sent.poll(self._stored, lambda unsent, _: self._topic.publish(unsent))
+
+
 def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic at ``kafka://servers/name``, or else in the folder ``location``."""
+    """The topic at ``kafka://servers/name[?partitions=N]``, or else in the folder ``location``."""
     if location.startswith(KAFKA_SCHEME):
-        servers, _, name = location.removeprefix(KAFKA_SCHEME).partition("/")
-        return KafkaTopic(spark, servers, name)
+        address, _, partitions = location.removeprefix(KAFKA_SCHEME).partition("?partitions=")
+        servers, _, name = address.partition("/")
+        return KafkaTopic(spark, servers, name, partitions=int(partitions or 1))
     return FolderTopic(Folder(spark, location))
 
 
@@ -106,10 +153,16 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("arrived_at"),
+        F.col("partition").alias("partition_no"),
     )
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records, each task sending its share in the producer's order."""
-    ordered = messages.sortWithinPartitions("producer_seq", "msg_key")
+    ordered = messages.sortWithinPartitions(*_sending_order(messages))
     return ordered.selectExpr("msg_key AS key", "payload AS value")
+
+
+def _sending_order(messages: DataFrame) -> list[str]:
+    columns = ("msg_offset", "producer_seq", "tie_break", "msg_key")
+    return [name for name in columns if name in messages.columns]

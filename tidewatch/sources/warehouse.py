@@ -9,14 +9,15 @@ from tidewatch.functions.times import utc_date
 from tidewatch.plans.scratch import scratch_folder
 from tidewatch.sources.folders import Folder
 from tidewatch.sources.tables import AppendTable, VersionedTable
-from tidewatch.sources.topics import FolderTopic, Topic
+from tidewatch.sources.topics import FolderTopic, Outbox, Topic
 
 
 class Warehouse:
     """The tables and topics under one root folder. Each is created by its first write.
 
     ``event_history`` and ``incident_history`` adopt existing tables in place: their rows count
-    as stored, and only additions and changes are written under the root.
+    as stored, and only additions and changes are written under the root. A topic that lives
+    elsewhere is published to through an :class:`Outbox`.
     """
 
     def __init__(
@@ -66,7 +67,8 @@ class Warehouse:
         )
         self.null_rate_checks = self._checks("null_rate_checks", schemas.NULL_RATE_CHECKS)
         self.schema_drift_checks = self._checks("schema_drift_checks", schemas.SCHEMA_DRIFT_CHECKS)
-        self.check_topic = check_topic or FolderTopic(self.root.child("check_messages"))
+        self.check_topic = self._topic("check_messages", check_topic)
+        self.check_receipts = self._messages("check_receipts", schemas.RECEIPTS)
         self.dropped_checks = self._messages("dropped_checks", schemas.DROPPED_MESSAGES)
 
         self.raised_incidents = self._log(
@@ -75,7 +77,7 @@ class Warehouse:
         self.model_calls = self._log(
             "model_calls", schemas.MODEL_CALLS, ["incident_id", "task"], "last_seq"
         )
-        self.incident_topic = incident_topic or FolderTopic(self.root.child("incident_messages"))
+        self.incident_topic = self._topic("incident_messages", incident_topic)
         self.dropped_incidents = self._messages("dropped_incidents", schemas.DROPPED_MESSAGES)
         if incident_history is not None:
             unapplied = F.lit(None).cast("long").alias("applied_offset")
@@ -106,9 +108,14 @@ class Warehouse:
         }
 
     def stream_folder(self, name: str) -> Folder:
-        """Where the named stream keeps its progress and state."""
+        """Where the named stream or consumer keeps its progress and state."""
         return self.root.child(f"streams/{name}")
 
+    def _topic(self, name: str, elsewhere: Topic | None) -> Topic:
+        if elsewhere is None:
+            return FolderTopic(self.root.child(name))
+        return Outbox(elsewhere, self.stream_folder(f"{name}_outbox"))
+
     def _log(
         self, name: str, schema: StructType, key: list[str], rising: str | None = None
     ) -> AppendTable:

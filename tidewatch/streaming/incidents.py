@@ -1,5 +1,6 @@
 """Streams that raise incidents and keep the incident table current."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,19 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch import schemas
 from tidewatch.analysis.analyzers import RULES, Analyzer
-from tidewatch.jobs.incidents import open_incidents, read_checks, read_incidents, upsert_incidents
-from tidewatch.operators.checks import MONITOR_KEY
-from tidewatch.operators.correlation import complete_groups, correlate_failures
-from tidewatch.operators.incident_store import MUTABLE_FIELDS, opening, revision
-from tidewatch.plans.concurrency import run_together
+from tidewatch.jobs.incidents import (
+    EVERY_MESSAGE,
+    first_deliveries,
+    raise_from_batch,
+    read_checks,
+    read_incidents,
+    upsert_incidents,
+)
+from tidewatch.operators.incident_store import MUTABLE_FIELDS, is_unapplied, opening, revision
+from tidewatch.operators.messages import INCIDENT_FORMAT
 from tidewatch.plans.scratch import materialize
 from tidewatch.schemas import BOOLEAN, LONG, TEXT, TIME, schema
 from tidewatch.sources.tables import VersionedTable
 from tidewatch.sources.warehouse import Warehouse
 from tidewatch.streaming.runner import start_batches
-from tidewatch.streaming.state import SnapshotState
 
-_WAITING = schema(schemas.GROUPED_CHECK, table_name=TEXT, check_type=TEXT)
 _REVISION = schema(**{n: schemas.INCIDENTS[n].dataType for n in [*MUTABLE_FIELDS, "updated_at"]})
 _LEDGER = schema(
     incident_id=TEXT,
@@ -37,25 +41,18 @@ def start_incidents(
     warehouse: Warehouse,
     every: timedelta | None = None,
     analyzer: Analyzer = RULES,
+    identity: Sequence[str] = EVERY_MESSAGE,
 ) -> StreamingQuery:
     """Publish and store an incident for every third failure of one table and check type.
 
     The state is the one or two failures per table and type that still wait, without a timeout.
+    Messages that agree in the ``identity`` columns count once.
     """
     folder = warehouse.stream_folder("incidents")
-    waiting = SnapshotState(folder.child("waiting"), _WAITING)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        carried = waiting.before(batch_id).withColumn("status", F.lit(schemas.FAILED))
-        arrived = read_checks(batch, warehouse).select(*carried.columns)
-        groups = materialize(correlate_failures(carried.unionByName(arrived)))
-        raised = open_incidents(complete_groups(groups), warehouse, analyzer)
-        left_over = groups.where("NOT complete").select(*MONITOR_KEY, F.inline("checks"))
-        run_together(
-            warehouse.spark,
-            lambda: upsert_incidents(raised, warehouse),
-            lambda: waiting.save(left_over, batch_id),
-        )
+        checks = first_deliveries(read_checks(batch, warehouse), identity, folder)
+        upsert_incidents(raise_from_batch(checks, batch_id, folder, warehouse, analyzer), warehouse)
 
     return start_batches(check_messages, process, folder, every)
 
@@ -65,21 +62,23 @@ def start_incident_store(
     requests: DataFrame,
     warehouse: Warehouse,
     every: timedelta | None = None,
+    skip_repeats: bool = False,
 ) -> StreamingQuery:
     """Apply messages in offset order, and each request before the first that arrived after it.
 
     Two streams never advance in step. So a ledger keeps each incident's first and last message,
     latest arrival and last request. Those are minima and maxima, which no order of delivery can
-    change, and they determine the incident's row.
+    change, and they determine the incident's row. Messages that a batch job has applied are not
+    applied again, nor, with ``skip_repeats``, those that say just what an earlier one said.
     """
     folder = warehouse.stream_folder("incident_store")
     ledger = VersionedTable(folder.child("ledger"), _LEDGER, ["incident_id"])
+    identity = list(INCIDENT_FORMAT) if skip_repeats else EVERY_MESSAGE
 
     def process(batch: DataFrame, _: int) -> None:
         log = batch.where("msg_offset IS NOT NULL").select(*schemas.MESSAGES.names)
-        news = materialize(
-            _summarize(read_incidents(log, warehouse), batch.where("requested_at IS NOT NULL"))
-        )
+        typed = first_deliveries(read_incidents(log, warehouse), identity, folder)
+        news = materialize(_summarize(typed, batch.where("requested_at IS NOT NULL")))
         stored = warehouse.incidents.matching(news)
         entries = materialize(_merge_entries(news, ledger.matching(news), stored))
         # The ledger goes first: it records which incidents the table held before this stream.
@@ -124,6 +123,8 @@ def _merge_entries(news: DataFrame, ledger: DataFrame, incidents: DataFrame) ->
         "greatest(last, known.last) AS last",
         "greatest(latest_arrival, known.latest_arrival) AS latest_arrival",
         "greatest(request, known.request) AS request",
+        "known.last.offset = stored.applied_offset AND latest_arrival > known.latest_arrival "
+        "AND known.request.at >= known.latest_arrival AS may_outdate_request",
         "stored",
     )
 
@@ -131,9 +132,13 @@ def _merge_entries(news: DataFrame, ledger: DataFrame, incidents: DataFrame) ->
 def _incident_rows(entries: DataFrame) -> DataFrame:
     """The rows of the incident table that ledger entries stand for."""
     request_counts = F.expr("request IS NOT NULL AND (was_stored OR request.at >= first.at)")
-    request_is_last = request_counts & F.expr("last IS NULL OR request.at >= latest_arrival")
+    applied_until = F.when(F.isnotnull("stored.applied_offset"), F.col("stored.updated_at"))
+    is_outdated = F.col("request.at") < F.greatest("latest_arrival", applied_until)
+    request_is_last = request_counts & ~is_outdated.eqNullSafe(True)
+    is_news = is_unapplied(F.col("last.offset"), F.col("last.at"), F.col("stored"))
+    overwrites = F.isnotnull("last") & (is_news | F.col("may_outdate_request"))
     columns = {
-        name: F.expr(f"IF(last IS NULL, stored.{name}, last.revision.{name})")
+        name: F.when(overwrites, F.col(f"last.revision.{name}")).otherwise(F.col(f"stored.{name}"))
         for name in _REVISION.names
     }
     for name in ("detected_at", "created_at"):

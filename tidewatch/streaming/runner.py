@@ -2,20 +2,19 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.functions.times import instant
+from tidewatch.functions.times import END_OF_TIME, instant
 from tidewatch.plans.scratch import scratch_scope
 from tidewatch.schemas import LONG, TIME, schema
 from tidewatch.sources.folders import Folder
 from tidewatch.sources.inputs import stream_files
 from tidewatch.streaming.state import SnapshotState
 
-END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 _BEFORE_ALL_TIME = -(1 << 62)
 _TICKS = schema(ingested_at=TIME)
 
