@@ -9,9 +9,11 @@ from tests.rows import at, frame, incident, job, values, write_tables
 from tests.sweeps import side_by_side
 from tidewatch.jobs.lineage import merge_lineage, own_declarations
 from tidewatch.operators import lineage
+from tidewatch.operators.incident_lineage import table_exposure
+from tidewatch.plans.reach import flood, number_sources, reached_per_step
 from tidewatch.plans.scratch import scratch_scope
 from tidewatch.queries import lineage as queries
-from tidewatch.schemas import EDGES
+from tidewatch.schemas import EDGES, INCIDENTS
 
 
 def names(spark, *given):
@@ -54,6 +56,7 @@ class TestDepthIsUnlimited:
             "upstream_closure",
             "incident_blast_radius",
             "incident_upstream_causes",
+            "table_exposure",
         ],
     )
     def test_query(self, outcomes, name):
@@ -102,3 +105,31 @@ def test_work_follows_the_sources_past_a_hub_and_a_wide_job(spark, as_if_large):
         reached = lineage.downstream_routes(graph).shortest(names(spark, "hub"))
         assert values(reached.groupBy("step").count()) == [(1, 300), (2, 300), (3, 1), (4, 300)]
         assert sum(spark.read.parquet(folder.path).count() for folder in stored) < 1000
+
+
+def test_sources_share_their_rows_on_the_way_through_a_wide_job(spark, as_if_large):
+    inputs, outputs = ([f"{side}{n}" for n in range(320)] for side in ("in", "out"))
+    routes = lineage.downstream_routes(frame(spark, job("wide", inputs, outputs), EDGES))
+    flooded = flood(routes, number_sources(names(spark, *inputs).toDF("node"), ["node"]))
+    assert flooded.count() == 321 * 320 // 64
+    counts = reached_per_step(flooded).groupBy("step", "nodes").count()
+    assert values(counts) == [(1, 1, 320), (2, 320, 320)]
+
+
+def test_exposure_counts_nothing_twice_in_a_diamond_with_a_cycle(spark):
+    edges = job("split", ["a"], ["b", "c"]) + job("d", ["b", "c"], ["d"])
+    edges += job("back", ["d"], ["c"])
+    troubles = [
+        *[("OPEN", "LOW", at(days=3), ["a", "a", "NULL_RATE"])] * 5,
+        ("INVESTIGATING", "HIGH", None, ["b", "c"]),
+        ("OPEN", "urgent", at(days=2), ["d", None]),
+        ("RESOLVED", "CRITICAL", at(), ["a"]),
+    ]
+    columns = ["status", "severity", "detected_at", "affected_components"]
+    rows = [incident(str(n), **dict(zip(columns, row))) for n, row in enumerate(troubles)]
+    assert values(table_exposure(frame(spark, rows, INCIDENTS), frame(spark, edges, EDGES))) == [
+        ("a", 0, 5, 0, "LOW", at(days=3)),
+        ("b", 1, 1, 5, "HIGH", at(days=3)),
+        ("c", 3, 1, 6, "HIGH", at(days=2)),
+        ("d", 3, 1, 6, "HIGH", at(days=2)),
+    ]

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import HOUR, micros, period_index
@@ -10,33 +10,69 @@ from tidewatch.operators.incident_reports import incident_tables
 from tidewatch.operators.lineage import downstream_routes
 from tidewatch.plans.ordering import OrderedGroups
 from tidewatch.plans.paths import follow_to_roots
+from tidewatch.plans.reach import flood, kind_of_word, number_sources, reached_per_step
 from tidewatch.plans.scratch import materialize, materialize_counting
 from tidewatch.plans.skew import salted_join
-from tidewatch.schemas import INVESTIGATING, OPEN
+from tidewatch.schemas import INVESTIGATING, OPEN, SEVERITIES
+
+# A source of a lesser kind stands for 2**kind incidents.
+_TABLE_KIND = 64
 
 
 def incident_blast_radius(incidents: DataFrame, edges: DataFrame) -> DataFrame:
     """For each table of an unresolved incident, the jobs and tables downstream of it.
 
-    Every table is traced once, however many incidents it has.
+    Every table is traced once, however many incidents it has, and only counts are kept of it.
     """
-    unresolved = incidents.where(F.col("status").isin(OPEN, INVESTIGATING))
-    troubles = incident_tables(unresolved).selectExpr("incident_id", "table_name AS src")
-    known_tables = edges.selectExpr("dst AS src").distinct()
-    starts = materialize(troubles.select("src").distinct().join(known_tables, "src", "left_semi"))
-    reached = downstream_routes(edges).shortest(starts).where("step % 2 = 1 OR node <> source")
+    troubles = incident_tables(_unresolved(incidents)).selectExpr("incident_id", "table_name node")
+    starts = troubles.select("node").distinct().join(_tables(edges), "node", "left_semi")
+    starts = number_sources(starts, ["node"])
     radii = (
-        reached.selectExpr("source AS src", "step")
-        .unionByName(starts.withColumn("step", F.lit(0)))
-        .groupBy("src")
+        reached_per_step(flood(downstream_routes(edges), starts))
+        .groupBy("word", "bit")
         .agg(
-            F.expr("count_if(step % 2 = 1) AS downstream_jobs"),
-            F.expr("count_if(step % 2 = 0 AND step > 0) AS downstream_tables"),
+            F.expr("sum(IF(step % 2 = 1, nodes, 0)) AS downstream_jobs"),
+            F.expr("sum(IF(step % 2 = 0, nodes, 0)) AS downstream_tables"),
             F.max("step").alias("max_distance"),
         )
     )
-    return salted_join(troubles, radii, ["src"]).selectExpr(
-        "incident_id", "src AS table_name", "downstream_jobs", "downstream_tables", "max_distance"
+    radii = starts.join(radii, ["word", "bit"], "left").fillna(0)
+    return salted_join(troubles, radii, ["node"]).selectExpr(
+        "incident_id", "node AS table_name", "downstream_jobs", "downstream_tables", "max_distance"
+    )
+
+
+def table_exposure(incidents: DataFrame, edges: DataFrame) -> DataFrame:
+    """For every table, how many others it rests on and which unresolved incidents reach it.
+
+    An incident is the table's own if it names it, and inherited if it names only tables upstream.
+    ``worst_severity`` and ``suspect_since`` cover both. Nothing counts twice, whatever the routes.
+    """
+    tables = materialize(_tables(edges))
+    as_sources = tables.selectExpr("array(node) AS nodes", f"{_TABLE_KIND} AS scale")
+    sources = _incident_sources(incidents, tables).unionByName(as_sources, allowMissingColumns=True)
+    sources = number_sources(sources, ["nodes"], kind=F.col("scale"))
+    starts = sources.withColumn("node", F.explode("nodes"))
+    upstream = flood(downstream_routes(edges), starts, ["rank", "since"]).where("link_set = 0")
+
+    own = starts.selectExpr("node", "scale", "rank", "since", "1L AS own", "0L AS others")
+    others = upstream.withColumn("scale", kind_of_word()).selectExpr(
+        "node", "scale", "rank", "since", "0L AS own", "bigint(bit_count(bits)) AS others"
+    )
+
+    def incidents_among(sources: str) -> Column:
+        return F.expr(f"sum(IF(scale = {_TABLE_KIND}, 0, shiftleft({sources}, scale)))")
+
+    return (
+        own.unionByName(others)
+        .groupBy(F.col("node").alias("table_name"))
+        .agg(
+            F.expr(f"sum(IF(scale = {_TABLE_KIND}, others, 0)) AS upstream_count"),
+            incidents_among("own").alias("own_incidents"),
+            incidents_among("others").alias("inherited_incidents"),
+            F.get(F.lit(list(SEVERITIES)), F.min("rank") - 1).alias("worst_severity"),
+            F.min("since").alias("suspect_since"),
+        )
     )
 
 
@@ -55,15 +91,8 @@ def incident_upstream_causes(
         "incident_id",
     )
     # A table has at most one entry per period of the calendar, however many incidents it has.
-    troubled = materialize(sightings.groupBy("table").agg(F.collect_set("period").alias("periods")))
-    lately_troubled = troubled.selectExpr(
-        "table AS src", "periods || transform(periods, period -> period + 1) AS aftermath"
-    )
-    reached = downstream_routes(edges).shortest(troubled.select("table"))
-    pairs = reached.where("step % 2 = 0 AND node <> source").selectExpr("source src", "node table")
-    suspects = salted_join(salted_join(pairs, troubled, ["table"]), lately_troubled, ["src"])
-    shared_periods = F.explode(F.array_intersect("periods", "aftermath"))
-    suspects = suspects.select("src", "table", shared_periods.alias("period"))
+    troubled = sightings.groupBy("table").agg(F.collect_set("period").alias("periods"))
+    suspects = _lately_troubled_upstream(number_sources(troubled, ["table"]), edges)
     questions = salted_join(sightings, suspects, ["table", "period"]).selectExpr(
         "src AS table", "at", "incident_id", "false AS is_answer"
     )
@@ -83,3 +112,48 @@ def incident_upstream_causes(
     return follow_to_roots(causes).selectExpr(
         "node AS incident_id", "parent AS cause_id", "root AS root_id", "depth AS chain_length"
     )
+
+
+def _unresolved(incidents: DataFrame) -> DataFrame:
+    return incidents.where(F.col("status").isin(OPEN, INVESTIGATING))
+
+
+def _tables(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("dst AS node").distinct()
+
+
+def _incident_sources(incidents: DataFrame, tables: DataFrame) -> DataFrame:
+    """The unresolved incidents, pooled by the set of tables, ``nodes``, that they name.
+
+    A pool is one source for each binary digit of its size, worth ``2**scale`` incidents. A table
+    with a million incidents thus takes twenty bits at most.
+    """
+    rank = F.nullif(F.array_position(F.lit(list(SEVERITIES)), F.col("severity")), F.lit(0))
+    named = incident_tables(_unresolved(incidents)).withColumn("rank", rank.cast("int"))
+    named = named.selectExpr("incident_id", "table_name AS node", "rank", "detected_at")
+    return (
+        salted_join(named, tables, ["node"], "left_semi", by=["incident_id"])
+        .groupBy("incident_id", "rank", "detected_at")
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+        .groupBy("nodes")
+        .agg(F.expr("count(*) size"), F.expr("min(rank) rank"), F.expr("min(detected_at) since"))
+        .withColumn("scale", F.explode(F.expr("filter(sequence(0, 62), n -> getbit(size, n) = 1)")))
+        .drop("size")
+    )
+
+
+def _lately_troubled_upstream(troubled: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each ``period`` of each ``table``, those upstream with trouble then or just before."""
+    reached = flood(downstream_routes(edges), troubled.withColumnRenamed("table", "node"))
+    upstream = reached.where("link_set = 0").selectExpr("node AS table", "word", "bits")
+    asking = salted_join(upstream, troubled.select("table", "periods"), ["table"])
+    asking = asking.selectExpr("table", "word", "bits", "explode(periods) AS period")
+    aftermath = "explode(array_union(periods, transform(periods, period -> period + 1))) AS period"
+    lately = (
+        troubled.selectExpr("word", "struct(bit, table AS src) AS source", aftermath)
+        .groupBy("word", "period")
+        .agg(F.collect_list("source").alias("sources"))
+    )
+    return salted_join(asking, lately, ["word", "period"]).selectExpr(
+        "table", "period", "explode(filter(sources, s -> getbit(bits, s.bit) = 1).src) AS src"
+    )

@@ -48,6 +48,16 @@ class Routes:
         self._link_sets = link_sets
         self._outgoing = [SaltedJoin(links, ["src"], link_count) for links in link_sets]
 
+    @property
+    def set_count(self) -> int:
+        return len(self._link_sets)
+
+    def follow(self, frontier: DataFrame, step: int) -> DataFrame:
+        """Move each row's ``node`` along every link that a route may take as its ``step``-th."""
+        outgoing = self._outgoing[(step - 1) % self.set_count]
+        onward = outgoing.join(frontier.withColumnRenamed("node", "src"))
+        return onward.withColumnRenamed("dst", "node").drop("src")
+
     def walks(self, sources: DataFrame | None, steps: int) -> DataFrame:
         """Each ``source`` with each ``node`` that it reaches, once for every such ``step``.
 
@@ -67,7 +77,7 @@ class Routes:
             step = F.col("step") + taken
             reached = (
                 walk(frontier, partial(self._advance, taken), steps)
-                .groupBy("source", "node", (step % len(self._link_sets)).alias("link_set"))
+                .groupBy("source", "node", (step % self.set_count).alias("link_set"))
                 .agg(F.min(step).alias("step"))
             )
             if found:
@@ -88,9 +98,7 @@ class Routes:
     def _advance(self, taken: int, frontier: DataFrame, step: int) -> DataFrame:
         if taken + step == 1:
             return frontier
-        outgoing = self._outgoing[(taken + step - 1) % len(self._outgoing)]
-        onward = outgoing.join(frontier.withColumnRenamed("node", "src"))
-        return onward.selectExpr("source", "dst AS node").distinct()
+        return self.follow(frontier, taken + step).select("source", "node").distinct()
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:

@@ -103,6 +103,12 @@ def incident_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     return incident_lineage.incident_blast_radius(incidents, _edges(spark, data_dir))
 
 
+def table_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every table, how many others it rests on and which unresolved incidents reach it."""
+    incidents = scan_table(spark, data_dir, "incidents")
+    return incident_lineage.table_exposure(incidents, _edges(spark, data_dir))
+
+
 def incident_upstream_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident's likely cause on an upstream table, and the origin of that chain."""
     incidents = scan_table(spark, data_dir, "incidents")

@@ -208,3 +208,21 @@ chains(incident_id, cause_id, root_id, chain_length) AS (
     FROM chains c JOIN causes above ON above.incident_id = c.root_id)
 SELECT * FROM chains WHERE root_id NOT IN (SELECT incident_id FROM causes)
 """
+
+TABLE_EXPOSURE = f"""{_GRAPH},
+known AS (SELECT DISTINCT dst AS table_name FROM lineage_edges),
+rests_on AS (
+    SELECT dst AS table_name, src FROM reaches UNION SELECT table_name, table_name FROM known),
+exposed AS (
+    SELECT table_name, incident_id, detected_at, bool_or(src = table_name) AS is_own,
+        list_position(['CRITICAL', 'HIGH', 'MEDIUM', 'LOW'], severity) AS urgency
+    FROM rests_on JOIN (SELECT *, unnest(affected_components) AS src FROM incidents) USING (src)
+    WHERE status IN ('OPEN', 'INVESTIGATING') GROUP BY ALL)
+SELECT table_name,
+    (SELECT count(*) - 1 FROM rests_on r WHERE r.table_name = known.table_name) AS upstream_count,
+    count(*) FILTER (is_own) AS own_incidents, count(*) FILTER (NOT is_own) AS inherited_incidents,
+    ['CRITICAL', 'HIGH', 'MEDIUM', 'LOW'][min(urgency)] AS worst_severity,
+    min(detected_at) AS suspect_since
+FROM known LEFT JOIN exposed USING (table_name)
+GROUP BY known.table_name
+"""
