@@ -6,21 +6,17 @@ and never a smaller number.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from tidewatch.functions.json import JsonValue
-from tidewatch.schemas import CENTS, DOUBLE, schema
-
-EXACT = DecimalType(38, 18)
-# Amounts sort by value. From 10**20 on they have no exact part, and compare to 15 digits.
-AMOUNT = schema(rough=DOUBLE, exact=EXACT)
+from tidewatch.schemas import CENTS, EXACT
 
 
 def as_amount(value: JsonValue) -> Column:
-    """A number or a quoted decimal as an :data:`AMOUNT`; null for anything else."""
-    rough = value.number("double") + 0.0
-    exact = value.number(EXACT.simpleString())
-    return F.when(rough.isNotNull(), F.struct(rough.alias("rough"), exact.alias("exact")))
+    """A number or a quoted decimal as a :data:`.schemas.AMOUNT`; null for anything else."""
+    rough, exact = value.number("double") + 0.0, value.number(EXACT.simpleString())
+    digits = F.when(exact.isNull(), _sortable_digits(value.tagged)).otherwise("0")
+    parts = rough.alias("rough"), digits.alias("digits"), exact.alias("exact")
+    return F.when(rough.isNotNull(), F.struct(*parts))
 
 
 def total(amount: Column | str, sign: Column | None = None) -> Column:
@@ -54,3 +50,14 @@ def quotient_in_cents(exact: Column, count: Column) -> Column:
     cut = F.when(exact < 0, F.ceil(exact, 3)).otherwise(F.floor(exact, 3))
     thousandths = F.when(F.abs(cut) / count < 1e14, F.call_function("div", cut * 1000, count))
     return cents(thousandths.cast("decimal(19,0)") / 1000)
+
+
+def _sortable_digits(number: Column) -> Column:
+    """A large number's sign, magnitude and digits as text that sorts by value, around "0"."""
+    mantissa = F.regexp_replace(number, r"[eE].*|\D", "")
+    digits = F.regexp_replace(mantissa, r"^0++", "")
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE](.*)", 1).try_cast("int"), F.lit(0))
+    magnitude = F.length(digits) - F.length(F.regexp_extract(number, r"\.(\d*)", 1)) + exponent
+    text = F.concat(F.lpad(magnitude.cast("string"), 10, "0"), F.rtrim(digits, F.lit("0")))
+    negated = F.concat(F.lit("-"), F.translate(text, "0123456789", "9876543210"), F.lit("~"))
+    return F.when(number.rlike("^ ?-"), negated).otherwise(text)

@@ -10,7 +10,7 @@ from tidewatch.functions.json import member, with_json_object
 from tidewatch.functions.money import as_amount
 from tidewatch.functions.times import DAY, HOUR, MICROSECOND, instant, midnight, utc_date
 from tidewatch.plans.frames import on_all_cores
-from tidewatch.schemas import ORDER_PLACED
+from tidewatch.schemas import AMOUNT_PROPERTIES, KNOWN_PROPERTIES, ORDER_PLACED, TEXT
 
 
 def is_type(event_type: str) -> Column:
@@ -64,9 +64,17 @@ def with_properties(
     """Add the named properties as columns, parsing each event's JSON once.
 
     An amount is a number or a quoted decimal. Any other value gives null, or fails the job if
-    ``strict`` is set. Events outside ``only`` are not parsed and get nulls.
+    ``strict`` is set. Events outside ``only`` are not parsed and get nulls. Nor is anything parsed
+    if the events were stored with these properties typed; see :mod:`.properties`.
     """
-    text = F.col("properties_json") if only is None else F.when(only, F.col("properties_json"))
+
+    def wanted(name: str) -> Column:
+        return F.col(name) if only is None else F.when(only, F.col(name))
+
+    if not strict and _has_typed(events, strings, amounts):
+        stored = {name: wanted(f"typed.{name}") for name in strings}
+        return events.withColumns(stored | {name: wanted(f"amounts.{name}") for name in amounts})
+    text = wanted("properties_json")
     columns = {name: member("_properties", name).string() for name in strings}
     for name in amounts:
         value = member("_properties", name)
@@ -88,3 +96,9 @@ def with_order_amount(events: DataFrame, strict: bool = False) -> DataFrame:
 def dated_orders(events: DataFrame) -> DataFrame:
     """The orders that have a time, with their ``date`` and ``order_amount``."""
     return with_order_amount(slice_events(events, ORDER_PLACED))
+
+
+def _has_typed(events: DataFrame, strings: Sequence[str], amounts: Sequence[str]) -> bool:
+    known_strings = {field.name for field in KNOWN_PROPERTIES if field.dataType == TEXT}
+    are_known = set(strings) <= known_strings and set(amounts) <= set(AMOUNT_PROPERTIES)
+    return are_known and {"typed", "amounts"} <= set(events.columns)

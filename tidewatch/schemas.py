@@ -31,6 +31,10 @@ RESOLVED = "RESOLVED"
 FALSE_POSITIVE = "FALSE_POSITIVE"
 INCIDENT_STATUSES = (OPEN, INVESTIGATING, RESOLVED, FALSE_POSITIVE)
 
+REVENUE_MART = "analytics_daily_revenue"
+FUNNEL_MART = "analytics_user_funnel"
+RETENTION_MART = "analytics_user_retention"
+
 TABLE = "Table"
 JOB = "Job"
 CHECK = "Check"
@@ -47,6 +51,7 @@ DOUBLE = T.DoubleType()
 DATE = T.DateType()
 TIME = T.TimestampType()
 CENTS = T.DecimalType(15, 2)
+EXACT = T.DecimalType(38, 18)
 
 
 def schema(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
@@ -55,6 +60,8 @@ def schema(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+# Amounts sort by value. From 10**20 on they have no exact part, and their digits tell them apart.
+AMOUNT = schema(rough=DOUBLE, digits=TEXT, exact=EXACT)
 _AUDIT = schema(created_at=TIME, updated_at=TIME)
 
 MESSAGES = schema(msg_offset=LONG, msg_key=TEXT, payload=TEXT, arrived_at=TIME)
@@ -75,11 +82,28 @@ EVENTS = schema(
 STORED_EVENTS = schema(EVENTS, msg_offset=LONG, event_date=DATE)
 HELD_EVENTS = schema(EVENTS, held_reason=TEXT)
 MIGRATED_EVENTS = schema(
+    event_id=TEXT, original_version=TEXT, recovered_amount=T.DecimalType(18, 2)
+)
+KNOWN_PROPERTIES = schema(
+    email=TEXT,
+    country=TEXT,
+    order_amount=T.DecimalType(38, 9),
+    currency=TEXT,
+    items=LONG,
+    payment_amount=T.DecimalType(38, 9),
+    payment_method=TEXT,
+    transaction_id=TEXT,
+    product_id=TEXT,
+    category=TEXT,
+)
+AMOUNT_PROPERTIES = ("order_amount", "payment_amount")
+TYPED_EVENTS = schema(
     STORED_EVENTS,
-    outcome=TEXT,
-    original_version=TEXT,
-    recovered_amount=T.DecimalType(18, 2),
-    held_reason=TEXT,
+    properties=T.VariantType(),
+    typed=KNOWN_PROPERTIES,
+    amounts=schema(**dict.fromkeys(AMOUNT_PROPERTIES, AMOUNT)),
+    mistyped=TEXTS,
+    other_properties=TEXTS,
 )
 DEAD_LETTERS = schema(msg_offset=LONG, id=TEXT, raw_json=TEXT, error_message=TEXT, ingested_at=TIME)
 SEEN_KEYS = schema(msg_key=TEXT, first_valid_offset=LONG)
@@ -103,6 +127,14 @@ USER_RETENTION = schema(
     ),
     _AUDIT,
 )
+MART_AUDITS = schema(
+    audited_at=TIME,
+    table_name=TEXT,
+    date=DATE,
+    measure=TEXT,
+    stored_value=CENTS,
+    correct_value=CENTS,
+)
 USER_SKETCHES = schema(date=DATE, users=T.BinaryType())
 UNPAID_ORDERS = schema(event_id=TEXT, user_id=TEXT, event_time=TIME, order_amount=CENTS)
 USER_SESSIONS = schema(
@@ -158,7 +190,8 @@ GROUPED_CHECK = schema(
     actual_value=DOUBLE,
     arrived_at=TIME,
 )
-WAITING_FAILURES = schema(GROUPED_CHECK, table_name=TEXT, check_type=TEXT, place=INT)
+FAILURES = schema(GROUPED_CHECK, table_name=TEXT, check_type=TEXT)
+WAITING_FAILURES = schema(FAILURES, place=INT)
 RAISED_INCIDENTS = schema(
     INCIDENT_FIELDS,
     last_seq=LONG,
@@ -182,6 +215,7 @@ MODEL_CALLS = schema(
     prompt=TEXT,
     reply=TEXT,
 )
+MODEL_ANSWERS = schema(prompt_id=TEXT, task=TEXT, analyzer=TEXT, prompt=TEXT, reply=TEXT)
 
 NODES = schema(node_name=TEXT, node_label=TEXT, node_type=TEXT)
 EDGES = schema(src=TEXT, src_label=TEXT, rel=TEXT, dst=TEXT, dst_label=TEXT)

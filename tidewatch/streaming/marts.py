@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.functions.money import EXACT, grand_total
+from tidewatch.functions.money import grand_total
 from tidewatch.functions.times import EPOCH, MICROSECOND, floor_div
 from tidewatch.jobs.marts import upsert
 from tidewatch.operators import marts
 from tidewatch.plans.concurrency import run_together
 from tidewatch.plans.scratch import materialize
 from tidewatch.plans.skew import narrow_to_keys
-from tidewatch.schemas import BOOLEAN, DATE, LONG, TEXT, schema
+from tidewatch.schemas import BOOLEAN, DATE, EXACT, LONG, TEXT, schema
 from tidewatch.sources.tables import AppendTable
 from tidewatch.sources.warehouse import Warehouse
 from tidewatch.streaming.runner import start_batches

@@ -7,14 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.functions.money import AMOUNT, EXACT, cents
+from tidewatch.functions.money import cents
 from tidewatch.functions.times import HOUR, MINUTE, micros, micros_between
 from tidewatch.operators.sales import MAX_INGESTION_GAP, orders_and_payments, unsettled_orders
 from tidewatch.operators.users import SESSION_GAP, activity_spells, finished_sessions, join_spells
 from tidewatch.plans.concurrency import run_together
 from tidewatch.plans.scratch import materialize
 from tidewatch.plans.skew import narrow_to_keys
-from tidewatch.schemas import BOOLEAN, LONG, TEXT, TIME, schema
+from tidewatch.schemas import (
+    AMOUNT,
+    BOOLEAN,
+    EXACT,
+    LONG,
+    ORDER_PLACED,
+    PAYMENT_PROCESSED,
+    TEXT,
+    TIME,
+    schema,
+)
+from tidewatch.sources.tables import AppendTable
 from tidewatch.sources.warehouse import Warehouse
 from tidewatch.streaming.runner import Clock, start_batches, time_span
 from tidewatch.streaming.state import ExpiringState, SnapshotState
@@ -35,22 +46,31 @@ log = logging.getLogger(__name__)
 
 
 def start_unpaid_orders(
-    events: DataFrame, warehouse: Warehouse, every: timedelta | None = None
+    events: DataFrame,
+    warehouse: Warehouse,
+    every: timedelta | None = None,
+    lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
     """Write each order to ``unpaid_orders`` once no payment can arrive for it any more.
 
-    Events must come in order of ingestion. The state is the orders that are still unsettled and
-    the payments of the last day, which an order that arrives late may yet claim.
+    The state is the orders that are still unsettled and the payments of the last day, which an
+    order that arrives late may yet claim. An order or payment that is delivered over ``lateness``
+    out of ingestion order may miss its match, so it also goes to ``late_sales_events``.
     """
     folder = warehouse.stream_folder(UNPAID_ORDERS)
-    waiting = SnapshotState(folder.child("waiting_orders"), _ENTRIES)
+    clock, waiting = Clock(folder), SnapshotState(folder.child("waiting_orders"), _ENTRIES)
     payments = ExpiringState(folder.child("recent_payments"), _ENTRIES)
-    patience = micros(MAX_INGESTION_GAP + LATENESS)
+    patience = micros(MAX_INGESTION_GAP + lateness)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if (span := time_span(batch, "ingested_at")) is None:
             return
-        first, now = span
+        first, (before, now) = span[0], clock.read(batch_id, span[1])
+        if first < (in_time := before - micros(lateness)):
+            is_sale = F.col("event_type").isin(ORDER_PLACED, PAYMENT_PROCESSED)
+            late = batch.where(is_sale & (F.unix_micros("ingested_at") < in_time))
+            _set_aside(late, warehouse.late_sales_events)
+
         entries = materialize(orders_and_payments(batch))
         recent = narrow_to_keys(payments.live(batch_id, first), entries, ["user_id", "amount"])
         unsettled = materialize(
@@ -67,7 +87,7 @@ def start_unpaid_orders(
             lambda: payments.add(claimable, batch_id, now + patience, first),
         )
 
-    return start_batches(Clock(folder).join(events), process, folder, every)
+    return start_batches(clock.join(events), process, folder, every)
 
 
 def start_user_sessions(
@@ -95,7 +115,7 @@ def start_user_sessions(
         relevant = batch.where(F.isnotnull("user_id") & is_plausible)
         is_late = F.unix_micros("event_time") < before - disorder
         if span[0] < before - micros(LATENESS):
-            _set_aside(relevant.where(is_late), warehouse)
+            _set_aside(relevant.where(is_late), warehouse.late_session_events)
 
         spells = activity_spells(relevant.where(~is_late), gap)
         sessions = materialize(join_spells(spells.unionByName(unfinished.before(batch_id)), gap))
@@ -109,7 +129,6 @@ def start_user_sessions(
     return start_batches(clock.join(events), process, folder, every)
 
 
-def _set_aside(late: DataFrame, warehouse: Warehouse) -> None:
-    table = warehouse.late_session_events
+def _set_aside(late: DataFrame, table: AppendTable) -> None:
     if count := table.insert_new(late.dropDuplicates(["event_id"])):
-        log.warning("%d events came too late for their sessions; see %s", count, table.folder.path)
+        log.warning("%d events were delivered too late; see %s", count, table.folder.path)
