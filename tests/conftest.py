@@ -1,11 +1,12 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from tests.sweeps import large_plans
 from tidewatch.session import LOCAL_SETTINGS, build_session
-from tidewatch.sources.warehouse import Warehouse
+from tidewatch.sources.warehouse import NamedWarehouse, Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +15,7 @@ def spark(tmp_path_factory):
     settings = {
         **LOCAL_SETTINGS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -32,6 +34,16 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def named_warehouse(spark, tmp_path) -> NamedWarehouse:
+    return NamedWarehouse(spark, str(tmp_path / "named"), f"shop_{uuid.uuid4().hex}", buckets=4)
+
+
+@pytest.fixture(params=["warehouse", "named_warehouse"])
+def any_warehouse(request) -> Warehouse:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark):
     with large_plans(spark):

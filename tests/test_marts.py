@@ -7,8 +7,9 @@ import pytest
 
 from tests.rows import at, event, frame, order, payment, values
 from tidewatch.jobs.ingest import insert_new_events
-from tidewatch.jobs.marts import refresh_daily_revenue
+from tidewatch.jobs.marts import audit_marts, refresh_daily_revenue, refresh_marts
 from tidewatch.operators import marts, sales
+from tidewatch.operators.events import with_order_amount
 from tidewatch.schemas import EVENTS
 
 
@@ -84,3 +85,38 @@ def test_an_unpaid_order_sent_again_later_is_stored_once(spark, warehouse, at_an
     for days in (0, 1):
         table.insert_new(frame(spark, [("e", "ann", at(days=days), Decimal(5))], table.schema))
     assert values(table.read(), "event_time") == [at()]
+
+
+def test_huge_amounts_compare_and_sort_by_every_digit(spark):
+    big = 10**20
+    events = [order(big + 1, event_id="unpaid"), payment(big + 2)]
+    events += [order(big + 10, "bob"), payment("0.100000000000000000010e+21", "bob")]
+    unsettled = sales.unsettled_orders(sales.orders_and_payments(frame(spark, events, EVENTS)))
+    assert values(unsettled, "event_id") == ["unpaid"]
+
+    rising = ["-2e400", -big - 11, -big - 10, 1 - big, 0, big - 1, big, big + 1, "1e400", "2e400"]
+    orders = [order(amount, event_id=str(n)) for n, amount in enumerate(rising)]
+    ordered = with_order_amount(frame(spark, orders[::-1], EVENTS)).orderBy("order_amount")
+    assert [row.event_id for row in ordered.collect()] == [row["event_id"] for row in orders]
+
+
+def test_an_audit_reports_late_events_and_repairs_only_their_dates(spark, warehouse):
+    insert_new_events(frame(spark, [order(10), order(1, time=at(days=1))], EVENTS), warehouse)
+    refresh_marts(warehouse, at(days=5))
+    insert_new_events(frame(spark, [order(10), event(time=at(days=2))], EVENTS), warehouse)
+
+    assert audit_marts(warehouse, at(days=6)) == 7
+    assert values(warehouse.mart_audits.read(), "measure", "stored_value", "correct_value") == [
+        ("conversion_rate", None, 0),
+        ("order_count", 1, 2),
+        ("orders_placed", None, 0),
+        ("orders_placed", 1, 2),
+        ("payments_processed", None, 0),
+        ("total_revenue", 10, 20),
+        ("users_created", None, 0),
+    ]
+    assert [audit_marts(warehouse, at(days=day), repair=True) for day in (7, 8)] == [7, 0]
+    assert values(warehouse.daily_revenue.read(), "total_revenue", "created_at", "updated_at") == [
+        (1, at(days=5), at(days=5)),
+        (20, at(days=5), at(days=7)),
+    ]

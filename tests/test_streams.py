@@ -309,3 +309,11 @@ def test_a_streamed_incident_is_not_reopened_by_its_own_message(spark, tmp_path,
     resolve_incidents(frame(spark, [(incident_id, "", at(days=1))], RESOLUTION_REQUESTS), warehouse)
     store_incidents(warehouse.incident_topic.read(), warehouse)
     assert values(warehouse.incidents.read(), "status") == ["RESOLVED"]
+
+
+def test_a_payment_too_late_for_its_order_is_reported(spark, tmp_path, warehouse):
+    late = event("PAYMENT_PROCESSED", properties={"payment_amount": 5}, event_id="late")
+    for events in [[order(5), event(time=at(days=2))], [late, event()]]:
+        stream = stream_table(spark, write_tables(tmp_path, raw_events=events), "raw_events")
+        shop.start_unpaid_orders(stream, warehouse).awaitTermination()
+    assert values(warehouse.late_sales_events.read(), "event_id") == ["late"]

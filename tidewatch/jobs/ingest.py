@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewatch.operators import ingest
 from tidewatch.operators.dead_letters import mend_letters, replay_outcomes
 from tidewatch.operators.messages import accepted, parse_events, without_valid_payloads
+from tidewatch.operators.properties import type_properties
 from tidewatch.plans.concurrency import run_together
 from tidewatch.plans.scratch import materialize, scratch_scope
 from tidewatch.sources.warehouse import Warehouse, as_stored_events
@@ -40,8 +41,7 @@ def ingest_events(messages: DataFrame, warehouse: Warehouse) -> IngestReport:
     parsed = parse_once(messages)
     spent = _spend_keys(parsed, warehouse)
     events = ingest.first_writes(ingest.dedup_messages(accepted(parsed), spent))
-    taken = warehouse.events.matching(parsed).select("event_id")
-    new_events = as_stored_events(events.join(taken, "event_id", "left_anti"))
+    new_events = as_stored_events(warehouse.events.absent(events, like=parsed))
     added = run_together(
         warehouse.spark,
         lambda: warehouse.events.append(new_events),
@@ -57,6 +57,12 @@ def insert_new_events(events: DataFrame, warehouse: Warehouse) -> int:
     return warehouse.events.insert_new(as_stored_events(events))
 
 
+def type_new_events(warehouse: Warehouse) -> int:
+    """Add the events that ``typed_events`` lacks. Only their properties are parsed."""
+    new_events = warehouse.typed_events.absent(warehouse.events.read())
+    return warehouse.typed_events.append(type_properties(new_events))
+
+
 @scratch_scope()
 def store_dead_letters(messages: DataFrame, warehouse: Warehouse) -> int:
     """Build the dead-letter table from a whole message log, without touching the events."""

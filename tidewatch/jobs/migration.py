@@ -3,24 +3,46 @@
 import logging
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from tidewatch.jobs.marts import upsert
 from tidewatch.operators import marts, migration
-from tidewatch.operators.events import slice_events
+from tidewatch.operators.properties import type_properties
+from tidewatch.plans.concurrency import run_together
+from tidewatch.plans.scratch import materialize_counting, scratch_scope
+from tidewatch.schemas import CURRENT_SCHEMA_VERSION
 from tidewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def migrate_event_versions(warehouse: Warehouse, run_at: datetime) -> None:
-    """Write all events anew as ``migrated_events``, and restore the revenue that was hidden.
+    """Write the event table anew in the expected version, and restore the revenue that was hidden.
 
-    The new table appears whole or not at all, and the old one is never changed. Events that
-    cannot be converted are also listed in ``held_events``, with the reason.
+    The new table takes the old one's place in the very last step, so a failed run leaves that as
+    it was. ``migrated_events`` records what was converted. Events that cannot be stay as they are,
+    and are listed in ``held_events`` with the reason. Ingestion must pause while this runs.
     """
-    warehouse.migrated_events.replace(migration.migrate_event_versions(warehouse.events.read()))
-    events = warehouse.migrated_events.read()
-    warehouse.held_events.replace(events.where("held_reason IS NOT NULL"))
-    dates = slice_events(events.where("recovered_amount IS NOT NULL")).select("date").distinct()
-    revenue = marts.daily_revenue(events).join(dates, "date", "left_semi")
-    upsert(warehouse.daily_revenue, revenue, run_at)
-    log.info("Wrote the migrated events to %s", warehouse.migrated_events.folder.path)
+    events = warehouse.events.read()
+    is_current = F.col("schema_version").eqNullSafe(CURRENT_SCHEMA_VERSION)
+    is_migrated = F.col("outcome") == migration.MIGRATED
+    converted = migration.migrate_event_versions(events.where(~is_current))
+    converted, count = materialize_counting(converted, is_migrated)
+    warehouse.held_events.replace(converted.where(~is_migrated))
+    if not count:
+        return
+
+    whole = events.where(is_current).unionByName(converted.select(*events.columns))
+    dates = converted.where("recovered_amount IS NOT NULL").select("event_date").distinct()
+    # One row for each date of the calendar at most.
+    revenue = marts.daily_revenue(whole.join(F.broadcast(dates), "event_date", "left_semi"))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.migrated_events.insert_new(converted.where(is_migrated)),
+        lambda: upsert(warehouse.daily_revenue, revenue, run_at),
+    )
+    if not warehouse.typed_events.is_new():
+        warehouse.typed_events.replace(type_properties(whole))
+    warehouse.events.replace(whole)
+    log.info("Migrated %d events", count)

@@ -7,14 +7,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import instant
+from tidewatch.functions.times import DAY, instant, period_start, utc_date
 from tidewatch.operators import quality, row_counts
 from tidewatch.operators.events import ingested_by, recent_events
 from tidewatch.operators.messages import encode_checks
 from tidewatch.operators.quality import Cadence
 from tidewatch.plans.concurrency import run_together
 from tidewatch.plans.scratch import cached, materialize_counting, scratch_scope
-from tidewatch.sources.tables import AppendTable, VersionedTable
+from tidewatch.sources.footers import FooterCounter
+from tidewatch.sources.tables import AppendTable, KeyedTable
 from tidewatch.sources.warehouse import Warehouse
 
 # Leaves room for the checks of one table, type and time, which count up from that time.
@@ -26,11 +27,34 @@ log = logging.getLogger(__name__)
 def monitor_row_counts(
     warehouse: Warehouse, run_at: datetime, tables: Mapping[str, DataFrame] | None = None
 ) -> None:
-    """Count the given tables, by default the event table and the marts, and grade the counts."""
-    readings = row_counts.table_row_counts(tables or warehouse.monitored_tables(), run_at)
+    """Count the given tables, by default the event table and the marts, and grade the counts.
+
+    The warehouse's own tables are counted from the footers of their files.
+    """
+    if tables:
+        readings = row_counts.table_row_counts(tables, run_at)
+    else:
+        counts = FooterCounter(warehouse.spark).table_counts(warehouse.monitored_tables())
+        readings = counts.withColumn("observed_at", instant(run_at))
     grade_row_counts(readings, warehouse)
 
 
+def date_folder_sizes(warehouse: Warehouse) -> DataFrame:
+    """Grade the number of events of each date against the dates before it, from footers alone.
+
+    This shows a date that was lost or loaded twice, which the size of the whole table hides.
+    """
+    counts = FooterCounter(warehouse.spark).partition_counts(warehouse.events, "event_date")
+    readings = counts.where("event_date IS NOT NULL").select(
+        F.lit("raw_events").alias("table_name"),
+        period_start(F.unix_date("event_date"), DAY).alias("observed_at"),
+        "row_count",
+    )
+    graded = row_counts.rolling_row_count_anomalies(readings)
+    results = ["current_count", "baseline_count", "change_percent", "status"]
+    return graded.select(utc_date("observed_at").alias("event_date"), *results)
+
+
 @scratch_scope()
 def grade_row_counts(readings: DataFrame, warehouse: Warehouse) -> None:
     """Grade readings against the stored baselines. A table's first reading becomes its baseline."""
@@ -79,7 +103,7 @@ def record_checks(checks: DataFrame, table: AppendTable, warehouse: Warehouse) -
 
 
 @scratch_scope()
-def revise_checks(checks: DataFrame, table: VersionedTable, warehouse: Warehouse) -> None:
+def revise_checks(checks: DataFrame, table: KeyedTable, warehouse: Warehouse) -> None:
     """Keep the latest result of each check, and publish it if it is a new warning or failure.
 
     A change of status moves the recorded ``check_seq`` on, which makes its message a new one.

@@ -113,9 +113,13 @@ def active_within_days(events: DataFrame, days: int) -> DataFrame:
 
 def cohort_retention(days: DataFrame, horizons: Sequence[int] = RETENTION_HORIZONS) -> DataFrame:
     """The retention mart from the rows of :func:`user_days`."""
+    return cohort_counts(signup_returns(days), horizons)
+
+
+def cohort_counts(returns: DataFrame, horizons: Sequence[int] = RETENTION_HORIZONS) -> DataFrame:
+    """The retention mart from the rows of :func:`signup_returns`."""
     active = [F.count_if(came_back_within(n)).alias(f"day_{n}_active") for n in horizons]
-    cohorts = signup_returns(days).groupBy("cohort_date")
-    return cohorts.agg(F.count("user_id").alias("user_count"), *active)
+    return returns.groupBy("cohort_date").agg(F.count("user_id").alias("user_count"), *active)
 
 
 def user_retention(
@@ -148,6 +152,26 @@ def upsert_mart(stored: DataFrame, fresh: DataFrame, key: str, run_at: datetime)
     return merged.select(key, "measures.*", "created_at", "updated_at")
 
 
+def mart_differences(stored: DataFrame, correct: DataFrame, key: str) -> DataFrame:
+    """Each ``date`` and ``measure`` whose ``stored_value`` is not the ``correct_value``.
+
+    A row that only one side has gives all its measures, with null for the other side.
+    """
+    measures = [name for name in correct.columns if name != key]
+
+    def by_measure(mart: DataFrame, side: str) -> DataFrame:
+        values = mart.select(F.col(key).alias("date"), *[F.col(n).cast(CENTS) for n in measures])
+        long_form = values.unpivot("date", measures, "measure", f"{side}_value")
+        return long_form.withColumn(f"is_{side}", F.lit(True))
+
+    return (
+        by_measure(stored, "stored")
+        .join(by_measure(correct, "correct"), ["date", "measure"], "full")
+        .where("NOT (is_stored <=> is_correct AND stored_value <=> correct_value)")
+        .drop("is_stored", "is_correct")
+    )
+
+
 def daily_overview(revenue: DataFrame, funnel: DataFrame, retention: DataFrame) -> DataFrame:
     """The measures of the three marts side by side, one row per date of the funnel."""
     revenue, funnel, retention = (

@@ -60,6 +60,19 @@ def migrate_event_versions(events: DataFrame) -> DataFrame:
     )
 
 
+def migration_outcomes(events: DataFrame, migrated: DataFrame) -> DataFrame:
+    """The events after a migration with their ``outcome``, given its record of those converted."""
+    version, was_migrated = F.col("schema_version"), F.isnotnull("outcome")
+    untouched = F.when(version == CURRENT_SCHEMA_VERSION, CURRENT).otherwise(HELD)
+    recorded = events.join(migrated.withColumn("outcome", F.lit(MIGRATED)), "event_id", "left")
+    return recorded.withColumns(
+        {
+            "original_version": F.when(was_migrated, F.col("original_version")).otherwise(version),
+            "outcome": F.coalesce("outcome", untouched),
+        }
+    )
+
+
 def _order_properties() -> Column:
     def entry(name: str, value: Column) -> Column:
         return F.struct(F.lit(name).alias("name"), value.alias("value"))

@@ -3,17 +3,18 @@
 from collections.abc import Callable
 
 from tidewatch.queries import sql_parts as sql
+from tidewatch.queries.incidents_sql import STORE_INCIDENTS as _STORED_INCIDENTS
 from tidewatch.queries.ingestion_sql import INGEST_EVENTS as _INGESTED
 
 
-def _revenue(events: str) -> str:
+def revenue(events: str) -> str:
     return f"""
     SELECT date, {sql.cents("sum(order_amount)")} AS total_revenue, count(*) AS order_count,
         {sql.quotient_in_cents("sum(order_amount)", "count(*)")} AS avg_order_value
     FROM {events} WHERE event_type = 'ORDER_PLACED' AND date IS NOT NULL GROUP BY date"""
 
 
-def _funnel(events: str) -> str:
+def funnel(events: str) -> str:
     rate = sql.quotient_in_cents("orders_placed * 100", "nullif(users_created, 0)")
     return f"""
     SELECT *, {sql.cents(rate)} AS conversion_rate
@@ -25,7 +26,7 @@ def _funnel(events: str) -> str:
         FROM {events} WHERE date IS NOT NULL GROUP BY date)"""
 
 
-def _retention(events: str) -> str:
+def retention(events: str) -> str:
     return f"""
     SELECT s.date AS cohort_date, count(DISTINCT s.user_id) AS user_count,
         count(DISTINCT s.user_id) FILTER (a.date - s.date = 1) AS day_1_active,
@@ -55,15 +56,73 @@ def _overview(table: str) -> str:
     return f"""
     WITH typed AS MATERIALIZED {sql.typed_events(table)}
     SELECT f.date, r.* EXCLUDE (date), f.* EXCLUDE (date), c.* EXCLUDE (cohort_date)
-    FROM ({_funnel("typed")}) f
-    LEFT JOIN ({_revenue("typed")}) r ON r.date = f.date
-    LEFT JOIN ({_retention("typed")}) c ON c.cohort_date = f.date"""
+    FROM ({funnel("typed")}) f
+    LEFT JOIN ({revenue("typed")}) r ON r.date = f.date
+    LEFT JOIN ({retention("typed")}) c ON c.cohort_date = f.date"""
 
 
-DAILY_REVENUE = _after_runs(_revenue, "date", "2024-02-20 12:00", "2024-03-01 01:00")
-USER_FUNNEL = _after_runs(_funnel, "date", "2024-02-20 12:00", "2024-03-01 01:00")
+DAILY_REVENUE = _after_runs(revenue, "date", "2024-02-20 12:00", "2024-03-01 01:00")
+USER_FUNNEL = _after_runs(funnel, "date", "2024-02-20 12:00", "2024-03-01 01:00")
 USER_RETENTION = _after_runs(
-    _retention, "cohort_date", "2024-02-20 01:00", "2024-03-01 01:00", look_back=30
+    retention, "cohort_date", "2024-02-20 01:00", "2024-03-01 01:00", look_back=30
 )
 MESSAGES_TO_MARTS = _overview(f"({_INGESTED})")
 STREAM_REFRESH_MARTS = _overview("raw_events")
+
+_UNITS = sql.text("doc", "total.minor_units")
+_MIGRATED = rf"""
+    SELECT * EXCLUDE (doc, has_moved, recovered) REPLACE (
+        if(coalesce(schema_version IN ('1.1', '2.0'), true)
+            AND (recovered IS NOT NULL OR NOT has_moved), '1.0', schema_version) AS schema_version,
+        coalesce('{{"order_amount":"' || recovered || '"}}', properties_json) AS properties_json)
+    FROM (
+        SELECT *, {sql.strict_object("properties_json")} AS doc,
+            coalesce(schema_version = '2.0' AND event_type = 'ORDER_PLACED', false) AS has_moved,
+            CASE WHEN has_moved AND {sql.kind("doc", "total.minor_units")} LIKE '%BIGINT'
+                THEN TRY_CAST({_UNITS} AS DECIMAL(18, 0)) * CAST(0.01 AS DECIMAL(20, 2))
+                END AS recovered
+        FROM raw_events)"""
+_UPGRADED = f"""{_MIGRATED}
+    UNION ALL BY NAME FROM ({_INGESTED}) ANTI JOIN raw_events USING (event_id)"""
+
+
+def _after_stage(stage: str, events: str, incidents: str) -> str:
+    return f"""
+    SELECT '{stage}' AS stage, date, event_count, unexpected_events, total_revenue, order_count,
+        conversion_rate, user_count, day_30_active, coalesce(unresolved, 0) AS unresolved_incidents
+    FROM ({_overview(events)})
+    JOIN (
+        SELECT {sql.utc_date("event_time")} AS date, count(*) AS event_count,
+            count(*) FILTER (schema_version IS DISTINCT FROM '1.0') AS unexpected_events
+        FROM {events} GROUP BY date) USING (date)
+    LEFT JOIN (
+        SELECT {sql.utc_date("detected_at")} AS date, count(*) AS unresolved
+        FROM {incidents} WHERE status IN ('OPEN', 'INVESTIGATING') GROUP BY date) USING (date)"""
+
+
+UPGRADE_NAMED_WAREHOUSE = f"""
+{_after_stage("loaded", "raw_events", "incidents")}
+UNION ALL {_after_stage("migrated", f"({_MIGRATED})", "incidents")}
+UNION ALL {_after_stage("ingested", f"({_UPGRADED})", f"({_STORED_INCIDENTS})")}
+"""
+
+_STRINGS = "email country currency payment_method transaction_id product_id category".split()
+_KNOWN = sorted([*_STRINGS, "order_amount", "payment_amount", "items"])
+_TYPED = [f"{sql.string('doc', name)} AS {name}" for name in _STRINGS]
+_MISTYPED = [f"if({sql.kind('doc', n)} <> 'NULL' AND {n} IS NULL, '{n}', NULL)" for n in _KNOWN]
+
+TYPE_EVENT_PROPERTIES = f"""
+SELECT event_id, email, country, order_amount, currency, items, payment_amount, payment_method,
+    transaction_id, product_id, category,
+    list_filter([{", ".join(_MISTYPED)}], lambda name: name IS NOT NULL) AS mistyped,
+    list_sort(list_filter(
+        list_distinct(coalesce(json_keys(doc), [])), lambda name: NOT list_contains({_KNOWN}, name)
+    )) AS other_properties
+FROM (
+    SELECT event_id, doc, {", ".join(_TYPED)},
+        {sql.number("doc", "order_amount", "DECIMAL(38, 9)")} AS order_amount,
+        {sql.number("doc", "payment_amount", "DECIMAL(38, 9)")} AS payment_amount,
+        CASE WHEN {sql.kind("doc", "items")} LIKE '%BIGINT'
+            THEN {sql.number("doc", "items", "BIGINT")} END AS items
+    FROM (SELECT event_id, {sql.strict_object("properties_json")} AS doc FROM raw_events))
+"""

@@ -30,6 +30,11 @@ class Folder:
         file_system, path = self._hadoop()
         return file_system.makeQualified(path).toUri().toString()
 
+    def qualified(self) -> str:
+        """The same as :meth:`uri`, but as a path, in which no character is escaped."""
+        file_system, path = self._hadoop()
+        return file_system.makeQualified(path).toString()
+
     def write_file(self, name: str, content: bytes) -> str:
         """Add a small file that does not exist yet. Returns its URI."""
         file_system, path = self.child(name)._hadoop()

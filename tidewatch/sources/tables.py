@@ -3,7 +3,9 @@
 Nothing here overwrites or removes a file. Each table expects one writer at a time.
 """
 
+import dataclasses
 import secrets
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -27,8 +29,30 @@ _BLOOM_MISS_RATE = "0.000001"
 
 
 @dataclass(frozen=True)
-class AppendTable:
-    """A table in which the first write of a key wins. Key columns are never null.
+class Table(ABC):
+    """Rows of one ``schema`` under a ``folder``. The ``key`` columns are never null."""
+
+    folder: Folder
+    schema: StructType
+    key: Sequence[str]
+    partition_by: Sequence[str] = dataclasses.field(default=(), kw_only=True)
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The rows stored at this moment."""
+
+    @abstractmethod
+    def pieces(self) -> list[str | DataFrame]:
+        """The rows as whole Parquet folders and, as far as no folder holds just those, frames."""
+
+    def superseded(self) -> list[str]:
+        """The folders that new readers no longer need, for the owner to expire."""
+        return []
+
+
+@dataclass(frozen=True)
+class AppendTable(Table):
+    """A table in which the first write of a key wins.
 
     A write that stopped half way is completed by repeating it. ``history`` holds older rows that
     live elsewhere; they count as stored and are never copied or changed. ``sort_by`` lays out the
@@ -37,10 +61,6 @@ class AppendTable:
     ``indexed`` table, whose key is one string, does so by a Bloom filter in each row group.
     """
 
-    folder: Folder
-    schema: StructType
-    key: Sequence[str]
-    partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     rising: str | None = None
     indexed: bool = False
@@ -51,7 +71,6 @@ class AppendTable:
         return self.history is None and not self.folder.exists()
 
     def read(self) -> DataFrame:
-        """The rows stored at this moment."""
         spark = self.folder.spark
         if self.folder.exists():
             rows = spark.read.schema(self.schema).parquet(self.folder.path)
@@ -64,9 +83,16 @@ class AppendTable:
         self.folder.create()
         return self.folder.spark.readStream.schema(self.schema).parquet(self.folder.path)
 
-    def absent(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows``, which should be cheap to scan, whose key is not stored."""
-        return self._without(rows, self.read())
+    def pieces(self) -> list[str | DataFrame]:
+        appended = [self.folder.path] if self.folder.exists() else []
+        return appended if self.history is None else [*appended, self.history]
+
+    def absent(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Those of ``rows`` whose key is not stored.
+
+        Unless the rows are cheap to scan, pass a frame ``like`` them that is and has their keys.
+        """
+        return self._without(rows, self.read(), rows if like is None else like)
 
     def matching(self, batch: DataFrame) -> DataFrame:
         """At least the stored rows that share a key with ``batch``, found without a shuffle."""
@@ -76,22 +102,32 @@ class AppendTable:
         """Append the rows, of distinct keys, that are not stored yet. Returns their number."""
         rows, stored = conform(rows, self.schema), self.read()
         with nullcontext() if is_small(stored) else cached(rows):
-            return self.append(self._without(rows, stored))
+            return self.append(self._without(rows, stored, rows))
 
     def append(self, rows: DataFrame) -> int:
         """Append rows that are known to be new. Returns their number."""
+        return self._write(rows, self.folder.path)
+
+    def _write(self, rows: DataFrame, path: str) -> int:
         rows = conform(rows, self.schema)
         if self.sort_by:
             rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.sort_by)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.mode("append")
-        # Under the default id, this write would also commit the tasks that a killed one finished.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        if self.indexed:
-            writer = writer.options(**_bloom_filter_options(self.key[0]))
-        writer.partitionBy(*self.partition_by).parquet(self.folder.path)
+        writer = writer.options(**own_attempt(), **self._index_options())
+        writer.partitionBy(*self.partition_by).parquet(path)
         return written.get["rows"]
 
+    def _index_options(self) -> dict[str, str]:
+        return _bloom_filter_options(self.key[0]) if self.indexed else {}
+
+    def _stream_of(self, folders: str) -> DataFrame:
+        """The files of all folders that match a pattern, without the partition columns."""
+        self.folder.create()
+        columns = StructType([f for f in self.schema if f.name not in self.partition_by])
+        reader = self.folder.spark.readStream.schema(columns)
+        return reader.option("recursiveFileLookup", "true").parquet(folders)
+
     def _narrowed(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         if is_small(stored):
             return stored
@@ -101,47 +137,111 @@ class AppendTable:
             stored = _looked_up(stored, batch, self.key[0])
         return narrow_to_keys(stored, batch, self.key)
 
-    def _without(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        taken = self._narrowed(stored, rows).select(*self.key)
+    def _without(self, rows: DataFrame, stored: DataFrame, like: DataFrame) -> DataFrame:
+        taken = self._narrowed(stored, like).select(*self.key)
         return rows.join(taken, list(self.key), "left_anti")
 
 
+class RewritableTable(AppendTable):
+    """An :class:`AppendTable` that can also be replaced as a whole.
+
+    The newest rewrite then serves as the history, and rows are appended to a new folder beside it.
+    """
+
+    def is_new(self) -> bool:
+        return self._current().is_new()
+
+    def read(self) -> DataFrame:
+        return self._current().read()
+
+    def read_stream(self) -> DataFrame:
+        """Each appended row once, as it was appended. A stream carries on after a rewrite."""
+        return self._stream_of(f"{self.folder.path}{{,_after_*}}")
+
+    def append(self, rows: DataFrame) -> int:
+        return self._write(rows, self._appended_after(self._rewrites.next_number() - 1).path)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. A failure leaves it as it was."""
+        number = self._rewrites.next_number()
+        self._rewrites.commit_with(lambda path: self._write(rows, path), number, _WHOLE)
+
+    def pieces(self) -> list[str | DataFrame]:
+        if (newest := next(self._rewrites.commits(), None)) is None:
+            return super().pieces()
+        appended = self._appended_after(newest.number)
+        return [newest.path, appended.path] if appended.exists() else [newest.path]
+
+    def superseded(self) -> list[str]:
+        rewrites = list(self._rewrites.commits())
+        appended = map(self._appended_after, range(rewrites[0].number if rewrites else 0))
+        return [old.path for old in [*rewrites[1:], *filter(Folder.exists, appended)]]
+
+    @property
+    def _rewrites(self) -> Folder:
+        return Folder(self.folder.spark, f"{self.folder.path}_rewrites")
+
+    def _appended_after(self, rewrite: int) -> Folder:
+        suffix = f"_after_{rewrite}" if rewrite else ""
+        return Folder(self.folder.spark, self.folder.path + suffix)
+
+    def _current(self) -> AppendTable:
+        folder, history = self.folder, self.history
+        if newest := next(self._rewrites.commits(), None):
+            folder = self._appended_after(newest.number)
+            history = folder.spark.read.schema(self.schema).parquet(newest.path)
+        return AppendTable(folder, self.schema, self.key, history=history)
+
+
 @dataclass(frozen=True)
-class VersionedTable:
-    """A table in which the last write of a key wins. Key columns are never null.
+class KeyedTable(Table):
+    """A table in which the last write of a key wins. A failed write leaves it as it was."""
+
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """At least the current rows that share a key with ``batch``, found without a shuffle."""
+        return narrow_to_keys(self.read(), batch, self.key)
+
+    @abstractmethod
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+
+    @abstractmethod
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or overwrite ``rows``, whose keys are distinct, and keep all other rows."""
+
+
+@dataclass(frozen=True)
+class VersionedTable(KeyedTable):
+    """A :class:`KeyedTable` that needs no catalog.
 
     Every write makes a new version folder, so a failed write leaves the table as it was. A
     version holds the whole table or only changed rows; after ``max_changes`` of the second kind
     a whole one is written. ``history`` is what the table holds before its first version.
     """
 
-    folder: Folder
-    schema: StructType
-    key: Sequence[str]
     history: DataFrame | None = None
     max_changes: int = 16
 
     def read(self) -> DataFrame:
-        """The current rows."""
         return self._overlay(*self._layers())
 
+    def pieces(self) -> list[str | DataFrame]:
+        live = self._live_commits()
+        return [live[0].path] if live and live[0].tag == _WHOLE else [self.read()]
+
     def matching(self, batch: DataFrame) -> DataFrame:
-        """At least the current rows that share a key with ``batch``, found without a shuffle."""
         whole, changes = self._layers()
         return self._overlay(narrow_to_keys(whole, batch, self.key), changes)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
         self._commit(rows, _WHOLE)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or overwrite ``rows``, whose keys are distinct, and keep all other rows."""
         self._commit(rows, _CHANGES)
         if sum(commit.tag == _CHANGES for commit in self._live_commits()) >= self.max_changes:
             self.replace(self.read())
 
     def superseded(self) -> list[str]:
-        """The version folders that new readers no longer need, for the owner to expire."""
         live = self._live_commits()
         return [commit.path for commit in self.folder.commits() if commit.number < live[-1].number]
 
@@ -178,6 +278,11 @@ class VersionedTable:
         return untouched.unionByName(newest.drop("_age")).select(*self.schema.names)
 
 
+def own_attempt() -> dict[str, int]:
+    """A writer's option. Without it, a write also commits the tasks that a killed one finished."""
+    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+
+
 def _bloom_filter_options(key: str) -> dict[str, str]:
     return {
         f"parquet.bloom.filter.enabled#{key}": "true",

@@ -1,14 +1,25 @@
 """The names, keys and layouts of everything that the jobs write."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewatch import schemas
 from tidewatch.functions.times import utc_date
 from tidewatch.plans.scratch import scratch_folder
+from tidewatch.sources.catalog import NamedAppendTable, NamedKeyedTable, quoted
 from tidewatch.sources.folders import Folder
-from tidewatch.sources.tables import AppendTable, VersionedTable
+from tidewatch.sources.tables import (
+    AppendTable,
+    KeyedTable,
+    RewritableTable,
+    Table,
+    VersionedTable,
+)
 from tidewatch.sources.topics import FolderTopic, Outbox, Topic
 
 
@@ -33,35 +44,36 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, str(root))
 
-        # Sorting within each date lets the monitors skip row groups by ingestion time.
-        self.events = AppendTable(
-            self.root.child("raw_events"),
-            schemas.STORED_EVENTS,
-            ["event_id"],
-            partition_by=["event_date"],
-            sort_by=["event_date", "ingested_at", "event_id"],
-            indexed=True,
-            history=None if event_history is None else as_stored_events(event_history),
-        )
+        history = None if event_history is None else as_stored_events(event_history)
+        self.events = self._events("raw_events", schemas.STORED_EVENTS, history)
+        self.typed_events = self._events("typed_events", schemas.TYPED_EVENTS)
         self.dead_letters = self._log("dead_letters", schemas.DEAD_LETTERS, ["id"], "msg_offset")
         self.seen_keys = AppendTable(
             self.root.child("seen_message_keys"), schemas.SEEN_KEYS, ["msg_key"], indexed=True
         )
         self.distinct_messages = self._messages("distinct_messages", schemas.DISTINCT_MESSAGES)
-        self.migrated_events = self._versioned("migrated_events", schemas.MIGRATED_EVENTS)
+        self.first_messages = self._messages("first_messages", schemas.MESSAGES)
+        self.migrated_events = self._log("migration_log", schemas.MIGRATED_EVENTS, ["event_id"])
         self.held_events = self._versioned("held_events", schemas.HELD_EVENTS)
 
-        self.daily_revenue = self._versioned("analytics_daily_revenue", schemas.DAILY_REVENUE)
-        self.user_funnel = self._versioned("analytics_user_funnel", schemas.USER_FUNNEL)
-        self.user_retention = self._versioned("analytics_user_retention", schemas.USER_RETENTION)
+        self.daily_revenue = self._versioned(schemas.REVENUE_MART, schemas.DAILY_REVENUE)
+        self.user_funnel = self._versioned(schemas.FUNNEL_MART, schemas.USER_FUNNEL)
+        self.user_retention = self._versioned(schemas.RETENTION_MART, schemas.USER_RETENTION)
+        self.mart_audits = self._log(
+            "mart_audits", schemas.MART_AUDITS, ["audited_at", "table_name", "date", "measure"]
+        )
         self.user_sketches = self._versioned("user_sketches", schemas.USER_SKETCHES)
         self.unpaid_orders = self._log("unpaid_orders", schemas.UNPAID_ORDERS, ["event_id"])
+        self.late_sales_events = self._log("late_sales_events", schemas.EVENTS, ["event_id"])
         self.user_sessions = self._log(
             "user_sessions", schemas.USER_SESSIONS, ["user_id", "session_start"]
         )
         self.late_session_events = self._log("late_session_events", schemas.EVENTS, ["event_id"])
 
         self.baselines = self._log("row_count_baselines", schemas.BASELINES, ["table_name"])
+        self.late_readings = self._log(
+            "late_readings", schemas.ROW_COUNTS, schemas.ROW_COUNTS.names
+        )
         self.row_count_checks = self._log(
             "row_count_checks", schemas.ROW_COUNT_CHECKS, ["check_id"], "check_seq"
         )
@@ -74,14 +86,19 @@ class Warehouse:
         self.raised_incidents = self._log(
             "raised_incidents", schemas.RAISED_INCIDENTS, ["incident_id"], "last_seq"
         )
+        self.lapsed_failures = self._log(
+            "lapsed_failures", schemas.FAILURES, ["check_seq"], "check_seq"
+        )
+        self.model_answers = AppendTable(
+            self.root.child("model_answers"), schemas.MODEL_ANSWERS, ["prompt_id"], indexed=True
+        )
         self.model_calls = self._log(
             "model_calls", schemas.MODEL_CALLS, ["incident_id", "task"], "last_seq"
         )
         self.incident_topic = self._topic("incident_messages", incident_topic)
         self.dropped_incidents = self._messages("dropped_incidents", schemas.DROPPED_MESSAGES)
         if incident_history is not None:
-            unapplied = F.lit(None).cast("long").alias("applied_offset")
-            incident_history = incident_history.select(*schemas.INCIDENTS.names, unapplied)
+            incident_history = as_stored_incidents(incident_history)
         self.incidents = self._versioned("incidents", schemas.STORED_INCIDENTS, incident_history)
         self.flat_incidents = self._versioned("flat_incidents", schemas.FLAT_INCIDENTS)
 
@@ -93,20 +110,22 @@ class Warehouse:
         """An empty warehouse on shared storage that lasts until the application ends."""
         return cls(spark, scratch_folder(spark), **options)
 
-    def tables(self) -> dict[str, AppendTable | VersionedTable]:
+    def tables(self) -> dict[str, Table]:
         """All tables by their attribute names."""
-        kinds = AppendTable | VersionedTable
-        return {name: table for name, table in vars(self).items() if isinstance(table, kinds)}
+        return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
 
-    def monitored_tables(self) -> dict[str, DataFrame]:
-        """The tables whose sizes are watched by default."""
+    def marts(self) -> dict[str, KeyedTable]:
+        """The three daily marts by their table names."""
         return {
-            "raw_events": self.events.read(),
-            "analytics_daily_revenue": self.daily_revenue.read(),
-            "analytics_user_funnel": self.user_funnel.read(),
-            "analytics_user_retention": self.user_retention.read(),
+            schemas.REVENUE_MART: self.daily_revenue,
+            schemas.FUNNEL_MART: self.user_funnel,
+            schemas.RETENTION_MART: self.user_retention,
         }
 
+    def monitored_tables(self) -> dict[str, Table]:
+        """The tables whose sizes are watched by default."""
+        return {"raw_events": self.events, **self.marts()}
+
     def stream_folder(self, name: str) -> Folder:
         """Where the named stream or consumer keeps its progress and state."""
         return self.root.child(f"streams/{name}")
@@ -116,6 +135,20 @@ class Warehouse:
             return FolderTopic(self.root.child(name))
         return Outbox(elsewhere, self.stream_folder(f"{name}_outbox"))
 
+    def _events(
+        self, name: str, schema: StructType, history: DataFrame | None = None
+    ) -> RewritableTable:
+        # Sorting within each date lets the monitors skip row groups by ingestion time.
+        return RewritableTable(
+            self.root.child(name),
+            schema,
+            ["event_id"],
+            partition_by=["event_date"],
+            sort_by=["event_date", "ingested_at", "event_id"],
+            indexed=True,
+            history=history,
+        )
+
     def _log(
         self, name: str, schema: StructType, key: list[str], rising: str | None = None
     ) -> AppendTable:
@@ -137,6 +170,67 @@ class Warehouse:
         return VersionedTable(self.root.child(name), schema, schema.names[:1], history)
 
 
+class NamedWarehouse(Warehouse):
+    """A warehouse whose events, dead letters, marts, checks and incidents SQL reads by name.
+
+    They are created in the catalog's ``database`` under the names of their folders, which ``names``
+    may map to others. The catalog must outlast the application, as a metastore does. Events and
+    message keys are stored in this many ``buckets``, which should stay as it was first given.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        database: str,
+        *,
+        names: Mapping[str, str] | None = None,
+        buckets: int = 64,
+        check_topic: Topic | None = None,
+        incident_topic: Topic | None = None,
+    ):
+        super().__init__(spark, root, check_topic=check_topic, incident_topic=incident_topic)
+        self.database, self._names = database, names or {}
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+
+        self.events = self._named_log(self.events, buckets)
+        self.typed_events = self._named_log(self.typed_events, buckets)
+        self.seen_keys = self._named_log(self.seen_keys, buckets)
+        self.dead_letters = self._named_log(self.dead_letters)
+        self.daily_revenue = self._named(self.daily_revenue, F.trunc("date", "month"))
+        self.user_funnel = self._named(self.user_funnel, F.trunc("date", "month"))
+        self.user_retention = self._named(self.user_retention, F.trunc("cohort_date", "month"))
+        self.null_rate_checks = self._named(self.null_rate_checks, utc_date("checked_at"))
+        self.schema_drift_checks = self._named(self.schema_drift_checks, utc_date("checked_at"))
+        self.incidents = self._named(self.incidents, utc_date("created_at"))
+
+    def _name_of(self, table: Table) -> str:
+        usual = table.folder.path.rpartition("/")[2]
+        return f"{self.database}.{self._names.get(usual, usual)}"
+
+    def _named_log(self, table: AppendTable, buckets: int | None = None) -> NamedAppendTable:
+        return NamedAppendTable(**vars(table), name=self._name_of(table), buckets=buckets)
+
+    def _named(self, table: KeyedTable, period: Column) -> NamedKeyedTable:
+        return NamedKeyedTable(table.folder, table.schema, table.key, self._name_of(table), period)
+
+
+@contextmanager
+def temporary_database(spark: SparkSession, **options) -> Iterator[NamedWarehouse]:
+    """An empty warehouse in a new database, whose names are dropped when the block ends."""
+    database = f"tidewatch_{uuid.uuid4().hex}"
+    try:
+        yield NamedWarehouse(spark, scratch_folder(spark), database, **options)
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+
+
+def as_stored_incidents(incidents: DataFrame) -> DataFrame:
+    """Incidents from elsewhere, to which no message of the incident topic has been applied."""
+    unapplied = F.lit(None).cast("long").alias("applied_offset")
+    return incidents.select(*schemas.INCIDENTS.names, unapplied)
+
+
 def as_stored_events(events: DataFrame) -> DataFrame:
     """Events with their partition date and the offset of their message, if they came from one."""
     offset = F.col("msg_offset") if "msg_offset" in events.columns else F.lit(None).cast("long")

@@ -11,7 +11,7 @@ from tidewatch.functions.times import micros
 from tidewatch.jobs.monitoring import grade_row_counts, revise_checks
 from tidewatch.operators import quality
 from tidewatch.operators.quality import Cadence, CountingCheck
-from tidewatch.sources.tables import VersionedTable
+from tidewatch.sources.tables import KeyedTable, VersionedTable
 from tidewatch.sources.warehouse import Warehouse
 from tidewatch.streaming.runner import Clock, start_batches, time_span
 
@@ -52,7 +52,7 @@ def start_schema_drift_checks(
 def _start_windows(
     name: str,
     check: CountingCheck,
-    table: VersionedTable,
+    table: KeyedTable,
     events: DataFrame,
     warehouse: Warehouse,
     every: timedelta | None,
