@@ -7,12 +7,15 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.analysis.clients import CallPolicy, Client
+from tidewatch.analysis.replies import with_reply_text
 from tidewatch.analysis.tasks import TASKS, Task
 from tidewatch.operators.checks import MONITOR_KEY
+from tidewatch.plans.frames import first_per_key
 from tidewatch.plans.scratch import materialize, materialize_counting, scratch_scope
 from tidewatch.plans.skew import salted_join
 from tidewatch.sources.tables import AppendTable
@@ -72,8 +75,9 @@ class HostedAnalyzer:
 
     ``connect`` makes a thread-safe client once per task. At most ``tasks`` times the policy's
     ``calls_per_task`` calls are under way. By default a task has up to ``rows_per_task`` groups,
-    which bounds the calls that a lost executor repeats. ``system_messages`` replaces the system
-    message of the tasks that it names.
+    which bounds the calls that a lost executor repeats. Under a quota there is one task per core
+    instead, since the share of a task that waits for a core is lost; speculation must then be off.
+    ``system_messages`` replaces the system message of the tasks that it names.
     """
 
     name: str
@@ -87,6 +91,7 @@ class HostedAnalyzer:
     def answer(self, groups: DataFrame, task: Task) -> DataFrame:
         connect, policy, name = self.connect, self.policy, task.name
         system = self.system_messages.get(name, task.system)
+        tasks = self._task_count(groups)
 
         @F.pandas_udf("string")
         def ask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -96,23 +101,28 @@ class HostedAnalyzer:
                 logging.getLogger(__name__).warning("No client for the model: %r", error)
                 yield from (pd.Series([None] * len(prompts), dtype=object) for prompts in batches)
                 return
+            quota = policy.share(TaskContext.get().partitionId(), tasks)
             for prompts in batches:
-                yield pd.Series(policy.ask_all(client, name, system, prompts), dtype=object)
+                yield pd.Series(policy.ask_all(client, name, system, prompts, quota), dtype=object)
 
-        cores = groups.sparkSession.sparkContext.defaultParallelism
-        tasks = self.tasks or max(cores, math.ceil(groups.count() / self.rows_per_task))
         # The prompt stays a column of its own: Spark cannot pass nested lambdas into a UDF.
         prompted = groups.repartition(tasks, "incident_id").withColumn("prompt", task.prompt())
         # Writing the replies down keeps later actions from paying for the calls again.
         answered = materialize(prompted.withColumn("reply", ask.asNondeterministic()("prompt")))
         return answered.drop("prompt")
 
+    def _task_count(self, groups: DataFrame) -> int:
+        cores = groups.sparkSession.sparkContext.defaultParallelism
+        if self.tasks or self.policy.calls_per_second:
+            return self.tasks or cores
+        return max(cores, math.ceil(groups.count() / self.rows_per_task))
+
 
 @dataclass(frozen=True)
-class LoggedAnalyzer:
-    """Stores each call of another analyzer in ``calls``, and never repeats a stored one.
+class _StoringAnalyzer:
+    """Stores what another analyzer says in ``calls``.
 
-    Calls are stored in chunks of about ``chunk_size``, so a stopped run loses one chunk at most.
+    That happens in chunks of about ``chunk_size``, so a stopped run loses one chunk at most.
     """
 
     analyzer: Analyzer
@@ -127,22 +137,50 @@ class LoggedAnalyzer:
     def available(self) -> bool:
         return self.analyzer.available
 
-    def answer(self, groups: DataFrame, task: Task) -> DataFrame:
-        labels = {"task": F.lit(task.name), "analyzer": F.lit(self.name)}
-        groups = materialize(groups).withColumns(labels)
-        pending, count = materialize_counting(
-            self.calls.absent(groups)
-            .withColumn("_lot", F.hash("incident_id") / 2**32 + 0.5)
-            .sortWithinPartitions("_lot")
-        )
+    def _ask(self, groups: DataFrame, task: Task, store: Callable[[DataFrame], int]) -> DataFrame:
+        """Have the groups answered and stored. Returns them as they were before the first call."""
+        labels = {"task": F.lit(task.name), "analyzer": F.lit(self.name), "prompt": task.prompt()}
+        lots = groups.withColumn("_lot", F.hash("incident_id") / 2**32 + 0.5)
+        pending, count = materialize_counting(lots.sortWithinPartitions("_lot"))
         chunks = math.ceil(count / self.chunk_size)
         for chunk in range(chunks):
             in_chunk = (F.col("_lot") >= chunk / chunks) & (F.col("_lot") < (chunk + 1) / chunks)
             with scratch_scope():
                 answered = self.analyzer.answer(pending.where(in_chunk).drop("_lot"), task)
-                self.calls.append(answered.withColumn("prompt", task.prompt()))
+                store(answered.withColumns(labels))
+        return pending
+
+
+class LoggedAnalyzer(_StoringAnalyzer):
+    """Stores each call about each group, failed or not, and never repeats a stored one."""
+
+    def answer(self, groups: DataFrame, task: Task) -> DataFrame:
+        groups = materialize(groups).withColumn("task", F.lit(task.name))
+        self._ask(self.calls.absent(groups), task, self.calls.append)
         replies = self.calls.matching(groups).select(*self.calls.key, "reply")
-        return groups.join(replies, list(self.calls.key)).drop(*labels)
+        return groups.join(replies, list(self.calls.key)).drop("task")
+
+
+class CachedAnalyzer(_StoringAnalyzer):
+    """Keeps each answer for good under its prompt's digest, so that none is paid for twice.
+
+    Of the groups that share an unanswered prompt, the earliest sends it. A reply without an answer
+    is not kept, so the next run asks again. Also adds ``prompt_id`` and whether a group ``sent``.
+    """
+
+    def answer(self, groups: DataFrame, task: Task) -> DataFrame:
+        def keep(answered: DataFrame) -> int:
+            return self.calls.append(with_reply_text(answered).where("reply_text IS NOT NULL"))
+
+        groups = materialize(groups.withColumn("prompt_id", F.sha2(task.prompt(), 256)))
+        firsts = first_per_key(groups, ["prompt_id"], ["last_seq"])
+        senders = self._ask(self.calls.absent(firsts, like=groups), task, keep)
+        senders = senders.selectExpr("prompt_id", "incident_id AS sender")
+        answers = self.calls.matching(groups).select("prompt_id", "reply")
+        # Within one plan, Spark would take two reads of the growing table for the same.
+        outcomes = materialize(answers.join(senders, "prompt_id", "full"))
+        answered = salted_join(groups, outcomes, ["prompt_id"], "left", by=["incident_id"])
+        return answered.withColumn("sent", F.expr("incident_id <=> sender")).drop("sender")
 
 
 def choose_analyzer(analyzers: Sequence[Analyzer], wanted: str | None = None) -> Analyzer:

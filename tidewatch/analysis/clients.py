@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 import sys
 import threading
 import time
@@ -10,6 +11,7 @@ import urllib.request
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark import cloudpickle
 
@@ -32,9 +34,36 @@ class ModelRequest:
 Client = Callable[[ModelRequest], str | None]
 
 
+class TokenShare:
+    """One task's share of a token bucket that ``tasks`` tasks divide without talking to each other.
+
+    The n-th token appears when the clock shows ``n / rate``, and belongs to task ``n % tasks``. One
+    that nobody waits for is lost. So neither idle time, nor a task that starts late or runs again,
+    can make a burst.
+    """
+
+    def __init__(self, rate: float, task: int, tasks: int):
+        self._rate, self._task, self._tasks = rate, task, tasks
+        self._next_turn, self._lock = 0, threading.Lock()
+
+    def take(self) -> float:
+        """Wait for the task's next token. Returns the seconds waited."""
+        with self._lock:
+            now = time.time()
+            turn = max(self._next_turn, math.ceil((now * self._rate - self._task) / self._tasks))
+            self._next_turn = turn + 1
+        wait = max((turn * self._tasks + self._task) / self._rate - now, 0.0)
+        time.sleep(wait)
+        return wait
+
+
 @dataclass(frozen=True)
 class CallPolicy:
-    """How a model is called. ``deadline`` is in seconds and covers a call with all its retries."""
+    """How a model is called. ``deadline`` is in seconds and covers a call with all its retries.
+
+    All tasks together start at most ``calls_per_second``, retries included. Waiting for that quota
+    does not count towards the deadline.
+    """
 
     temperature: float = 0.3
     max_tokens: int = 500
@@ -42,15 +71,31 @@ class CallPolicy:
     deadline: float = 30.0
     first_pause: float = 1.0
     calls_per_task: int = 4
+    calls_per_second: float | None = None
+
+    def __post_init__(self):
+        if self.calls_per_second is not None and self.calls_per_second <= 0:
+            raise ValueError(f"A quota must be positive, not {self.calls_per_second}")
+
+    def share(self, task: int, tasks: int) -> TokenShare | None:
+        """The part of the quota, if there is one, that falls to one of the calling tasks."""
+        return TokenShare(self.calls_per_second, task, tasks) if self.calls_per_second else None
 
     def ask_all(
-        self, client: Client, task: str, system: str, prompts: Iterable[str]
+        self,
+        client: Client,
+        task: str,
+        system: str,
+        prompts: Iterable[str],
+        quota: TokenShare | None = None,
     ) -> list[str | None]:
         """The response bodies for several prompts, with a few calls under way at once."""
         with ThreadPoolExecutor(self.calls_per_task) as pool:
-            return list(pool.map(lambda prompt: self.ask(client, task, system, prompt), prompts))
+            return list(pool.map(partial(self.ask, client, task, system, quota=quota), prompts))
 
-    def ask(self, client: Client, task: str, system: str, prompt: str) -> str | None:
+    def ask(
+        self, client: Client, task: str, system: str, prompt: str, quota: TokenShare | None = None
+    ) -> str | None:
         """The response body, or None on failure. Only lost connections and timeouts are retried."""
         ends_at = time.monotonic() + self.deadline
         for pause in [0.0] + [self.first_pause * 2**retry for retry in range(self.retries)]:
@@ -59,6 +104,8 @@ class CallPolicy:
                 break
             if pause:
                 time.sleep(pause)
+            if quota:
+                ends_at += quota.take()
             request = ModelRequest(
                 task, system, prompt, self.temperature, self.max_tokens, timeout=time_left
             )

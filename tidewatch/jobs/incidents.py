@@ -7,10 +7,20 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.analysis.analyzers import CALLS_PER_CHUNK, RULES, Analyzer, LoggedAnalyzer
+from tidewatch.analysis import rules
+from tidewatch.analysis.analyzers import (
+    CALLS_PER_CHUNK,
+    RULES,
+    Analyzer,
+    CachedAnalyzer,
+    LoggedAnalyzer,
+)
 from tidewatch.analysis.diagnosis import analyze_with_fallback, build_incidents
+from tidewatch.analysis.replies import extract_replies
+from tidewatch.analysis.tasks import TASKS
 from tidewatch.functions.json import json_object
 from tidewatch.functions.text import stable_id
+from tidewatch.functions.times import instant
 from tidewatch.operators import incident_store, messages
 from tidewatch.operators.checks import MONITOR_KEY
 from tidewatch.operators.correlation import (
@@ -19,13 +29,13 @@ from tidewatch.operators.correlation import (
     correlate_failures,
 )
 from tidewatch.plans.concurrency import run_together
-from tidewatch.plans.frames import first_per_key
+from tidewatch.plans.frames import first_per_key, union_all
 from tidewatch.plans.scratch import materialize, materialize_counting, scratch_scope
 from tidewatch.schemas import APPLIED_MESSAGES, FAILED, WAITING_FAILURES
 from tidewatch.sources.consumers import LOG_ORDER, Consumer, Log, MessageTable
 from tidewatch.sources.folders import Folder
 from tidewatch.sources.tables import AppendTable
-from tidewatch.sources.warehouse import Warehouse
+from tidewatch.sources.warehouse import Warehouse, as_stored_incidents
 from tidewatch.streaming.state import SnapshotState
 
 # What makes a check message a repeat: nothing, an earlier one of its check, or one that also has
@@ -183,12 +193,43 @@ def enrich_with_model(
     analyze_with_fallback(groups, LoggedAnalyzer(analyzer, warehouse.model_calls, chunk_size))
 
 
+def answer_prompts(
+    checks: DataFrame,
+    answers: AppendTable,
+    analyzer: Analyzer,
+    since: datetime = datetime.min,
+    before: datetime = datetime.max,
+) -> DataFrame:
+    """Answer the three prompts of each failure group whose last check falls in a span of time.
+
+    Only prompts without a kept answer in ``answers`` are sent, each once and within the quota of
+    the analyzer's policy. They quote the rules' diagnosis, so they are the same on every run.
+    Gives a row per group and task, with its ``prompt_id``, ``reply_text`` and if it was ``sent``.
+    """
+    ends_at, cache = F.col("last_check_time"), CachedAnalyzer(analyzer, answers)
+    groups = complete_groups(correlate_failures(checks))
+    groups = groups.where((ends_at >= instant(since)) & (ends_at < instant(before)))
+    explained = materialize(rules.explain_incidents(rules.classify_incidents(groups)))
+    columns = ["last_seq", "task", *MONITOR_KEY, "prompt_id", "sent"]
+    calls = union_all(
+        cache.answer(explained, task).withColumn("task", F.lit(task.name)).select(*columns, "reply")
+        for task in TASKS
+    )
+    return extract_replies(calls).drop("reply")
+
+
 @scratch_scope()
 def store_incidents(incident_messages: DataFrame, warehouse: Warehouse) -> None:
     """Upsert incident messages, all from one log, unless they have been applied already."""
     upsert_incidents(read_incidents(incident_messages, warehouse), warehouse)
 
 
+def insert_new_incidents(incidents: DataFrame, warehouse: Warehouse) -> None:
+    """Copy the rows of another incident table, except for the ids that are stored already."""
+    new = incidents.join(warehouse.incidents.matching(incidents), "incident_id", "left_anti")
+    warehouse.incidents.upsert(as_stored_incidents(new))
+
+
 def upsert_incidents(typed_messages: DataFrame, warehouse: Warehouse) -> None:
     """Apply typed incident messages. Only the incidents that they touch are written."""
     stored = warehouse.incidents.matching(typed_messages)

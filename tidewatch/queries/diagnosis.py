@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tidewatch.analysis import diagnosis, prompts, replies, rules
 from tidewatch.analysis.analyzers import Analyzer, RecordedAnalyzer, choose_analyzer
 from tidewatch.analysis.tasks import TASKS
-from tidewatch.jobs.incidents import analyze_failures
+from tidewatch.functions.times import instant
+from tidewatch.jobs.incidents import analyze_failures, answer_prompts
 from tidewatch.operators import correlation
+from tidewatch.queries.incidents import SECOND_LOAD_FROM
 from tidewatch.schemas import INCIDENT_FIELDS
 from tidewatch.sources.inputs import scan_table
 from tidewatch.sources.warehouse import Warehouse
@@ -101,6 +103,23 @@ def analyze_with_fallback(
     return warehouse.raised_incidents.read().select(*_GROUP, *fields, "fallback_tasks")
 
 
+def cache_model_replies(
+    spark: SparkSession, data_dir: str, analyzer: Analyzer | None = None
+) -> DataFrame:
+    """Each group's prompts over two loads: which were sent, and the answer, new or kept.
+
+    Without an analyzer, each load is answered by the replies that had been recorded by then.
+    """
+    checks, recorded = scan_table(spark, data_dir, "check_log"), _replies(spark, data_dir)
+    early = RecordedAnalyzer(recorded.where(F.col("called_at") < instant(SECOND_LOAD_FROM)))
+    late, answers = RecordedAnalyzer(recorded), Warehouse.temporary(spark).model_answers
+    first = answer_prompts(checks, answers, analyzer or early, before=SECOND_LOAD_FROM)
+    second = answer_prompts(checks, answers, analyzer or late, since=SECOND_LOAD_FROM)
+    loads = first.withColumn("load_no", F.lit(1)).union(second.withColumn("load_no", F.lit(2)))
+    outcome = ["load_no", "prompt_id", "sent", "reply_text"]
+    return loads.select("last_seq", "task", "table_name", "check_type", *outcome)
+
+
 def _check_log(spark: SparkSession, data_dir: str, for_prompts: bool = False) -> DataFrame:
     """Groups carry every column that they are given, so leave out what only prompts quote."""
     checks = scan_table(spark, data_dir, "check_log")

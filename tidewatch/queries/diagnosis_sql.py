@@ -177,3 +177,27 @@ SELECT last_seq, table_name, check_type,
 FROM {failure_groups("check_log")} g LEFT JOIN latest USING (table_name, check_type)
 WHERE complete
 """
+
+_LOAD_NO = "if({} < TIMESTAMPTZ '2024-02-01 00:00:00Z', 1, 2)"
+
+CACHE_MODEL_REPLIES = f"""
+WITH asked AS (
+    SELECT p.*, {_LOAD_NO.format("checked_at")} AS load_no
+    FROM (
+        SELECT *, 'classification' AS task FROM ({CLASSIFICATION_PROMPTS})
+        UNION ALL SELECT *, 'root_cause' FROM ({ROOT_CAUSE_PROMPTS})
+        UNION ALL SELECT *, 'remediation' FROM ({REMEDIATION_PROMPTS})) p
+    JOIN check_log ON check_seq = last_seq),
+offered AS (
+    SELECT table_name, check_type, task, load_no, arg_max_null(reply_text, call_id) AS offer
+    FROM {_ANSWERS} JOIN (VALUES (1), (2)) t(load_no) ON {_LOAD_NO.format("called_at")} <= load_no
+    GROUP BY ALL),
+known AS (
+    SELECT *, if(load_no = 2, max(if(load_no = 1, offer, NULL)) OVER (PARTITION BY prompt), NULL)
+        AS kept
+    FROM asked LEFT JOIN offered USING (table_name, check_type, task, load_no))
+SELECT last_seq, task, table_name, check_type, load_no, sha256(prompt) AS prompt_id,
+    kept IS NULL AND last_seq = min(last_seq) OVER (PARTITION BY prompt, load_no) AS sent,
+    coalesce(kept, offer) AS reply_text
+FROM known
+"""
