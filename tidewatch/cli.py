@@ -12,21 +12,29 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidewatch import schemas
-from tidewatch.analysis.analyzers import RULES, Analyzer, HostedAnalyzer, choose_analyzer
-from tidewatch.analysis.clients import HttpClient
+from tidewatch.analysis.analyzers import (
+    RULES,
+    Analyzer,
+    CachedAnalyzer,
+    HostedAnalyzer,
+    choose_analyzer,
+)
+from tidewatch.analysis.clients import CallPolicy, HttpClient
 from tidewatch.functions.times import DAY, as_utc
 from tidewatch.jobs import end_to_end, incidents, ingest, learning, marts, migration, monitoring
 from tidewatch.jobs.housekeeping import reclaimable_folders
 from tidewatch.jobs.lineage import merge_lineage, own_declarations
-from tidewatch.operators import incident_store, lineage
+from tidewatch.jobs.upgrade import UpgradeInputs, upgrade_warehouse
+from tidewatch.operators import incident_lineage, incident_store, lineage
 from tidewatch.queries.catalog import all_queries
 from tidewatch.session import build_session
 from tidewatch.sources.inputs import read_files, stream_files
 from tidewatch.sources.topics import FolderTopic, Topic, open_topic
-from tidewatch.sources.warehouse import Warehouse
+from tidewatch.sources.warehouse import NamedWarehouse, Warehouse
 from tidewatch.streaming import incidents as incident_streams
 from tidewatch.streaming import ingest as ingest_streams
 from tidewatch.streaming import monitoring as check_streams
+from tidewatch.streaming import periods
 from tidewatch.streaming import shop as shop_streams
 from tidewatch.streaming.marts import start_refresh_marts
 from tidewatch.streaming.runner import Clock
@@ -44,13 +52,18 @@ class Run:
     @cached_property
     def warehouse(self) -> Warehouse:
         given = self.options
+        topics = {name: self.topic(vars(given)[name]) for name in ("check_topic", "incident_topic")}
+        if given.database:
+            if given.event_history or given.incident_history:
+                raise SystemExit("Named tables adopt nothing in place; load them with `upgrade`")
+            layout = {"names": dict(given.table_name), "buckets": given.buckets}
+            return NamedWarehouse(self.spark, given.warehouse, given.database, **layout, **topics)
         return Warehouse(
             self.spark,
             given.warehouse,
             event_history=self.files(given.event_history, schemas.EVENTS),
             incident_history=self.files(given.incident_history, schemas.INCIDENTS),
-            check_topic=self.topic(given.check_topic),
-            incident_topic=self.topic(given.incident_topic),
+            **topics,
         )
 
     @property
@@ -59,9 +72,18 @@ class Run:
         headers = {name: os.environ.get(variable, "") for name, variable in given.model_header}
         client = HttpClient(given.model_url, given.model, headers, given.separate_system)
         is_set_up = bool(given.model_url and given.model and all(map(str.strip, headers.values())))
-        hosted = HostedAnalyzer(given.model, lambda: client, is_set_up)
+        policy = CallPolicy(calls_per_second=given.calls_per_second)
+        hosted = HostedAnalyzer(given.model, lambda: client, is_set_up, policy)
+        if vars(given).get("reuse_answers"):
+            hosted = CachedAnalyzer(hosted, self.warehouse.model_answers)
         return choose_analyzer([hosted], given.model)
 
+    @property
+    def model(self) -> Analyzer:
+        if (analyzer := self.analyzer) is RULES:
+            raise SystemExit("Give --model-url and --model, and set the variable of each header")
+        return analyzer
+
     def topic(self, location: str | None) -> Topic | None:
         return open_topic(self.spark, location) if location else None
 
@@ -112,18 +134,23 @@ def name_and_value(text: str) -> tuple[str, str]:
 _PAIRS = {"type": name_and_value, "action": "append", "default": []}
 _LOCATIONS = [
     _option("--warehouse", "root folder of the tables", required=True),
+    _option("--database", "keep the main tables under names in this catalog database"),
+    _option("--table-name", "USUAL=OTHER, to name such a table differently", **_PAIRS),
+    _option("--buckets", "buckets of the named event table (default: 64)", type=int, default=64),
     _option("--event-history", "existing event table to adopt in place"),
     _option("--incident-history", "existing incident table to adopt in place"),
     _option("--check-topic", "folder or kafka://servers/topic?partitions=N (default: built in)"),
     _option("--incident-topic", "folder or kafka://servers/topic?partitions=N (default: built in)"),
     _option("--format", "file format of input tables (default: parquet)", default="parquet"),
 ]
-_MODEL = [
+_ENDPOINT = [
     _option("--model-url", "chat endpoint to analyze incidents with (default: use the rules)"),
     _option("--model", "name of the model at that endpoint"),
     _option("--model-header", "HEADER=ENV_VARIABLE", **_PAIRS),
     _option("--separate-system", "send the system message as its own field", action="store_true"),
+    _option("--calls-per-second", "quota for all calls together, retries included", type=float),
 ]
+_MODEL = [*_ENDPOINT, _option("--reuse-answers", "keep answers by prompt", action="store_true")]
 _PERIOD = [
     _option("--first", "time of the first check (default: the last)", type=iso_time),
     _option("--last", "time of the last check (default: now)", type=iso_time, default="now"),
@@ -177,6 +204,34 @@ def _migrate_events(run: Run):
     migration.migrate_event_versions(run.warehouse, run.options.run_at)
 
 
+@_command(
+    "upgrade",
+    _option("--events", "event table to load", required=True),
+    _option("--incidents", "incident table to load", required=True),
+    _MESSAGES,
+    _RUN_AT,
+)
+def _upgrade(run: Run):
+    """Load existing tables, migrate the events, and apply event and incident messages."""
+    given, warehouse = run.options, run.warehouse
+    tables = run.files(given.events, schemas.EVENTS), run.files(given.incidents, schemas.INCIDENTS)
+    logs = run.event_messages().read(), warehouse.incident_topic.read()
+    upgrade_warehouse(UpgradeInputs(*tables, *logs), warehouse, given.run_at)
+
+
+@_command("type-events", _RUN_AT)
+def _type_events(run: Run):
+    """Store the new events with typed properties, and upsert the revenue mart from those."""
+    ingest.type_new_events(run.warehouse)
+    marts.refresh_typed_revenue(run.warehouse, run.options.run_at)
+
+
+@_command("audit-marts", _RUN_AT, _option("--repair", "upsert what is wrong", action="store_true"))
+def _audit_marts(run: Run):
+    """Compare the marts with the event table, and record every difference."""
+    marts.audit_marts(run.warehouse, run.options.run_at, run.options.repair)
+
+
 @_command("refresh-revenue", _RUN_AT, _DAY)
 def _refresh_revenue(run: Run):
     """Upsert the revenue mart."""
@@ -219,6 +274,12 @@ def _check_row_counts(run: Run):
     monitoring.monitor_row_counts(run.warehouse, run.options.run_at, tables)
 
 
+@_command("check-date-sizes", _OUTPUT)
+def _check_date_sizes(run: Run):
+    """Grade the number of events of each date against the dates before it."""
+    return monitoring.date_folder_sizes(run.warehouse).orderBy("event_date", ascending=False)
+
+
 @_command("check-null-rates", *_PERIOD)
 def _check_null_rates(run: Run):
     """Grade the null rates of the last hour, at one time or over a range."""
@@ -263,10 +324,15 @@ def _analyze_failures(run: Run):
 @_command("enrich", _CHECKS, *_MODEL)
 def _enrich(run: Run):
     """Ask a model about the failures in a table of checks, and store each call once."""
-    if run.analyzer is RULES:
-        raise SystemExit("Give --model-url and --model, and set the variable of each header")
     checks = run.files(run.options.checks, schemas.CHECKS)
-    incidents.enrich_with_model(checks, run.warehouse, run.analyzer)
+    incidents.enrich_with_model(checks, run.warehouse, run.model)
+
+
+@_command("answer-prompts", _CHECKS, *_ENDPOINT, _OUTPUT)
+def _answer_prompts(run: Run):
+    """Answer the prompts about the failures in a table of checks, paying for no answer twice."""
+    checks = run.files(run.options.checks, schemas.CHECKS)
+    return incidents.answer_prompts(checks, run.warehouse.model_answers, run.model)
 
 
 @_command("store-incidents", _APPLY_REPEATS)
@@ -384,6 +450,13 @@ def _impact(run: Run):
     return found.orderBy("source", "distance", "name")
 
 
+@_command("exposure", _OUTPUT)
+def _exposure(run: Run):
+    """List for every table how many others it rests on, and the trouble that reaches it."""
+    tables = run.warehouse.incidents, run.warehouse.lineage_edges
+    return incident_lineage.table_exposure(*(table.read() for table in tables))
+
+
 @_command(
     "look-up-lineage",
     _option("--tables", "tables whose inputs and impact to list", nargs="+", default=[]),
@@ -474,6 +547,27 @@ def _stream_incident_store(run: Run):
     return incident_streams.start_incident_store(log, requests, run.warehouse, *rules)
 
 
+@_command("stream-daily-dedup", _MESSAGES, _EVERY)
+def _stream_daily_dedup(run: Run):
+    """Start or resume a filter for repeated message keys that forgets them at midnight."""
+    messages = run.event_messages().read_stream()
+    return periods.start_period_dedup(messages, run.warehouse, run.options.every)
+
+
+@_command("stream-weekly-baselines", _READINGS, _EVERY)
+def _stream_weekly_baselines(run: Run):
+    """Start or resume grading table sizes against each week's first reading."""
+    readings = run.file_stream(run.options.readings, schemas.ROW_COUNTS)
+    return periods.start_period_baselines(readings, run.warehouse, run.options.every)
+
+
+@_command("stream-daily-incidents", _EVERY, *_MODEL)
+def _stream_daily_incidents(run: Run):
+    """Start or resume raising incidents only from three failures on one day."""
+    checks, every = run.warehouse.check_topic.read_stream(), run.options.every
+    return periods.start_period_incidents(checks, run.warehouse, every, analyzer=run.analyzer)
+
+
 _CLOCKED_STREAMS = [
     check_streams.NULL_RATES,
     check_streams.SCHEMA_DRIFT,

@@ -60,11 +60,15 @@ def first_counts(readings: DataFrame) -> DataFrame:
 
 
 def attach_baseline(readings: DataFrame, baselines: DataFrame | None = None) -> DataFrame:
-    """Each distinct reading with its table's baseline, except for the reading that set it."""
+    """Each distinct reading with its table's baseline, except for the reading that set it.
+
+    Given baselines may be for a ``period`` each, if the readings have that column too.
+    """
+    keys = ["table_name", *{"period"}.intersection([] if baselines is None else baselines.columns)]
     # Copies go first, because no salt could tell them apart.
     distinct, rows = materialize_counting(readings.distinct())
     return (
-        SaltedJoin(distinct, ["table_name"], rows)
+        SaltedJoin(distinct, keys, rows)
         .join(first_counts(distinct) if baselines is None else baselines)
         .where("NOT (observed_at <=> baseline_at AND row_count = baseline_count)")
         .selectExpr("table_name", "observed_at", "row_count AS current_count", "baseline_count")

@@ -14,6 +14,7 @@ from tidewatch.plans.ordering import OrderedGroups
 from tidewatch.sources.inputs import scan_table, stream_table
 from tidewatch.sources.warehouse import Warehouse
 from tidewatch.streaming.incidents import start_incident_store, start_incidents
+from tidewatch.streaming.periods import start_period_incidents
 
 TRAINING_CUTOFF = datetime(2024, 2, 15)
 SECOND_LOAD_FROM = datetime(2024, 2, 1)
@@ -41,6 +42,18 @@ def stream_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_daily_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failure that joined an incident of three on one day, or lapsed for want of company."""
+    warehouse = Warehouse.temporary(spark)
+    log = stream_table(spark, data_dir, "check_messages")
+    start_period_incidents(log, warehouse).awaitTermination()
+    members = _with_evidence(warehouse).selectExpr(
+        "explode(checks.check_seq) AS msg_offset", *MONITOR_KEY, "last_seq AS incident_offset"
+    )
+    lapsed = warehouse.lapsed_failures.read().selectExpr("check_seq AS msg_offset", *MONITOR_KEY)
+    return members.unionByName(lapsed, allowMissingColumns=True)
+
+
 def messages_to_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents that follow from ingesting the event messages and checking their null rates."""
     warehouse = Warehouse.temporary(spark)

@@ -22,6 +22,18 @@ SELECT last_offset, incident_id, table_name, check_type, status, severity, class
 FROM ({RAISE_INCIDENTS}) JOIN check_messages ON msg_offset = last_offset
 """
 
+STREAM_DAILY_INCIDENTS = f"""
+WITH failures AS (
+    SELECT msg_offset, table_name, check_type, {sql.utc_date("arrived_at")} AS date,
+        row_number() OVER (PARTITION BY table_name, check_type, date ORDER BY msg_offset) - 1 AS n
+    FROM ({monitoring_sql.DECODE_CHECKS}) JOIN check_messages USING (msg_offset)
+    WHERE status = 'FAILED' AND table_name IS NOT NULL AND check_type IS NOT NULL)
+SELECT msg_offset, table_name, check_type, max(if(n % 3 = 2, msg_offset, NULL)) OVER (
+    PARTITION BY table_name, check_type, date, n // 3) AS incident_offset
+FROM failures
+QUALIFY incident_offset IS NOT NULL OR date + 2 <= max(date) OVER ()
+"""
+
 _INTO_EMPTY_TABLE = f"""({ingestion_sql.STEPS}
     SELECT *, arrived_at AS ingested_at FROM passing WHERE error_message IS NULL
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY msg_offset) = 1)"""

@@ -13,6 +13,7 @@ from tidewatch.plans.frames import union_all
 from tidewatch.sources.inputs import scan_table, stream_table
 from tidewatch.sources.warehouse import Warehouse
 from tidewatch.streaming.ingest import start_dedup_messages, start_ingest
+from tidewatch.streaming.periods import start_period_dedup
 
 SLICE_DAY = date(2024, 2, 29)
 FIRST_OPEN_COHORT = date(2024, 1, 31)
@@ -57,6 +58,14 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.distinct_messages.read().drop("payload")
 
 
+def stream_daily_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that pass a filter in which a valid event silences its key until midnight."""
+    warehouse = Warehouse.temporary(spark)
+    log = stream_table(spark, data_dir, "event_messages")
+    start_period_dedup(log, warehouse).awaitTermination()
+    return warehouse.first_messages.read().drop("payload")
+
+
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter table: each rejected payload, verbatim, with its reason."""
     warehouse = Warehouse.temporary(spark)

@@ -169,3 +169,11 @@ SELECT * FROM raw_events
 WHERE ingested_at > TIMESTAMPTZ '2024-02-29 23:00:00Z'
     AND ingested_at <= TIMESTAMPTZ '2024-03-01 00:00:00Z'
 """
+
+STREAM_DAILY_DEDUP = f"""
+SELECT msg_offset, msg_key, arrived_at
+FROM event_messages JOIN ({PARSE_EVENTS}) USING (msg_offset)
+QUALIFY msg_key IS NULL OR count(*) FILTER (error_message IS NULL) OVER (
+    PARTITION BY msg_key, {sql.utc_date("arrived_at")} ORDER BY msg_offset
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0
+"""

@@ -19,6 +19,7 @@ from tidewatch.queries.marts import NIGHTLY_RUNS
 from tidewatch.sources.inputs import scan_table, stream_table
 from tidewatch.sources.warehouse import Warehouse
 from tidewatch.streaming import monitoring as streams
+from tidewatch.streaming.periods import start_period_baselines
 from tidewatch.streaming.runner import Clock
 
 # All times are in UTC.
@@ -46,7 +47,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the event table and of the three marts, as written by a full refresh."""
     warehouse = Warehouse.temporary(spark, event_history=_events(spark, data_dir))
     refresh_marts(warehouse, ROW_COUNT_RUNS[-1])
-    tables = warehouse.monitored_tables()
+    tables = {name: table.read() for name, table in warehouse.monitored_tables().items()}
     tables["raw_events"] = ingested_by(tables["raw_events"], ROW_COUNT_RUNS[-1])
     return row_counts.table_row_counts(tables, ROW_COUNT_RUNS[-1])
 
@@ -64,6 +65,13 @@ def monitor_written_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.row_count_checks.read().select("table_name", "checked_at", *counts, "status")
 
 
+def date_folder_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's events, counted from the written files' footers and graded by the week before."""
+    warehouse = Warehouse.temporary(spark)
+    insert_new_events(_events(spark, data_dir), warehouse)
+    return jobs.date_folder_sizes(warehouse)
+
+
 def row_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of a table's size, graded against that table's first."""
     graded = row_counts.row_count_anomalies(scan_table(spark, data_dir, "row_counts"))
@@ -92,6 +100,15 @@ def stream_row_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_weekly_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stream of size readings, each graded against its table's first reading of that week."""
+    warehouse = Warehouse.temporary(spark)
+    readings = stream_table(spark, data_dir, "row_counts")
+    start_period_baselines(readings, warehouse).awaitTermination()
+    result = ["current_count", "baseline_count", "change_percent", "actual_value", "status"]
+    return warehouse.row_count_checks.read().select("table_name", "checked_at", *result)
+
+
 def monitor_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null rates of each hour's ingested events, graded."""
     warehouse = Warehouse.temporary(spark, event_history=_events(spark, data_dir))

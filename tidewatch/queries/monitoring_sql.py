@@ -127,6 +127,27 @@ ROLLING_ROW_COUNT_ANOMALIES = f"""
 SELECT * EXCLUDE (actual_value) FROM ({_against(_MEDIAN, "row_counts")})
 """
 
+_DATE_SIZES = f"""(
+    SELECT 'raw_events' AS table_name, count(*) AS row_count,
+        {sql.utc_date("event_time")} AS observed_at
+    FROM raw_events WHERE event_time IS NOT NULL GROUP BY ALL)"""
+
+DATE_FOLDER_SIZES = f"""
+SELECT observed_at AS event_date, current_count, baseline_count, change_percent, status
+FROM ({_against(_MEDIAN, _DATE_SIZES)})
+"""
+
+STREAM_WEEKLY_BASELINES = f"""
+SELECT table_name, observed_at AS checked_at, current_count, baseline_count, {_GRADED_CHANGE}
+FROM (
+    SELECT *, row_count AS current_count, first_value(row_count) OVER week AS baseline_count
+    FROM (SELECT DISTINCT * FROM row_counts)
+    WINDOW week AS (
+        PARTITION BY table_name, floor(({sql.utc_date("observed_at")} - DATE '1970-01-01') / 7)
+        ORDER BY observed_at, row_count)
+    QUALIFY row_number() OVER week > 1)
+"""
+
 MONITOR_NULL_RATES = f"""
 SELECT {_identity("NULL_RATE", "column_name")}, total_rows, null_rows, actual_value,
     CAST(10 AS DOUBLE) AS threshold, status

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.functions.times import END_OF_TIME, instant
+from tidewatch.functions.times import END_OF_TIME, MILLISECOND, instant
 from tidewatch.plans.scratch import scratch_scope
 from tidewatch.schemas import LONG, TIME, schema
 from tidewatch.sources.folders import Folder
@@ -24,6 +24,7 @@ def start_batches(
     process: Callable[[DataFrame, int], object],
     folder: Folder,
     every: timedelta | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``process(batch, batch_id)`` on each micro-batch, from where ``folder`` says it stopped.
 
@@ -34,14 +35,19 @@ def start_batches(
         with scratch_scope():
             process(batch, batch_id)
 
-    writer = stream.writeStream.foreachBatch(process_and_tidy)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process_and_tidy)
     if every is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
+        writer = writer.trigger(processingTime=interval(every))
     return writer.option("checkpointLocation", folder.child("progress").path).start()
 
 
+def interval(span: timedelta) -> str:
+    """A span as Spark's triggers, windows and watermarks take it."""
+    return f"{span // MILLISECOND} milliseconds"
+
+
 def time_span(batch: DataFrame, column: str) -> tuple[int, int] | None:
     """The least and greatest time in a batch, in microseconds; None if it is empty."""
     first, last = batch.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
