@@ -62,6 +62,32 @@ def test_case_and_punctuation_are_ignored_and_the_place_is_reported(spark):
     ]
 
 
+def test_items_of_every_length_are_found_with_the_substitutions_that_they_allow(spark):
+    allowed = dict(zip(range(1, 17), [0] * 8 + [1] * 4 + [2] * 3 + [3]))
+    benchmark = {length: [f"w{length}x{n}" for n in range(length)] for length in allowed}
+    cases = [
+        (length, changed)
+        for length, most in allowed.items()
+        for count in (most, most + 1)
+        for changed in combinations(range(length), count)
+    ]
+    texts = (
+        " ".join("other" if n in changed else word for n, word in enumerate(benchmark[length]))
+        for length, changed in cases
+    )
+    asked = items(spark, [(length, " ".join(words)) for length, words in benchmark.items()])
+    found = find_overlaps(frame(spark, enumerate(texts)), asked).collect()
+    expected = {(n, size) for n, (size, at) in enumerate(cases) if len(at) == allowed[size]}
+    assert {(row.doc_id, row.item_id) for row in found} == expected
+
+
+def test_a_short_question_is_found_inside_a_text_but_a_single_word_is_not(spark):
+    benchmark = items(spark, [(1, "What is the capital of Australia?"), (2, "Yes")])
+    quizzes = [f"{prose(1, 30)} Yes! What is the capital of {n}? Hm" for n in ("Australia", "Peru")]
+    found = find_overlaps(frame(spark, enumerate(quizzes)), benchmark).drop("row_hash").collect()
+    assert found == [(0, 1, 6, 31, 36)]
+
+
 def test_odd_rows_on_both_sides(spark):
     ending = " ".join(prose(25, 40_000).split()[-20:])
     benchmark = items(spark, [(None, ending), (1, None), (2, ""), *[(3, prose(22, 90))] * 2])

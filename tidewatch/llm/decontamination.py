@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.documents import ROW_KEY, beside_findings, keyed_texts, unpack_rows
@@ -26,6 +26,8 @@ from tidewatch.plans.scratch import materialize, materialize_counting
 
 # The bitmap has up to 2**23 words of 8 bytes, however large the benchmark is.
 MAX_BITMAP_BITS = 23
+# An item that is shorter than a window is sought by this many words in a row.
+SHORT_SEED_WORDS = 4
 _SEED_SCHEMA = "doc_id long, row_hash long, n_words int, at int, seed long, context array<int>"
 
 
@@ -33,7 +35,8 @@ _SEED_SCHEMA = "doc_id long, row_hash long, n_words int, at int, seed long, cont
 class Overlap:
     """What counts as benchmark text: ``window`` aligned words with few ``substitutions``.
 
-    The masks must be such that one of them hits wherever the substitutions fall.
+    The masks must be such that one of them hits wherever the substitutions fall. A shorter item
+    is compared whole. It may have one substitution from 9 words on, and one more for every 4.
     """
 
     window: int = 16
@@ -59,7 +62,22 @@ class Overlap:
     @property
     def lead(self) -> int:
         """How many words before a seed a window that holds it can begin."""
-        return self.window - min(map(len, self.masks))
+        return self.window - min(SHORT_SEED_WORDS, *map(len, self.masks))
+
+    def required_matches(self, item_words: Column) -> Column:
+        """How many words must match. A short item's substitutions always leave it a whole seed."""
+        spare_seeds = F.greatest(F.floor((item_words - 1) / SHORT_SEED_WORDS) - 1, F.lit(0))
+        whole = item_words - F.least(spare_seeds, F.lit(self.substitutions))
+        return F.when(item_words < self.window, whole).otherwise(self.window - self.substitutions)
+
+    def seedings(self, of_items: bool) -> list[tuple[list[int], int, float]]:
+        """The offsets of each mask, and the fewest and most words of the texts it is laid over."""
+        short, most = SHORT_SEED_WORDS, self.window - 1 if of_items else math.inf
+        return [
+            *((offsets, self.window if of_items else 0, math.inf) for offsets in self.mask_offsets),
+            (list(range(short)), short, most),
+            *((list(range(words)), words, words) for words in range(1, short)),
+        ]
 
 
 def find_overlaps(
@@ -71,8 +89,8 @@ def find_overlaps(
     ``first_word`` and ``last_word`` (from 0) that match in a window that counts.
 
     Words are runs of letters and digits, or single Chinese or Japanese signs, in lower case. An
-    item too short for the required matches counts if all its words match. One that is shorter
-    than every mask says too little to be looked for.
+    item of under four words turns up anywhere by chance, so it counts only where it is all that a
+    document says.
     """
     items = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
     wanted = map_texts(items, partial(_seeds, overlap, None), _SEED_SCHEMA)
@@ -84,7 +102,7 @@ def find_overlaps(
     # Bit i tells whether word i of the two contexts is there and the same.
     same = F.zip_with("context", "expected", lambda a, b: ((a == b) & (a != 0)).cast("long"))
     agreement = F.aggregate(F.reverse(same), F.lit(0).cast("long"), lambda bits, b: 2 * bits + b)
-    required = F.least("item_words", F.lit(overlap.window - overlap.substitutions))
+    required = overlap.required_matches(F.col("item_words"))
     windows = [
         F.col("agreement").bitwiseAND(((1 << overlap.window) - 1) << shift)
         for shift in range(overlap.lead + 1)
@@ -148,15 +166,17 @@ def _seeds(overlap: Overlap, bitmap: Broadcast | None, rows: pa.RecordBatch) ->
     """The seeds that pass the bitmap, each with the words around it; 0 stands for no word."""
     words = _word_hashes(rows["text"])
     found, places = [], []
-    for offsets in overlap.mask_offsets:
-        count = max(len(words.values) - offsets[-1], 0)
+    for offsets, fewest, most in overlap.seedings(of_items=bitmap is None):
+        applies = (words.lengths >= fewest) & (words.lengths <= most)
+        chosen = words if applies.all() else words.take(np.flatnonzero(applies))
+        count = max(len(chosen.values) - offsets[-1], 0)
         seeds = np.full(count, len(found), np.uint64)
         for offset in offsets:
-            seeds = chain_hashes(seeds, words.values[offset : offset + count])
+            seeds = chain_hashes(seeds, chosen.values[offset : offset + count])
         at = np.arange(count) if bitmap is None else np.flatnonzero(_may_hit(bitmap.value, seeds))
-        at = at[words.rows_at(at) == words.rows_at(at + offsets[-1])]
+        at = at[chosen.rows_at(at) == chosen.rows_at(at + offsets[-1])]
         found.append(seeds[at])
-        places.append(at)
+        places.append(at + (words.offsets[:-1][applies] - chosen.offsets[:-1])[chosen.rows_at(at)])
 
     at = np.concatenate(places)
     owners = words.rows_at(at)
