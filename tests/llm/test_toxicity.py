@@ -1,4 +1,7 @@
 import random
+import re
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +57,41 @@ def test_disguised_insults_are_caught(model, insult):
     assert clean < 0.5 <= toxic
 
 
+@pytest.mark.parametrize("filler", ["x", " "])
+def test_one_disguised_insult_in_a_clean_text_is_caught(model, filler):
+    disguises = [word[:at] + filler + word[at:] for word in INSULTS for at in range(1, len(word))]
+    texts = [f"{prose(900 + n, 200)} You {word}." for n, word in enumerate(disguises)]
+    assert np.mean(model.score(pa.array(texts)) >= 0.5) >= 0.9
+
+
+def exact_features(sentence):
+    """The sum of the words' unit vectors of all their subsequences."""
+    features = Counter()
+    for word in {f"^{word}$" for word in re.findall(r"\w+", sentence)}:
+        own = Counter()
+        for places in combinations(range(len(word)), 4):
+            if (gaps := places[-1] - places[0] - 3) <= 2:
+                own["".join(word[at] for at in places)] += 0.9**gaps
+        length = np.linalg.norm(list(own.values()))
+        features.update({letters: weight / length for letters, weight in own.items()})
+    return features
+
+
+def test_the_landmarks_decide_as_a_machine_with_the_exact_kernel_does():
+    _, texts, labels = zip(*labelled_sentences())
+    features, trained = list(map(exact_features, texts)), 300
+    products = [[sum(a[s] * b[s] for s in a.keys() & b.keys()) for b in features] for a in features]
+    kernel = 1 + np.array(products)[:, :trained]
+    signs, weights = 2.0 * np.array(labels) - 1, np.zeros(trained)
+    for n in [*range(trained)] * 50:
+        slope = signs[n] - kernel[n] @ weights - weights[n] / 10
+        weights[n] = signs[n] * max(signs[n] * (weights[n] + slope / (kernel[n, n] + 1 / 10)), 0)
+
+    model = fit(pa.array(texts[:trained]), np.array(labels[:trained], bool))
+    decisions = model.score(pa.array(texts[trained:])) >= 0.5
+    assert np.mean(decisions == (kernel[trained:] @ weights > 0)) >= 0.98
+
+
 def test_odd_rows_are_clean_and_the_end_of_a_long_text_is_read(spark, model):
     rows = [*odd_rows(), (99, prose(99, 40_000) + " grumbast")]
     documents = with_clashes(frame(spark, rows), "score")

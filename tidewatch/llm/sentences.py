@@ -1,6 +1,8 @@
 """Texts as sentences of plain words, with the simplest disguises undone."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,12 @@ class Sentences:
     text_offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Sentences":
+    def of(cls, texts: pa.Array, suspects: Sequence[str] = ()) -> "Sentences":
         """Split at line ends and closing punctuation, and cut run-on sentences into several.
 
         Words are in lower case between ``^`` and ``$``, with only their letters and digits.
-        S p e l l e d out words are put together again.
+        S p e l l e d out words are put together again. So are two neighbours that begin and end one
+        of the ``suspects``, which lets subsequences cross the space between them.
         """
         lines = pc.split_pattern(texts.cast(pa.string()), "\n")
         chunks, by_line = split_words(lines.flatten())
@@ -42,6 +45,7 @@ class Sentences:
 
         plain = pc.replace_substring_regex(pc.utf8_lower(chunks), r"[^\pL\pN]+", "")
         plain, numbers = _with_spelled_words(plain, by_line)
+        plain, numbers = _with_joined_halves(plain, Ragged(numbers, offsets), suspects)
         marked = pc.binary_join_element_wise("^", plain, "$", "").dictionary_encode()
         words = Ragged(marked.indices.to_numpy()[numbers], offsets).as_sets()
         return cls(marked.dictionary, words, np.searchsorted(offsets, text_starts))
@@ -66,3 +70,26 @@ def _with_spelled_words(plain: pa.Array, lines: Ragged) -> tuple[pa.Array, np.nd
     numbers = lines.values.copy()
     numbers[starts] = len(plain) + np.arange(len(starts))
     return pa.concat_arrays([plain, spelled]), numbers
+
+
+def _with_joined_halves(
+    plain: pa.Array, sentences: Ragged, suspects: Sequence[str]
+) -> tuple[pa.Array, np.ndarray]:
+    """Let two words stand for both together if they are a suspect's, but for one letter."""
+    halves = {
+        (word[:at], word[at + lost :])
+        for word in suspects
+        for lost in (0, 1)
+        for at in range(1, len(word) - lost)
+    }
+    pieces = {piece: number for number, piece in enumerate(set(chain(*halves)))}
+    piece_of = pc.index_in(plain, pa.array(pieces, pa.string())).fill_null(-1).to_numpy()
+    found = piece_of[sentences.values].astype(np.int64)
+    firsts = np.flatnonzero((found[:-1] >= 0) & (found[1:] >= 0))
+    pairs = [pieces[first] << 32 | pieces[second] for first, second in halves]
+    firsts = firsts[np.isin(found[firsts] << 32 | found[firsts + 1], pairs)]
+    firsts = firsts[sentences.rows_at(firsts) == sentences.rows_at(firsts + 1)]
+    numbers = sentences.values.copy()
+    joined = pc.binary_join_element_wise(*(plain.take(numbers[firsts + n]) for n in (0, 1)), "")
+    numbers[firsts] = numbers[firsts + 1] = len(plain) + np.arange(len(firsts))
+    return pa.concat_arrays([plain, joined]), numbers

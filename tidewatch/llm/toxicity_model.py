@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ from tidewatch.llm.words import WordCache
 _CUE_LENGTH = 5
 _CUE_CONTRAST = 50
 _LANDMARKS_PER_CUE = 6
+# How a word is marked if it has a cue, and if it has one that no clean text has.
+_CUE, _SURE_CUE = 1, 2
 # A sentence gives evidence as far as its margin exceeds this.
 _CLEARLY_CLEAN = -0.5
 _PASSAGE_SENTENCES = 24
@@ -38,32 +40,38 @@ class Training:
 
     ``penalty`` is the cost of a margin's squared shortfall. Training starts from up to
     ``sentences`` of each class, and each of the ``fits`` adds as many clean ones. Each toxic
-    sentence is also shown in ``disguises`` variants with an inserted character. ``landmarks`` is
-    their least number, which grows with the telling substrings that the labels reveal.
+    sentence is also shown in ``disguises`` variants with an inserted or replaced character. One
+    whose cue no clean text has must reach ``sure_margin`` instead of 1, so that it suffices alone.
+    ``landmarks`` is their least number, which grows with the cues that the labels reveal.
     """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 160
-    penalty: float = 1.0
+    penalty: float = 10.0
     fits: int = 2
     sentences: int = 2000
     disguises: int = 3
+    sure_margin: float = 2.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Landmarks with their weights, and the line that turns evidence into a score. Picklable."""
+    """Landmarks with their weights, and the line that turns evidence into a score. Picklable.
+
+    The ``suspects`` are the landmarks that are toxic words, which are also sought across a space.
+    """
 
     landmarks: Landmarks = field(compare=False)
     weights: np.ndarray = field(compare=False)
     bias: float = -1.0
     slope: float = 1.0
     intercept: float = -1.0
+    suspects: tuple[str, ...] = ()
     identity: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1 for each text, and at least 0.5 on the toxic side of the boundary."""
-        sentences = Sentences.of(texts)
+        sentences = Sentences.of(texts, self.suspects)
         margins = _word_margins(self).lookup(sentences.vocabulary).values
         evidence = _worst_passages(sentences, margins, self.bias)
         return (1 + np.tanh(self.slope * evidence + self.intercept)) / 2
@@ -87,19 +95,25 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, training: Training = Training())
     toxic_examples = [sample.spelled(sentence) for sentence in positives]
     for sentence in np.repeat(positives, training.disguises):
         toxic_examples.append(sample.disguised(sentence, has_cue, chance))
+    is_sure = sample.sums(has_cue == _SURE_CUE)[positives] > 0
+    wanted = np.where(is_sure, training.sure_margin, 1.0)
+    wanted = np.append(wanted, np.repeat(wanted, training.disguises))
 
     for _ in range(training.fits):
         hardest = np.argsort(-sample.sums(margins)[clean], kind="stable")[:most]
         negatives = np.union1d(negatives, clean[hardest])
         examples = [[], *map(sample.spelled, negatives), *toxic_examples]
-        signs = np.where(np.arange(len(examples)) <= len(negatives), -1.0, 1.0)
+        targets = np.append(np.full(1 + len(negatives), -1.0), wanted)
         features = _sentence_features(examples, landmarks, whitening)
-        direction, bias = _fit_linear_svm(features, signs, training.penalty)
+        direction, bias = _fit_linear_svm(features, targets, training.penalty)
         margins = landmarks.compare(sample.vocabulary, whitening @ direction)
 
     evidence = _worst_passages(sentences, margins, bias)[:, None]
     (slope,), intercept = _fit_linear_svm(evidence, np.where(is_toxic, 1.0, -1.0), training.penalty)
-    return ToxicityModel(landmarks, whitening @ direction, bias, float(slope), intercept)
+    weights = whitening @ direction
+    words = [string for string in landmarks.strings if string[0] + string[-1] == "^$"]
+    suspects = tuple(w[1:-1] for w in compress(words, landmarks.compare(words, weights) > -bias))
+    return ToxicityModel(landmarks, weights, bias, float(slope), intercept, suspects)
 
 
 def _worst_passages(sentences: Sentences, word_margins: np.ndarray, bias: float) -> np.ndarray:
@@ -159,10 +173,11 @@ class _Sample:
     def disguised(
         self, sentence: int, suspicion: np.ndarray, chance: np.random.Generator
     ) -> list[str]:
-        """The sentence with a foreign character inserted into its most suspect word."""
+        """The sentence with a foreign character in its most suspect word, added or for another."""
         words, worst = self.spelled(sentence), suspicion[self.words[sentence]].argmax()
         at = chance.integers(1, len(words[worst]))
-        words[worst] = f"{words[worst][:at]}*{words[worst][at:]}"
+        replaced = chance.integers(2) * (at < len(words[worst]) - 1)
+        words[worst] = f"{words[worst][:at]}*{words[worst][at + replaced :]}"
         return words
 
 
@@ -190,7 +205,7 @@ def _choose_landmarks(
         commonest = sample.vocabulary[holders[toxic_uses[holders].argmax()]]
         middle = len(commonest) // 2
         strings += cue, commonest, commonest[: middle + 1], commonest[middle - 1 :]
-        has_cue[holders] = 1
+        has_cue[holders] = _CUE if clean_uses[holders].any() else _SURE_CUE
 
     strings = list(dict.fromkeys(strings))
     resemblance = Landmarks(strings, training.kernel).compare(
@@ -231,19 +246,24 @@ def _telling_cues(sample: _Sample) -> Iterator[tuple[str, np.ndarray]]:
 
 
 def _fit_linear_svm(
-    features: np.ndarray, signs: np.ndarray, penalty: float
+    features: np.ndarray, targets: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise the squared hinge loss, by damped Newton steps."""
-    signed = np.column_stack([features, np.ones(len(signs))]) * signs[:, None]
+    """The weights and bias that minimise the squared hinge loss, by damped Newton steps.
+
+    An example's target has the sign of its class and the size of the margin that it should reach.
+    """
+    signed = np.column_stack([features, np.ones(len(targets))]) * np.sign(targets)[:, None]
+    wanted = np.abs(targets)
 
     def loss(weights: np.ndarray) -> float:
-        return weights @ weights + penalty * np.sum(np.maximum(1 - signed @ weights, 0) ** 2)
+        return weights @ weights + penalty * np.sum(np.maximum(wanted - signed @ weights, 0) ** 2)
 
     weights = np.zeros(signed.shape[1])
     for _ in range(100):
-        support = signed[signed @ weights < 1]
+        falls_short = signed @ weights < wanted
+        support = signed[falls_short]
         curvature = support.T @ support + np.eye(len(weights)) / penalty
-        step = np.linalg.solve(curvature, support.sum(axis=0)) - weights
+        step = np.linalg.solve(curvature, wanted[falls_short] @ support) - weights
         better = min((weights + step / 2**halvings for halvings in range(12)), key=loss)
         if loss(better) > loss(weights) * (1 - 1e-7):
             break
