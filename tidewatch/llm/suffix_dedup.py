@@ -68,25 +68,39 @@ def remove_repeated_strings(
     or repeated; a repeated row is a copy like any other. Other columns stay, unless they bear a
     result's name. No rows give no rows. The last two settings only size the tasks' work.
     """
-    return spans.cut_out(documents, _find(documents, min_bytes, block_bytes, bucket_records))
+    texts = keyed_texts(documents)
+    removed = repeated_spans(texts, min_bytes, _text_bytes(documents), block_bytes, bucket_records)
+    return spans.cut_out(documents, removed)
 
 
 def drop_repeated_strings(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
     """The same rows and columns, with each ``text`` cut by :func:`remove_repeated_strings`."""
-    return spans.cut_texts(documents, _find(documents, min_bytes, SLICE_BYTES, BUCKET_RECORDS))
+    removed = repeated_spans(keyed_texts(documents), min_bytes, _text_bytes(documents))
+    return spans.cut_texts(documents, removed)
 
 
-def _find(documents: DataFrame, min_bytes: int, block_bytes: int, bucket_records: int) -> DataFrame:
+def repeated_spans(
+    texts: DataFrame,
+    min_bytes: int,
+    total_bytes: int | None = None,
+    block_bytes: int = SLICE_BYTES,
+    bucket_records: int = BUCKET_RECORDS,
+) -> DataFrame:
+    """The repeats in a ``text`` of any bytes per row key, as :func:`.spans.list_by_document`."""
     if min_bytes < 2:
         raise ValueError(f"A repeat has at least two bytes, not {min_bytes}")
-    texts = keyed_texts(documents).where(F.octet_length("text") >= min_bytes)
-    size = documents.select(F.sum(F.octet_length("text"))).first()[0] or 1
+    size = total_bytes or _text_bytes(texts)
     search = _Search(Phrasing(min_bytes), size, block_bytes, bucket_records)
+    texts = texts.where(F.octet_length("text") >= min_bytes)
     removed = materialize_outcome(lambda: spans.list_by_document(search.repeats(texts)))
-    release_shuffles(documents.sparkSession)
+    release_shuffles(texts.sparkSession)
     return removed
 
 
+def _text_bytes(rows: DataFrame) -> int:
+    return rows.select(F.sum(F.octet_length("text"))).first()[0] or 1
+
+
 @dataclass(frozen=True)
 class _Search:
     phrasing: Phrasing
