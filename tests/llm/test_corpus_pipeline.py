@@ -1,3 +1,4 @@
+import string
 import zlib
 
 import numpy as np
@@ -7,6 +8,7 @@ import corpus_pipeline
 from tests.llm.samples import frame, odd_rows, prose, with_clashes
 from tests.llm.test_toxicity import label_frame, labelled_sentences
 from tidewatch.llm import queries
+from tidewatch.llm.packing import assemble_sequences
 from tidewatch.llm.tokenizing import tokenizer_file
 from tidewatch.plans.scratch import materialize
 
@@ -16,9 +18,10 @@ PLANTED = [
     (31, ORIGINAL),
     (32, ORIGINAL),
     (33, ORIGINAL + " More."),
-    (34, f"{OPENING}|{PASSAGE}"),
-    (35, f"{PASSAGE}|{CLOSING}"),
+    (34, f"{OPENING} {PASSAGE}"),
+    (35, f"{PASSAGE} {CLOSING}"),
     (36, f"{prose(1006, 50)} {LEAK}"),
+    (37, PASSAGE),
 ]
 
 
@@ -37,8 +40,7 @@ def test_each_stage_catches_its_cases_and_leaves_odd_rows_alone(spark, tmp_path)
     toxic = {doc_id for doc_id, _, toxic in labelled if toxic}
     polite = [row for row in rows if row[0] not in toxic]
     unique = {row for row in polite if row[0] not in (32, 33)}
-    cuts = {34: f"{OPENING}|", 35: f"|{CLOSING}", 8: " " * 77 + "." * 90}
-    cut = [(doc_id, cuts.get(doc_id, text)) for doc_id, text in unique]
+    cut = [(doc_id, CLOSING if doc_id == 35 else text) for doc_id, text in unique if doc_id != 37]
     clean = [row for row in cut if row[0] != 36]
 
     docs = original = queries.read_table(spark, str(tmp_path), "documents")
@@ -49,18 +51,21 @@ def test_each_stage_catches_its_cases_and_leaves_odd_rows_alone(spark, tmp_path)
         assert sorted(found, key=str) == sorted(expected, key=str)
     assert docs.where("NOT n_chars <=> length(text)").isEmpty()
 
-    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
+    packed = materialize(corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)))
+    pieces = packed.collect()
     assert sum(piece.piece == 0 for piece in pieces) == len(clean)
-    ids = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER)).encode(cuts[34]).ids
-    checksums = [piece.ids_crc32 for piece in pieces if piece.doc_id == 34]
-    assert checksums == [zlib.crc32(np.array(ids + [0], "<u4"))]
+    ids = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER)).encode(CLOSING).ids
+    ids = np.array(ids + [0], "<u4").tobytes()
+    assert [piece.ids_crc32 for piece in pieces if piece.doc_id == 35] == [zlib.crc32(ids)]
+    [sequence] = assemble_sequences(packed).where("array_contains(doc_ids, 35)").collect()
+    assert sequence.ids[4 * sequence.offsets[sequence.doc_ids.index(35)] :].startswith(ids)
 
 
-def test_a_shared_passage_of_51_short_words_is_cut(spark, tmp_path):
-    passage = " ".join(f"w{number:03}" for number in range(51))
-    docs = frame(spark, [(1, f"{OPENING}|{passage}"), (2, f"{passage}|{CLOSING}")])
-    cut = corpus_pipeline.without_repeated_strings(spark, docs, str(tmp_path))
-    assert dict(cut.collect()) == {1: f"{OPENING}|", 2: f"|{CLOSING}"}
+def test_a_shared_passage_of_51_one_letter_words_is_cut_but_not_one_of_50(spark, tmp_path):
+    passage = " ".join(string.ascii_letters[:51])
+    rows = {1: f"{OPENING} {passage}", 2: f"{passage} {CLOSING}", 3: f"{passage[:-2]} {LEAK}"}
+    cut = corpus_pipeline.without_repeated_strings(spark, frame(spark, rows.items()), str(tmp_path))
+    assert dict(cut.collect()) == {**rows, 2: CLOSING}
 
 
 def test_empty_tables_give_no_pieces(spark, tmp_path):

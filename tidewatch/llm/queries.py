@@ -100,13 +100,13 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    return packing_plan(read_table(spark, sf_dir, "documents"))
+    return pack_words(read_table(spark, sf_dir, "documents"), with_ids=False)
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """:func:`packed_pieces` for any documents."""
+def pack_words(documents: DataFrame, with_ids: bool) -> DataFrame:
+    """:func:`packed_pieces` for any documents, and if wanted with the pieces' token ids."""
     tokenizer = tokenizer_file(WORD_TOKENIZER)
-    return pack_documents(documents, tokenizer, end_id=0, max_tokens=2048, with_ids=False)
+    return pack_documents(documents, tokenizer, end_id=0, max_tokens=2048, with_ids=with_ids)
 
 
 def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
