@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where the folder also holds ``labels`` and
 ``benchmark``. Its result is written as Parquet and read again as the next stage's documents, so a
 lost executor never costs more than part of one stage.
+
+Every stage reads long texts whole, and gives no rows for no rows. All but the last return the
+columns that they are given, whatever those are named.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,41 +13,60 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.decontamination import drop_contaminated
 from tidewatch.llm.near_dedup import Similarity, drop_near_duplicates
-from tidewatch.llm.queries import packing_plan, read_table, toxicity_model
-from tidewatch.llm.suffix_dedup import drop_repeated_strings
+from tidewatch.llm.queries import pack_words, read_table, toxicity_model
+from tidewatch.llm.suffix_passages import drop_later_passages
 from tidewatch.llm.toxicity import drop_toxic
 from tidewatch.plans.scratch import materialize_outcome, release_shuffles
 
-# A passage of over 50 words has this many bytes, unless its words average under four letters.
-PASSAGE_BYTES = 250
+PASSAGE_WORDS = 51
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents rejected by a model of the folder's labelled documents."""
+    """Drop the documents rejected by a model of the folder's labelled documents.
+
+    A score of exactly 0.5 rejects. Null and empty texts stay. Ids play no part, so repeated rows
+    fare alike.
+    """
     return drop_toxic(docs, toxicity_model(read_table(spark, sf_dir, "documents"), sf_dir))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by 80 percent of five-word shingles."""
+    """Keep one document of each group that is linked by 80 percent of five-word shingles.
+
+    That is the one of the least id; null ids come last, and a hash of the text breaks ties. Null
+    and blank texts are linked with nothing, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every string of 250 bytes that occurs twice, and count the characters again."""
-    cut = drop_repeated_strings(docs, min_bytes=PASSAGE_BYTES)
+    """Keep only the earliest copy of each passage of over 50 words, and recount the characters.
+
+    Of two documents that share much but are no near duplicates, the earlier thus stays whole. One
+    that loses all its words is dropped. Null and empty texts stay, ids rank as in the stage before,
+    and repeated rows fare alike.
+    """
+    cut = drop_later_passages(docs, PASSAGE_WORDS)
     if "n_chars" not in cut.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap a benchmark item."""
+    """Drop the documents that overlap a benchmark item.
+
+    Null and empty texts stay. Only the text decides, so ids may be null and rows repeated.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 2048 tokens."""
-    return packing_plan(docs)
+    """The token ``ids`` of each piece of each document, with its place in a sequence of 2048.
+
+    :func:`tidewatch.llm.packing.assemble_sequences` joins them. Every row is packed, also if it is
+    repeated or its id is null, and a null or empty text is the end id alone.
+    """
+    return pack_words(docs, with_ids=True)
 
 
 STAGES = [
