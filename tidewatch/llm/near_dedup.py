@@ -166,8 +166,7 @@ class _Search:
         """What each ``component`` is ``merged`` into by the links confirmed in the tiles."""
         filled = splittable_join(tiles, sources, "node")
         links = map_groups(filled, ["centre", "tile"], self._confirm, "src long, dst long")
-        merged = connected_components(links, steps=4)
-        return materialize(merged.selectExpr("node AS component", "component AS merged"))
+        return materialize(_join_stars(links))
 
     def _confirm(self, tile: pa.Table) -> Iterator[Columns]:
         """Link each component to the least that it is connected to within a tile.
@@ -233,6 +232,20 @@ def _members_of_shared_buckets(nodes: DataFrame) -> DataFrame:
     return splittable_join(members, ends.where("leader < last").drop("last"), "bucket")
 
 
+def _join_stars(links: DataFrame) -> DataFrame:
+    """What each ``component`` is ``merged`` into, given links from the rays of stars to their hubs.
+
+    Each ray goes with its least hub, and only the hubs are connected. So no step joins on the hub
+    of a large family, except the last, which can be split.
+    """
+    ends = links.select(F.explode(F.array("src", "dst")).alias("end"), "dst")
+    rays = materialize(ends.groupBy("end").agg(F.collect_set("dst").alias("hubs")))
+    between = rays.selectExpr("array_min(hubs) AS src", "explode(hubs) AS dst").where("src <> dst")
+    joined = connected_components(between, steps=4)
+    placed = splittable_join(rays.selectExpr("end", "array_min(hubs) node"), joined, "node", "left")
+    return placed.selectExpr("end AS component", "coalesce(component, node) AS merged")
+
+
 def _unlinked(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("component", F.col("node"))
 
