@@ -57,7 +57,7 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each document loses to strings of 400 bytes that occur twice, and what is left."""
     cut = remove_repeated_strings(read_table(spark, sf_dir, "documents"), min_bytes=400)
     kept_sha256 = F.sha2("kept_bytes", 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", kept_sha256)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", kept_sha256, "removed", "text")
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
