@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.functions.text import stable_id
-from tidewatch.functions.times import micros
+from tidewatch.functions.times import floor_div, micros
 from tidewatch.jobs.monitoring import grade_row_counts, revise_checks
 from tidewatch.operators import quality
 from tidewatch.operators.quality import Cadence, CountingCheck
-from tidewatch.sources.tables import KeyedTable, VersionedTable
+from tidewatch.sources.tables import AppendTable, KeyedTable
 from tidewatch.sources.warehouse import Warehouse
 from tidewatch.streaming.runner import Clock, start_batches, time_span
 
 NULL_RATES = "null_rates"
 SCHEMA_DRIFT = "schema_drift"
+_PANES_PER_FOLDER = 4096
 
 
 def start_row_count_checks(
@@ -61,6 +62,7 @@ def _start_windows(
     """Keep each batch's counts per pane, and grade the windows that it closes or touches.
 
     The counts do not grow with the traffic and are never dropped, so no row can be too late.
+    They are only appended, to folders by time, of which a batch reads those around its own.
     """
     folder = warehouse.stream_folder(name)
     clock, step = Clock(folder), micros(cadence.every)
@@ -72,11 +74,14 @@ def _start_windows(
         counts = check.panes(batch.where("NOT is_tick"), cadence)
         counts = counts.withColumn("batch", F.lit(batch_id).cast("long"))
         counts = counts.withColumn("id", stable_id(*map(F.col, ["batch", "pane", *check.keys])))
-        panes = VersionedTable(folder.child("panes"), counts.schema, ["id"])
-        panes.upsert(counts)
-
-        first_check = min(was_closed, span[0]) // step
-        recent = panes.read().where(F.col("pane") > first_check - cadence.panes)
+        counts = counts.withColumn("span", floor_div(F.col("pane"), _PANES_PER_FOLDER))
+        panes = AppendTable(
+            folder.child("pane_counts"), counts.schema, ["id"], partition_by=["span"], rising="span"
+        )
+        panes.insert_new(counts)
+
+        before = min(was_closed, span[0]) // step - cadence.panes
+        recent = panes.read().where(f"span >= {before // _PANES_PER_FOLDER} AND pane > {before}")
         windows = check.windows(recent, cadence, F.expr(f"max(batch) = {batch_id} AS is_touched"))
         moment = F.unix_micros("checked_at")
         due = windows.where((moment <= closed) & (F.col("is_touched") | (moment > was_closed)))
