@@ -10,6 +10,7 @@ from tests.sweeps import side_by_side
 from tidewatch.jobs.lineage import merge_lineage, own_declarations
 from tidewatch.operators import lineage
 from tidewatch.operators.incident_lineage import table_exposure
+from tidewatch.operators.lineage_structure import lineage_cycles, rebuild_order
 from tidewatch.plans.reach import flood, number_sources, reached_per_step
 from tidewatch.plans.scratch import scratch_scope
 from tidewatch.queries import lineage as queries
@@ -133,3 +134,27 @@ def test_exposure_counts_nothing_twice_in_a_diamond_with_a_cycle(spark):
         ("c", 3, 1, 6, "HIGH", at(days=2)),
         ("d", 3, 1, 6, "HIGH", at(days=2)),
     ]
+
+
+def test_jobs_keep_their_waves_through_shared_tables_and_dead_ends(spark):
+    edges = job("a", ["raw"], ["shared"]) + job("b", ["loop"], ["shared"])
+    edges += job("c", ["shared"], ["loop"]) + job("d", ["shared", "own"], ["own", "unread"])
+    edges += job("alone", ["raw"], [])
+    assert values(rebuild_order(frame(spark, edges * 2, EDGES))) == [
+        ("a", "a", 0),
+        ("alone", "alone", 0),
+        ("b", "b", 1),
+        ("c", "b", 1),
+        ("d", "d", 2),
+    ]
+
+
+def test_a_table_feeds_itself_through_a_narrow_job_or_a_wide_one(spark):
+    edges = job("narrow", ["a"], ["a"]) + job("wide", ["b", "x"], ["b", "y"])
+    edges += job("there", ["c", "x"], ["d", "y"]) + job("back", ["d"], ["c", "y"])
+    assert values(lineage_cycles(frame(spark, edges * 2, EDGES))) == [
+        ("a", "a", 1, True),
+        ("b", "b", 1, True),
+        ("c", "c", 2, False),
+        ("d", "c", 2, False),
+    ]

@@ -13,29 +13,25 @@ from tidewatch.plans.components import (
 )
 from tidewatch.plans.paths import page_rank
 from tidewatch.plans.scratch import materialize
-from tidewatch.plans.skew import salted_join
+from tidewatch.plans.skew import salted_join, splittable_join
 from tidewatch.schemas import JOB, READS_FROM, TABLE, WRITES_TO
 
 
 def lineage_cycles(edges: DataFrame) -> DataFrame:
     """The tables that are built from themselves, grouped with those on the same cycles."""
-    ids, links = number_nodes(_data_flow(edges))
-    members = materialize(ids.join(strong_components(links), "node").select("name.*", "component"))
+    ids, links = number_nodes(_data_flow(edges, TABLE))
+    members = _with_components(ids, links).withColumnRenamed("value", "component")
     is_table = F.col("label") == TABLE
-    cycles = (
-        members.groupBy("component")
-        .agg(
-            F.min(F.when(is_table, F.col("name"))).alias("cycle_id"),
-            F.count_if(is_table).alias("cycle_size"),
-            F.count("*").alias("nodes"),
-        )
-        .where("nodes > 1")
+    cycles = members.groupBy("component").agg(
+        F.min(F.when(is_table, F.col("name"))).alias("cycle_id"),
+        F.count_if(is_table).alias("cycle_size"),
     )
     rewritten = reads(edges).join(writes(edges), ["job", "table"])
     rewritten = rewritten.selectExpr("table AS name", "true AS feeds_itself").distinct()
     return (
         salted_join(members.where(is_table), cycles, ["component"])
         .join(rewritten, "name", "left")
+        .where("cycle_size > 1 OR feeds_itself")
         .selectExpr("name AS table_name", "cycle_id", "cycle_size", "feeds_itself")
         .fillna({"feeds_itself": False})
     )
@@ -44,15 +40,11 @@ def lineage_cycles(edges: DataFrame) -> DataFrame:
 def rebuild_order(edges: DataFrame) -> DataFrame:
     """The wave in which each job can run, after the jobs that write its inputs.
 
-    Jobs that depend on one another in a circle form one group and share a wave. Tables stay in
-    the graph as steps of weight 0, which avoids pairing each writer with each reader.
+    Jobs that depend on one another in a circle form one group and share a wave. A table with
+    several writers and readers stays in the graph as a step of weight 0, so they are never paired.
     """
-    ids, links = number_nodes(_data_flow(edges))
-    members = materialize(
-        ids.join(strong_components(links), "node", "left").selectExpr(
-            "name.*", "node", "coalesce(component, node) AS value"
-        )
-    )
+    ids, links = number_nodes(_data_flow(edges, JOB))
+    members = _with_components(ids, links)
     jobs = members.where(F.col("label") == JOB).selectExpr("name AS job_name", "value AS node")
     groups = jobs.groupBy("node").agg(F.min("job_name").alias("group_id"))
     between = relabel(links, members).withColumnRenamed("src", "node")
@@ -98,11 +90,35 @@ def _node(label: Column, name: str) -> Column:
     return F.struct(label.alias("label"), F.col(name).alias("name"))
 
 
-def _data_flow(edges: DataFrame) -> DataFrame:
-    """Links from tables to the jobs that read them, and from jobs to the tables they write."""
+def _with_components(ids: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``label``, its ``name`` and, as ``value``, its strong component."""
+    return materialize(
+        ids.join(strong_components(links), "node", "left").selectExpr(
+            "name.*", "node", "coalesce(component, node) AS value"
+        )
+    )
+
+
+def _data_flow(edges: DataFrame, label: str) -> DataFrame:
+    """Links along which data flows between the nodes of one label, all of which appear.
+
+    A node of the other label merges into its only predecessor or successor, and goes if it lacks
+    either. That about halves every path, adds no link, and leaves who reaches whom as it was.
+    """
     job, table = _node(F.lit(JOB), "src"), _node(F.lit(TABLE), "dst")
-    is_read = F.col("rel") == READS_FROM
-    return edges.where(F.col("rel").isin(READS_FROM, WRITES_TO)).select(
-        F.when(is_read, table).otherwise(job).alias("src"),
-        F.when(is_read, job).otherwise(table).alias("dst"),
+    own, via, inward = (job, table, WRITES_TO) if label == JOB else (table, job, READS_FROM)
+    touches = edges.where(F.col("rel").isin(READS_FROM, WRITES_TO)).select(
+        own.alias("own"), via.alias("via"), (F.col("rel") == inward).alias("feeds")
+    )
+    before, after = "IF(feeds, own, NULL)", "IF(feeds, NULL, own)"
+    stand_in = f"""CASE
+        WHEN min(feeds) = max(feeds) THEN NULL
+        WHEN min({before}) = max({before}) THEN min({before})
+        WHEN min({after}) = max({after}) THEN min({after})
+        ELSE via END AS stand_in"""
+    merged = splittable_join(touches, touches.groupBy("via").agg(F.expr(stand_in)), "via")
+    return materialize(
+        merged.withColumn("via", F.coalesce("stand_in", "own")).selectExpr(
+            "IF(feeds, own, via) AS src", "IF(feeds, via, own) AS dst"
+        )
     )

@@ -11,6 +11,9 @@ from tidewatch.plans.paths import STEPS_PER_PLAN
 from tidewatch.plans.scratch import materialize, materialize_counting, until_settled
 from tidewatch.plans.skew import SaltedJoin, splittable_join
 
+# A trim costs one join, while another round of the search for cycles costs a dozen or more.
+TRIMS_PER_ROUND = 3
+
 
 def number_nodes(
     links: DataFrame, isolated: DataFrame | None = None
@@ -163,11 +166,15 @@ def _with_end_values(links: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _without_dead_ends(links: DataFrame) -> DataFrame:
-    """The links that have a link before and a link after them."""
-    passable = (
-        links.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
-        .groupBy("node")
-        .agg(F.expr("min(end) < max(end) AS value"))
-        .where("value")
-    )
+    """The links that are left after trimming sources and sinks several times."""
+    sides = links.selectExpr("stack(2, src, dst, true, dst, src, false) AS (other, node, inward)")
+
+    def with_both_sides(open_sides: DataFrame) -> DataFrame:
+        has_both = F.expr("min(inward) < max(inward) AS value")
+        return open_sides.groupBy("node").agg(has_both).where("value")
+
+    passable = with_both_sides(sides)
+    for _ in range(TRIMS_PER_ROUND - 1):
+        neighbours = passable.selectExpr("node AS other")
+        passable = with_both_sides(splittable_join(sides, neighbours, "other"))
     return _with_end_values(links, passable).select("src", "dst")
