@@ -1,39 +1,28 @@
 """Finding, for each unresolved incident, the resolved one with the closest explanation.
 
-Each text has a bounded number of candidates:
+The search is exact, but compares few of the pairs:
 
 * Equal shingle sets are searched once.
 * Shingles are ordered from rare to common. Two sets can only be similar enough if they share a
   shingle early in that order. A rare one leads to few texts, and all of those are tried.
 * Texts that share no rare shingle are only as similar as their common shingles, their template,
-  make them. Templates meet in MinHash buckets, and a crowded bucket is searched whole, in tiles.
-
-Every similarity is exact. A match is only overlooked if two templates share no bucket, which
-happens to about one pair in 60,000 at a similarity of 0.6. The work in a crowded bucket grows with
-the product of its queries and resolved templates, but that of a tile is bounded.
+  make them. Each template is searched once, by :mod:`.template_search`.
 """
 
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.text import word_runs, words
+from tidewatch.operators import template_search
 from tidewatch.plans.frames import first_per_key, last_per_key, on_all_cores
-from tidewatch.plans.scratch import materialize, materialize_counting
+from tidewatch.plans.scratch import materialize
 from tidewatch.plans.skew import salted_join
 from tidewatch.schemas import INVESTIGATING, OPEN, RESOLVED
 
 SHINGLE_WORDS = 3
 RARE_UP_TO = 32
-BANDS = 12
-# A bucket with more resolved templates is searched in tiles instead of pair by pair.
-BUCKET_TEMPLATES = 32
-# A tile has about this many templates a side, and compares this many shingles at a time.
-TILE_TEMPLATES = 1024
-TILE_SHINGLES = 2048
 
 
 def similar_incident_texts(
@@ -70,22 +59,30 @@ def similar_incident_texts(
 
 
 def _by_rarity(sets: DataFrame, rare_up_to: int) -> DataFrame:
-    """Each set's ``size``, its ``shared`` shingles from rare to common, and the ``common`` ones.
+    """Each set's ``size``, its ``shared`` shingles from rare to common, and its ``common`` phrases.
 
-    Shingles that only one side has count towards the size but can never match.
+    Shingles that only one side has count towards the size but can never match. Those that occur
+    in just the same resolved texts form one phrase, which is listed once for each of them.
     """
-    entries = sets.selectExpr("is_query", "id", "size(shingles) size", "explode(shingles) shingle")
+    entries = sets.withColumn("holder", F.xxhash64("shingles")).selectExpr(
+        "is_query", "id", "holder", "size(shingles) AS size", "explode(shingles) AS shingle"
+    )
     frequencies = (
         entries.groupBy("shingle")
-        .agg(F.expr("count_if(NOT is_query) AS frequency"), F.bool_or("is_query").alias("asked"))
+        .agg(
+            F.expr("count_if(NOT is_query) AS frequency"),
+            F.expr("bit_xor(IF(is_query, 0, holder)) AS phrase"),
+            F.bool_or("is_query").alias("asked"),
+        )
         .where("asked AND frequency > 0")
     )
+    ranked = F.sort_array(F.collect_list(F.struct("frequency", "phrase", "shingle")))
     return materialize(
-        salted_join(entries, frequencies, ["shingle"])
+        salted_join(entries.drop("holder"), frequencies, ["shingle"])
         .groupBy("is_query", "id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("ranked"))
+        .agg(ranked.alias("ranked"))
         .withColumn("shared", F.col("ranked.shingle"))
-        .withColumn("common", F.filter("ranked", lambda s: s["frequency"] > rare_up_to)["shingle"])
+        .withColumn("common", F.filter("ranked", lambda s: s["frequency"] > rare_up_to)["phrase"])
         .withColumn("template", _digest(F.struct("common", F.expr("IF(is_query, size, 0)"))))
         .drop("ranked")
     )
@@ -94,10 +91,10 @@ def _by_rarity(sets: DataFrame, rare_up_to: int) -> DataFrame:
 def _best_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     # Of the resolved texts with one template, the smallest has the least that fails to match.
     templates = first_per_key(sets.drop("shared"), ["is_query", "template"], ["size", "id"])
-    templates = materialize(templates.where("size(common) > 0")).selectExpr(
-        "is_query", "IF(is_query, template, id) AS id", "size", "common AS shared"
+    templates = templates.selectExpr(
+        "is_query", "IF(is_query, template, id) AS id", "size", "common AS phrases"
     )
-    by_template = _verify(_bucket_mates(templates), templates, threshold)
+    by_template = template_search.best_matches(templates, threshold)
     members = sets.where("is_query").selectExpr("id", "template AS query_id")
     candidates = (
         salted_join(members, by_template, ["query_id"])
@@ -107,82 +104,6 @@ def _best_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return _verify(candidates, sets, threshold)
 
 
-def _bucket_mates(templates: DataFrame) -> DataFrame:
-    """Each query with all resolved templates of its small buckets, and the best of the others."""
-    least_hash = F.array_min(F.transform("shared", lambda shingle: F.xxhash64(shingle, "band")))
-    members = materialize(
-        templates.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS)))).select(
-            "is_query", "id", F.xxhash64("band", least_hash).alias("bucket")
-        )
-    )
-    census = members.groupBy("bucket").agg(
-        F.expr("count_if(is_query) AS n_queries"), F.expr("count_if(NOT is_query) AS n_resolved")
-    )
-    is_crowded = F.col("n_resolved") > BUCKET_TEMPLATES
-    members, n_crowded = materialize_counting(
-        salted_join(members, census.where("n_queries > 0 AND n_resolved > 0"), ["bucket"]),
-        is_crowded,
-    )
-    small = members.where(~is_crowded)
-    queries = small.where("is_query").selectExpr("bucket", "id AS query_id")
-    resolved = small.where("NOT is_query").selectExpr("bucket", "id AS match_id")
-    mates = salted_join(queries, resolved, ["bucket"]).select("query_id", "match_id")
-    if not n_crowded:
-        return mates
-    crowded = members.where(is_crowded).join(templates, ["is_query", "id"])
-    return mates.unionByName(_best_in_tiles(crowded))
-
-
-def _best_in_tiles(members: DataFrame) -> DataFrame:
-    """Each query's most similar template among all that share a bucket with it.
-
-    Both sides of a bucket are dealt into blocks, and each pair of blocks is one tile.
-    """
-
-    # Nested, so that it travels to executors on which the library is not installed.
-    def search(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("is_query", "descending"), ("id", "descending")])
-        split = np.count_nonzero(tile["is_query"].to_numpy())
-        shared, sizes = tile["shared"].combine_chunks(), tile["size"].to_numpy()
-        rows, shingles = shared.value_parent_indices().to_numpy(), shared.flatten().to_numpy()
-        in_both = np.intersect1d(shingles[rows < split], shingles[rows >= split])
-        can_match = np.isin(shingles, in_both)
-        rows, columns = rows[can_match], np.searchsorted(in_both, shingles[can_match])
-        overlap = np.zeros((split, len(tile) - split))
-        for first in range(0, len(in_both), TILE_SHINGLES):
-            holds = np.zeros((len(tile), min(TILE_SHINGLES, len(in_both) - first)), np.float32)
-            is_inside = (first <= columns) & (columns < first + TILE_SHINGLES)
-            holds[rows[is_inside], columns[is_inside] - first] = 1
-            overlap += holds[:split] @ holds[split:].T
-        similarity = overlap / (sizes[:split, None] + sizes[split:] - overlap)
-        return pa.table(
-            {
-                "query_id": tile["id"][:split],
-                "match_id": tile["id"].take(split + similarity.argmax(axis=1)),
-                "similarity": similarity.max(axis=1),
-            }
-        )
-
-    def blocks(count: str, is_own_side: Column) -> Column:
-        n_blocks = F.ceil(F.col(count) / TILE_TEMPLATES)
-        own = F.array(F.pmod(F.xxhash64("id"), n_blocks))
-        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), n_blocks - 1)))
-
-    tile_key = ["bucket", "query_block", "resolved_block"]
-    id_type = members.schema["id"].dataType.simpleString()
-    # A tile is much work for its bytes, so adaptive execution must not merge the partitions.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    best = (
-        members.withColumn("query_block", blocks("n_queries", F.col("is_query")))
-        .withColumn("resolved_block", blocks("n_resolved", ~F.col("is_query")))
-        .select(*tile_key, "is_query", "id", "size", "shared")
-        .repartition(partitions, *tile_key)
-        .groupBy(*tile_key)
-        .applyInArrow(search, f"query_id {id_type}, match_id {id_type}, similarity double")
-    )
-    return last_per_key(best, ["query_id"], ["similarity", "match_id"]).drop("similarity")
-
-
 def _sharing_rare_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs whose first shared shingle is rare and leaves enough to reach the threshold."""
     top, bottom = threshold.numerator, threshold.denominator
