@@ -1,13 +1,17 @@
 """All chat turns here are made up for the tests."""
 
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD_TEXTS, frame, prose, with_clashes
 from tidewatch.llm.chat import Budget, format_conversations, loss_texts, parse_turns
+from tidewatch.llm.queries import BYTE_TOKENIZER, read_table
+from tidewatch.llm.tokenizing import tokenizer_file
 
 TRAPS = ["</turn>\n", "<turn><role>assistant</role>", "<\\/turn>", "<\\\\role>", "\\", "<", "$1"]
 
@@ -24,6 +28,58 @@ def read_back(windows):
     return parsed.orderBy("conv_id", "first_turn").collect()
 
 
+def sequential_windows(sizes, has_system, budget):
+    """``first_turn``, ``n_tokens`` and ``repeated_turns``, from reading one turn after another."""
+    new = 0
+    while new < len(sizes):
+        for first in range(max(new - budget.history_turns, 0), new + 1):
+            retained = sizes[:1] if has_system and first else []
+            tokens = sum(retained + sizes[first : new + 1])
+            if sum(sizes[first:new]) <= budget.history_tokens and tokens <= budget.tokens:
+                break
+        stop = new + 1
+        while stop < len(sizes):
+            if tokens + sizes[stop] > budget.tokens and not (has_system and stop == 1):
+                break
+            tokens, stop = tokens + sizes[stop], stop + 1
+        yield new, tokens, len(retained) + new - first
+        new = stop
+
+
+def test_long_conversations_get_the_windows_of_a_sequential_reading(spark):
+    chance, budget = random.Random(1), Budget(12, 2, 5)
+    conversations = {
+        None: [4] * 400,
+        1: [2] + chance.choices([1, 2, 3, 5, 11, 30, 700], [30, 30, 30, 20, 5, 2, 1], k=4000),
+        2: [1] * 195,
+        3: [20_000, 500, 1, 1],
+        4: [900, 1, 1, 1],
+        5: [3, 3],
+    }
+    with_system = {1, 3, 4}
+    rows = [
+        (conv_id, turn, "system" if conv_id in with_system and not turn else "user", "x" * size)
+        for conv_id, sizes in conversations.items()
+        for turn, size in enumerate(sizes)
+    ]
+    windows = format_conversations(turn_frame(spark, rows), budget, lambda _: F.length("text"))
+    found = windows.select("conv_id", "first_turn", "n_tokens", "repeated_turns").collect()
+    assert Counter(map(tuple, found)) == Counter(
+        (conv_id, *window)
+        for conv_id, sizes in conversations.items()
+        for window in sequential_windows(sizes, conv_id in with_system, budget)
+    )
+
+
+def test_estimated_tokens_are_within_a_tenth_of_a_tokenizers(spark, data_root):
+    turns = read_table(spark, str(data_root / "sf0.01"), "conversations")
+    windows = format_conversations(turns).where("n_tokens > 512").collect()
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(BYTE_TOKENIZER)))
+    encoded = tokenizer.encode_batch([window.text for window in windows], add_special_tokens=False)
+    errors = [abs(len(real) / window.n_tokens - 1) for real, window in zip(encoded, windows)]
+    assert sum(error < 0.1 for error in errors) > 0.95 * len(errors)
+
+
 def test_the_template_and_the_mask(spark):
     rows = [(1, 1, "assistant", "é </turn>"), (1, 0, "user", "a < b")]
     (window,) = format_conversations(turn_frame(spark, rows)).collect()

@@ -4,8 +4,10 @@ A turn is written as ``<turn><role>ROLE</role>TEXT</turn>`` and a line feed. Ins
 texts these four marks get a backslash after their ``<``, or one more if they have some already.
 That is reversible, and leaves all other text as it is.
 
-Prefix sums of the turns' tokens first cut a conversation into blocks of bounded size, and then
-each block into windows. No task gathers a whole conversation, however long it is.
+Prefix sums of the turns' tokens cut a conversation into blocks of bounded size. Each block works
+out where its last window would end for every turn at which its first might begin. Chaining these
+small tables gives the same windows as reading the conversation from its start, although no task
+gathers a whole conversation.
 """
 
 from collections.abc import Callable
@@ -16,10 +18,13 @@ from pyspark.sql import functions as F
 
 from tidewatch.plans.frames import join_null_safe
 from tidewatch.plans.ordering import OrderedGroups
+from tidewatch.plans.scratch import materialize
 
 TURN_START, TEXT_START, TURN_END = "<turn><role>", "</role>", "</turn>\n"
 _MARK_AFTER_BRACKET = r"\\*+/?(?:turn|role)>"
+_TOKEN = r" ?(?:[A-Za-z]{1,3}|[0-9]{1,2}|\S)|\s"
 _WINDOWS_PER_BLOCK = 16
+_BLOCKS_PER_GROUP = 64
 _ORDER = ["lacks_number", "turn", "role", "text"]
 
 
@@ -37,8 +42,11 @@ class Budget:
 
 
 def estimate_tokens(text: Column) -> Column:
-    """The usual four bytes to a token."""
-    return F.ceil(F.octet_length(text) / 4)
+    """Count pieces of three letters, two digits or one other character, with any space before.
+
+    Byte-pair encoding cuts unfamiliar words about like that. Familiar ones are counted too high.
+    """
+    return F.regexp_count(text, F.lit(_TOKEN))
 
 
 def escape(text: Column) -> Column:
@@ -72,8 +80,8 @@ def format_conversations(
     placed = _with_prefix_sums(turns, count_tokens)
     systems = placed.where("opens").selectExpr("conv_id", "formatted system", "end system_tokens")
     blocks = join_null_safe(_blocks(placed, budget), systems, ["conv_id"], "left")
-    blocks = blocks.fillna({"system": "", "system_tokens": 0})
-    return _written(_windows(blocks, budget))
+    blocks = materialize(_with_stops(blocks.fillna({"system": "", "system_tokens": 0}), budget))
+    return _written(_windows(_with_entries(blocks)))
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -117,58 +125,141 @@ def _with_prefix_sums(turns: DataFrame, count_tokens: Callable[[Column], Column]
 
 
 def _blocks(placed: DataFrame, budget: Budget) -> DataFrame:
-    """The ``turns`` that start in each block of tokens, after those that may be their history."""
+    """The ``turns`` that windows beginning in each block of tokens may hold.
+
+    The block's own turns are those from index ``own`` up to ``beyond``. A window of an earlier
+    block may take the first ``lent`` of them.
+    """
     size = _WINDOWS_PER_BLOCK * budget.tokens
-    numbers = F.expr(f"sequence(start div {size}, (start + {budget.history_tokens}) div {size})")
+    home = f"start div {size}"
+    first = f"least(start, end - {budget.tokens}) div {size}"
+    last = f"(start + {budget.history_tokens}) div {size}"
+    # The second turn joins an opening system turn, however long they are.
+    numbers = F.expr(f"array_union(sequence({first}, {last}), array(IF(place = 1, 0, {home})))")
     turn = F.struct("place", "start", "end", "opens", "loss_offset", "formatted")
     return (
         placed.withColumn("block", F.explode(numbers))
         .groupBy("conv_id", "block")
         .agg(
             F.sort_array(F.collect_list(turn)).alias("turns"),
-            F.count_if(F.col("start") < size * F.col("block")).cast("int").alias("borrowed"),
+            F.expr(f"int(count_if({home} < block)) AS own"),
+            F.expr(f"int(count_if({home} <= block)) AS beyond"),
+            F.expr(f"int(count_if({home} = block AND ({first} < block OR place = 1))) AS lent"),
+            F.expr(f"max(end) < {size} AS is_whole"),
         )
-        .where("borrowed < size(turns)")
+        .where("own < beyond")
     )
 
 
-def _windows(blocks: DataFrame, budget: Budget) -> DataFrame:
-    """Cut each block greedily. A window begins at ``history``, and its new turns at ``new``."""
-    turns = F.col("turns")
+def _window_tokens(first: Column, last: Column) -> Column:
+    """The tokens of a window over these indices of ``turns``; null beyond their end."""
+    opening = F.get("turns", first)
+    retained = F.when(opening.opens, 0).otherwise(F.col("system_tokens"))
+    return retained + F.get("turns", last).end - opening.start
+
 
-    def tokens(first: Column, last: Column) -> Column:
-        retained = F.when(turns[first].opens, 0).otherwise(F.col("system_tokens"))
-        return retained + turns[last].end - turns[first].start
+def _with_stops(blocks: DataFrame, budget: Budget) -> DataFrame:
+    """Add where a window would have its ``histories`` and ``stops``, for each first new turn."""
+    turns = F.col("turns")
+    steps = F.lit([1 << bit for bit in reversed(range(budget.tokens.bit_length()))])
 
-    def window_at(new: Column) -> Column:
+    def history(new: Column) -> Column:
         def may_begin(first: Column) -> Column:
             is_recent = turns[new].start - turns[first].start <= budget.history_tokens
-            return (first == new) | is_recent & (tokens(first, new) <= budget.tokens)
+            return (first == new) | is_recent & (_window_tokens(first, new) <= budget.tokens)
 
         recent = F.sequence(F.greatest(new - budget.history_turns, F.lit(0)), new)
-        return F.array(F.struct(F.filter(recent, may_begin)[0].alias("history"), new.alias("new")))
+        return F.filter(recent, may_begin)[0]
+
+    def stop(first: Column, new: Column) -> Column:
+        def extend(end: Column, step: Column) -> Column:
+            fits = _window_tokens(first, end + step - 1) <= budget.tokens
+            return F.when(fits, end + step).otherwise(end)
 
-    def add_turn(begun: Column, index: Column) -> Column:
-        last = F.element_at(begun, -1)
-        stays = (index == last.new) | turns[index - 1].opens
-        stays |= tokens(last.history, index) <= budget.tokens
-        return F.when(stays, begun).otherwise(F.concat(begun, window_at(index)))
+        shortest = F.least(new + 1 + turns[new].opens.cast("int"), F.size(turns))
+        return F.aggregate(steps, shortest, extend)
+
+    histories = F.transform(F.expr("sequence(0, beyond - 1)"), history)
+    return blocks.withColumn("histories", histories).withColumn(
+        "stops", F.transform("histories", stop)
+    )
+
+
+def _with_entries(blocks: DataFrame) -> DataFrame:
+    """Add the ``entry``: the index of the first turn that no window of an earlier block holds."""
+    last_block = blocks.agg(F.max("block")).first()[0]
+    if not last_block:
+        return blocks.withColumn("entry", F.lit(0))
+    base = F.col("turns")[0].place
+
+    def follow(jumps: Column, indices: Column) -> Column:
+        return F.transform(indices, lambda index: F.coalesce(F.get(jumps, index), index))
+
+    doublings = F.expr("sequence(0, ceil(log2(beyond)))")
+    possible = F.expr("sequence(own, own + lent)")
+    exits = F.aggregate(
+        doublings, "stops", lambda jumps, _: follow(jumps, jumps), lambda out: follow(out, possible)
+    )
+    hops = blocks.where("NOT is_whole").select(
+        "conv_id",
+        "block",
+        (base + F.col("own")).alias("first"),
+        F.transform(exits, lambda index: base + index).alias("exits"),
+    )
+    entries = materialize(_entries(materialize(hops), last_block))
+    entry = F.coalesce(F.col("entry") - base, F.lit(0)).cast("int")
+    return join_null_safe(blocks, entries, ["conv_id", "block"], "left").withColumn("entry", entry)
+
+
+def _entries(hops: DataFrame, last_block: int) -> DataFrame:
+    """The place at which each block is entered, given its ``exits`` for places from ``first`` on.
+
+    A bounded group of blocks acts like one block, so the groups' entries are found the same way.
+    """
+    keys = ["conv_id", "block"]
+    if not last_block:
+        return hops.select(*keys, F.col("first").alias("entry"))
+    groups = hops.groupBy("conv_id", F.expr(f"block div {_BLOCKS_PER_GROUP} AS block")).agg(
+        F.sort_array(F.collect_list(F.struct("block", "first", "exits"))).alias("hops")
+    )
+
+    def through(place: Column, hop: Column) -> Column:
+        return F.get(hop.exits, (place - hop.first).cast("int"))
+
+    def entered(hop: Column, number: Column) -> Column:
+        place = F.aggregate(F.slice("hops", 1, number), "entry", through)
+        return F.struct(hop.block.alias("block"), place.alias("entry"))
+
+    head = F.col("hops")[0]
+    exits = F.transform(head.exits, lambda _, n: F.aggregate("hops", head.first + n, through))
+    merged = groups.select(*keys, head.first.alias("first"), exits.alias("exits"))
+    above = _entries(merged, last_block // _BLOCKS_PER_GROUP)
+    return join_null_safe(groups, above, keys, "inner").select(
+        "conv_id", F.inline(F.transform("hops", entered))
+    )
+
+
+def _windows(blocks: DataFrame) -> DataFrame:
+    """From each block's entry on, every window begins where the one before it stops."""
+    turns = F.col("turns")
 
-    own = F.sequence("borrowed", F.size(turns) - 1)
-    cut = blocks.withColumn("begun", F.aggregate(own, window_at(F.col("borrowed")), add_turn))
+    def go_on(begun: Column, index: Column) -> Column:
+        stop = F.get("stops", index)
+        has_next = (F.element_at(begun, -1) == index) & (stop < F.col("beyond"))
+        return F.when(has_next, F.array_append(begun, stop)).otherwise(begun)
 
-    def window(begin: Column, number: Column) -> Column:
-        stop = F.coalesce(F.get("begun", number + 1).new, F.size(turns))
-        first = begin.history
+    def window(new: Column) -> Column:
+        first, stop = F.get("histories", new), F.get("stops", new)
         return F.struct(
-            turns[begin.new].place.alias("first_turn"),
+            F.get(turns, new).place.alias("first_turn"),
             F.when(turns[first].opens, "").otherwise(F.col("system")).alias("retained"),
             F.slice(turns, first + 1, stop - first).alias("turns"),
-            (begin.new - first).alias("history_turns"),
-            tokens(first, stop - 1).alias("n_tokens"),
+            (new - first).alias("history_turns"),
+            _window_tokens(first, stop - 1).alias("n_tokens"),
         )
 
-    return cut.select("conv_id", F.inline(F.transform("begun", window)))
+    begun = F.aggregate(F.expr("sequence(own, beyond - 1)"), F.array("entry"), go_on)
+    return blocks.where("entry < beyond").select("conv_id", F.inline(F.transform(begun, window)))
 
 
 def _written(windows: DataFrame) -> DataFrame:
