@@ -3,13 +3,14 @@ import re
 import unicodedata
 from collections import Counter
 from itertools import groupby, pairwise
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import frame, odd_rows, prose, with_clashes
 from tidewatch.llm import queries
-from tidewatch.llm.unit_dedup import remove_repeated_units
+from tidewatch.llm.unit_dedup import Floors, remove_repeated_units
 
 
 def words_of(text):
@@ -27,9 +28,35 @@ def passages(sentences, min_words):
                     break
 
 
+def without_seen_clauses(sentence, place, seen):
+    """Drop the clauses of twelve words that ended at an earlier place, and note the new ones."""
+    words, cut = re.findall(r"\s*\S+\s*", sentence, re.ASCII), set()
+    if len(words) <= 12:
+        return sentence
+    for at in range(len(words) - 11):
+        clause = words_of("".join(words[at : at + 12]))
+        if at in (0, len(words) - 12) or crc32(clause[0].encode()) % 8 == 0:
+            if seen.setdefault(clause, (place, at + 12)) <= (place, at):
+                cut.update(range(at, at + 12))
+    return "".join(word for at, word in enumerate(words) if at not in cut)
+
+
+def copied_stretches(rows):
+    """``doc_id``, start and end of each stretch whose every 51 words an earlier text has."""
+    seen = {}
+    for doc_id, text in sorted(rows):
+        found = list(re.finditer(rb"\S+", text.encode()))
+        words = tuple(word[0] for word in found)
+        places = range(len(words) - 50)
+        firsts = [seen.setdefault(hash(words[at : at + 51]), doc_id) for at in places]
+        for is_copy, run in groupby(places, lambda at: firsts[at] != doc_id):
+            if is_copy and (run := list(run)):
+                yield doc_id, found[run[0]].start(), found[run[-1] + 50].end()
+
+
 def brute_force(rows, min_words):
     """The kept texts, from reading the corpus in order and noting where each thing was first."""
-    seen, lines = {}, set()
+    seen, lines, clauses = {}, set(), {}
 
     def is_repeat(first, stop):
         return seen.setdefault(words[first:stop], (doc_id, stop)) <= (doc_id, first)
@@ -50,7 +77,8 @@ def brute_force(rows, min_words):
         for first, stop in sorted(passages(words, min_words)):
             if is_repeat(first, stop):
                 cut.update(range(first, stop))
-        yield doc_id, "".join(sentence for n, sentence in enumerate(sentences) if n not in cut)
+        left = [without_seen_clauses(one, (doc_id, n), clauses) for n, one in enumerate(sentences)]
+        yield doc_id, "".join(sentence for n, sentence in enumerate(left) if n not in cut)
 
 
 def shouts(seed, count, end="!! "):
@@ -107,6 +135,28 @@ def test_a_whole_line_or_a_long_sentence_goes_without_its_chance_neighbours(spar
     assert texts == {1: rows[0][1], 2: "I j k l. Hm.\nYes."}
 
 
+def test_a_sentence_loses_its_copied_part_and_the_floors_can_be_lowered(spark):
+    words = [f"w{n} " for n in range(200)]
+    rows = [(1, "".join(words) + "\nMenu\n"), (2, "own " + "".join(words[50:150]).upper() + "end")]
+    result = cleaned(spark, [*rows, (3, "Menu\nNew")], floors=Floors(line=1))
+    left = result[2][0].split()
+    assert (left[0], left[-1]) == ("own", "end") and len(left) < 40
+    assert (result[1], result[3]) == ((rows[0][1], []), ("New", [(0, 5)]))
+    with pytest.raises(ValueError, match="at least one word"):
+        Floors(clause=0)
+
+
+def test_nearly_every_copied_stretch_of_51_words_is_cut(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    rows = queries.read_table(spark, folder, "documents").select("doc_id", "text").collect()
+    removed = dict(queries.repeated_passages(spark, folder).select("doc_id", "removed").collect())
+    is_cut = [
+        any(span.start < end and start < span.end for span in removed[doc_id])
+        for doc_id, start, end in copied_stretches(rows)
+    ]
+    assert sum(is_cut) > 0.97 * len(is_cut)
+
+
 def test_odd_rows_lose_nothing_but_a_later_copy(spark):
     rows = odd_rows()
     documents = with_clashes(frame(spark, [*rows, (30, prose(20, 120))]), "rank", "n_spans")

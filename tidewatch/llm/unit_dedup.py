@@ -2,8 +2,11 @@
 
 import re
 import unicodedata
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,7 @@ from tidewatch.llm import spans
 from tidewatch.llm.documents import ROW_KEY, row_key, whole_text
 from tidewatch.llm.ragged import offsets_of, run_offsets
 from tidewatch.llm.tasks import Columns, map_texts
-from tidewatch.plans.frames import on_all_cores
+from tidewatch.plans.frames import on_all_cores, union_all
 from tidewatch.plans.scratch import materialize, materialize_outcome, release_shuffles
 
 # What ends a unit. The white space that follows belongs to the unit before it.
@@ -25,12 +28,10 @@ UNIT_ENDS = {
     "sentence": re.compile(rb"[\n.!?](?:(?<=\n)|\s)\s*"),
 }
 
-# Shorter sentences coincide by chance, so they only tell of a copy by their order.
-TELLING_SENTENCE_WORDS = 4
-# A repeated sentence or whole line of this length is a copy, whatever stands around it.
-CONCLUSIVE_SENTENCE_WORDS = 8
-CONCLUSIVE_LINE_WORDS = 4
+# On average one word in this many begins a clause, chosen by its hash.
+WORDS_PER_ANCHOR = 8
 
+_WORD = re.compile(rb"\s*\S+\s*")
 _DIGEST = ["digest_high", "digest_low"]
 _SPAN = [*ROW_KEY, "start", "end"]
 _UNIT_SCHEMA = (
@@ -39,17 +40,40 @@ _UNIT_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class Floors:
+    """How many words make a repeat more than chance, when cutting by sentence.
+
+    A repeated whole ``line`` or ``sentence`` of that length is cut, whatever stands around it. So
+    is a ``clause``: that many words in a row within a longer sentence. Sentences shorter than
+    ``telling`` only show a copy by their order.
+    """
+
+    line: int = 4
+    sentence: int = 8
+    clause: int = 12
+    telling: int = 4
+
+    def __post_init__(self):
+        if min(self.line, self.sentence, self.clause, self.telling) < 1:
+            raise ValueError(f"Every one of {self} must be at least one word")
+
+
 def remove_repeated_units(
-    documents: DataFrame, unit: str = "sentence", min_words: int = 25, rank: Column | None = None
+    documents: DataFrame,
+    unit: str = "sentence",
+    min_words: int = 25,
+    rank: Column | None = None,
+    floors: Floors = Floors(),
 ) -> DataFrame:
     """Keep each unit's earliest occurrence in the corpus, and cut the others.
 
     Units are compared after NFKC normalisation, case folding and collapsing white space. The
     earliest has the least numeric ``rank``, then ``doc_id``, then offset; nulls rank last, and a
-    hash of the text breaks ties. Repeats are cut where they run on for ``min_words``. Sentences of
-    under four words count where that many words were there before in the same order. When cutting
-    by sentence, one of eight words or a whole line of four needs no run. Gives each row with the
-    columns of :func:`.spans.cut_out`, so the original offsets are retained.
+    hash of the text breaks ties. Repeats are cut where they run on for ``min_words``. When cutting
+    by sentence, those that reach the ``floors`` need no run. Clauses begin or end a long sentence,
+    or begin at a word that its hash picks, so a sentence that was copied in part loses that part.
+    Gives each row with the columns of :func:`.spans.cut_out`, which retain the original offsets.
 
     A null or empty text has no units, and a long one is read whole. Rows of equal id and text
     are one document and get one result. Other columns stay, unless they bear a result's name.
@@ -60,17 +84,29 @@ def remove_repeated_units(
     rank = (F.lit(0) if rank is None else rank).cast("double").alias("rank")
     texts = on_all_cores(documents.select(*row_key(), rank, whole_text().alias("text")))
 
-    def find_repeats() -> DataFrame:
-        units = materialize(map_texts(texts, partial(_hash_units, unit, min_words), _UNIT_SCHEMA))
+    def repeated_clauses() -> DataFrame:
+        clauses = materialize(map_texts(texts, partial(_hash_clauses, floors.clause), _UNIT_SCHEMA))
+        return spans.join_touching(_later_occurrences(clauses)).select(*_SPAN)
+
+    def repeated_units() -> DataFrame:
+        hash_units = partial(_hash_units, unit, min_words, floors)
+        units = materialize(map_texts(texts, hash_units, _UNIT_SCHEMA))
         later = materialize(_later_occurrences(units))
         runs = spans.join_touching(later, F.sum("n_words").alias("n_words"))
         cuts = runs.where(F.col("n_words") >= min_words).select(*_SPAN)
         cuts = cuts.union(later.where("is_conclusive").select(*_SPAN))
-        return spans.list_by_document(spans.join_touching(cuts))
+        return spans.join_touching(cuts).select(*_SPAN)
+
+    def find_repeats() -> DataFrame:
+        # One search after the other, so that the digests of only one take up disk space.
+        searches = [repeated_units, repeated_clauses] if unit == "sentence" else [repeated_units]
+        cuts = []
+        for search in searches:
+            cuts.append(materialize_outcome(search))
+            release_shuffles(documents.sparkSession)
+        return spans.list_by_document(spans.join_touching(union_all(cuts)))
 
-    removed = materialize_outcome(find_repeats)
-    release_shuffles(documents.sparkSession)
-    return spans.cut_out(documents, removed)
+    return spans.cut_out(documents, materialize_outcome(find_repeats))
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
@@ -91,16 +127,15 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     return later.select(*_SPAN, "n_words", "is_conclusive")
 
 
-def _hash_units(unit: str, min_words: int, rows: pa.RecordBatch) -> Columns:
+def _hash_units(unit: str, min_words: int, floors: Floors, rows: pa.RecordBatch) -> Columns:
     """A row for each unit, and for each group of sentences that no run would reveal as a copy.
 
     ``n_words`` are those that count towards a run. A repeat that ``is_conclusive`` needs no run.
     """
     units, digests, line = [], [], 0
     for row, content in enumerate(rows["text"].cast(pa.binary()).to_pylist()):
-        ends = [found.end() for found in UNIT_ENDS[unit].finditer(content)]
-        for start, end in pairwise([0, *ends, len(content)]):
-            normalised = unicodedata.normalize("NFKC", content[start:end].decode()).casefold()
+        for start, end in _unit_spans(unit, content):
+            normalised = _normalised(content[start:end])
             if words := normalised.split():
                 units += row, line, start, end, len(words)
                 digests.append(xxh3_128_digest(" ".join(words).encode()))
@@ -108,10 +143,10 @@ def _hash_units(unit: str, min_words: int, rows: pa.RecordBatch) -> Columns:
     owners, lines, starts, ends, n_words = np.array(units, np.int64).reshape(-1, 5).T
     is_conclusive, groups = np.zeros(len(owners), bool), np.empty((0, 2), np.int64)
     if unit == "sentence":
-        is_conclusive = n_words >= CONCLUSIVE_SENTENCE_WORDS
+        is_conclusive = n_words >= floors.sentence
         passages = _shortest_passages(owners, n_words, min_words)
-        groups = np.concatenate([passages, _whole_lines(lines, n_words)])
-        n_words = np.where(n_words >= TELLING_SENTENCE_WORDS, n_words, 0)
+        groups = np.concatenate([passages, _whole_lines(lines, n_words, floors.line)])
+        n_words = np.where(n_words >= floors.telling, n_words, 0)
         is_needed = (_totals(n_words, groups) < min_words) & (_totals(~is_conclusive, groups) > 0)
         groups = groups[is_needed]
         digests += [xxh3_128_digest(b"".join(digests[a:b]), seed=1) for a, b in groups.tolist()]
@@ -126,6 +161,49 @@ def _hash_units(unit: str, min_words: int, rows: pa.RecordBatch) -> Columns:
     }
 
 
+def _hash_clauses(length: int, rows: pa.RecordBatch) -> Columns:
+    """A row like those of :func:`_hash_units` for each clause of ``length`` words."""
+    clauses, digests = [], []
+    for row, content in enumerate(rows["text"].cast(pa.binary()).to_pylist()):
+        for start, end in _clause_spans(length, content):
+            clauses += row, start, end
+            words = _normalised(content[start:end]).split()
+            digests.append(xxh3_128_digest(" ".join(words).encode()))
+    owners, starts, ends = np.array(clauses, np.int64).reshape(-1, 3).T
+    return {
+        **{name: rows[name].take(owners) for name in (*ROW_KEY, "rank")},
+        **dict(zip(_DIGEST, np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T)),
+        "start": starts,
+        "end": ends,
+        "n_words": np.full(len(owners), length),
+        "is_conclusive": np.ones(len(owners), bool),
+    }
+
+
+def _clause_spans(length: int, content: bytes) -> Iterator[tuple[int, int]]:
+    for start, end in _unit_spans("sentence", content):
+        if end - start <= 2 * length or len(content[start:end].split(None, length)) <= length:
+            continue
+        words = _WORD.findall(content, start, end)
+        offsets, last = list(accumulate(map(len, words), initial=start)), len(words) - length
+        for first in range(last + 1):
+            if first in (0, last) or _is_anchor(words[first]):
+                yield offsets[first], offsets[first + length]
+
+
+def _is_anchor(word: bytes) -> bool:
+    return crc32(_normalised(word).strip().encode()) % WORDS_PER_ANCHOR == 0
+
+
+def _unit_spans(unit: str, content: bytes) -> Iterator[tuple[int, int]]:
+    ends = [found.end() for found in UNIT_ENDS[unit].finditer(content)]
+    return pairwise([0, *ends, len(content)])
+
+
+def _normalised(content: bytes) -> str:
+    return unicodedata.normalize("NFKC", content.decode()).casefold()
+
+
 def _shortest_passages(owners: np.ndarray, n_words: np.ndarray, min_words: int) -> np.ndarray:
     """The fewest sentences with ``min_words`` that begin or end with each, as half-open ranges.
 
@@ -139,11 +217,11 @@ def _shortest_passages(owners: np.ndarray, n_words: np.ndarray, min_words: int)
     return np.column_stack([firsts, stops])[owners[firsts] == owners[stops - 1]]
 
 
-def _whole_lines(lines: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+def _whole_lines(lines: np.ndarray, n_words: np.ndarray, min_words: int) -> np.ndarray:
     """The sentences of each line that is long enough to be cut alone, as half-open ranges."""
     edges = run_offsets(lines)
     groups = np.column_stack([edges[:-1], edges[1:]])
-    return groups[_totals(n_words, groups) >= CONCLUSIVE_LINE_WORDS]
+    return groups[_totals(n_words, groups) >= min_words]
 
 
 def _totals(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
