@@ -1,7 +1,10 @@
 from collections import Counter
+from hashlib import sha256
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.samples import frame, odd_rows, with_clashes
 from tidewatch.llm import fingerprints
@@ -12,6 +15,22 @@ def of(text, lanes=64):
     return fingerprints.fingerprint(F.lit(text), lanes)
 
 
+def summed_vectors(text):
+    """A fingerprint before the modulus. Spark seeds each hash with that of the argument before."""
+    seeds = [xxh64_intdigest(lane.to_bytes(4, "little"), 42) for lane in range(64)]
+    digests = [sha256(line.encode()).digest() for line in text.split("\n") if line]
+    hashes = np.array([[xxh64_intdigest(one, seed) for seed in seeds] for one in digests], "u8")
+    return (hashes.view("i8") >> 48).sum(axis=0)
+
+
+def test_values_and_likeness_equal_those_worked_out_in_python(spark):
+    texts = "a\né 🙂\n\nb\nb\nc", "b\nc\nd\na"
+    first, second = map(summed_vectors, texts)
+    row = spark.range(1).select(of(texts[0]), likeness(*map(of, texts))).first()
+    assert row[0] == (first % 2**32).tolist()
+    assert row[1] == pytest.approx(2 * first @ second / (first @ first + second @ second))
+
+
 def test_order_does_not_matter_but_number_and_content_do(spark):
     texts = ["a\nb\nc", "c\n\na\nb\n", "a\nb\nc\nc", "a\nb\nC", "a b\nc"]
     same, shuffled, *others = spark.range(1).select(*[to_hex(of(text)) for text in texts]).first()
