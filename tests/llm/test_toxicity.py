@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import frame, odd_rows, prose, with_clashes
 from tidewatch.llm import queries
+from tidewatch.llm.sentences import stretched_suspects
 from tidewatch.llm.string_kernel import Landmarks, SubsequenceKernel
 from tidewatch.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tidewatch.llm.toxicity_model import fit
@@ -64,6 +65,22 @@ def test_one_disguised_insult_in_a_clean_text_is_caught(model, filler):
     assert np.mean(model.score(pa.array(texts)) >= 0.5) >= 0.9
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text("aé", max_size=7)), st.lists(st.text("aé", max_size=6), max_size=5))
+def test_stretched_suspects_match_a_search_of_all_deletions(words, suspects):
+    found = stretched_suspects(pa.array(words, pa.string()), suspects).to_pylist()
+    for word, suspect in zip(words, found, strict=True):
+        deletions = {word[:at] + word[at + 1 :] for at in range(1, len(word) - 1)}
+        assert suspect in ({rest for rest in deletions & {*suspects} if len(rest) >= 4} or {None})
+
+
+def test_a_word_of_clean_texts_is_not_taken_for_a_disguise():
+    _, texts, labels = zip(*labelled_sentences(), (400, f"{prose(400, 8)} Flonakert.", 0))
+    model = fit(pa.array(texts), np.array(labels, bool))
+    plain, known, unknown = model.score(pa.array(["flonkert", "flonakert", "flonukert"]))
+    assert model.innocent == ("flonakert",) and known < unknown == plain
+
+
 def exact_features(sentence):
     """The sum of the words' unit vectors of all their subsequences."""
     features = Counter()
@@ -156,3 +173,16 @@ def test_the_query_is_accurate_on_held_out_labels(spark, data_root):
     rows = scored.join(queries.read_table(spark, folder, "labels"), "doc_id").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) > 0.9
     assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.02
+
+
+def test_one_disguised_insult_is_caught_with_labels_for_whole_documents(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    model = queries.toxicity_model(queries.read_table(spark, folder, "documents"), folder)
+    # The sentences are made up for the test, and their insults are deliberately misspelt.
+    for filler, replaced in [("x", 0), ("e", 0), (" ", 0), ("1", 1), ("*", 1)]:
+        texts = [
+            f"{prose(at, 200)} You {word[:at]}{filler}{word[at + replaced :]}."
+            for word in ("idiot", "moron", "loser", "stupid")
+            for at in range(1, len(word) - replaced)
+        ]
+        assert np.mean(model.score(pa.array(texts)) >= 0.5) >= 0.9, filler

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from tidewatch.llm.words import split_words
 
 MAX_SENTENCE_WORDS = 24
 _MIN_SPELLED_LETTERS = 3
+# A shorter suspect is one character away from too many other words.
+_MIN_RESTORED_LETTERS = 4
 
 
 @dataclass(frozen=True)
@@ -27,12 +30,16 @@ class Sentences:
     text_offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, suspects: Sequence[str] = ()) -> "Sentences":
+    def of(
+        cls, texts: pa.Array, suspects: Sequence[str] = (), innocent: Sequence[str] = ()
+    ) -> "Sentences":
         """Split at line ends and closing punctuation, and cut run-on sentences into several.
 
         Words are in lower case between ``^`` and ``$``, with only their letters and digits.
         S p e l l e d out words are put together again. So are two neighbours that begin and end one
-        of the ``suspects``, which lets subsequences cross the space between them.
+        of the ``suspects``, which lets subsequences cross the space between them. A suspect with
+        one character inserted, or with a digit or sign for one letter, is read as the suspect,
+        unless that spelling is among the ``innocent`` words.
         """
         lines = pc.split_pattern(texts.cast(pa.string()), "\n")
         chunks, by_line = split_words(lines.flatten())
@@ -43,7 +50,9 @@ class Sentences:
         begins[:-1] |= ranges(0, np.diff(np.flatnonzero(begins))) % MAX_SENTENCE_WORDS == 0
         offsets = np.flatnonzero(begins)
 
-        plain = pc.replace_substring_regex(pc.utf8_lower(chunks), r"[^\pL\pN]+", "")
+        lowered = pc.utf8_lower(chunks)
+        plain = pc.replace_substring_regex(lowered, r"[^\pL\pN]+", "")
+        plain = _with_restored_suspects(lowered, plain, suspects, innocent)
         plain, numbers = _with_spelled_words(plain, by_line)
         plain, numbers = _with_joined_halves(plain, Ragged(numbers, offsets), suspects)
         marked = pc.binary_join_element_wise("^", plain, "$", "").dictionary_encode()
@@ -56,6 +65,47 @@ class Sentences:
         return Ragged(sums, self.text_offsets)
 
 
+def stretched_suspects(words: pa.Array, suspects: Sequence[str]) -> pa.Array:
+    """For each word, the suspect that is left without one of its inner characters, or null."""
+    known = pa.array([word for word in suspects if len(word) >= _MIN_RESTORED_LETTERS], pa.string())
+    is_likely = pc.is_in(_outer_characters(words), _outer_characters(known))
+    likely = words.filter(is_likely)
+    found, lengths = pa.nulls(len(likely), pa.string()), pc.utf8_length(likely)
+    for at in range(1, max(map(len, suspects), default=0)):
+        rest = pc.utf8_replace_slice(likely, at, at + 1, "")
+        found = pc.if_else(pc.and_(pc.is_in(rest, known), pc.greater(lengths, at + 1)), rest, found)
+    return pc.replace_with_mask(pa.nulls(len(words), pa.string()), is_likely, found)
+
+
+def _outer_characters(words: pa.Array) -> pa.Array:
+    return pc.utf8_replace_slice(words, 1, -1, "")
+
+
+def _masked_suspects(chunks: pa.Array, suspects: Sequence[str]) -> pa.Array:
+    """For each chunk, the suspect that it spells with a digit or an inner sign for one letter."""
+    originals = {
+        f"{word[:at]}*{word[at + 1 :]}": word
+        for word in suspects
+        for at in range(len(word))
+        if len(word) >= _MIN_RESTORED_LETTERS
+    }
+    trimmed = pc.utf8_trim(chunks, punctuation)
+    is_mixed = pc.invert(pc.utf8_is_alpha(trimmed))
+    masks = pc.replace_substring_regex(trimmed.filter(is_mixed), r"\PL", "*")
+    numbers = pc.index_in(masks, pa.array(originals, pa.string()))
+    found = pa.array(originals.values(), pa.string()).take(numbers)
+    return pc.replace_with_mask(pa.nulls(len(chunks), pa.string()), is_mixed, found)
+
+
+def _with_restored_suspects(
+    chunks: pa.Array, plain: pa.Array, suspects: Sequence[str], innocent: Sequence[str]
+) -> pa.Array:
+    """The chunks' plain words, with a suspect in place of each unknown word that disguises it."""
+    disguised = stretched_suspects(plain, suspects), _masked_suspects(chunks, suspects)
+    is_known = pc.is_in(plain, pa.array([*suspects, *innocent], pa.string()))
+    return pc.if_else(is_known, plain, pc.coalesce(*disguised, plain))
+
+
 def _with_spelled_words(plain: pa.Array, lines: Ragged) -> tuple[pa.Array, np.ndarray]:
     """Let the first of several single letters in a line stand for the word that they spell."""
     is_letter = (pc.utf8_length(plain).to_numpy() == 1)[lines.values]

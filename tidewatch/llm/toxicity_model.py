@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 
 from tidewatch.llm.ragged import Ragged, offsets_of
-from tidewatch.llm.sentences import Sentences
+from tidewatch.llm.sentences import Sentences, stretched_suspects
 from tidewatch.llm.string_kernel import Landmarks, SubsequenceKernel, subsequence_codes
 from tidewatch.llm.words import WordCache
 
@@ -58,7 +58,8 @@ class Training:
 class ToxicityModel:
     """Landmarks with their weights, and the line that turns evidence into a score. Picklable.
 
-    The ``suspects`` are the landmarks that are toxic words, which are also sought across a space.
+    The ``suspects`` are the landmarks that are toxic words, which are also sought in disguise.
+    The ``innocent`` words look like such a disguise, but occur in texts that are labelled clean.
     """
 
     landmarks: Landmarks = field(compare=False)
@@ -67,11 +68,12 @@ class ToxicityModel:
     slope: float = 1.0
     intercept: float = -1.0
     suspects: tuple[str, ...] = ()
+    innocent: tuple[str, ...] = ()
     identity: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1 for each text, and at least 0.5 on the toxic side of the boundary."""
-        sentences = Sentences.of(texts, self.suspects)
+        sentences = Sentences.of(texts, self.suspects, self.innocent)
         margins = _word_margins(self).lookup(sentences.vocabulary).values
         evidence = _worst_passages(sentences, margins, self.bias)
         return (1 + np.tanh(self.slope * evidence + self.intercept)) / 2
@@ -113,7 +115,8 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, training: Training = Training())
     weights = whitening @ direction
     words = [string for string in landmarks.strings if string[0] + string[-1] == "^$"]
     suspects = tuple(w[1:-1] for w in compress(words, landmarks.compare(words, weights) > -bias))
-    return ToxicityModel(landmarks, weights, bias, float(slope), intercept, suspects)
+    innocent = sample.clean_lookalikes(suspects)
+    return ToxicityModel(landmarks, weights, bias, float(slope), intercept, suspects, innocent)
 
 
 def _worst_passages(sentences: Sentences, word_margins: np.ndarray, bias: float) -> np.ndarray:
@@ -167,6 +170,12 @@ class _Sample:
         weights = np.repeat(text_weights, self.text_words.lengths)
         return np.bincount(self.text_words.values, weights, len(self.vocabulary))
 
+    def clean_lookalikes(self, suspects: tuple[str, ...]) -> tuple[str, ...]:
+        """The words of clean texts that are a suspect with one more character."""
+        clean = compress(self.vocabulary, self.uses(~self.is_toxic))
+        words = pa.array([word[1:-1] for word in clean], pa.string())
+        return tuple(words.filter(stretched_suspects(words, suspects).is_valid()).to_pylist())
+
     def spelled(self, sentence: int) -> list[str]:
         return [self.vocabulary[word] for word in self.words[sentence].tolist()]
 
