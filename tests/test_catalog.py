@@ -13,7 +13,7 @@ from tidewatch.jobs.ingest import ingest_events, insert_new_events
 from tidewatch.jobs.marts import refresh_daily_revenue
 from tidewatch.jobs.upgrade import UpgradeInputs, upgrade_warehouse
 from tidewatch.schemas import DATE, EVENTS, INCIDENTS, LONG, MESSAGES, TEXT, schema
-from tidewatch.sources.catalog import NamedAppendTable, NamedKeyedTable
+from tidewatch.sources.catalog import NamedAppendTable, NamedKeyedTable, PartView
 from tidewatch.sources.folders import Folder
 from tidewatch.sources.footers import FooterCounter
 from tidewatch.sources.warehouse import as_stored_events
@@ -108,6 +108,45 @@ def test_stored_keys_are_never_shuffled(spark, place):
         assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
 
 
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_compaction_packs_only_what_was_appended_since_the_last(spark, place, buckets):
+    table = NamedAppendTable(**place, buckets=buckets)
+    assert table.compact() == 0
+    table.replace(notes(spark, 0, 1000))
+    for first in (1000, 1300):
+        older = set(table.read().inputFiles())
+        for start in range(first, first + 300, 100):
+            table.append(notes(spark, start, start + 100))
+        assert [table.compact(), table.compact()] == [300, 0]
+        files = set(table.read().inputFiles())
+        assert older < files and len(files - older) == (buckets or 1)
+    assert table.insert_new(notes(spark, 1500, 1601)) == 1
+    assert values(table.read()) == values(notes(spark, 0, 1601))
+    assert len(table.superseded()) == 2
+
+
+def test_a_stream_sees_each_row_once_across_a_compaction_and_a_failed_one(
+    spark, place, tmp_path, monkeypatch
+):
+    table, seen = NamedAppendTable(**place, buckets=2), []
+
+    def follow():
+        writer = table.read_stream().writeStream.trigger(availableNow=True)
+        writer = writer.foreachBatch(lambda batch, _: seen.extend(values(batch, "id")))
+        writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+
+    table.append(notes(spark, 0, 2))
+    follow()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(PartView, "show", lambda *_: 1 / 0)
+        table.compact()
+    table.append(notes(spark, 2, 4))
+    assert table.compact() == 4
+    table.append(notes(spark, 4, 6))
+    follow()
+    assert seen == values(table.read(), "id") == [*range(6)]
+
+
 def test_tasks_that_a_killed_insert_left_behind_are_not_adopted(spark, place):
     table = NamedAppendTable(**place)
     table.append(notes(spark, 0, 1))
@@ -139,11 +178,14 @@ def test_a_catalog_that_has_forgotten_a_table_does_not_start_it_afresh(spark, pl
         NamedAppendTable(**{**place, "name": "unknown_to_the_catalog"})
 
 
-def test_commands_write_tables_under_the_given_names(spark, tmp_path):
+def test_commands_write_tables_under_the_given_names(spark, tmp_path, capsys):
     frame(spark, LOG, MESSAGES).write.parquet(str(tmp_path / "log"))
     names = ["--database", "commands", "--table-name", "raw_events=clicks", "--buckets", "2"]
     main(["ingest", "--messages", f"{tmp_path}/log", "--warehouse", f"{tmp_path}/w", *names], spark)
     assert spark.table("commands.clicks").count() == 2
+    main(["compact", "--warehouse", f"{tmp_path}/w", *names], spark)
+    assert "events: 2 rows packed" in capsys.readouterr().out
+    assert spark.table("commands.clicks").count() == 2
 
 
 def test_counts_come_from_footers_and_an_emptied_mart_has_none(spark, any_warehouse):

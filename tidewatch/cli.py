@@ -22,7 +22,7 @@ from tidewatch.analysis.analyzers import (
 from tidewatch.analysis.clients import CallPolicy, HttpClient
 from tidewatch.functions.times import DAY, as_utc
 from tidewatch.jobs import end_to_end, incidents, ingest, learning, marts, migration, monitoring
-from tidewatch.jobs.housekeeping import reclaimable_folders
+from tidewatch.jobs.housekeeping import compact_tables, reclaimable_folders
 from tidewatch.jobs.lineage import merge_lineage, own_declarations
 from tidewatch.jobs.upgrade import UpgradeInputs, upgrade_warehouse
 from tidewatch.operators import incident_lineage, incident_store, lineage
@@ -477,11 +477,19 @@ def _look_up_lineage(run: Run):
     _MESSAGES,
     _EVERY,
     _option("--load-size", "save progress after about this many messages", type=int),
+    _option(
+        "--compact-every",
+        "pack the files of named tables after this many loads, or 0 (default: %(default)s)",
+        type=int,
+        default=ingest_streams.COMPACT_EVERY,
+    ),
 )
 def _stream_ingest(run: Run):
     """Start or resume ingestion."""
     messages, given = run.event_messages().read_stream(), run.options
-    return ingest_streams.start_ingest(messages, run.warehouse, given.every, given.load_size)
+    return ingest_streams.start_ingest(
+        messages, run.warehouse, given.every, given.load_size, given.compact_every
+    )
 
 
 @_command("stream-dedup", _MESSAGES, _EVERY)
@@ -586,6 +594,15 @@ def _advance_clock(run: Run):
     Clock(run.warehouse.stream_folder(run.options.stream)).advance(run.options.to)
 
 
+@_command("compact")
+def _compact(run: Run):
+    """Pack the small files that loads have appended to named tables, while no load runs."""
+    if not run.options.database:
+        raise SystemExit("Only named tables can be compacted; give --database")
+    for name, rows in compact_tables(run.warehouse).items():
+        print(f"{name}: {rows} rows packed")
+
+
 @_command("list-released")
 def _list_released(run: Run):
     """Print the folders of old table versions and stream state, which are safe to delete."""

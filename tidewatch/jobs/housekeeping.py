@@ -1,14 +1,30 @@
-"""Finding what a warehouse no longer needs. Deleting it is left to the owner."""
+"""Packing small files, and finding what is no longer needed. Deleting is left to the owner."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+from tidewatch.plans.concurrency import run_together
 from tidewatch.schemas import schema
+from tidewatch.sources.catalog import NamedAppendTable
 from tidewatch.sources.consumers import Consumer
 from tidewatch.sources.tables import VersionedTable
 from tidewatch.sources.warehouse import Warehouse
 from tidewatch.streaming.state import released_folders
 
 
+def compact_tables(warehouse: Warehouse, names: Iterable[str] | None = None) -> dict[str, int]:
+    """Pack what was lately appended to these named tables, or to all. Gives the rows of each.
+
+    Every load adds a file for each date and bucket, and every later load opens them all to look
+    for its keys. Folder tables are left as they are. Like any write, this must not run beside
+    another writer of the same table.
+    """
+    tables = warehouse.tables()
+    named = [name for name in names or tables if isinstance(tables[name], NamedAppendTable)]
+    if not named:
+        return {}
+    return dict(zip(named, run_together(warehouse.spark, *(tables[n].compact for n in named))))
+
+
 def reclaimable_folders(warehouse: Warehouse) -> Iterator[str]:
     """Superseded table versions and loads, and the stream state that earlier processes left."""
     for table in warehouse.tables().values():

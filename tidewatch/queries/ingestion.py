@@ -10,14 +10,17 @@ from tidewatch.jobs import ingest as jobs
 from tidewatch.operators import dead_letters as letters
 from tidewatch.operators import events, ingest, messages
 from tidewatch.plans.frames import union_all
+from tidewatch.plans.scratch import materialize
+from tidewatch.sources.catalog import buckets_for
 from tidewatch.sources.inputs import scan_table, stream_table
-from tidewatch.sources.warehouse import Warehouse
+from tidewatch.sources.warehouse import Warehouse, as_stored_events, temporary_database
 from tidewatch.streaming.ingest import start_dedup_messages, start_ingest
 from tidewatch.streaming.periods import start_period_dedup
 
 SLICE_DAY = date(2024, 2, 29)
 FIRST_OPEN_COHORT = date(2024, 1, 31)
 RECENT_AS_OF = datetime(2024, 3, 1)
+BACKLOG_LOADS = 3
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +53,17 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("msg_offset", "target", *fields, "error_message", "ingested_at")
 
 
+def stream_named_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bucketed event table, read by name, after a stream has loaded and compacted it."""
+    history = as_stored_events(scan_table(spark, data_dir, "raw_events"))
+    load_size = scan_table(spark, data_dir, "event_messages").count() // BACKLOG_LOADS + 1
+    log = stream_table(spark, data_dir, "event_messages")
+    with temporary_database(spark, buckets=buckets_for(history)) as warehouse:
+        warehouse.events.replace(history)
+        start_ingest(log, warehouse, load_size=load_size, compact_every=2).awaitTermination()
+        return materialize(warehouse.events.read().select(*schemas.EVENTS.names))
+
+
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that pass a filter in which a valid event silences its key for a day."""
     warehouse = Warehouse.temporary(spark)

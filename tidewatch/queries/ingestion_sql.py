@@ -69,6 +69,9 @@ SELECT msg_offset, if(error_message IS NULL, 'event', 'dead_letter') AS target,
 FROM (SELECT * FROM inserted UNION ALL SELECT * FROM letters)
 """
 
+# Neither the loads nor the compactions may show in the table.
+STREAM_NAMED_INGEST = INGEST_EVENTS
+
 STREAM_DEDUP_MESSAGES = f"""
 WITH RECURSIVE parsed AS MATERIALIZED {_judged(sql.documents("event_messages"))},
 marks(msg_key, msg_offset, arrived_at) AS (

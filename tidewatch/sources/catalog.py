@@ -57,9 +57,13 @@ class PartView:
 
     def read(self) -> DataFrame:
         """What the name stands for, with the files that other sessions have added."""
-        self._spark.catalog.refreshTable(self._table)
+        self.refresh()
         return self._spark.table(self._view)
 
+    def refresh(self) -> None:
+        """Forget the files that this session has listed."""
+        self._spark.catalog.refreshTable(self._table)
+
     def read_parts(self, parts: Collection[str]) -> DataFrame:
         """The rows of some parts, of which only those files are opened."""
         return self._spark.sql(self._selection(parts))
@@ -141,8 +145,7 @@ class NamedAppendTable(_Named, AppendTable):
     def append(self, rows: DataFrame) -> int:
         if self.is_new():
             self.view.show([_new_part(_ADDED)])
-        [added] = [part for part in self.view.parts() if part.startswith(_ADDED)]
-        return self._insert(rows, added)
+        return self._insert(rows, self._open_part())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. A failure leaves it as it was."""
@@ -150,6 +153,27 @@ class NamedAppendTable(_Named, AppendTable):
         self._insert(rows, whole)
         self.view.show([whole, _new_part(_ADDED)])
 
+    def compact(self) -> int:
+        """Rewrite the rows appended since the last compaction into few files, and count them.
+
+        Older rows are not read, and a stream that follows the table sees no row again. A failure
+        leaves the table as it was.
+        """
+        if self.is_new():
+            return 0
+        self.view.refresh()
+        added, packed = self._open_part(), _new_part("packed")
+        rows = self.view.read_parts([added])
+        if rows.isEmpty():
+            return 0
+        count = self._insert(rows if self.buckets else rows.hint("rebalance"), packed)
+        self.view.show({*self.view.parts(), packed, _new_part(_ADDED)} - {added})
+        return count
+
+    def _open_part(self) -> str:
+        [added] = [part for part in self.view.parts() if part.startswith(_ADDED)]
+        return added
+
     def _insert(self, rows: DataFrame, part: str) -> int:
         rows, written = conform(rows, self.schema).withColumn("part", F.lit(part)), Observation()
         if self.buckets:

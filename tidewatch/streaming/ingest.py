@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.functions.times import DAY, micros
+from tidewatch.jobs.housekeeping import compact_tables
 from tidewatch.jobs.ingest import ingest_events
 from tidewatch.operators.messages import parse_events
 from tidewatch.plans.concurrency import run_together
@@ -21,6 +22,8 @@ from tidewatch.streaming.state import ExpiringState, SnapshotState
 
 _MARKS = schema(msg_key=TEXT, msg_offset=LONG, at=LONG)
 _CANDIDATES_PER_PASS = 1000
+_INGESTED_TABLES = ("events", "seen_keys", "dead_letters")
+COMPACT_EVERY = 100
 
 
 def start_ingest(
@@ -28,25 +31,32 @@ def start_ingest(
     warehouse: Warehouse,
     every: timedelta | None = None,
     load_size: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Route each message to the event table or the dead letters, exactly once.
 
     With ``load_size``, a backlog is worked off in offset order in loads of about that many
-    messages, and a restart goes on after the last finished one.
+    messages, and a restart goes on after the last finished one. Otherwise each micro-batch is one
+    load. Named tables are compacted after every ``compact_every`` loads, or never if that is 0.
     """
     folder = warehouse.stream_folder("ingest")
     finished = SnapshotState(folder.child("loads"), schema(batch_id=LONG, last_offset=LONG))
 
+    def store(rows: DataFrame, load: int) -> None:
+        ingest_events(rows, warehouse)
+        if compact_every and load % compact_every == 0:
+            compact_tables(warehouse, _INGESTED_TABLES)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         if load_size is None:
-            ingest_events(batch, warehouse)
+            store(batch, batch_id + 1)
             return
         first_load = folder.child("loads").next_number()
         if done := finished.before(first_load).where(F.col("batch_id") == batch_id).first():
             batch = batch.where(F.col("msg_offset") > done.last_offset)
         is_pending = F.lit(True)
         for load, end in enumerate(_load_ends(batch, load_size), first_load):
-            ingest_events(batch.where(is_pending & (F.col("msg_offset") <= end)), warehouse)
+            store(batch.where(is_pending & (F.col("msg_offset") <= end)), load)
             progress = batch.sparkSession.sql(f"SELECT {batch_id} batch_id, {end} last_offset")
             finished.save(progress, load)
             is_pending = F.col("msg_offset") > end
