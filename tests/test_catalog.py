@@ -13,7 +13,7 @@ from tidewatch.jobs.ingest import ingest_events, insert_new_events
 from tidewatch.jobs.marts import refresh_daily_revenue
 from tidewatch.jobs.upgrade import UpgradeInputs, upgrade_warehouse
 from tidewatch.schemas import DATE, EVENTS, INCIDENTS, LONG, MESSAGES, TEXT, schema
-from tidewatch.sources.catalog import NamedAppendTable, NamedKeyedTable, PartView
+from tidewatch.sources.catalog import NamedAppendTable, NamedKeyedTable, PartView, buckets_for
 from tidewatch.sources.folders import Folder
 from tidewatch.sources.footers import FooterCounter
 from tidewatch.sources.warehouse import as_stored_events
@@ -108,6 +108,23 @@ def test_stored_keys_are_never_shuffled(spark, place):
         assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
 
 
+@pytest.mark.parametrize("history, backlog", [(300, 0), (2800, 1700), (1, 5000), (10**6, 10**5)])
+def test_a_bucket_stays_small_enough_for_a_task_at_any_size(spark, history, backlog):
+    def megabytes(size):
+        return spark.range((size << 20) // 8)
+
+    assert history / buckets_for(megabytes(history)) <= 128
+    assert 64 < (history + backlog) / buckets_for(megabytes(history), megabytes(backlog)) <= 128
+
+
+def test_a_first_load_is_not_squeezed_into_a_task_for_each_bucket(spark, place):
+    table, rows = NamedAppendTable(**place, buckets=2), notes(spark, 0, 1000).repartition(10)
+    by_task = table.absent(rows).groupBy(F.spark_partition_id()).count()
+    assert len(values(by_task, "count")) == 10
+    assert [table.insert_new(rows), table.insert_new(notes(spark, 0, 1001))] == [1000, 1]
+    assert values(table.read()) == values(notes(spark, 0, 1001))
+
+
 @pytest.mark.parametrize("buckets", [None, 4])
 def test_compaction_packs_only_what_was_appended_since_the_last(spark, place, buckets):
     table = NamedAppendTable(**place, buckets=buckets)

@@ -56,9 +56,10 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_named_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucketed event table, read by name, after a stream has loaded and compacted it."""
     history = as_stored_events(scan_table(spark, data_dir, "raw_events"))
-    load_size = scan_table(spark, data_dir, "event_messages").count() // BACKLOG_LOADS + 1
+    backlog = scan_table(spark, data_dir, "event_messages")
+    load_size = backlog.count() // BACKLOG_LOADS + 1
     log = stream_table(spark, data_dir, "event_messages")
-    with temporary_database(spark, buckets=buckets_for(history)) as warehouse:
+    with temporary_database(spark, buckets=buckets_for(history, backlog)) as warehouse:
         warehouse.events.replace(history)
         start_ingest(log, warehouse, load_size=load_size, compact_every=2).awaitTermination()
         return materialize(warehouse.events.read().select(*schemas.EVENTS.names))

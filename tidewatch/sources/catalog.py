@@ -6,6 +6,7 @@ of a change or none, and nothing is overwritten. Each table expects one writer a
 """
 
 import json
+import math
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
@@ -23,6 +24,8 @@ from tidewatch.sources.tables import AppendTable, KeyedTable, own_attempt
 # Appended rows go to a part that begins with this label, and streams follow only such parts.
 _ADDED = "added"
 _MIN_BUCKETS, _MAX_BUCKETS = 2, 1 << 16
+# One task joins a whole bucket with the new rows that fall into it, and Spark cannot split it.
+_BUCKET_BYTES = 128 << 20
 
 
 def quoted(name: str) -> str:
@@ -30,9 +33,10 @@ def quoted(name: str) -> str:
     return ".".join("`" + step.replace("`", "``") + "`" for step in name.split("."))
 
 
-def buckets_for(rows: DataFrame) -> int:
-    """A number of buckets that gives each about a gigabyte of these rows."""
-    return min(max(estimated_bytes(rows) >> 30, _MIN_BUCKETS), _MAX_BUCKETS)
+def buckets_for(*loads: DataFrame) -> int:
+    """A number of buckets that leaves each one task's work, given all that a table is to take."""
+    needed = math.ceil(sum(map(estimated_bytes, loads)) / _BUCKET_BYTES)
+    return min(max(needed, _MIN_BUCKETS), _MAX_BUCKETS)
 
 
 class PartView:
@@ -117,7 +121,8 @@ class NamedAppendTable(_Named, AppendTable):
     """An :class:`AppendTable` under a ``name``, which can also be replaced as a whole.
 
     With ``buckets``, the files are bucketed by the key. New rows are then shuffled to meet the
-    stored keys where these lie, so the history never moves, however large a batch is.
+    stored keys where these lie, so the history never moves, however large a batch is. That takes
+    one task for each bucket; see :func:`buckets_for`. The first load has no keys to meet.
     """
 
     _: KW_ONLY
@@ -184,7 +189,7 @@ class NamedAppendTable(_Named, AppendTable):
         return written.get["rows"]
 
     def _without(self, rows: DataFrame, stored: DataFrame, like: DataFrame) -> DataFrame:
-        return super()._without(self._by_bucket(rows), stored, like)
+        return rows if self.is_new() else super()._without(self._by_bucket(rows), stored, like)
 
     def _by_bucket(self, batch: DataFrame) -> DataFrame:
         return batch.repartition(self.buckets, *self.key).hint("merge") if self.buckets else batch
