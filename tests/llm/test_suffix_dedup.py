@@ -95,3 +95,27 @@ def test_the_query_matches_a_count_of_all_windows(spark, data_root):
     }
     result = queries.repeated_strings(spark, folder).collect()
     assert {row.doc_id: (row.n_spans, row.kept_sha256) for row in result} == expected
+
+
+def test_the_query_reports_repeated_passages_that_are_too_short_to_be_cut(spark, tmp_path):
+    def words(letter, count):
+        return " ".join(f"{letter}{number}" for number in range(count))
+
+    # Made-up words, so short that 51 of them stay far below 400 bytes.
+    passage, too_few, long = words("a", 51), words("b", 50), words("c", 150)
+    texts = [f"one two {passage}", f"{passage} three", f"x {too_few}", f"y {too_few}", None]
+    rows = [*enumerate(texts), (None, long), (None, long)]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.repeated_strings(spark, str(tmp_path)).collect()
+    reported = Counter(
+        (row.doc_id, row.n_removed, row.text, row.n_passage_words, *map(tuple, row.passages))
+        for row in result
+    )
+    assert reported == {
+        (0, 0, texts[0], 51, (2, 53)): 1,
+        (1, 0, texts[1], 51, (0, 51)): 1,
+        (2, 0, texts[2], 0): 1,
+        (3, 0, texts[3], 0): 1,
+        (4, 0, None, 0): 1,
+        (None, len(long), "", 150, (0, 150)): 2,
+    }

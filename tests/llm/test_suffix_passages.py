@@ -3,7 +3,7 @@ import re
 from collections import Counter
 
 from tests.llm.samples import frame, odd_rows, prose, with_clashes
-from tidewatch.llm.suffix_passages import drop_later_passages
+from tidewatch.llm.suffix_passages import drop_later_passages, find_repeated_passages
 
 
 def brute_force(rows, min_words):
@@ -37,3 +37,20 @@ def test_odd_rows_stay_and_of_two_near_copies_the_earlier_stays_whole(spark):
     assert result.dtypes == documents.dtypes
     expected = [*odd_rows(), (40, original), (41, "changed ")]
     assert Counter(map(tuple, result.select("doc_id", "text").collect())) == Counter(expected)
+
+
+def test_found_passages_match_a_count_of_all_windows(spark):
+    chance, source = random.Random(1), prose(1, 3000).split()
+    texts = [source[:1500], ["ha"] * 52, ["ho"] * 51]
+    for number in range(150):
+        start, size = chance.randrange(2900), chance.choice([50, 51, 52, chance.randrange(100)])
+        texts.append([*prose(100 + number, 5).split(), *source[start : start + size], str(number)])
+    windows = [[tuple(text[at : at + 51]) for at in range(len(text) - 50)] for text in texts]
+    seen, expected = Counter(window for some in windows for window in some), {}
+    for doc_id, some in enumerate(windows):
+        if starts := [at for at, window in enumerate(some) if seen[window] > 1]:
+            expected[doc_id] = sorted({at + step for at in starts for step in range(51)})
+
+    found = find_repeated_passages(frame(spark, enumerate(map(" ".join, texts)))).collect()
+    assert {r.doc_id: [at for run in r.passages for at in range(*run)] for r in found} == expected
+    assert all(row.n_passage_words == len(expected[row.doc_id]) for row in found)

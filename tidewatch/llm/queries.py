@@ -9,6 +9,7 @@ from tidewatch.llm.lexical_search import Bm25, search
 from tidewatch.llm.near_dedup import Similarity, near_duplicate_classes
 from tidewatch.llm.packing import pack_documents
 from tidewatch.llm.suffix_dedup import remove_repeated_strings
+from tidewatch.llm.suffix_passages import find_repeated_passages
 from tidewatch.llm.token_counts import count_tokens
 from tidewatch.llm.token_files import read_token_files, write_token_files
 from tidewatch.llm.tokenizing import tokenizer_file
@@ -54,10 +55,20 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much each document loses to strings of 400 bytes that occur twice, and what is left."""
-    cut = remove_repeated_strings(read_table(spark, sf_dir, "documents"), min_bytes=400)
+    """How much each document loses to strings of 400 bytes that occur twice, and what is left.
+
+    A repeated passage of over 50 words often has fewer bytes, and then stays in the text. So all
+    such passages of the input are also located and counted.
+    """
+    documents = read_table(spark, sf_dir, "documents")
+    found = find_repeated_passages(documents, min_words=51)
+    cut = remove_repeated_strings(documents, min_bytes=400, notes=found)
     kept_sha256 = F.sha2("kept_bytes", 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", kept_sha256, "removed", "text")
+    return cut.select(
+        *["doc_id", "n_bytes", "n_removed", "n_spans", kept_sha256, "removed", "text"],
+        F.coalesce("n_passage_words", F.lit(0)).alias("n_passage_words"),
+        F.coalesce("passages", F.array()).alias("passages"),
+    )
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

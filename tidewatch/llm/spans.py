@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.documents import ROW_KEY, beside_findings, unpack_rows
 from tidewatch.llm.tasks import prepare_session
+from tidewatch.plans.frames import join_null_safe
 
 
 def join_touching(spans: DataFrame, *totals: Column) -> DataFrame:
@@ -29,14 +30,21 @@ def list_by_document(runs: DataFrame) -> DataFrame:
     return runs.groupBy(*ROW_KEY).agg(removed.alias("removed"))
 
 
-def cut_out(documents: DataFrame, lists: DataFrame) -> DataFrame:
+def cut_out(documents: DataFrame, lists: DataFrame, notes: DataFrame | None = None) -> DataFrame:
     """Every document without the spans that :func:`list_by_document` gives for it.
 
     Adds ``removed`` (the spans, as offsets into the original), ``n_bytes`` (before the cut),
     ``n_removed``, ``n_spans`` and ``kept_bytes``. The new ``text`` is those bytes without any
     character that a cut has split; a null text stays null.
+
+    ``notes`` has at most one row per row key. Its other columns are added too, null for documents
+    that it lacks, without another shuffle of the texts.
     """
-    return unpack_rows(beside_findings(documents, lists), **_results(documents.sparkSession))
+    rows, results = beside_findings(documents, lists), _results(documents.sparkSession)
+    if notes is not None:
+        rows = join_null_safe(rows, notes, ROW_KEY, "left")
+        results |= {name: F.col(name) for name in notes.drop(*ROW_KEY).columns}
+    return unpack_rows(rows, **results)
 
 
 def cut_texts(documents: DataFrame, lists: DataFrame) -> DataFrame:

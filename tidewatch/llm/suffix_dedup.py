@@ -58,19 +58,21 @@ def remove_repeated_strings(
     min_bytes: int = 400,
     block_bytes: int = SLICE_BYTES,
     bucket_records: int = BUCKET_RECORDS,
+    notes: DataFrame | None = None,
 ) -> DataFrame:
     """Cut each byte that lies in a string of ``min_bytes`` which also starts anywhere else.
 
     All occurrences go, also overlapping ones within a document. Strings are judged on the input
-    and never cross documents. Gives each row with the columns of :func:`.spans.cut_out`.
+    and never cross documents. Gives each row with the columns of :func:`.spans.cut_out`, which
+    also adds any ``notes``.
 
     A null, empty or short text loses nothing, and a long one is searched whole. Ids may be null
     or repeated; a repeated row is a copy like any other. Other columns stay, unless they bear a
-    result's name. No rows give no rows. The last two settings only size the tasks' work.
+    result's name. No rows give no rows. Block and bucket sizes only shape the tasks' work.
     """
     texts = keyed_texts(documents)
     removed = repeated_spans(texts, min_bytes, _text_bytes(documents), block_bytes, bucket_records)
-    return spans.cut_out(documents, removed)
+    return spans.cut_out(documents, removed, notes)
 
 
 def drop_repeated_strings(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -85,12 +87,16 @@ def repeated_spans(
     total_bytes: int | None = None,
     block_bytes: int = SLICE_BYTES,
     bucket_records: int = BUCKET_RECORDS,
+    code_bytes: int = 1,
 ) -> DataFrame:
-    """The repeats in a ``text`` of any bytes per row key, as :func:`.spans.list_by_document`."""
+    """The repeats in a ``text`` of any bytes per row key, as :func:`.spans.list_by_document`.
+
+    For texts made of codes of ``code_bytes`` each, the spans are exact to the code, not the byte.
+    """
     if min_bytes < 2:
         raise ValueError(f"A repeat has at least two bytes, not {min_bytes}")
     size = total_bytes or _text_bytes(texts)
-    search = _Search(Phrasing(min_bytes), size, block_bytes, bucket_records)
+    search = _Search(Phrasing(min_bytes), size, block_bytes, bucket_records, code_bytes)
     texts = texts.where(F.octet_length("text") >= min_bytes)
     removed = materialize_outcome(lambda: spans.list_by_document(search.repeats(texts)))
     release_shuffles(texts.sparkSession)
@@ -107,6 +113,7 @@ class _Search:
     corpus_bytes: int
     block_bytes: int
     bucket_records: int
+    code_bytes: int
 
     @property
     def buckets(self) -> int:
@@ -210,7 +217,8 @@ class _Search:
         If a window in no match has a copy, some copy is reported too: on the way through the
         suffix array from that copy to the window, there is a first match that it sticks out of.
         """
-        texts = Ragged.of_lengths(_TEXT.read(inbox), _REGIONS.read(inbox)["length"])
+        regions = _REGIONS.read(inbox)
+        texts = Ragged.of_lengths(_TEXT.read(inbox), regions["length"])
         size, window = len(texts.values), self.phrasing.window
         bounds, matches = self.phrasing.bounds(texts), MATCHES.read(inbox)
         firsts, lasts = matches["index"], matches["index"] + matches["length"]
@@ -224,6 +232,9 @@ class _Search:
         left, right = (lowest, np.minimum(starts, beyond)), (np.maximum(stops, lowest), beyond)
         edges = np.hstack([left, right, self.phrasing.coreless_windows(bounds)])
         at = np.flatnonzero(covered(size, *edges))
+        if self.code_bytes > 1:
+            shifts = regions["offset"] - texts.offsets[:-1]
+            at = at[(at + shifts[texts.rows_at(at)]) % self.code_bytes == 0]
         content = texts.values.tobytes()
         for some in np.array_split(at, len(at) // BUCKET_RECORDS + 1):
             digests = b"".join([xxh3_128_digest(content[i : i + window]) for i in some.tolist()])

@@ -36,8 +36,7 @@ def drop_later_passages(documents: DataFrame, min_words: int = 51) -> DataFrame:
     A null, empty or short text stays as it is, and a long one is searched whole. Rows of equal id
     and text are one document and fare alike. All columns stay, and no rows give no rows.
     """
-    if min_words < 1:
-        raise ValueError(f"A passage has at least one word, not {min_words}")
+    _require_words(min_words)
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, stretches: pa.Array, earliest: pa.Array) -> pa.Array:
@@ -54,13 +53,40 @@ def drop_later_passages(documents: DataFrame, min_words: int = 51) -> DataFrame:
     return unpack_rows(rows, text=F.coalesce("kept", text))
 
 
-def _findings(documents: DataFrame, min_words: int) -> DataFrame:
-    """Per document, the ``stretches`` of words that repeat and the ``earliest`` windows in them."""
+def find_repeated_passages(documents: DataFrame, min_words: int = 51) -> DataFrame:
+    """Locate each word of any ``min_words`` in a row that also start anywhere else.
+
+    Gives the row key of every document that has some, ``n_passage_words``, and their maximal runs
+    as ``passages``: half-open ranges ``first, stop`` of word numbers from 0. Words are those of
+    :func:`drop_later_passages`. All occurrences count, and a repeated row is a copy like any other.
+    """
+    _require_words(min_words)
+    found = materialize_outcome(lambda: _repeated_stretches(_coded_texts(documents), min_words))
+    words = F.aggregate("stretches", F.lit(0).cast("long"), lambda n, run: n + run.stop - run.first)
+    return found.withColumn("n_passage_words", words).withColumnRenamed("stretches", "passages")
+
+
+def _require_words(min_words: int) -> None:
+    if min_words < 1:
+        raise ValueError(f"A passage has at least one word, not {min_words}")
+
+
+def _coded_texts(documents: DataFrame) -> DataFrame:
     coded = map_texts(keyed_texts(documents), _coded, "doc_id long, row_hash long, text binary")
-    coded = materialize(coded, **_SMALL_ROW_GROUPS)
+    return materialize(coded, **_SMALL_ROW_GROUPS)
+
+
+def _repeated_stretches(coded: DataFrame, min_words: int) -> DataFrame:
     first, stop = f"ceil(span.start / {_CODE_BYTES})", f"floor(span.end / {_CODE_BYTES})"
     in_words = f"transform(removed, span -> struct({first} AS first, {stop} AS stop)) AS stretches"
-    repeated = repeated_spans(coded, _CODE_BYTES * min_words).selectExpr(*ROW_KEY, in_words)
+    repeated = repeated_spans(coded, _CODE_BYTES * min_words, code_bytes=_CODE_BYTES)
+    return repeated.selectExpr(*ROW_KEY, in_words)
+
+
+def _findings(documents: DataFrame, min_words: int) -> DataFrame:
+    """Per document, the ``stretches`` of words that repeat and the ``earliest`` windows in them."""
+    coded = _coded_texts(documents)
+    repeated = _repeated_stretches(coded, min_words)
 
     codes = f"substring(text, int({_CODE_BYTES} * first + 1), int({_CODE_BYTES} * (stop - first)))"
     stretches = (
