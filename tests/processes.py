@@ -20,6 +20,15 @@ def in_own_application(work: Callable, folder: Path, *arguments):
 
 def shuffled_bytes(folder: Path) -> Counter:
     """What the folder's applications shuffled, by the local property :data:`LABEL` of the stage."""
+    return _totals(folder, "Shuffle Write Metrics", "Shuffle Bytes Written")
+
+
+def rows_read(folder: Path) -> Counter:
+    """The rows that the folder's applications scanned, by :data:`LABEL` too."""
+    return _totals(folder, "Input Metrics", "Records Read")
+
+
+def _totals(folder: Path, group: str, metric: str) -> Counter:
     totals = Counter()
     for log in (folder / "log").glob("local-*"):
         labels = {}
@@ -27,8 +36,7 @@ def shuffled_bytes(folder: Path) -> Counter:
             if entry["Event"] == "SparkListenerStageSubmitted":
                 labels[entry["Stage Info"]["Stage ID"]] = entry["Properties"].get(LABEL)
             elif entry["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in entry:
-                written = entry["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
-                totals[labels[entry["Stage ID"]]] += written
+                totals[labels[entry["Stage ID"]]] += entry["Task Metrics"][group][metric]
     return totals
 
 

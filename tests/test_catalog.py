@@ -220,3 +220,15 @@ def test_counts_come_from_footers_and_an_emptied_mart_has_none(spark, any_wareho
     assert "PushedGroupBy: [event_date]" in plan_of(by_date)
     warehouse.daily_revenue.replace(warehouse.daily_revenue.read().limit(0))
     assert values(counter.table_counts({"mart": warehouse.daily_revenue})) == [("mart", 0)]
+
+
+def test_upserts_take_no_rows_undated_rows_and_rows_that_are_stored(spark, place):
+    table = NamedKeyedTable(**place, period=F.col("day"))
+    first, second = [(1, None, None), (2, at().date(), "old")], [(3, at(days=1).date(), "new")]
+    table.upsert(frame(spark, [], NOTES))
+    assert table.view.parts() == []
+    for rows in (first, second, []):
+        table.upsert(frame(spark, rows, NOTES))
+    parts = table.view.parts()
+    table.upsert(frame(spark, first + second, NOTES))
+    assert (values(table.read()), table.view.parts()) == (first + second, parts)

@@ -12,6 +12,7 @@ from tidewatch.operators.events import slice_events
 from tidewatch.operators.ingest import dead_letters
 from tidewatch.operators.messages import INVALID_FIELD, INVALID_JSON, MISSING_FIELDS, parse_events
 from tidewatch.schemas import EVENTS, MESSAGES
+from tidewatch.sources import tables
 
 
 def log_of(spark, payloads):
@@ -49,6 +50,20 @@ def test_keys_and_ids_are_remembered_between_loads(spark, warehouse, at_any_size
     assert values(warehouse.dead_letters.read(), "msg_offset") == [1, 6]
 
 
+def test_long_loads_may_repeat_ids_lack_keys_or_hold_nothing_valid(
+    spark, any_warehouse, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_LOOKUP_KEYS", 2)
+    insert_new_events(frame(spark, [event(event_id="a")], EVENTS), any_warehouse)
+    loads = [[], [None, "{broken"], *([*map(event_payload, ids)] for ids in ("aaaaab", "abcdee"))]
+    reports = []
+    for number, payloads in enumerate(loads):
+        log = [message(10 * number + n, payload) for n, payload in enumerate(payloads)]
+        reports.append(ingest_events(frame(spark, log, MESSAGES), any_warehouse))
+    assert reports == [IngestReport(*added) for added in [(0, 0), (0, 2), (1, 0), (3, 0)]]
+    assert values(any_warehouse.events.read(), "event_id") == list("abcde")
+
+
 def test_a_second_replay_recovers_nothing(spark, warehouse):
     payloads = [{"event_id": "a", "event_type": "user_created"}, {"event_id": "a"}, "{broken"]
     ingest_events(log_of(spark, payloads), warehouse)

@@ -34,13 +34,16 @@ def spent_keys(parsed: DataFrame) -> DataFrame:
     return keyed.groupBy("msg_key").agg(F.min("msg_offset").alias("first_valid_offset"))
 
 
-def dedup_messages(parsed: DataFrame, spent: DataFrame | None = None) -> DataFrame:
+def dedup_messages(
+    parsed: DataFrame, spent: DataFrame | None = None, rows: int | None = None
+) -> DataFrame:
     """The messages that do not follow a valid one with the same key.
 
     ``spent`` is the result of :func:`spent_keys` over the whole log, if ``parsed`` is only a part.
+    The messages are counted first, unless ``rows`` gives their number.
     """
     spent = spent_keys(parsed) if spent is None else spent
-    marked = salted_join(parsed, spent, ["msg_key"], "left", by=["msg_offset"])
+    marked = salted_join(parsed, spent, ["msg_key"], "left", by=["msg_offset"], rows=rows)
     passing = marked.where("first_valid_offset IS NULL OR msg_offset <= first_valid_offset")
     return passing.select(*parsed.columns)
 
@@ -64,10 +67,15 @@ def first_writes(parsed: DataFrame) -> DataFrame:
     return first_per_key(normalize_events(parsed), ["event_id"], ["msg_offset"])
 
 
-def dead_letters(parsed: DataFrame, spent: DataFrame | None = None) -> DataFrame:
-    """Every rejected payload, verbatim and with its reason, unless its key was already spent."""
+def dead_letters(
+    parsed: DataFrame, spent: DataFrame | None = None, rows: int | None = None
+) -> DataFrame:
+    """Every rejected payload, verbatim and with its reason, unless its key was already spent.
+
+    The rejected messages are counted first, unless ``rows`` gives their number.
+    """
     spent = spent_keys(parsed) if spent is None else spent
-    return dedup_messages(rejected(parsed), spent).select(
+    return dedup_messages(rejected(parsed), spent, rows).select(
         "msg_offset",
         stable_id(F.col("msg_offset"), F.unix_micros("arrived_at")).alias("id"),
         F.col("payload").alias("raw_json"),

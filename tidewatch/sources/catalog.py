@@ -188,8 +188,12 @@ class NamedAppendTable(_Named, AppendTable):
         self.view.insert(rows.observe(written, F.count("*").alias("rows")))
         return written.get["rows"]
 
-    def _without(self, rows: DataFrame, stored: DataFrame, like: DataFrame) -> DataFrame:
-        return rows if self.is_new() else super()._without(self._by_bucket(rows), stored, like)
+    def _without(
+        self, rows: DataFrame, stored: DataFrame, like: DataFrame, size: int | None = None
+    ) -> DataFrame:
+        if self.is_new():
+            return rows
+        return super()._without(self._by_bucket(rows), stored, like, size)
 
     def _by_bucket(self, batch: DataFrame) -> DataFrame:
         return batch.repartition(self.buckets, *self.key).hint("merge") if self.buckets else batch
@@ -217,11 +221,15 @@ class NamedKeyedTable(_Named, KeyedTable):
 
     @scratch_scope()
     def upsert(self, rows: DataFrame) -> None:
-        rows = materialize(conform(rows, self.schema))
-        stored = self._stored_in(self._periods(rows))
-        changed = self._periods(rows.exceptAll(stored))
-        merged = stored.join(rows, list(self.key), "left_anti").unionByName(rows)
-        self._rewrite(merged.where(self._label.isin(changed)), changed)
+        seen, labels = Observation(), F.collect_set(self._label).alias("periods")
+        rows = materialize(conform(rows, self.schema).observe(seen, labels))
+        periods = seen.get["periods"]
+        if self._parts_of(periods):
+            stored = self._stored_in(periods)
+            periods = self._periods(rows.exceptAll(stored))
+            merged = stored.join(rows, list(self.key), "left_anti").unionByName(rows)
+            rows = merged.where(self._label.isin(periods))
+        self._rewrite(rows, periods)
 
     @property
     def _label(self) -> Column:
