@@ -7,10 +7,16 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import frame, odd_rows, prose, with_clashes
+from tests.processes import LABEL, in_own_application, shuffled_bytes
 from tidewatch.llm import queries
+from tidewatch.llm.documents import row_key
 from tidewatch.llm.packets import PACKET_SCHEMA
+from tidewatch.llm.phrases import Phrasing
+from tidewatch.llm.ragged import Ragged
 from tidewatch.llm.suffix_array import INDEX_BITS, SYMBOLS, suffix_array
-from tidewatch.llm.suffix_dedup import remove_repeated_strings
+from tidewatch.llm.suffix_dedup import remove_repeated_strings, repeated_spans
+
+CORPUS_BYTES = 2_000_000
 
 
 def brute_force(rows, length):
@@ -82,6 +88,32 @@ def test_a_split_character_stays_in_the_bytes_but_leaves_the_text(spark):
     assert [row.text for row in result] == ["", "!", None]
 
 
+def test_a_repeat_without_any_long_phrase_is_found(spark):
+    # A made-up table, whose separator begins a phrase in each of its short lines.
+    table = "".join(f"\0\0\0\0{number:x>20}" for number in range(100))
+    texts = Ragged.of_lengths(np.frombuffer(table.encode(), np.uint8), [len(table)])
+    assert not Phrasing(400).is_long(Phrasing(400).bounds(texts)).any()
+    rows = [(1, table[:1200]), (1, table[720:1440]), (None, table[1440:]), (2, None), (3, "")]
+    result = remove_repeated_strings(frame(spark, rows)).collect()
+    assert outcomes(result) == Counter(brute_force(rows, 400))
+    assert sum(row.n_spans for row in result) == 2
+
+
+def search_made_up_corpora(spark, _):
+    chance = random.Random(0)
+    texts = [chance.randbytes(10_000).hex() for _ in range(CORPUS_BYTES // 20_000)]
+    for name, corpus in {"unique": texts, "pairs": texts[::2] * 2}.items():
+        spark.sparkContext.setLocalProperty(LABEL, name)
+        repeated_spans(frame(spark, enumerate(corpus)).select(*row_key(), "text"), 400)
+
+
+def test_short_phrases_and_unlike_neighbours_are_not_shuffled(tmp_path):
+    in_own_application(search_made_up_corpora, tmp_path)
+    shuffled = shuffled_bytes(tmp_path)
+    assert 0 < shuffled["unique"] < 0.36 * CORPUS_BYTES
+    assert 0 < shuffled["pairs"] < 6.5 * CORPUS_BYTES
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_strings(frame(spark, [])).collect() == []
 

@@ -45,6 +45,13 @@ class Phrasing:
         bounds = np.sort(np.concatenate([texts.offsets[:-1], cuts[is_inside], texts.offsets[1:]]))
         return Ragged.of_lengths(bounds, np.bincount(rows[is_inside], minlength=len(texts)) + 2)
 
+    def is_long(self, bounds: Ragged) -> np.ndarray:
+        """For each bound, whether a long phrase begins there. Equal phrases are judged alike.
+
+        Phrases span at least one radius, and two on average. A long one is past the middle.
+        """
+        return np.diff(bounds.values, append=bounds.values[-1:]) > 1.5 * self.radius
+
     def possible_windows(
         self, bounds: Ragged, firsts: np.ndarray, lasts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -36,6 +36,8 @@ SYMBOLS = Channel("symbols", "u8")
 ORDER = Channel("order", "i8")
 MATCHES = Channel("matches", [("index", "i4"), ("length", "i4")])
 
+# A suffix is linked if it begins with the same symbol as the one before it in its bucket.
+_LINKED_ORDER = Channel("linked order", [("position", "i8"), ("is_linked", "?")])
 _TRIPLES = Channel("triples", [("position", "i8"), ("key", "S24")])
 _VALUES = Channel("values", [("index", "i4"), ("value", "u8")])
 _RANKED = Channel("ranked", [("symbol", "u8"), ("rank", "u8")])
@@ -50,22 +52,29 @@ _PLACE_BITS = 32
 _STEPS_TO_SAMPLE = ((1, 1, 2), (1, 0, 0), (2, 0, 0))
 
 
-def suffix_array(blocks: DataFrame, depth: int, bucket_records: int = BUCKET_RECORDS) -> DataFrame:
-    """All positions in the order of their suffixes: :data:`ORDER` packets of ascending target."""
-    strings = SYMBOLS.select(blocks)
+def suffix_array(
+    blocks: DataFrame, depth: int, bucket_records: int = BUCKET_RECORDS, linked: bool = False
+) -> DataFrame:
+    """All positions in the order of their suffixes: :data:`ORDER` packets of ascending target.
+
+    A ``linked`` order, which :func:`adjacent_matches` takes, also tells which neighbours begin
+    with the same symbol.
+    """
+    strings, emit = SYMBOLS.select(blocks), _linked_order if linked else _plain_order
     level = _Level(SYMBOLS.count(strings), bucket_records)
-    return store(lambda: level.merge(level.rank_sample(strings, depth), ORDER.to))
+    return store(lambda: level.merge(level.rank_sample(strings, depth), emit))
 
 
 def adjacent_matches(blocks: DataFrame, order: DataFrame, depth: int, margin: int) -> DataFrame:
     """Compare the prefixes of adjacent suffixes, and send :data:`MATCHES` to both of their blocks.
 
     Every run of up to ``depth`` symbols that occurs twice lies within a match. The comparison
-    goes on for ``margin`` more symbols on either side of a prefix.
+    goes on for ``margin`` more symbols on either side of a prefix. Neighbours that the ``order``
+    does not link have no prefix in common, so nothing is sent for them.
     """
     strings = SYMBOLS.select(blocks)
-    within = each(order, ORDER, lambda _, positions: _pair_up(positions[:-1], positions[1:]))
-    across = gather(each(order, ORDER, _report_ends), _pair_buckets)
+    within = each(order, _LINKED_ORDER, _pair_linked)
+    across = gather(each(order, _LINKED_ORDER, _report_ends), _pair_buckets)
     prefixes = gather(strings.union(within).union(across), partial(_send_prefixes, depth, margin))
     return gather(strings.union(prefixes), _compare_prefixes)
 
@@ -123,7 +132,7 @@ class _Level:
         return gather(each(strings, SYMBOLS, route), name)
 
     def merge(self, ranked: DataFrame, emit: Callable[[int, np.ndarray], Columns]) -> DataFrame:
-        """Sort all suffixes, and pass each bucket's number and ordered positions to ``emit``."""
+        """Sort all suffixes, and pass each bucket's number and ordered suffixes to ``emit``."""
         drawn = _merged(self._draw(ranked, _RANKED, _suffixes, _SUFFIXES))
         splitters = drawn[SAMPLES_PER_BUCKET::SAMPLES_PER_BUCKET]
 
@@ -132,7 +141,7 @@ class _Level:
             return _SUFFIXES.deal(_count_smaller(suffixes, splitters), suffixes)
 
         def sort(bucket: int, inbox: pa.Table) -> Iterator[Columns]:
-            yield emit(bucket, _merged(_SUFFIXES.read(inbox))["position"])
+            yield emit(bucket, _merged(_SUFFIXES.read(inbox)))
 
         return gather(each(ranked, _RANKED, route), sort)
 
@@ -178,10 +187,22 @@ def _send_home(positions: np.ndarray, values: np.ndarray) -> Columns:
     return _VALUES.deal(positions >> INDEX_BITS, records)
 
 
-def _return_ranks(bucket: int, positions: np.ndarray) -> Columns:
+def _return_ranks(bucket: int, suffixes: np.ndarray) -> Columns:
+    positions = suffixes["position"]
     return _send_home(positions, (bucket << _PLACE_BITS) + np.arange(1, len(positions) + 1))
 
 
+def _plain_order(bucket: int, suffixes: np.ndarray) -> Columns:
+    return ORDER.to(bucket, suffixes["position"])
+
+
+def _linked_order(bucket: int, suffixes: np.ndarray) -> Columns:
+    order = _LINKED_ORDER.records(position=suffixes["position"], is_linked=False)
+    firsts = suffixes["symbols"][:, 0]
+    order["is_linked"][1:] = firsts[1:] == firsts[:-1]
+    return _LINKED_ORDER.to(bucket, order)
+
+
 def _received(inbox: pa.Table) -> np.ndarray:
     """The values sent to a block in the order of their indices, and a closing zero."""
     records = _VALUES.read(inbox)
@@ -248,7 +269,13 @@ def _pair_up(positions: np.ndarray, following: np.ndarray) -> Columns:
     return _NEIGHBOURS.deal(later >> INDEX_BITS, _NEIGHBOURS.records(later=later, earlier=earlier))
 
 
-def _report_ends(bucket: int, positions: np.ndarray) -> Columns:
+def _pair_linked(_: int, order: np.ndarray) -> Columns:
+    linked = np.flatnonzero(order["is_linked"])
+    return _pair_up(order["position"][linked - 1], order["position"][linked])
+
+
+def _report_ends(bucket: int, order: np.ndarray) -> Columns:
+    positions = order["position"]
     return _ENDS.to(0, _ENDS.records(first=positions[:1], last=positions[-1], bucket=bucket))
 
 

@@ -4,6 +4,7 @@ A suffix array over single bytes would shuffle a hundred times the corpus. This
 phrases (:mod:`tidewatch.llm.phrases`), yet the result is the same to the byte:
 
 1. Text that lies between phrases which occur only once cannot be in a repeat, and is set aside.
+   Short phrases, the least likely to be unique, are not counted but taken to repeat.
 2. The suffixes of the remaining regions are sorted (:mod:`tidewatch.llm.suffix_array`).
 3. Adjacent suffixes give the repeated runs of whole phrases. Windows inside them are repeats.
 4. A repeat may reach some bytes into the phrases at either end of a run. An exact check of the
@@ -124,7 +125,7 @@ class _Search:
         """Each document's maximal runs of repeated bytes."""
         blocks = store(lambda: self._regions_with_repeats(texts))
         depth = self.phrasing.most_in_core
-        order = suffix_array(blocks, depth, self.bucket_records)
+        order = suffix_array(blocks, depth, self.bucket_records, linked=True)
         matches = store(lambda: adjacent_matches(blocks, order, depth, MARGIN_PHRASES))
 
         regions = _REGIONS.select(blocks)
@@ -153,7 +154,7 @@ class _Search:
                 start=ranges(0, bounds.lengths),
                 asks=True,
             )
-            sightings = sightings.compress(sightings["key"] != 0)
+            sightings = sightings.compress(self.phrasing.is_long(bounds))
             yield from self._report(sightings, sightings["key"])
 
     def _report(self, sightings: np.ndarray, routes: np.ndarray) -> Iterator[Columns]:
@@ -193,10 +194,11 @@ class _Search:
         texts = Ragged.of_bytes(rows["text"])
         bounds = self.phrasing.bounds(texts)
         counts = pc.list_value_length(rows["phrases"]).fill_null(0).to_numpy()
-        is_repeated = np.zeros(len(bounds.values), bool)
-        is_repeated[np.repeat(bounds.offsets[:-1], counts) + rows["phrases"].flatten()] = True
+        may_repeat = ~self.phrasing.is_long(bounds)
+        may_repeat[bounds.offsets[1:] - 1] = False
+        may_repeat[np.repeat(bounds.offsets[:-1], counts) + rows["phrases"].flatten()] = True
 
-        around_runs = self.phrasing.possible_windows(bounds, *true_runs(is_repeated))
+        around_runs = self.phrasing.possible_windows(bounds, *true_runs(may_repeat))
         windows = np.hstack([around_runs, self.phrasing.coreless_windows(bounds)])
         starts, stops = windows[:, windows[0] < windows[1]]
         starts, ends = merge_overlaps(starts, stops - 1 + self.phrasing.window)
