row_counts_to_incidents: learn a load's size and range in existing passes

Symptom: Each load of readings reread the keys of older checks and messages, and read its failures and joined incidents once more only to count them.
Evidence: On 3 MB of readings, three joins read 154,063 older keys that could not match the newer load, and three counts took another 129,038 rows.
Fix: Take the lowest sequence number and the failure count in passes that run anyway, skip the join when all stored rows are older, and size the final numbering from one table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1012 -> 962 s, shuffle 1.37 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 4.09 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 2421 -> 2246 s, shuffle 7.45 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 37.50 -> 25.69 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 220 -> 220 MB; with hot keys, at 1 GB of input CPU 1106 -> 1068 s, shuffle 1.73 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 5.00 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewatch.analysis import rules
@@ -47,9 +47,17 @@ ONCE_PER_STATUS = ("check_id", "status")
 log = logging.getLogger(__name__)
 
 
-def read_checks(check_messages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The checks in a message log, ordered by ``check_seq``. Bad messages are set aside."""
-    checks = _set_aside_rejects(messages.decode_checks(check_messages), warehouse.dropped_checks)
+def read_checks(
+    check_messages: DataFrame, warehouse: Warehouse, counts: Observation | None = None
+) -> DataFrame:
+    """The checks in a message log, ordered by ``check_seq``. Bad messages are set aside.
+
+    ``counts`` learns in the same pass how many have ``failed``.
+    """
+    decoded = messages.decode_checks(check_messages)
+    if counts is not None:
+        decoded = decoded.observe(counts, F.count_if(F.col("status") == FAILED).alias("failed"))
+    checks = _set_aside_rejects(decoded, warehouse.dropped_checks)
     return checks.withColumn("check_seq", F.col("msg_offset"))
 
 
@@ -84,8 +92,10 @@ def consume_checks(
     folder = warehouse.stream_folder("check_consumer")
 
     def process(due: DataFrame, number: int) -> None:
-        checks = first_deliveries(read_checks(due, warehouse), identity, folder, LOG_ORDER)
-        raise_from_batch(checks, number, folder, warehouse, analyzer, LOG_ORDER)
+        counts = Observation()
+        checks = first_deliveries(read_checks(due, warehouse, counts), identity, folder, LOG_ORDER)
+        failed = counts.get["failed"]
+        raise_from_batch(checks, number, folder, warehouse, analyzer, LOG_ORDER, failed)
         if load is not None:
             warehouse.check_receipts.insert_new(due)
 
@@ -140,13 +150,18 @@ def raise_from_batch(
     warehouse: Warehouse,
     analyzer: Analyzer,
     order: Sequence[str] = ("check_seq",),
+    failed: int | None = None,
 ) -> DataFrame:
-    """:func:`open_incidents` for a batch of checks, after the failures waiting at ``folder``."""
+    """:func:`open_incidents` for a batch of checks, after the failures waiting at ``folder``.
+
+    Telling how many of the checks have ``failed`` at most saves a scan in the search for hot keys.
+    Too few failures wait under any key to make it hot.
+    """
     waiting = SnapshotState(folder.child("waiting"), WAITING_FAILURES)
     carried = waiting.before(number).withColumn("status", F.lit(FAILED))
     arrived = checks.withColumn("place", F.lit(FAILURES_PER_INCIDENT))
     failures = carried.unionByName(arrived, allowMissingColumns=True)
-    groups = materialize(correlate_failures(failures, order=["place", *order]))
+    groups = materialize(correlate_failures(failures, order=["place", *order], rows=failed))
     members = F.posexplode("checks").alias("place", "check")
     left_over = groups.where("NOT complete").select(*MONITOR_KEY, members).select("*", "check.*")
     raised, _ = run_together(

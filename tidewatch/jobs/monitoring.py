@@ -93,10 +93,11 @@ def monitor_schema_drift(
 def record_checks(checks: DataFrame, table: AppendTable, warehouse: Warehouse) -> None:
     """Keep checks whose id fixes their result, and publish each that did not pass once."""
     with cached(checks):
-        if checks.count():
+        count, lowest = checks.agg(F.count("*"), F.min("check_seq")).first()
+        if count:
             recorded, _ = run_together(
                 warehouse.spark,
-                lambda: table.insert_new(checks),
+                lambda: table.insert_new(checks, lowest),
                 lambda: publish_checks(checks, warehouse),
             )
             log.info("Recorded %d new checks in %s", recorded, table.folder.path)

@@ -25,12 +25,15 @@ def correlate_failures(
     size: int = FAILURES_PER_INCIDENT,
     order: Sequence[str] = ("check_seq",),
     within: Sequence[str] = (),
+    rows: int | None = None,
 ) -> DataFrame:
     """Cut the failures of each table and check type, in their ``order``, into groups of ``size``.
 
     Passing checks reset nothing and redelivered ones count again. The last group of a table and
     type may not be ``complete`` yet. ``checks`` holds the members in order, with those of their
     optional columns that the input has. Members also agree in the columns ``within``.
+
+    The failures are counted first, unless ``rows`` tells about how many there are.
     """
     keys = [*MONITOR_KEY, *within]
     carried = [name for name in GROUPED_CHECK.names if name in checks.columns]
@@ -40,7 +43,7 @@ def correlate_failures(
     first, last = members[0], F.element_at(members, -1)
     is_complete = F.size(members) == size
     return (
-        OrderedGroups.of(failures, keys, order)
+        OrderedGroups.of(failures, keys, order, rows)
         .number("failure_no")
         .rows()
         .groupBy(*keys, F.expr(f"(failure_no - 1) div {size:d} + 1").alias("group_no"))

@@ -89,7 +89,8 @@ def row_counts_to_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     def detail(name: str) -> Column:
         return F.transform("checks.details", lambda text: F.from_json(text, f"{name} long")[name])
 
-    incidents = OrderedGroups.of(_with_evidence(warehouse), ["table_name"], ["last_seq"])
+    raised = warehouse.raised_incidents.read().count()
+    incidents = OrderedGroups.of(_with_evidence(warehouse), ["table_name"], ["last_seq"], raised)
     return (
         incidents.number("incident_no")
         .rows()

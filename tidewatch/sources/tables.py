@@ -88,22 +88,27 @@ class AppendTable(Table):
         return appended if self.history is None else [*appended, self.history]
 
     def absent(
-        self, rows: DataFrame, like: DataFrame | None = None, size: int | None = None
+        self,
+        rows: DataFrame,
+        like: DataFrame | None = None,
+        size: int | None = None,
+        lowest: int | None = None,
     ) -> DataFrame:
         """Those of ``rows`` whose key is not stored.
 
         Unless the rows are cheap to scan, pass a frame ``like`` them that is and has their keys.
-        Giving the ``size`` of that frame, in rows, saves scans of it.
+        Giving the ``size`` of that frame, in rows, saves scans of it. Giving their ``lowest`` value
+        of the rising column saves the join, if all stored rows lie below it.
         """
-        return self._without(rows, self.read(), rows if like is None else like, size)
+        return self._without(rows, self._read_from(lowest), rows if like is None else like, size)
 
     def matching(self, batch: DataFrame) -> DataFrame:
         """At least the stored rows that share a key with ``batch``, found without a shuffle."""
         return self._narrowed(self.read(), batch)
 
-    def insert_new(self, rows: DataFrame) -> int:
-        """Append the rows, of distinct keys, that are not stored yet. Returns their number."""
-        rows, stored = conform(rows, self.schema), self.read()
+    def insert_new(self, rows: DataFrame, lowest: int | None = None) -> int:
+        """Append the rows, of distinct keys, that are :meth:`absent`. Returns their number."""
+        rows, stored = conform(rows, self.schema), self._read_from(lowest)
         with nullcontext() if is_small(stored) else cached(rows):
             return self.append(self._without(rows, stored, rows))
 
@@ -111,6 +116,13 @@ class AppendTable(Table):
         """Append rows that are known to be new. Returns their number."""
         return self._write(rows, self.folder.path)
 
+    def _read_from(self, lowest: int | None) -> DataFrame:
+        """The rows that have risen to ``lowest``. If there are none, the optimizer knows it."""
+        if lowest is None or not self.rising or self.is_new():
+            return self.read()
+        recent = self.read().where(F.col(self.rising) >= lowest)
+        return empty_frame(self.folder.spark, self.schema) if recent.isEmpty() else recent
+
     def _write(self, rows: DataFrame, path: str) -> int:
         rows = conform(rows, self.schema)
         if self.sort_by:

@@ -58,10 +58,11 @@ class FolderTopic:
         table = self._table
         with cached(messages):
             end = None if table.is_new() else table.read().agg(F.max("msg_offset")).first()[0]
+            count, lowest = messages.agg(F.count("*"), F.min("producer_seq")).first()
             # Offsets follow from the order alone, so ids made from them are the same on every run.
-            new = messages if self.keeps_repeats else table.absent(messages)
+            new = messages if self.keeps_repeats else table.absent(messages, None, count, lowest)
             new, order = new.withColumn("log", F.lit(0)), _sending_order(messages)
-            placed = OrderedGroups.of(new, ["log"], order, messages.count()).number("place")
+            placed = OrderedGroups.of(new, ["log"], order, count).number("place")
             offset = F.col("place") + (-1 if end is None else end)
             table.append(placed.rows().withColumn("msg_offset", offset))
 
