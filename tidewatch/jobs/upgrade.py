@@ -1,6 +1,7 @@
 """Moving existing events and incidents into a warehouse, and bringing it up to date from there."""
 
 from collections.abc import Callable
+from contextvars import copy_context
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -8,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from tidewatch.jobs.incidents import insert_new_incidents, store_incidents
 from tidewatch.jobs.ingest import ingest_events, insert_new_events
-from tidewatch.jobs.marts import refresh_changed_dates
+from tidewatch.jobs.marts import refresh_changed_dates, sum_settled_events
 from tidewatch.jobs.migration import migrate_event_versions
 from tidewatch.plans.concurrency import run_together
+from tidewatch.plans.scratch import scratch_scope
 from tidewatch.sources.warehouse import Warehouse
 
 LOADED, MIGRATED, INGESTED = "loaded", "migrated", "ingested"
@@ -49,7 +51,13 @@ def upgrade_warehouse(
             lambda: store_incidents(inputs.incident_messages, warehouse),
         ],
     }
-    for stage, jobs in stages.items():
-        run_together(warehouse.spark, *jobs)
-        refresh_changed_dates(warehouse, run_at)
-        after_stage(stage)
+    # What ``after_stage`` materializes goes to the caller's scratch scope, and outlives this one.
+    caller, settled = copy_context(), None
+    with scratch_scope():
+        for stage, jobs in stages.items():
+            run_together(warehouse.spark, *jobs)
+            if stage == MIGRATED:
+                # From here on events are only appended, so the migrated ones are summed once.
+                settled = sum_settled_events(warehouse)
+            refresh_changed_dates(warehouse, run_at, settled)
+            caller.run(after_stage, stage)

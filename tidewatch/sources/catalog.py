@@ -140,6 +140,14 @@ class NamedAppendTable(_Named, AppendTable):
     def is_new(self) -> bool:
         return not self.view.parts()
 
+    def layers(self) -> tuple[DataFrame | None, DataFrame]:
+        """The rows, if any, that a rewrite or compaction has settled, and those appended since."""
+        settled = [part for part in self.view.parts() if not part.startswith(_ADDED)]
+        if not settled:
+            return None, self.read()
+        self.view.refresh()
+        return self.view.read_parts(settled), self.view.read_parts([self._open_part()])
+
     def read_stream(self) -> DataFrame:
         return self._stream_of(self.folder.child(f"part={_ADDED}*").path)
 
@@ -216,7 +224,7 @@ class NamedKeyedTable(_Named, KeyedTable):
     @scratch_scope()
     def replace(self, rows: DataFrame) -> None:
         rows, stored = materialize(conform(rows, self.schema)), self.read()
-        changed = self._periods(rows.exceptAll(stored).union(stored.exceptAll(rows)))
+        changed = self._periods(_differing(rows, stored))
         self._rewrite(rows.where(self._label.isin(changed)), changed)
 
     @scratch_scope()
@@ -254,6 +262,13 @@ class NamedKeyedTable(_Named, KeyedTable):
         self.view.show([*kept, *(period + suffix for period in periods)])
 
 
+def _differing(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows that one side has more often than the other, from one scan of each."""
+    signed = left.withColumn("_sign", F.lit(1)).unionByName(right.withColumn("_sign", F.lit(-1)))
+    counted = signed.groupBy(*left.columns).agg(F.sum("_sign").alias("_surplus"))
+    return counted.where("_surplus != 0").drop("_surplus")
+
+
 def _new_part(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
